@@ -13,6 +13,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def is_whole(value: Column) -> Column:
+    """False for fractions, and for NaN and infinities, which minus themselves are NaN."""
+    return value - F.rint(value) == 0
+
+
 def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 

@@ -6,11 +6,18 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tripwell.errors import InvalidRequest
 from tripwell.functions.names import quoted
-from tripwell.functions.numbers import cast_or_null
+from tripwell.functions.numbers import cast_or_null, is_whole
 
 VIOLATIONS = "violations"
 
@@ -49,21 +56,23 @@ class RecordModel:
     def respelled(self, spell: Callable[[str], str]) -> "RecordModel":
         return RecordModel({spell(name): rule for name, rule in self.rules.items()})
 
-    def value(self, schema: StructType, field: str) -> Column:
-        """The field in its declared type; null if the column is absent or the value unfit."""
-        declared_type = self.rules[field].value
-        column = find_column(schema, field)
-        if column is None:
-            return F.lit(None).cast(declared_type)
-        return cast_or_null(F.col(quoted(column.name)), column.dataType, declared_type)
-
     def accepts(self, schema: StructType, field: str) -> Column:
         """Whether a row satisfies the field's rule; never null."""
-        value = self.value(schema, field)
-        if self.rules[field] is Rule.TIME:
-            return value.isNotNull()
+        rule = self.rules[field]
+        if rule is Rule.TIME:
+            return _field_as(schema, field, rule.value).isNotNull()
+        number = _field_as(schema, field, DoubleType())
         # Spark holds NaN to be greater than every number.
-        return F.coalesce(F.nanvl(value, F.lit(0.0)) > 0, F.lit(False))
+        is_sound = is_whole(number) if rule is Rule.POSITIVE_INTEGER else ~F.isnan(number)
+        return ((number > 0) & is_sound).eqNullSafe(True)
+
+
+def _field_as(schema: StructType, field: str, kind: DataType) -> Column:
+    """A field's value in the given type; null if its column is absent or the value does not fit."""
+    column = find_column(schema, field)
+    if column is None:
+        return F.lit(None).cast(kind)
+    return cast_or_null(F.col(quoted(column.name)), column.dataType, kind)
 
 
 def validate_records(rows: DataFrame, model: RecordModel) -> DataFrame:
@@ -84,4 +93,7 @@ def split_valid(rows: DataFrame, model: RecordModel) -> tuple[DataFrame, DataFra
 
 def conform_schema(rows: DataFrame, model: RecordModel, keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns, then the model's fields in their declared types. No row is dropped."""
-    return rows.select(*keep, *(model.value(rows.schema, name).alias(name) for name in model.rules))
+    fields = (
+        _field_as(rows.schema, name, rule.value).alias(name) for name, rule in model.rules.items()
+    )
+    return rows.select(*keep, *fields)
