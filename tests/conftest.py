@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_archive import write_odd_archive
+from tests.support import Publisher
 from tripwell import CatalogDestination, FolderDestination, JdbcDestination, create_session
 from tripwell.sinks.database import embedded_database
 
@@ -70,3 +71,8 @@ def warehouse(database, tmp_path) -> JdbcDestination:
 @pytest.fixture(params=["folders", "catalog", "warehouse"])
 def destination(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def publisher(spark, tmp_path) -> Publisher:
+    return Publisher(spark, tmp_path / "feed")

@@ -32,7 +32,7 @@ class Publisher:
 
     def put(self, category: str, month: str, **columns) -> Path:
         path = self.folder / (TINY_FEED.file_pattern % (category, month))
-        pq.write_table(pa.table(columns), path)
+        pq.write_table(pa.table(columns), path, row_group_size=1000)
         return path
 
 

@@ -17,7 +17,6 @@ from tripwell.operators.validation import RecordModel, Rule
 FILENAME = "filename"
 FILE_MONTH = "file_month"
 LOAD_NO = "load_no"
-LOAD_ID = "load_id"
 # Added to tables whose key includes the pickup time, so that a merge can skip other months.
 PICKUP_MONTH = "pickup_month"
 # A row's place in its file. It decides between rows with one key and is not stored.

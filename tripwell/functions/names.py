@@ -1,4 +1,4 @@
-"""Column names: one snake-case rule, for schemas and for tables that list column names."""
+"""Names: one snake-case rule for schemas and for tables that list columns, and SQL quoting."""
 
 import re
 
@@ -31,3 +31,8 @@ def snake_case_text(name: Column) -> Column:
 def quoted(name: str) -> str:
     """`name` as a Spark SQL identifier, safe whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """`text` as a Spark SQL string, safe whatever characters it holds."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"

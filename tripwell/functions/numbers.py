@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType
 
-_NUMBER_TEXT = r"^([+-]?[0-9]+(?:\.[0-9]+)?)\z"
-_WHOLE_NUMBER_TEXT = r"^([+-]?[0-9]+)(?:\.0+)?\z"
+_NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+_WHOLE_NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.0+)? *\z"
+_BILLION = 1_000_000_000
 
 
 def is_finite(value: Column) -> Column:
@@ -26,25 +27,39 @@ def cast_or_null(value: Column, source: DataType, target: DataType) -> Column:
     """Cast without failing and without inventing values: 1.5 is no integer and `N` no number."""
     if source == target:
         return value
-    if isinstance(source, StringType) and isinstance(target, NumericType):
-        pattern = _WHOLE_NUMBER_TEXT if isinstance(target, IntegralType) else _NUMBER_TEXT
-        value = F.nullif(F.regexp_extract(F.trim(value), pattern, 1), F.lit(""))
+    if isinstance(source, StringType) and isinstance(target, IntegralType):
+        value = F.when(value.rlike(_WHOLE_NUMBER_TEXT), F.substring_index(value, ".", 1))
+    elif isinstance(source, StringType) and isinstance(target, NumericType):
+        value = F.when(value.rlike(_NUMBER_TEXT), value)
     elif isinstance(source, FractionalType) and isinstance(target, IntegralType):
         value = F.when((value % 1 == 0) & (value < 2.0**63), value)
     return value.try_cast(target)
 
 
-def money(amount: Column | str) -> Column:
-    """An amount to the cent, halves away from zero; null if it is not finite or too large."""
+def cents(amount: Column | str) -> Column:
+    """An amount in whole cents, halves away from zero; null unless it fits decimal(18,2).
+
+    Casting a double to a decimal goes through its text, which is slow. Only amounts that are huge
+    or close to half a cent need that care; the rest are rounded as doubles, with the same result.
+    """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return amount.try_cast("decimal(18,2)")
+    nearest = F.rint(amount * 100)
+    is_clear = (F.abs(amount) < 1e11) & (F.abs(amount * 100 - nearest) < 0.49)
+    exact = amount.try_cast("decimal(18,2)") * 100
+    return F.when(is_clear, nearest.cast("bigint")).otherwise(exact.cast("bigint"))
+
+
+def as_money(total_cents: Column) -> Column:
+    """Cents in the type that all reports use, with 0 for null."""
+    return (F.zeroifnull(total_cents).cast("decimal(30,0)") / 100).cast("decimal(28,2)")
 
 
-def money_total(total: Column) -> Column:
-    """A sum of `money` values in the type that all reports use, 0 if there were none."""
-    return F.coalesce(total, F.lit(0)).cast("decimal(28,2)")
+def sum_cents(amounts: Column) -> Column:
+    """A sum of `cents` that may pass 64 bits. Two integer sums are much faster than a decimal one."""
+    billions = F.call_function("div", amounts, F.lit(_BILLION))
+    return F.sum(billions).cast("decimal(19,0)") * _BILLION + F.sum(amounts % _BILLION)
 
 
 def sum_money(amount: Column | str) -> Column:
     """An exact sum of amounts, which unlike a sum of doubles does not depend on row order."""
-    return money_total(F.sum(money(amount)))
+    return as_money(sum_cents(cents(amount)))

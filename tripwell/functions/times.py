@@ -1,5 +1,8 @@
 """Calendar arithmetic on zoneless timestamps. No result depends on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,15 +22,19 @@ def month_label(month: Column) -> Column:
     return F.substring(month.cast("string"), 1, 7)
 
 
+def in_months(column: str, months: Iterable[date | str | None]) -> Column:
+    """Whether a date column is one of `months`, where None stands for null. Scans prune by it."""
+    months = list(months)
+    listed = ", ".join(f"DATE '{month}'" for month in months if month is not None)
+    condition = F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+    return condition | F.isnull(column) if None in months else condition
+
+
 def add_months(instant: Column, months: Column) -> Column:
     """Move by whole months, keeping the time of day and capping the day at the month's last."""
     return instant + F.make_ym_interval(F.lit(0), months)
 
 
-def exact_seconds_between(start: str, end: str) -> Column:
-    """The time from `start` to `end` as a decimal, exact to the microsecond."""
-    return (F.col(end) - F.col(start)).try_cast("decimal(18,6)")
-
-
 def seconds_between(start: str, end: str) -> Column:
-    return exact_seconds_between(start, end).cast("double")
+    """The time from `start` to `end` as written, with fractions of a second."""
+    return (F.col(end) - F.col(start)).try_cast("decimal(18,6)").cast("double")

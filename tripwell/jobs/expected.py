@@ -9,7 +9,10 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
+def with_shared_definitions(statement: str) -> str:
+    """`statement` with the relations of `shared_definitions.sql` in scope."""
+    return f"{(SQL_FOLDER / 'shared_definitions.sql').read_text()}SELECT * FROM (\n{statement})"
+
+
 def expected_sql(job: str, folder: Path = SQL_FOLDER) -> str:
-    """The statement in `<job>.sql`, with the shared definitions that it may use in scope."""
-    shared = (SQL_FOLDER / "shared_definitions.sql").read_text()
-    return f"{shared}SELECT * FROM (\n{(folder / f'{job}.sql').read_text()})"
+    return with_shared_definitions((folder / f"{job}.sql").read_text())

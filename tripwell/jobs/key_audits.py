@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwell.feed import FILE_MONTH, METERED, YELLOW, Category
-from tripwell.functions.numbers import is_finite, money, money_total, sum_money
+from tripwell.functions.numbers import as_money, cents, is_finite, sum_cents, sum_money
 from tripwell.jobs.planning import served_files
 from tripwell.operators.dedup import dedup_by_key, has_key
-from tripwell.operators.joins import broadcast_if_small
 from tripwell.operators.ranking import running_total
 from tripwell.session import materialize
-from tripwell.sources.archive import ARRIVAL_ORDER, TRIP_KEY, Archive, raw_columns
+from tripwell.sources.archive import ARRIVAL_ORDER, TRIP_KEY, Archive, merge_winners, raw_columns
 
 _FILE = ["category", FILE_MONTH]
 # 2^14 registers give a standard error of 0.8% for at most 16 KB per sketch.
@@ -35,9 +34,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(has_key(TRIP_KEY)).alias("keyed_rows"),
         sum_money("total_amount").alias("source_amount"),
     )
-    mergeable = rows.where(has_key(TRIP_KEY)).join(served, _FILE, "left_semi")
     kept = (
-        dedup_by_key(mergeable, ("category", *TRIP_KEY), ARRIVAL_ORDER)
+        merge_winners(rows.join(served, _FILE, "left_semi"))
         .groupBy(*_FILE)
         .agg(F.count("*").alias("kept_rows"), sum_money("total_amount").alias("kept_amount"))
     )
@@ -57,7 +55,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             if_served(keyed - kept_rows).alias("superseded_rows"),
             kept_rows.alias("kept_rows"),
             "source_amount",
-            money_total(F.col("kept_amount")).alias("kept_amount"),
+            F.zeroifnull("kept_amount").alias("kept_amount"),
         )
     )
 
@@ -72,36 +70,33 @@ def _collisions(archive: Archive, category: Category) -> DataFrame:
     identifying = {*ARRIVAL_ORDER, "vendorid", category.pickup, category.dropoff}
     content = [name for name in raw_columns(category) if name not in identifying]
     rows = archive.trips(*ARRIVAL_ORDER, *TRIP_KEY, *content, categories=[category])
-    keyed = rows.where(has_key(TRIP_KEY))
-    amount = F.zeroifnull(money("total_amount"))
-    per_file = keyed.groupBy(*TRIP_KEY, FILE_MONTH).agg(
-        F.count("*").alias("row_count"),
-        F.max("row_id").alias("last_row_id"),
-        F.max_by(amount, "row_id").alias("last_amount"),
-        F.sum(amount).alias("amount"),
-    )
-    shared = (
-        per_file.groupBy(*TRIP_KEY)
+    key, amount = list(TRIP_KEY), F.zeroifnull(cents("total_amount"))
+    keyed = rows.where(has_key(key))
+    shared_keys = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    winner = F.max(F.struct(*ARRIVAL_ORDER, amount.alias("amount")))
+    return (
+        _with_keys(keyed, shared_keys)
+        .groupBy("category", *key)
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("*").alias("file_count"),
-            F.max_by("last_row_id", FILE_MONTH).alias("winner_row_id"),
-            (F.sum("amount") - F.max_by("last_amount", FILE_MONTH)).alias("dropped_amount"),
+            F.count("*").alias("row_count"),
+            # A set of calendar months, however many rows the key has.
+            F.size(F.collect_set(FILE_MONTH)).cast("bigint").alias("file_count"),
+            F.count_distinct(F.struct(*content)).alias("versions"),
+            winner["row_id"].alias("winner_row_id"),
+            as_money(sum_cents(amount) - winner["amount"]).alias("dropped_amount"),
         )
-        .where(F.col("row_count") > 1)
-    )
-    versions = keyed.groupBy(*TRIP_KEY).agg(F.count_distinct(F.struct(*content)).alias("versions"))
-    return shared.join(versions, list(TRIP_KEY)).select(
-        F.lit(category.name).alias("category"),
-        *TRIP_KEY,
-        "row_count",
-        "file_count",
-        "versions",
-        "winner_row_id",
-        money_total(F.col("dropped_amount")).alias("dropped_amount"),
     )
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys, which is usually a small share of them.
+
+    Storing the keys first tells Spark their size. It broadcasts them if they are few; otherwise
+    both sides are plain scans, which lets adaptive execution split a hot key over many tasks.
+    """
+    return rows.join(materialize(keys), keys.columns, "left_semi")
+
+
 def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each negated yellow row with the charge that it cancels, and tell which a merge keeps.
 
@@ -112,8 +107,8 @@ def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     yellow = Archive(spark, data_dir).trips(*ARRIVAL_ORDER, *key, "total_amount", categories=[YELLOW])
     rows = yellow.where(has_key(key)).drop("category")
     total = F.col("total_amount")
-    reversed_keys = materialize(rows.where(is_finite(total) & (total < 0)).select(*key).distinct())
-    related = materialize(rows.join(broadcast_if_small(reversed_keys), key, "left_semi"))
+    reversed_keys = rows.where(is_finite(total) & (total < 0)).select(key).distinct()
+    related = materialize(_with_keys(rows, reversed_keys))
 
     signed = related.where(is_finite(total) & (total != 0)).withColumns(
         {"amount": F.abs(total), "is_reversal": total < 0}

@@ -1,5 +1,7 @@
 """The everyday loads: backfills, top-ups, refreshes and trial runs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from tripwell.feed import (
     FILE_MONTH,
     FILENAME,
     GREEN,
-    LOAD_ID,
     LOAD_NO,
     METERED,
+    PICKUP_MONTH,
     TAXI_FEED,
     YELLOW,
 )
@@ -129,7 +131,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             LOAD_NO,
             "category",
-            LOAD_ID,
+            "load_id",
             "write_mode",
             "files_loaded",
             "files_skipped",
@@ -139,3 +141,25 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.zeroifnull("table_rows").alias("table_rows"),
         )
     )
+
+
+def compact_after_top_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge green year by year, then compact the pickup months that late trips have scattered.
+
+    Returns each month's folders before and after, with its trips and revenue, which do not change.
+    """
+    dataset = FreshDataset(spark, data_dir, FolderDestination)
+    for year in (2023, 2024, 2025):
+        dataset.load([GREEN], f"{year}-01", f"{year}-12")
+    table = dataset.table(GREEN.name)
+    before = table.version().folders_per_month(PICKUP_MONTH)
+    table.compact(PICKUP_MONTH, GREEN.key)
+    after = table.version().folders_per_month(PICKUP_MONTH)
+    folders = small_frame(
+        spark,
+        ((date.fromisoformat(month), before[month], after[month]) for month in before),
+        "pickup_month date, folders_before int, folders_after int",
+    )
+    months = dataset.read(GREEN.name).groupBy(PICKUP_MONTH)
+    totals = months.agg(F.count("*").alias("trips"), sum_money("total_amount").alias("revenue"))
+    return folders.join(totals, PICKUP_MONTH)

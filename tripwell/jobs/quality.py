@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwell.feed import FHVHV, FILE_MONTH, METERED, PICKUP_MONTH, TAXI_FEED, YELLOW
-from tripwell.functions.numbers import finite_or_null, is_finite, money, money_total
+from tripwell.functions.numbers import as_money, cents, finite_or_null, is_finite, sum_cents
 from tripwell.functions.times import month_index, month_start
 from tripwell.jobs.planning import served_files
 from tripwell.sources.archive import Archive, raw_columns
@@ -121,17 +121,19 @@ def fare_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Archive(spark, data_dir).trips(
         FILE_MONTH, "vendor_id", "total_amount", *CHARGES, categories=[YELLOW]
     )
-    charged = reduce(add, (money(F.zeroifnull(charge)) for charge in CHARGES))
-    gap = F.col("gap")
+    total, charged = F.col("total"), F.col("charged")
+    is_checked = total.isNotNull() & charged.isNotNull()
+    all_charges = reduce(add, (cents(F.zeroifnull(charge)) for charge in CHARGES))
+    net_gap = sum_cents(F.when(is_checked, total)) - sum_cents(F.when(is_checked, charged))
     return (
-        rows.withColumn("gap", money("total_amount") - charged)
+        rows.withColumns({"total": cents("total_amount"), "charged": all_charges})
         .groupBy(FILE_MONTH, "vendor_id")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(gap.isNull()).alias("unchecked_rows"),
-            F.count_if(gap > 0).alias("over_rows"),
-            F.count_if(gap < 0).alias("under_rows"),
-            money_total(F.sum(gap)).alias("net_gap"),
+            F.count_if(~is_checked).alias("unchecked_rows"),
+            F.count_if(total > charged).alias("over_rows"),
+            F.count_if(total < charged).alias("under_rows"),
+            as_money(net_gap).alias("net_gap"),
         )
     )
 

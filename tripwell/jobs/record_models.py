@@ -26,10 +26,11 @@ def validate_declared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the full yellow model that each record breaks."""
     yellow = Archive(spark, data_dir).raw(YELLOW)
     is_valid = F.col(VIOLATIONS) == ""
+    commas = F.octet_length(VIOLATIONS) - F.octet_length(F.replace(VIOLATIONS, F.lit(",")))
     return validate_records(yellow, YELLOW.model.respelled(str.lower)).select(
         "row_id",
         VIOLATIONS,
-        F.when(is_valid, 0).otherwise(F.size(F.split(VIOLATIONS, ","))).alias("violation_count"),
+        F.when(is_valid, 0).otherwise(commas + 1).alias("violation_count"),
         is_valid.alias("is_valid"),
     )
 
@@ -42,28 +43,20 @@ def declared_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit(rows: DataFrame, category: Category) -> DataFrame:
     """All of a category's fields are counted in one pass, into one row that is then unfolded."""
-    fields = []
+    checks, entries = [], []
     for name in category.model.rules:
-        column = find_column(rows.schema, name)
-        present = F.count(column.name if column else F.lit(None))
-        valid = F.count_if(category.model.accepts(rows.schema, name))
-        fields.append(
-            F.struct(
-                F.lit(name).alias("field_name"),
-                F.lit(column is not None).alias("has_column"),
-                present.alias("present_rows"),
-                valid.alias("valid_rows"),
-            )
-        )
-    return (
-        rows.agg(F.count("*").alias("row_count"), F.array(*fields).alias("fields"))
-        .select("row_count", F.inline("fields"))
-        .select(
-            F.lit(category.name).alias("category"),
-            "field_name",
-            "has_column",
-            (F.col("row_count") - F.col("present_rows")).alias("null_rows"),
-            "valid_rows",
-            (F.col("present_rows") - F.col("valid_rows")).alias("invalid_rows"),
-        )
+        if column := find_column(rows.schema, name):
+            checks.append(category.model.accepts(rows.schema, name).alias(f"{name}_ok"))
+            present, valid = f"count({column.name})", f"sum(int({name}_ok))"
+        else:
+            present = valid = "0L"
+        entries.append(f"'{name}', {column is not None}, count(*), {present}, ifnull({valid}, 0)")
+    counted = rows.select("*", *checks).selectExpr(f"stack({len(entries)}, {', '.join(entries)})")
+    return counted.toDF("field_name", "has_column", "total", "present", "valid_rows").selectExpr(
+        f"'{category.name}' AS category",
+        "field_name",
+        "has_column",
+        "total - present AS null_rows",
+        "valid_rows",
+        "present - valid_rows AS invalid_rows",
     )

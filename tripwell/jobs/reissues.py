@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripwell.feed import FILE_MONTH, LOAD_NO, PICKUP_MONTH, YELLOW
 from tripwell.functions.numbers import sum_money
+from tripwell.functions.times import in_months
 from tripwell.jobs.dataset import FreshDataset
 from tripwell.operators.dedup import dedup_by_key, has_key
 from tripwell.sinks.folder import FolderDestination
@@ -69,7 +70,7 @@ def reissue_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     reissues = archive.table("yellow_reissues")
     months = [month for (month,) in reissues.select(FILE_MONTH).distinct().collect()]
-    originals = archive.raw(YELLOW).where(F.col(FILE_MONTH).isin(months))
+    originals = archive.raw(YELLOW).where(in_months(FILE_MONTH, months))
     key = [FILE_MONTH, *_RAW_KEY]
     compared = sorted(set(reissues.columns) - {"row_id", *key})
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tripwell.feed import FHV, FHVHV, PICKUP_MONTH
 from tripwell.functions.numbers import sum_money
 from tripwell.functions.times import month_index, month_start, seconds_between
-from tripwell.jobs.tables import merged_trips
 from tripwell.sources.archive import Archive
 
 
@@ -38,7 +37,7 @@ def zone_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     sums = {"fares": "fare", "tips": "tip", "tolls": "tolls_amount", "revenue": "total_amount"}
     return (
-        merged_trips(archive, "pickup_zone", *sums.values())
+        archive.merged_trips("pickup_zone", *sums.values())
         .groupBy("category", month_start("pickup_at").alias(PICKUP_MONTH), "pickup_zone")
         .agg(
             F.count("*").alias("trips"),
@@ -149,8 +148,8 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
     )
-    minutes = _combine_spans(spans, ["category", "pickup_date", "minute"], "peak_at")
-    days = _combine_spans(minutes, ["category", "pickup_date"], "minute")
+    minutes = _combine_spans(spans, ["minute", "pickup_date", "category"], "peak_at")
+    days = _combine_spans(minutes, ["pickup_date", "category"], "minute")
     return (
         _carry_in(days, ["category"], "pickup_date")
         .where(F.col("trips") > 0)
@@ -167,15 +166,15 @@ def _carry_in(spans: DataFrame, parent: list[str], order: str) -> DataFrame:
 
 def _combine_spans(spans: DataFrame, parent: list[str], order: str) -> DataFrame:
     """Sum up consecutive spans of time as one: its net change, its pickups and its first peak."""
-    highest = F.max("peak_trips").over(Window.partitionBy(*parent))
+    peak = F.col("peak_trips")
+    first_highest = F.min(F.when(peak.isNotNull(), F.struct(-peak, "peak_at")))
     return (
         _carry_in(spans, parent, order)
-        .withColumn("at_peak", F.col("peak_trips") == highest)
         .groupBy(*parent)
         .agg(
             F.sum("net").alias("net"),
             F.sum("trips").alias("trips"),
-            F.max("peak_trips").alias("peak_trips"),
-            F.min(F.when(F.col("at_peak"), F.col("peak_at"))).alias("peak_at"),
+            F.max(peak).alias("peak_trips"),
+            first_highest["peak_at"].alias("peak_at"),
         )
     )

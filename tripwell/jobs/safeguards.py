@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tripwell.errors import NullKeyRefusal
 from tripwell.feed import FHV, FHVHV, FILE_MONTH, FILENAME, GREEN, LOAD_NO, YELLOW
+from tripwell.functions.times import in_months
 from tripwell.jobs.dataset import FIRST_MONTH, LAST_MONTH, FreshDataset
 from tripwell.jobs.planning import checked_manifest
 from tripwell.operators.validation import VIOLATIONS
 from tripwell.plans.ingest import resume
 from tripwell.plans.report import TableReport
-from tripwell.plans.staging import quarantine_table
+from tripwell.plans.staging import quarantine_table, reject_table
 from tripwell.session import small_frame
 from tripwell.sinks.catalog import CatalogDestination
 from tripwell.sources.base import with_source_file
@@ -78,6 +79,16 @@ def load_null_key_refusal(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, loads, columns)
 
 
+def load_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge green, then list its reject table with the parts of the key that each row lacks."""
+    dataset = FreshDataset(spark, data_dir)
+    dataset.load([GREEN])
+    lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in GREEN.key))
+    return dataset.read(reject_table(GREEN.name)).select(
+        "row_id", FILENAME, lacking.alias("null_key_columns"), "total_amount"
+    )
+
+
 def load_validated_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge yellow with its core fields validated, and tell what became of every row read.
 
@@ -94,7 +105,7 @@ def load_validated_with_quarantine(spark: SparkSession, data_dir: str) -> DataFr
 
     manifest = checked_manifest(dataset.archive, [YELLOW], FIRST_MONTH, LAST_MONTH)
     files = list_files(manifest.where(is_served()))
-    in_served_file = F.col(FILE_MONTH).isin([file.file_month for file in files])
+    in_served_file = in_months(FILE_MONTH, (file.file_month for file in files))
     rows_read = dataset.archive.raw(YELLOW).where(in_served_file).select("row_id", FILE_MONTH)
     outcomes = rows_read.join(loaded.union(quarantined), "row_id", "left")
     return (

@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwell.feed import FHV, FHVHV, FILE_MONTH, METERED
+from tripwell.feed import FHV, FHVHV, FILE_MONTH
 from tripwell.jobs.dataset import FreshDataset
-from tripwell.operators.dedup import dedup_by_key, drop_repeats, has_key
+from tripwell.operators.dedup import drop_repeats
 from tripwell.operators.joins import broadcast_if_small
 from tripwell.sinks.writes import write_replace
-from tripwell.sources.archive import ARRIVAL_ORDER, TRIP_KEY, Archive
-
-
-def merged_trips(archive: Archive, *columns: str) -> DataFrame:
-    """Yellow and green as a merge of all files leaves them. Only `columns` join the shuffle."""
-    rows = archive.trips(*ARRIVAL_ORDER, *TRIP_KEY, *columns, categories=METERED)
-    return dedup_by_key(rows.where(has_key(TRIP_KEY)), (*TRIP_KEY, "category"), ARRIVAL_ORDER)
+from tripwell.sources.archive import ARRIVAL_ORDER
 
 
 def keyless_repeat_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +32,9 @@ def unified_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = dataset.archive
     times, zones = ("pickup_at", "dropoff_at"), ("pickup_zone", "dropoff_zone")
     measures = ("miles", "fare", "tip")
-    metered = merged_trips(archive, *zones, *measures).drop("vendor_id").hint("rebalance", FILE_MONTH)
+    metered = archive.merged_trips(*zones, *measures).drop("vendor_id")
     keyless = archive.trips(*ARRIVAL_ORDER, *times, *zones, *measures, categories=(FHV, FHVHV))
-    trips = metered.unionByName(keyless)
+    trips = metered.hint("rebalance", FILE_MONTH).unionByName(keyless)
 
     boroughs = broadcast_if_small(archive.table("zones").select("location_id", "borough"))
     for end in ("pickup", "dropoff"):

@@ -1,45 +1,29 @@
-"""Choosing one row among several. Everything here aggregates before it shuffles, so a key that
-holds a large share of the rows reaches its reducer as one row per input split."""
+"""Choosing one row among several. Each task thins out its own rows before the shuffle, so a key
+that holds a large share of all rows reaches its reducer as one row per input split."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwell.functions.names import quoted
 
 
-def _struct(columns: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(map(quoted, columns))})")
-
-
 def has_key(key: Sequence[str]) -> Column:
     """Whether no part of the key is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in key))
 
 
-def dedup_by_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
+def dedup_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, whole, the row of each key that comes last by `order`.
 
-    With `count_as`, a column of that name tells how many rows had the key.
+    Spark plans a filter on the first row number as a partial limit on both sides of the shuffle.
     """
-    rest = [name for name in rows.columns if name not in key]
-    counted = [count_as] if count_as else []
-    return (
-        rows.groupBy(*key)
-        .agg(
-            F.max_by(_struct(rest), _struct(order)).alias("_winner"),
-            *(F.count("*").alias(name) for name in counted),
-        )
-        .selectExpr(
-            *(quoted(name) if name in key else f"_winner.{quoted(name)}" for name in rows.columns),
-            *counted,
-        )
-    )
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_place", F.row_number().over(latest_first))
+    return ranked.where(F.col("_place") == 1).drop("_place")
 
 
 def drop_repeats(rows: DataFrame, origin: Sequence[str], *summaries: Column) -> DataFrame:
@@ -51,7 +35,7 @@ def drop_repeats(rows: DataFrame, origin: Sequence[str], *summaries: Column) ->
     # Grouping turns -0.0 into 0.0, so floating columns are taken from the row that stays.
     floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
     carried = list(dict.fromkeys([*origin, *floating]))
-    grouped = rows.groupBy(*record).agg(F.min(_struct(carried)).alias("_first"), *summaries)
+    grouped = rows.groupBy(*record).agg(F.min(F.struct(*carried)).alias("_first"), *summaries)
     return grouped.selectExpr(
         *(f"_first.{quoted(name)}" if name in carried else quoted(name) for name in rows.columns),
         *map(quoted, grouped.columns[len(record) + 1 :]),

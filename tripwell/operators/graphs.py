@@ -19,8 +19,8 @@ from tripwell.session import materialize
 
 MATRIX_LIMIT = 1024
 _TOLERANCE = 1e-12
-# As an unsigned number, twice this still fits in 64 bits.
-_UNREACHABLE = np.iinfo(np.int64).max
+# Above every distance, yet small enough to add one to without leaving 64 unsigned bits.
+_UNREACHABLE = np.uint64(2**63)
 
 
 def _as_matrix(
@@ -86,9 +86,10 @@ def shortest_paths(nodes: DataFrame, edges: DataFrame, matrix_limit: int = MATRI
     if (matrix := _as_matrix(nodes, edges, matrix_limit)) is None:
         return _shortest_paths_by_joins(materialize(edges))
     ids, weights = matrix
-    distance = np.where(weights > 0, weights, _UNREACHABLE).astype(np.uint64)
+    distance = np.where(weights > 0, weights.astype(np.uint64), _UNREACHABLE)
     for via in range(len(ids)):
-        np.minimum(distance, distance[:, [via]] + distance[[via], :], out=distance)
+        to_via = distance[:, [via]]
+        np.minimum(distance, to_via + distance[[via], :], out=distance, where=to_via < _UNREACHABLE)
     np.fill_diagonal(distance, _UNREACHABLE)
     pairs = np.nonzero(distance < _UNREACHABLE)
     paths = {

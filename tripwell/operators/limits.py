@@ -1,13 +1,13 @@
 """The first rows of every file, for trial loads."""
 
-from functools import reduce
-from operator import or_
-from typing import Any, NamedTuple
+from collections.abc import Mapping
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HISTOGRAM_BITS = 16
+_HISTOGRAM_BITS = 14
 
 
 class _Search(NamedTuple):
@@ -18,56 +18,51 @@ class _Search(NamedTuple):
     rank: int
 
 
-def limit_per_partition(rows: DataFrame, partition: str, position: str, limit: int) -> DataFrame:
-    """Keep the `limit` rows of lowest `position` for each value of `partition`.
+def limit_per_partition(rows: DataFrame, month: str, position: str, limit: int) -> DataFrame:
+    """Keep the `limit` rows of lowest `position` for each value of the date column `month`.
 
-    Positions are integers, unique within a partition, with any gaps. A partition is a file, so
-    there are few of them and each may be huge. Instead of sorting a file in one task, histograms
-    of the position column close in on the last position to keep. The result is a plain filter,
-    which lets a Parquet scan skip the row groups beyond it.
+    Positions are integers, unique within a month, with any gaps. A month is a file, so there are
+    few of them and each may be huge. Instead of sorting a file in one task, histograms of the
+    position column close in on the last position to keep, and the rows are then only filtered.
     """
-    extents = rows.groupBy(partition).agg(F.count("*"), F.min(position), F.max(position)).collect()
-    whole = [value for value, count, _, _ in extents if count <= limit]
+    extents = rows.groupBy(month).agg(F.count("*"), F.min(position), F.max(position)).collect()
     searches = {
-        value: _Search(low, high, limit) for value, count, low, high in extents if count > limit
+        file: _Search(low, high, limit) for file, count, low, high in extents if count > limit
     }
+    if not searches:
+        return rows
     while any(search.low < search.high for search in searches.values()):
-        searches = _narrow(rows, partition, position, searches)
-    heads = (
-        (F.col(partition) == value) & (F.col(position) <= search.high)
-        for value, search in searches.items()
-    )
-    return rows.where(_any_of([F.col(partition).isin(whole), *heads]))
+        searches = _narrow(rows, month, position, searches)
+    last_kept = _search_of(month, searches)["high"]
+    return rows.where(F.coalesce(F.col(position) <= last_kept, F.lit(True)))
 
 
 def _narrow(
-    rows: DataFrame, partition: str, position: str, searches: dict[Any, _Search]
-) -> dict[Any, _Search]:
+    rows: DataFrame, month: str, position: str, searches: Mapping[date, _Search]
+) -> dict[date, _Search]:
     """Shrink every search range to the one histogram bucket that holds the wanted position."""
     widest = max(search.high - search.low for search in searches.values())
     shift = max(0, widest.bit_length() - _HISTOGRAM_BITS)
-    in_range = [
-        (F.col(partition) == value) & F.col(position).between(search.low, search.high)
-        for value, search in searches.items()
-    ]
-    ranks = [F.lit(item) for value, search in searches.items() for item in (value, search.rank)]
-    before = F.sum("count").over(Window.partitionBy(partition).orderBy("bucket")) - F.col("count")
+    search = _search_of(month, searches)
+    before = F.sum("count").over(Window.partitionBy(month).orderBy("bucket")) - F.col("count")
     found = (
-        rows.where(_any_of(in_range))
-        .groupBy(partition, F.shiftright(F.col(position).cast("bigint"), shift).alias("bucket"))
+        rows.where(F.col(position).between(search["low"], search["high"]))
+        .groupBy(month, F.shiftright(F.col(position).cast("bigint"), shift).alias("bucket"))
         .count()
-        .withColumn("rank", F.create_map(*ranks)[F.col(partition)] - before)
+        .withColumn("rank", search["rank"] - before)
         .where(F.col("rank").between(1, F.col("count")))
-        .select(partition, "bucket", "rank")
+        .select(month, "bucket", "rank")
     )
     return {
-        value: _Search(bucket << shift, ((bucket + 1) << shift) - 1, rank)
-        for value, bucket, rank in found.collect()
+        file: _Search(bucket << shift, ((bucket + 1) << shift) - 1, rank)
+        for file, bucket, rank in found.collect()
     }
 
 
-def _any_of(conditions: list[Column]) -> Column:
-    """A balanced OR, which stays shallow for thousands of files."""
-    while len(conditions) > 1:
-        conditions = [reduce(or_, conditions[at : at + 2]) for at in range(0, len(conditions), 2)]
-    return conditions[0]
+def _search_of(month: str, searches: Mapping[date, _Search]) -> Column:
+    """The search of each row's file; null for a file that is within the limit."""
+    entries = (
+        f"DATE '{file}', struct({low}L AS low, {high}L AS high, {rank}L AS rank)"
+        for file, (low, high, rank) in searches.items()
+    )
+    return F.expr(f"map({', '.join(entries)})")[F.col(month)]

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +65,10 @@ class RecordModel:
             return _field_as(schema, field, rule.value).isNotNull()
         number = _field_as(schema, field, DoubleType())
         # Spark holds NaN to be greater than every number.
-        is_sound = is_whole(number) if rule is Rule.POSITIVE_INTEGER else ~F.isnan(number)
-        return ((number > 0) & is_sound).eqNullSafe(True)
+        is_positive = F.nanvl(number, F.lit(0.0)) > 0
+        if rule is Rule.POSITIVE_INTEGER:
+            is_positive &= is_whole(number)
+        return F.coalesce(is_positive, F.lit(False))
 
 
 def _field_as(schema: StructType, field: str, kind: DataType) -> Column:
@@ -86,9 +90,8 @@ def validate_records(rows: DataFrame, model: RecordModel) -> DataFrame:
 
 def split_valid(rows: DataFrame, model: RecordModel) -> tuple[DataFrame, DataFrame]:
     """The valid rows, and the others with their `violations`."""
-    checked = validate_records(rows, model)
-    is_valid = F.col(VIOLATIONS) == ""
-    return checked.where(is_valid).drop(VIOLATIONS), checked.where(~is_valid)
+    is_valid = reduce(and_, (model.accepts(rows.schema, name) for name in model.rules), F.lit(True))
+    return rows.where(is_valid), validate_records(rows.where(~is_valid), model)
 
 
 def conform_schema(rows: DataFrame, model: RecordModel, keep: Sequence[str] = ()) -> DataFrame:

@@ -47,7 +47,8 @@ def ingest(
         source: A `Source`, a folder of taxi files, or their HTTP base URL. Files from a URL are
             landed under the destination's root.
         now: The clock, which sets the default end and a development dataset's suffix.
-        after_table: Called as each table is published. If it raises, the load stops there.
+        after_table: Makes tables publish one by one and is called after each. If it raises, the
+            load stops there.
     """
     source = _open_source(source, destination)
     clock = datetime.now(UTC) if now is None else parse_instant(now)
@@ -122,10 +123,16 @@ def _finish(
     entry: JournalEntry, destination: Destination, after_table: AfterTable | None
 ) -> LoadReport:
     """A table remembers the writes it has taken, so a stop between two steps here is harmless."""
-    for staged in entry.unpublished():
+
+    def publish(staged: StagedCategory) -> None:
         staged.publish(destination, entry.load.dataset)
         entry.record_published(staged)
         logger.info("Load %d of %s: %s", entry.load.load_no, entry.load.dataset, staged.report)
-        if after_table:
+
+    if after_table:
+        for staged in entry.unpublished():
+            publish(staged)
             after_table(staged.report)
+    else:
+        run_concurrently(destination.spark, publish, entry.unpublished())
     return entry.report()

@@ -5,6 +5,7 @@
 Only a keyed merge shuffles: once by key, and once to give each pickup month well-sized files.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripwell.errors import NullKeyRefusal, SchemaConflict
-from tripwell.feed import FILE_MONTH, LOAD_ID, LOAD_NO, PICKUP_MONTH, POSITION, Category
+from tripwell.feed import FILE_MONTH, LOAD_NO, PICKUP_MONTH, POSITION, Category
 from tripwell.functions.names import snake_case
 from tripwell.functions.times import month_start
 from tripwell.operators.dedup import dedup_by_key, has_key
@@ -25,8 +26,6 @@ from tripwell.sinks.base import Change, Destination, WriteId, WriteMode
 from tripwell.sources.base import Source, with_source_file
 from tripwell.sources.manifest import SourceFile
 
-_ROWS_WITH_KEY = "_rows_with_key"
-
 
 def reject_table(category: str) -> str:
     return f"{category}_rejected"
@@ -68,38 +67,35 @@ def stage_category(
     mode = request.mode_for(category)
     if not files:
         return StagedCategory(TableReport(category.name, mode.value, 0, files_skipped), {})
-    rows = source.scan(files, request.row_limit, request.column_types)
+    rows = source.scan_partitions(files, request.row_limit, request.column_types)
     outputs = _outputs(rows, request, category)
     write_id = WriteId(load.load_id, load.load_no)
     file_months = [file.file_month.isoformat() for file in files]
-    written: dict[str, int] = {}
-    consumed: dict[str, int] = {}
+    written: Counter[str] = Counter()
 
     def stage(name: str) -> Change:
         output, table = outputs[name], destination.table(load.dataset, name)
-        # Counted in the stage that writes, where a retried task cannot count twice.
-        counts = Observation()
-        weight = F.col(_ROWS_WITH_KEY) if output.mode is WriteMode.MERGE else F.lit(1)
-        counted = output.rows.observe(counts, F.count("*").alias("out"), F.sum(weight).alias("in"))
-        final = with_source_file(counted.drop(POSITION, _ROWS_WITH_KEY), files).withColumns(
-            {LOAD_NO: F.lit(load.load_no), LOAD_ID: F.lit(load.load_id)}
-        )
+        # Observed after the last shuffle, where a retried task cannot count twice.
+        seen = Observation()
+        counted = output.rows.drop(POSITION).observe(seen, F.count("*").alias("rows"))
+        final = with_source_file(counted, files).withColumn(LOAD_NO, F.lit(load.load_no))
         table.schema_after(final.schema, output.mode)
         sort_by = output.key if output.mode is WriteMode.MERGE else ()
         batch = table.stage(final, output.month_column, sort_by)
-        written[name], consumed[name] = counts.get["out"], counts.get["in"] or 0
+        written[name] = seen.get["rows"]
         return Change(output.mode, batch, write_id, output.key, file_months)
 
     changes = dict(zip(outputs, run_concurrently(source.spark, stage, outputs)))
+    rows_read = rows.count() if mode is WriteMode.MERGE else written.total()
     report = TableReport(
         category=category.name,
         write_mode=mode.value,
         files_loaded=len(files),
         files_skipped=files_skipped,
-        rows_read=sum(consumed.values()),
-        rows_quarantined=written.get(quarantine_table(category.name), 0),
-        rows_rejected=written.get(reject_table(category.name), 0),
-        rows_superseded=consumed[category.name] - written[category.name],
+        rows_read=rows_read,
+        rows_quarantined=written[quarantine_table(category.name)],
+        rows_rejected=written[reject_table(category.name)],
+        rows_superseded=rows_read - written.total(),
         rows_written=written[category.name],
     )
     return StagedCategory(report, changes)
@@ -124,7 +120,7 @@ def _outputs(rows: DataFrame, request: LoadRequest, category: Category) -> dict[
         else:
             rejected = rows.where(~keyed).hint("rebalance", FILE_MONTH)
             outputs[reject_table(category.name)] = _Output(rejected)
-        rows = dedup_by_key(rows.where(keyed), category.key, (FILE_MONTH, POSITION), _ROWS_WITH_KEY)
+        rows = dedup_by_key(rows.where(keyed), category.key, (FILE_MONTH, POSITION))
 
     month_column = FILE_MONTH
     if category.keyed_by_pickup and category.pickup in rows.columns:

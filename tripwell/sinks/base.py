@@ -4,20 +4,20 @@ Staging does the heavy work and is invisible to readers, so it can fail or be re
 Publishing is all or nothing and happens at most once per `WriteId`.
 """
 
-import json
 import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from tripwell.errors import InvalidRequest
-from tripwell.feed import FILE_MONTH
+from tripwell.feed import FILE_MONTH, FILENAME
 from tripwell.functions.names import quoted
 from tripwell.operators.schemas import unify_schemas
 from tripwell.storage import Location, escape_glob
@@ -25,7 +25,11 @@ from tripwell.storage import Location, escape_glob
 BATCH = "write_batch"
 # Spark's folder name for rows whose month is null.
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
-_MAX_ROWS_PER_FILE = 20_000_000
+_PARQUET_OPTIONS = {
+    "maxRecordsPerFile": "20000000",
+    # Comparing a URL per row costs more than writing it, and `file_month` prunes just as well.
+    f"parquet.column.statistics.enabled#{FILENAME}": "false",
+}
 
 
 class WriteMode(StrEnum):
@@ -49,13 +53,13 @@ class Batch:
     """Parquet files that one job wrote, in a folder per month. They never change afterwards."""
 
     batch_id: str
-    schema_json: str
+    columns: str
     month_column: str
     months: Sequence[str]
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema_json))
+        return StructType.fromDDL(self.columns)
 
     def month_folder(self, month: str) -> str:
         return f"{BATCH}={self.batch_id}/{self.month_column}={month}"
@@ -119,14 +123,10 @@ class Table(ABC):
         """Write `rows` to a new batch folder, sorted within each file. This does not shuffle."""
         batch_id = uuid.uuid4().hex[:16]
         folder = self.folder / f"{BATCH}={batch_id}"
-        (
-            rows.sortWithinPartitions(month_column, *sort_by)
-            .write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-            .partitionBy(month_column)
-            .parquet(folder.uri)
-        )
+        ordered = rows.sortWithinPartitions(month_column, *sort_by)
+        ordered.write.options(**_PARQUET_OPTIONS).partitionBy(month_column).parquet(folder.uri)
         months = [name.partition("=")[2] for name in folder.names()]
-        return Batch(batch_id, unify_schemas([rows.schema]).json(), month_column, months)
+        return Batch(batch_id, unify_schemas([rows.schema]).toDDL(), month_column, months)
 
     def scan(self, *batches: Batch) -> DataFrame:
         """The rows of batches that share their schema and month column, in one scan."""

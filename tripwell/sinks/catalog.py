@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tripwell.errors import TableNotFound
-from tripwell.functions.names import quoted
+from tripwell.functions.names import literal, quoted
 from tripwell.sinks.base import BATCH, NO_MONTH, Batch, Change
 from tripwell.sinks.folder import FolderDestination, FolderTable, group_alike
 from tripwell.storage import Location
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _type_sql(column: StructField) -> str:
     return StructType([StructField("c", column.dataType)]).toDDL().removeprefix("c ")
 
@@ -48,6 +44,10 @@ class CatalogTable(FolderTable):
         super().publish(change)
         self.register()
 
+    def compact(self, month_column: str, sort_by: Sequence[str] = ()) -> None:
+        super().compact(month_column, sort_by)
+        self.register()
+
     def register(self) -> None:
         """Point the catalog at the current version. This also restores a lost catalog entry."""
         version = self.version()
@@ -56,7 +56,7 @@ class CatalogTable(FolderTable):
             raise TableNotFound(f"nothing has been published to {self.dataset}.{self.name}")
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.dataset)} "
-            f"LOCATION {_literal(self.dataset_folder.uri)}"
+            f"LOCATION {literal(self.dataset_folder.uri)}"
         )
         selects = [self._select(alike, schema) for alike in group_alike(version.batches)]
         query = " UNION ALL ".join(selects) or f"SELECT {_columns(StructType(), schema)} LIMIT 0"
@@ -65,22 +65,22 @@ class CatalogTable(FolderTable):
     def _select(self, batches: Sequence[Batch], schema: StructType) -> str:
         """Register the batches' folders as partitions and return the query that reads them."""
         stored, month_column = batches[0].schema, quoted(batches[0].month_column)
-        layout = f"{self.folder} {batches[0].schema_json} {month_column}"
+        layout = f"{self.folder} {batches[0].columns} {month_column}"
         digest = hashlib.sha256(layout.encode()).hexdigest()[:12]
         files = f"{quoted(self.dataset)}.{quoted(f'{self.name}__files_{digest}')}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({stored.toDDL()}, {BATCH} string) USING parquet "
-            f"PARTITIONED BY ({BATCH}, {month_column}) LOCATION {_literal(self.folder.uri)}"
+            f"PARTITIONED BY ({BATCH}, {month_column}) LOCATION {literal(self.folder.uri)}"
         )
         parts = [(batch.batch_id, month) for batch in batches for month in batch.months]
         specs = (
             f"PARTITION ({BATCH} = '{batch_id}', {month_column} = "
-            f"{'NULL' if month == NO_MONTH else _literal(month)})"
+            f"{'NULL' if month == NO_MONTH else literal(month)})"
             for batch_id, month in parts
         )
         self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(specs)}")
         part = f"concat({BATCH}, '/', coalesce(string({month_column}), '{NO_MONTH}'))"
-        current = ", ".join(_literal(f"{batch_id}/{month}") for batch_id, month in parts)
+        current = ", ".join(literal(f"{batch_id}/{month}") for batch_id, month in parts)
         return f"SELECT {_columns(stored, schema)} FROM {files} WHERE {part} IN ({current})"
 
 

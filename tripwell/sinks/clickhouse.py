@@ -5,7 +5,7 @@ load fills a side table first and every step can be repeated: a replace swaps th
 merge swaps one month at a time, and an append first removes what an earlier attempt left.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -102,7 +102,7 @@ class ClickHouseTable(WarehouseTable):
             months = connection.query(f"SELECT DISTINCT {FILE_MONTH} FROM {self.sql_name}")
         return {month for (month,) in months}
 
-    def publish(self, change: Change) -> None:
+    def _publish(self, change: Change) -> None:
         side = self.database.quote(self.dataset, f"{self.name}__{change.batch.batch_id}")
         on_cluster = self.options.on_cluster
         statements = [
@@ -156,28 +156,25 @@ class ClickHouseTable(WarehouseTable):
 
     def _apply(self, side: str, change: Change) -> Iterator[str]:
         target = self.sql_name
-        swap_tables = f"EXCHANGE TABLES {side} AND {target}{self.options.on_cluster}"
-        if change.mode is WriteMode.REPLACE:
-            yield swap_tables
-        elif change.mode is WriteMode.MERGE:
-            key = self._column_list(change.key)
-            copy_survivors = (
-                f"INSERT INTO {side} SELECT * FROM {target} "
-                f"WHERE ({key}) NOT IN (SELECT {key} FROM {side})"
-            )
-            if not change.key_fixes_month:
-                yield from (f"{copy_survivors} SETTINGS transform_null_in = 1", swap_tables)
-                return
+        if change.mode in (WriteMode.APPEND, WriteMode.RELOAD):
+            yield f"DELETE FROM {target} WHERE {_outgoing(change)}"
+            yield f"INSERT INTO {target} SELECT * FROM {side} SETTINGS insert_deduplicate = 0"
+        elif change.mode is WriteMode.MERGE and change.key_fixes_month:
             for partition in map(_partition_id, change.batch.months):
-                in_month = f"{_partition_key(change)} = {partition}"
-                yield (
-                    f"INSERT INTO {side} SELECT * FROM {target} WHERE {in_month} AND ({key}) NOT IN "
-                    f"(SELECT {key} FROM {side} WHERE {in_month}) SETTINGS transform_null_in = 1"
-                )
+                yield self._copy_survivors(side, change, f"{_partition_key(change)} = {partition}")
                 yield f"ALTER TABLE {target} REPLACE PARTITION {partition} FROM {side}"
         else:
-            yield f"DELETE FROM {target} WHERE {_outgoing(change)}"
-            yield f"INSERT INTO {target} SETTINGS insert_deduplicate = 0 SELECT * FROM {side}"
+            if change.mode is WriteMode.MERGE:
+                yield self._copy_survivors(side, change, "true")
+            yield f"EXCHANGE TABLES {side} AND {target}{self.options.on_cluster}"
+
+    def _copy_survivors(self, side: str, change: Change, scope: str) -> str:
+        """Add to the side table the stored rows within `scope` whose key does not come in."""
+        key = self._column_list(change.key)
+        return (
+            f"INSERT INTO {side} SELECT * FROM {self.sql_name} WHERE {scope} AND ({key}) NOT IN "
+            f"(SELECT {key} FROM {side} WHERE {scope}) SETTINGS transform_null_in = 1"
+        )
 
 
 def _partition_key(change: Change) -> str:
@@ -191,7 +188,7 @@ def _partition_id(month: str) -> int:
 
 
 def _write_label(change: Change) -> str:
-    parts: Sequence = change.write_id or (change.batch.batch_id,)
+    parts = change.write_id or (change.batch.batch_id,)
     return sql_text(":".join(map(str, parts)))
 
 

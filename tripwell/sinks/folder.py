@@ -7,15 +7,17 @@ Parquet has no transactions, so a write becomes visible by adding the next versi
 highest one is the table. No data is ever deleted here, which keeps running readers safe.
 """
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripwell.errors import ConcurrentWrite, TableNotFound
 from tripwell.feed import FILE_MONTH
+from tripwell.functions.times import in_months
 from tripwell.operators.dedup import without_keys
 from tripwell.operators.schemas import union_partitions, unify_schemas
 from tripwell.session import small_frame
@@ -28,14 +30,18 @@ class Version:
     """One published state. `writes` has the last sequence number applied for each writer."""
 
     number: int = 0
-    columns: dict | None = None
+    columns: str | None = None
     batches: Sequence[Batch] = ()
     file_months: Sequence[str] = ()
     writes: dict[str, int] = field(default_factory=dict)
 
-    @property
+    @cached_property
     def schema(self) -> StructType | None:
-        return self.columns and StructType.fromJson(self.columns)
+        return self.columns and StructType.fromDDL(self.columns)
+
+    def folders_per_month(self, month_column: str) -> Counter[str]:
+        laid_out = (batch for batch in self.batches if batch.month_column == month_column)
+        return Counter(month for batch in laid_out for month in batch.months)
 
     def includes(self, write_id: WriteId | None) -> bool:
         return write_id is not None and self.writes.get(write_id.writer, -1) >= write_id.sequence
@@ -45,7 +51,7 @@ def group_alike(batches: Sequence[Batch]) -> list[list[Batch]]:
     """Group the batches that one scan can read together."""
     groups: dict[tuple[str, str], list[Batch]] = {}
     for batch in batches:
-        groups.setdefault((batch.schema_json, batch.month_column), []).append(batch)
+        groups.setdefault((batch.columns, batch.month_column), []).append(batch)
     return list(groups.values())
 
 
@@ -105,15 +111,22 @@ class FolderTable(Table):
         earlier_files = () if change.mode is WriteMode.REPLACE else current.file_months
         following = Version(
             number=current.number + 1,
-            columns=schema.jsonValue(),
-            batches=[batch for batch in batches if batch.months],
+            columns=schema.toDDL(),
+            batches=batches,
             file_months=sorted({*earlier_files, *change.file_months}),
             writes=current.writes | dict([change.write_id] if change.write_id else []),
         )
-        try:
-            self._version_file(following.number).create_json(asdict(following))
-        except FileExistsError:
-            raise ConcurrentWrite(f"{self.folder} changed while it was being written") from None
+        self._commit(following)
+
+    def compact(self, month_column: str, sort_by: Sequence[str] = ()) -> None:
+        """Rewrite each month that several writes have added to as one folder. No row changes."""
+        current = self.version()
+        scattered = {month for month, n in current.folders_per_month(month_column).items() if n > 1}
+        affected, intact = _split(current.batches, month_column, scattered)
+        if affected:
+            rows = self._rows(affected, current.schema).hint("rebalance", month_column)
+            batches = [*intact, self.stage(rows, month_column, sort_by)]
+            self._commit(replace(current, number=current.number + 1, batches=batches))
 
     def unused_folders(self) -> list[str]:
         """Month folders outside the current version, for a retention job to remove.
@@ -129,6 +142,13 @@ class FolderTable(Table):
         )
         return [f"{self.folder}/{name}" for name in stored if name not in used]
 
+    def _commit(self, version: Version) -> None:
+        filled = replace(version, batches=[batch for batch in version.batches if batch.months])
+        try:
+            self._version_file(version.number).create_json(asdict(filled))
+        except FileExistsError:
+            raise ConcurrentWrite(f"{self.folder} changed while it was being written") from None
+
     def _version_file(self, number: int) -> Location:
         return self.folder / "_versions" / f"{number:010d}.json"
 
@@ -157,7 +177,7 @@ class FolderTable(Table):
 
         rows = self._rows(affected, schema)
         if change.mode is WriteMode.RELOAD:
-            rows = rows.where(~F.col(FILE_MONTH).cast("string").isin(*change.file_months))
+            rows = rows.where(~in_months(FILE_MONTH, change.file_months))
         else:
             rows = without_keys(rows, self.scan(incoming), change.key)
         by_month = rows.hint("rebalance", incoming.month_column)

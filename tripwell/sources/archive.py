@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwell.feed import FILE_MONTH, POSITION, TAXI_FEED, Category, Feed
+from tripwell.feed import FILE_MONTH, METERED, POSITION, TAXI_FEED, Category, Feed
+from tripwell.functions.times import in_months
+from tripwell.operators.dedup import dedup_by_key, has_key
 from tripwell.operators.limits import limit_per_partition
 from tripwell.operators.schemas import ddl, normalize_columns, with_column_types
 from tripwell.session import small_frame
@@ -32,6 +34,11 @@ _COMMON_COLUMNS = {
     "fare": ("fare_amount", "base_passenger_fare"),
     "tip": ("tip_amount", "tips"),
 }
+_LOOKUP_TABLES = {
+    "feed_files": "file_name string, url string, http_status int",
+    "file_columns": "file_name string, column_no int, spelled_name string, stored_type string",
+    "zones": "location_id bigint, borough string, zone_name string, service_zone string",
+}
 TRIP_KEY = ("vendor_id", "pickup_at", "dropoff_at")
 # Among rows with one key, a merge keeps the last in this order.
 ARRIVAL_ORDER = (FILE_MONTH, "row_id")
@@ -49,6 +56,13 @@ def with_table_names(raw: DataFrame, category: Category) -> DataFrame:
     return normalize_columns(raw.toDF(*(spellings.get(name, name) for name in raw.columns)))
 
 
+def merge_winners(trips: DataFrame) -> DataFrame:
+    """The rows that a merge keeps, of trips under their common column names."""
+    # Spark sorts fastest when the first column decides most comparisons.
+    key = ("pickup_at", "dropoff_at", "vendor_id", "category")
+    return dedup_by_key(trips.where(has_key(TRIP_KEY)), key, ARRIVAL_ORDER)
+
+
 class Archive:
     """Access to the raw tables in `folder`."""
 
@@ -61,9 +75,11 @@ class Archive:
         return escape_glob((self.folder / f"{name}.parquet").uri)
 
     def table(self, name: str) -> DataFrame:
-        """A table with all the columns that it is stored with."""
+        """A lookup table by its declared columns, or any other with all that it is stored with."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(self._path(name))
+            declared = _LOOKUP_TABLES.get(name)
+            reader = self.spark.read.schema(declared) if declared else self.spark.read
+            self._tables[name] = reader.parquet(self._path(name))
         return self._tables[name]
 
     def raw(self, category: Category) -> DataFrame:
@@ -78,6 +94,10 @@ class Archive:
         """
         return reduce(DataFrame.union, (self._project(each, columns) for each in categories))
 
+    def merged_trips(self, *columns: str) -> DataFrame:
+        """Yellow and green as a merge of all files leaves them. Only `columns` join the shuffle."""
+        return merge_winners(self.trips(*ARRIVAL_ORDER, *TRIP_KEY, *columns, categories=METERED))
+
     def _project(self, category: Category, columns: Sequence[str]) -> DataFrame:
         declared = raw_columns(category)
 
@@ -102,6 +122,9 @@ class ArchiveSource(Source):
         super().__init__(archive.spark, feed)
         self.archive = archive
 
+    def __str__(self) -> str:
+        return self.archive.folder.uri
+
     def listing(self) -> DataFrame:
         return self.archive.table("feed_files")
 
@@ -111,14 +134,14 @@ class ArchiveSource(Source):
     def probe(self, manifest: DataFrame) -> DataFrame:
         return available_partitions(manifest, self.listing())
 
-    def scan(
+    def scan_partitions(
         self,
         files: Sequence[SourceFile],
         row_limit: int | None = None,
         column_types: Mapping[str, str] | None = None,
     ) -> DataFrame:
         category = self.feed.category(files[0].category)
-        raw = self.raw(category).where(F.col(FILE_MONTH).isin([file.file_month for file in files]))
+        raw = self.raw(category).where(in_months(FILE_MONTH, (file.file_month for file in files)))
         if row_limit is not None:
             raw = limit_per_partition(raw, FILE_MONTH, "row_id", row_limit)
         rows = with_table_names(raw, category).withColumn(POSITION, F.col("row_id"))
@@ -131,14 +154,17 @@ class EditionSource(ArchiveSource):
     def __init__(self, archive: Archive, category: Category, table: str):
         super().__init__(archive)
         self.category = category
-        self._rows = archive.table(table)
-        months = self._rows.select(FILE_MONTH).distinct().collect()
+        self.table = table
+        months = archive.table(table).select(FILE_MONTH).distinct().collect()
         self.months: list[date] = sorted(month for (month,) in months)
 
+    def __str__(self) -> str:
+        return f"{self.archive.folder}/{self.table}"
+
     def listing(self) -> DataFrame:
         names = (self.feed.file_name(self.category.name, month) for month in self.months)
         entries = ((name, name, 200) for name in names)
         return small_frame(self.spark, entries, "file_name string, url string, http_status int")
 
     def raw(self, category: Category) -> DataFrame:
-        return self._rows
+        return self.archive.table(self.table)

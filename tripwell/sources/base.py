@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwell.feed import FILE_MONTH, FILENAME, Feed
+from tripwell.functions.names import literal
 from tripwell.sources.manifest import SourceFile
 
 
@@ -15,12 +16,16 @@ class Source(ABC):
         self.spark = spark
         self.feed = feed
 
+    @abstractmethod
+    def __str__(self) -> str:
+        """Where the files come from. It tells the restart of a load from a different load."""
+
     @abstractmethod
     def probe(self, manifest: DataFrame) -> DataFrame:
         """Add each file's `url`, `http_status` and `outcome` without reading its rows."""
 
     @abstractmethod
-    def scan(
+    def scan_partitions(
         self,
         files: Sequence[SourceFile],
         row_limit: int | None = None,
@@ -39,5 +44,5 @@ def with_source_file(rows: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
 
     It follows from `file_month`, so a load adds it last and shuffles a date instead of a URL.
     """
-    urls = F.create_map(*(F.lit(item) for file in files for item in (file.file_month, file.url)))
-    return rows.withColumn(FILENAME, urls.cast("map<date,string>")[F.col(FILE_MONTH)])
+    urls = ", ".join(f"DATE '{file.file_month}', {literal(file.url)}" for file in files)
+    return rows.withColumn(FILENAME, F.expr(f"CAST(map({urls}) AS map<date, string>)[{FILE_MONTH}]"))

@@ -1,24 +1,16 @@
 """Monthly Parquet files in a folder on a file or object store."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
-from tripwell.errors import SchemaConflict, UnreadableFile
-from tripwell.feed import (
-    FILE_MONTH,
-    FILENAME,
-    LOAD_ID,
-    LOAD_NO,
-    PICKUP_MONTH,
-    POSITION,
-    TAXI_FEED,
-    Feed,
-)
+from tripwell.errors import InvalidRequest, SchemaConflict, UnreadableFile
+from tripwell.feed import FILE_MONTH, FILENAME, LOAD_NO, PICKUP_MONTH, POSITION, TAXI_FEED, Feed
 from tripwell.functions.names import quoted
 from tripwell.operators.schemas import normal_names, union_partitions, with_column_types
 from tripwell.session import run_concurrently
@@ -26,7 +18,9 @@ from tripwell.sources.base import Source
 from tripwell.sources.manifest import SourceFile, available_partitions
 from tripwell.storage import Location, escape_glob
 
-_ADDED_COLUMNS = (FILENAME, FILE_MONTH, PICKUP_MONTH, LOAD_NO, LOAD_ID, POSITION)
+_ADDED_COLUMNS = (FILENAME, FILE_MONTH, PICKUP_MONTH, LOAD_NO, POSITION)
+# How a footer shows a column that holds only nulls and was written without a type.
+_UNTYPED_COLUMN = re.compile(r"^  optional int32 (.+) \(UNKNOWN\)", re.MULTILINE)
 
 
 class FolderSource(Source):
@@ -36,8 +30,13 @@ class FolderSource(Source):
         super().__init__(spark, feed)
         self.folder = Location(spark, folder)
 
+    def __str__(self) -> str:
+        return self.folder.uri
+
     def probe(self, manifest: DataFrame) -> DataFrame:
         """Absent and zero-byte files are unlisted. A missing folder is an error."""
+        if not self.folder.exists():
+            raise InvalidRequest(f"the source folder {self.folder} does not exist")
         listing = (
             self.spark.read.format("binaryFile")
             .load(escape_glob(self.folder.uri))
@@ -49,53 +48,49 @@ class FolderSource(Source):
         )
         return available_partitions(manifest, listing)
 
-    def scan(
+    def scan_partitions(
         self,
         files: Sequence[SourceFile],
         row_limit: int | None = None,
         column_types: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """One scan per distinct file schema, since one scan cannot mix numeric types."""
-        groups: dict[str, tuple[StructType, list[SourceFile]]] = {}
-        for file, schema in zip(files, run_concurrently(self.spark, self._file_schema, files)):
-            groups.setdefault(schema.json(), (schema, []))[1].append(file)
-        scans = [self._scan_alike(schema, alike) for schema, alike in groups.values()]
+        groups: dict[str, list[SourceFile]] = {}
+        for file, layout in zip(files, run_concurrently(self.spark, self._layout, files)):
+            groups.setdefault(layout, []).append(file)
+        scans = run_concurrently(self.spark, lambda group: self._scan_alike(*group), groups.items())
         rows = union_partitions([with_column_types(scan, column_types or {}) for scan in scans])
         return rows if row_limit is None else rows.where(F.col(POSITION) < row_limit)
 
-    def _path(self, file: SourceFile) -> str:
-        return escape_glob((self.folder / file.file_name).uri)
-
-    def _file_schema(self, file: SourceFile) -> StructType:
+    def _layout(self, file: SourceFile) -> str:
         try:
-            return self.spark.read.parquet(self._path(file)).schema
-        except AnalysisException as error:
-            if error.getCondition() == "COLUMN_ALREADY_EXISTS":
-                column = error.getMessageParameters()["columnName"]
-                raise SchemaConflict(f"{file.file_name}: two columns are named {column}") from error
-            raise UnreadableFile(file.url) from error
+            return (self.folder / file.file_name).parquet_layout()
         except (Py4JJavaError, PySparkException) as error:
             raise UnreadableFile(file.url) from error
 
-    def _scan_alike(self, schema: StructType, files: Sequence[SourceFile]) -> DataFrame:
+    def _scan_alike(self, layout: str, files: Sequence[SourceFile]) -> DataFrame:
+        """Integers become bigint, so that most changes of type never reach the table.
+
+        An untyped column counts as absent, which leaves its type to the files that have values.
+        """
+        paths = (escape_glob(f"{self.folder}/{file.file_name}") for file in files)
+        reader = self.spark.read.options(
+            mergeSchema=False, ignoreCorruptFiles=False, ignoreMissingFiles=False
+        )
         try:
-            names = normal_names(schema.names, reserved=_ADDED_COLUMNS)
-        except SchemaConflict as conflict:
+            rows = reader.parquet(*paths).drop(*_UNTYPED_COLUMN.findall(layout))
+            names = normal_names(rows.columns, reserved=_ADDED_COLUMNS)
+        except (AnalysisException, SchemaConflict) as conflict:
             raise SchemaConflict(f"{files[0].file_name}: {conflict}") from None
         values = (
             f"bigint({quoted(column.name)})"
             if isinstance(column.dataType, IntegralType)
             else quoted(column.name)
-            for column in schema
+            for column in rows.schema
         )
         month_from_end = len("YYYY-MM" + self.feed.file_pattern.rpartition("%s")[2])
-        return (
-            self.spark.read.schema(schema)
-            .options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-            .parquet(*map(self._path, files))
-            .selectExpr(
-                *(f"{value} AS {quoted(name)}" for value, name in zip(values, names)),
-                f"date(substring(_metadata.file_name, -{month_from_end}, 7)) AS {FILE_MONTH}",
-                f"_metadata.row_index AS {POSITION}",
-            )
+        return rows.selectExpr(
+            *(f"{value} AS {quoted(name)}" for value, name in zip(values, names)),
+            f"date(substring(_metadata.file_name, -{month_from_end}, 7)) AS {FILE_MONTH}",
+            f"_metadata.row_index AS {POSITION}",
         )

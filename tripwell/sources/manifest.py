@@ -33,7 +33,8 @@ def is_served() -> Column:
 
 
 def file_name_of(feed: Feed, category: Column, month: Column) -> Column:
-    return F.format_string(feed.file_pattern, category, month_label(month))
+    before, between, after = map(F.lit, feed.file_pattern.split("%s"))
+    return F.concat(before, category, between, month_label(month), after)
 
 
 def with_file_identity(named: DataFrame, feed: Feed = TAXI_FEED) -> DataFrame:

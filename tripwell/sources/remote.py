@@ -47,6 +47,9 @@ class RemoteSource(FolderSource):
         self.connections = connections
         self.handlers = tuple(handlers)
 
+    def __str__(self) -> str:
+        return self.base_url
+
     def probe(self, manifest: DataFrame) -> DataFrame:
         """An error status skips a file. A connection error fails the job."""
         located = manifest.withColumn("url", F.concat(F.lit(self.base_url), "file_name"))
@@ -64,6 +67,7 @@ class RemoteSource(FolderSource):
 
     def fetch(self, files: Sequence[SourceFile]) -> dict[str, int]:
         """Land available files and return their sizes by name. Current copies stay untouched."""
+        self.folder.create_folder()
         landing = self.folder.qualified().uri
         wanted = small_frame(
             self.spark, ((file.file_name, file.url) for file in files), "name string, url string"
@@ -73,14 +77,14 @@ class RemoteSource(FolderSource):
         )
         return {row["name"]: row["size"] for row in landed.collect()}
 
-    def scan(
+    def scan_partitions(
         self,
         files: Sequence[SourceFile],
         row_limit: int | None = None,
         column_types: Mapping[str, str] | None = None,
     ) -> DataFrame:
         self.fetch(files)
-        return super().scan(files, row_limit, column_types)
+        return super().scan_partitions(files, row_limit, column_types)
 
     def _per_file(
         self, files: DataFrame, name: str, request: Callable[[transfer.Client, dict], int]

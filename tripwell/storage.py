@@ -51,6 +51,15 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def parquet_layout(self) -> str:
+        """The column names and types in a Parquet file's footer, as text, without a Spark job."""
+        jvm = self.spark._jvm
+        parts = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+        footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+            self.spark._jsc.hadoopConfiguration(), self.hadoop_path, parts.SKIP_ROW_GROUPS
+        )
+        return footer.getFileMetaData().getSchema().toString()
+
     def read_json(self) -> Any:
         stream = self.file_system.open(self.hadoop_path)
         try:
@@ -58,8 +67,11 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self.file_system.mkdirs(self.hadoop_path)
+
     def create_json(self, content: Any) -> None:
-        self.create(json.dumps(content, indent=1))
+        self.create(json.dumps(content))
 
     def create(self, text: str) -> None:
         """Create the file in one step, so that nobody sees half of it. Never overwrites."""

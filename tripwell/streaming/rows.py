@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripwell.feed import FILE_MONTH, PICKUP_MONTH, Category
+from tripwell.feed import FILE_MONTH, PICKUP_MONTH, TAXI_FEED, Category, Feed
 from tripwell.functions.numbers import sum_money
-from tripwell.functions.times import month_start
+from tripwell.functions.times import in_months, month_start
 from tripwell.operators.dedup import dedup_by_key, has_key, without_keys
 from tripwell.operators.validation import RecordModel, split_valid
 from tripwell.session import run_concurrently
 from tripwell.sinks.base import Table, WriteId
 from tripwell.sinks.writes import write_append, write_merge
+from tripwell.sources.manifest import file_name_of
 from tripwell.streaming.batches import for_each_batch
 
 
-def append_to_folder(stream: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
-    """Append to Parquet exactly once, through the file log that Spark keeps in the folder."""
-    return stream.writeStream.format("parquet").options(path=folder, checkpointLocation=checkpoint)
+def append_to_folder(
+    stream: DataFrame, category: Category, folder: str, checkpoint: str, feed: Feed = TAXI_FEED
+) -> DataStreamWriter:
+    """Append rows with their `file_name` to Parquet, exactly once without needing a key.
+
+    Spark logs each batch's files in the folder and skips a batch that is already in that log.
+    """
+    file_name = file_name_of(feed, F.lit(category.name), F.col(FILE_MONTH))
+    writer = stream.withColumn("file_name", file_name).writeStream.format("parquet")
+    return writer.options(path=folder, checkpointLocation=checkpoint)
 
 
 def merge_by_key(
@@ -113,6 +121,5 @@ def _stored_in_months_of(rows: DataFrame, table: Table) -> DataFrame | None:
     """The table's rows in the pickup months that `rows` has; None before its first write."""
     if table.schema() is None:
         return None
-    months = {month for (month,) in rows.select(PICKUP_MONTH).distinct().collect()}
-    wanted = F.col(PICKUP_MONTH).isin(list(months - {None}))
-    return table.read().where(wanted | F.isnull(PICKUP_MONTH) if None in months else wanted)
+    months = (month for (month,) in rows.select(PICKUP_MONTH).distinct().collect())
+    return table.read().where(in_months(PICKUP_MONTH, months))
