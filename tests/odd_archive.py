@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tripwell.feed import TAXI_FEED, YELLOW, Category
-from tripwell.sources.archive import raw_columns
+from tripwell.sources.archive import LOOKUP_TABLES, raw_columns
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -55,12 +55,13 @@ HOT_PICKUP = datetime(2024, 3, 10, 1, 55)
 
 def write_table(folder: Path, name: str, columns: dict[str, str], rows: list[dict]) -> None:
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns.items()])
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet", row_group_size=200)
+    table = pa.Table.from_pylist(rows, schema)
+    pq.write_table(table, folder / f"{name}.parquet", row_group_size=200)
 
 
 def _trip(rng: random.Random, columns: dict[str, str]) -> dict:
     is_hot = rng.random() < 1 / 3
-    month = HOT_PICKUP.date().replace(day=1) if is_hot and rng.random() < 0.9 else rng.choice(MONTHS)
+    month = date(2024, 3, 1) if is_hot and rng.random() < 0.9 else rng.choice(MONTHS)
     pickup = datetime(month.year, month.month, 1) + timedelta(days=rng.uniform(-3, 31))
     duration = timedelta(minutes=rng.choice([rng.uniform(1, 90)] * 8 + [0, -5, 100_000]))
     if is_hot:
@@ -110,7 +111,8 @@ def _requests(rng: random.Random) -> list[dict]:
     instants = [None, datetime(2023, 1, 31, 12), datetime(2023, 2, 28, 12), datetime(2023, 1, 15)]
     instants += [datetime(2023, 2, 12, 2, 30), datetime(2023, 3, 12, 2, 30), datetime(1999, 12, 31)]
     instants += [datetime(2024, 2, 29), datetime(2025, 2, 28), datetime(2026, 3, 1)]
-    categories = [None, [], ["fhv"], ["green", "yellow", "green"], ["fhvhv"], ["Yellow"], ["fhv", None]]
+    categories = [None, [], ["fhv"], ["green", "yellow", "green"], ["fhvhv"]]
+    categories += [["Yellow"], ["fhv", None]]
     return [
         {
             "request_id": request_id,
@@ -145,21 +147,13 @@ def write_odd_archive(folder: Path, seed: int = 7) -> Path:
     listing.append(("Yellow_tripdata_2023-02.parquet", "https://feed.example/other", 200))
     layouts.append(("yellow_tripdata_2023-01.parquet\n", 1, "Stray", "int"))
 
-    def write_tuples(name: str, columns: dict[str, str], rows: list[tuple]) -> None:
+    boroughs = ["North", "South", None]
+    zones = [(zone, boroughs[zone % 3], f"Zoné {zone // 2}", "core") for zone in range(8)]
+    zones += [(8, None, None, None), (50, "North", "Empty", "outer")]
+    for name, rows in (("feed_files", listing), ("file_columns", layouts), ("zones", zones)):
+        columns = dict(column.split() for column in LOOKUP_TABLES[name].split(", "))
         write_table(folder, name, columns, [dict(zip(columns, row)) for row in rows])
 
-    write_tuples("feed_files", {"file_name": "string", "url": "string", "http_status": "int"}, listing)
-    write_tuples(
-        "file_columns",
-        {"file_name": "string", "column_no": "int", "spelled_name": "string", "stored_type": "string"},
-        layouts,
-    )
-    write_tuples(
-        "zones",
-        {"location_id": "bigint", "borough": "string", "zone_name": "string", "service_zone": "string"},
-        [(zone, ["North", "South", None][zone % 3], f"Zoné {zone // 2}", "core") for zone in range(8)]
-        + [(8, None, None, None), (50, "North", "Empty", "outer")],
-    )
     times = dict.fromkeys(("requested_at", "start_at", "end_at"), "timestamp_ntz")
     numbers = dict.fromkeys(("request_id", "max_items", "chunk_size"), "bigint")
     texts = {"categories": "array<string>", "write_mode": "string"}

@@ -10,7 +10,7 @@ def test_ingest_then_history(spark, tmp_path, dataset, capsys):
     pq.write_table(pa.table({"SR_Flag": [1, 2, 3]}), tmp_path / "fhv_tripdata_2023-01.parquet")
     target = ["--root", str(tmp_path / "lake"), "--dataset", dataset]
     period = ["--start", "2023-01", "--end", "2023-02"]
-    main(["ingest", "fhv", "--source", str(tmp_path), "--pipeline-name", "nightly", *period, *target])
+    main(["ingest", "fhv", f"--source={tmp_path}", "--pipeline-name=nightly", *period, *target])
     assert spark.sql(f"SELECT sum(sr_flag) FROM {dataset}.fhv").first()[0] == 6
     report = capsys.readouterr().out
     assert "nightly" in report

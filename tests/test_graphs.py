@@ -77,8 +77,8 @@ def test_an_empty_graph_has_no_scores_or_paths(spark):
 
 def test_zone_flow_rank_equals_a_simulated_walk(spark, archive):
     nodes = [node for (node,) in query(archive, NODES_SQL).fetchall()]
-    routes = query(archive, with_shared_definitions("SELECT pickup_zone, dropoff_zone FROM all_trips"))
-    trips = [route for route in routes.fetchall() if set(route) <= set(nodes)]
+    routes = with_shared_definitions("SELECT pickup_zone, dropoff_zone FROM all_trips")
+    trips = [route for route in query(archive, routes).fetchall() if set(route) <= set(nodes)]
     leaving, arriving = Counter(start for start, _ in trips), Counter(end for _, end in trips)
     assert sorted(rows_of(zone_flow_rank(spark, str(archive)))) == [
         (node, leaving[node], arriving[node], pytest.approx(score, abs=1e-10))

@@ -6,7 +6,15 @@ import pyarrow as pa
 import pytest
 
 from tests.support import TINY_FEED, Publisher, rows_of, settings
-from tripwell import CatalogDestination, FolderSource, LoadRequest, RecordModel, Rule, ingest, resume
+from tripwell import (
+    CatalogDestination,
+    FolderSource,
+    LoadRequest,
+    RecordModel,
+    Rule,
+    ingest,
+    resume,
+)
 from tripwell.errors import InvalidRequest, NullKeyRefusal, SchemaConflict, UnreadableFile
 from tripwell.plans.journal import Journal, JournalEntry
 from tripwell.plans.report import TableReport
@@ -48,7 +56,8 @@ def test_the_report_accounts_for_every_row_and_file(publisher, folders, caplog):
     ]
     assert values(folders, "keyed") == [2, 4]
     assert values(folders, "keyed_rejected") == [3]
-    assert rows_of(folders.table("tiny", "keyed_quarantine").read(), "v", "violations") == [(-5, "v")]
+    quarantine = folders.table("tiny", "keyed_quarantine").read()
+    assert rows_of(quarantine, "v", "violations") == [(-5, "v")]
     for warning in ("Skipping keyed:2023-02", "Skipping keyless:2023-02", "its merge appends"):
         assert warning in caplog.text
 

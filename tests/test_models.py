@@ -47,12 +47,14 @@ def archive_of(folder, yellow: list[dict]) -> str:
 
 def test_durations_come_with_their_baseline(spark, archive):
     result = trip_duration_model(spark, str(archive))
-    assert_matches_sql(result.drop("predicted_seconds"), archive, with_shared_definitions(BASELINE_SQL))
+    baselines = with_shared_definitions(BASELINE_SQL)
+    assert_matches_sql(result.drop("predicted_seconds"), archive, baselines)
     assert all(0 < seconds < float("inf") for (seconds,) in rows_of(result, "predicted_seconds"))
 
 
 def test_the_duration_model_beats_constant_speed_on_later_files(spark, sample_archive):
-    _, actual, baseline, predicted = np.array(rows_of(trip_duration_model(spark, str(sample_archive)))).T
+    result = trip_duration_model(spark, str(sample_archive))
+    _, actual, baseline, predicted = np.array(rows_of(result)).T
     assert np.abs(predicted - actual).mean() < 0.55 * np.abs(baseline - actual).mean()
 
 
@@ -85,13 +87,15 @@ def test_implausible_mixes_stand_out_although_every_field_is_valid(spark, tmp_pa
     folder = archive_of(tmp_path, [row for trips in planted.values() for row in trips])
     verdicts = dict(rows_of(trip_anomaly_scores(spark, folder), "row_id", "verdict"))
     for label, trips in planted.items():
-        found = sum(verdicts[row_id] == label for row_id, each in enumerate(labels) if each == label)
+        found = sum(verdicts[row_id] == each == label for row_id, each in enumerate(labels))
         assert found >= 0.98 * len(trips), label
 
 
 def test_every_record_gets_one_verdict(spark, archive):
     result = trip_anomaly_scores(spark, str(archive))
-    records = with_shared_definitions("SELECT category, row_id FROM all_trips WHERE category <> 'fhv'")
+    records = with_shared_definitions(
+        "SELECT category, row_id FROM all_trips WHERE category <> 'fhv'"
+    )
     assert_matches_sql(result.select("category", "row_id"), archive, records)
     for verdict, score in rows_of(result, "verdict", "anomaly_score"):
         assert score is None if verdict == "unmeasured" else 0 <= score < float("inf")
@@ -103,9 +107,8 @@ def test_each_zone_is_nearest_to_its_own_cluster(spark, archive):
            FROM all_trips JOIN zones ON location_id = pickup_zone
            WHERE pickup_at IS NOT NULL GROUP BY ALL"""
     )
-    hours = {
-        zone: np.bincount(seen, minlength=24) for zone, seen in sorted(query(archive, pickups).fetchall())
-    }
+    by_zone = sorted(query(archive, pickups).fetchall())
+    hours = {zone: np.bincount(seen, minlength=24) for zone, seen in by_zone}
     result = sorted(rows_of(zone_demand_clusters(spark, str(archive))))
     assert [row[:3] for row in result] == [(zone, n.sum(), n.argmax()) for zone, n in hours.items()]
 

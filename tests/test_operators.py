@@ -67,8 +67,11 @@ def test_rules_judge_awkward_numbers(spark):
 
 
 def test_text_is_parsed_and_an_absent_field_fails(spark):
-    model = RecordModel({"at": Rule.TIME, "count": Rule.POSITIVE_INTEGER, "fee": Rule.POSITIVE_NUMBER})
-    frame = small_frame(spark, [("2023-01-01 10:00", "2"), ("soon", "N")], "at string, count string")
+    model = RecordModel(
+        {"at": Rule.TIME, "count": Rule.POSITIVE_INTEGER, "fee": Rule.POSITIVE_NUMBER}
+    )
+    rows = [("2023-01-01 10:00", "2"), ("soon", "N")]
+    frame = small_frame(spark, rows, "at string, count string")
     assert rows_of(validate_records(frame, model), "violations") == [("at,count,fee",), ("fee",)]
     conformed = conform_schema(frame, model)
     assert conformed.dtypes == [("at", "timestamp_ntz"), ("count", "bigint"), ("fee", "double")]
@@ -134,7 +137,9 @@ def test_running_total_carries_across_blocks(spark):
 
 def test_quantiles_are_the_values_at_their_exact_positions(spark):
     rng = random.Random(6)
-    groups = {size: [rng.choice([7.0, rng.uniform(0, 99)]) for _ in range(size)] for size in range(1, 32)}
+    groups = {
+        size: [rng.choice([7.0, rng.uniform(0, 99)]) for _ in range(size)] for size in range(1, 32)
+    }
     wanted = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "top": Fraction(1)}
     rows = [(size, value) for size, values in groups.items() for value in values]
     result = exact_quantiles(small_frame(spark, rows, "g int, v double"), ["g"], "v", wanted, 10)

@@ -66,7 +66,7 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, table):
 def test_a_write_that_fails_midway_is_invisible(spark, table):
     merge(table, (JANUARY, 1, 1))
     value = F.when(F.col("id") == 99, F.raise_error("broken row")).otherwise(F.col("id"))
-    rows = spark.range(100).select(F.lit(JANUARY).alias("month"), "id", value).toDF("month", "k", "v")
+    rows = spark.range(100).select(F.lit(JANUARY), "id", value).toDF("month", "k", "v")
     with pytest.raises(Exception, match="broken row"):
         write_append(rows, table, "month")
     assert rows_of(table.read()) == [(JANUARY, 1, 1)]

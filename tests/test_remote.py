@@ -56,17 +56,18 @@ def test_error_statuses_and_redirects_are_skipped(spark, publisher, folders, tmp
 
 def test_a_connection_error_fails_the_load(spark, publisher, folders, tmp_path):
     publisher.put("keyless", "2023-01", v=[1])
+    handler = origin(publisher.folder, {"2023-02": None})
     with pytest.raises(Exception, match="no answer for .*2023-02"):
-        ingest(remote(spark, tmp_path, origin(publisher.folder, {"2023-02": None})), folders, REQUEST)
+        ingest(remote(spark, tmp_path, handler), folders, REQUEST)
     assert folders.table("tiny", "keyless").schema() is None
 
 
 def test_a_broken_download_leaves_the_earlier_copy(publisher, tmp_path):
     file = publisher.put("keyless", "2023-01", v=[1])
     url, target = f"{BASE_URL}/{file.name}", tmp_path / "landing" / file.name
-    Client([origin(publisher.folder, {})]).land(url, f"file:{target}")
+    Client([origin(publisher.folder, {})]).land(url, target.as_uri())
     with pytest.raises(ConnectionError, match="ended after"):
-        Client([origin(publisher.folder, {}, missing_bytes=9)]).land(url, f"file:{target}")
+        Client([origin(publisher.folder, {}, missing_bytes=9)]).land(url, target.as_uri())
     assert list(target.parent.iterdir()) == [target]
     assert target.read_bytes() == file.read_bytes()
 
@@ -76,7 +77,7 @@ def test_a_file_is_copied_again_only_once_it_has_changed(publisher, tmp_path):
     target = tmp_path / "the landing" / file.name
 
     def land() -> int:
-        Client().land(file.as_uri(), f"file:{target}")
+        Client().land(file.as_uri(), target.as_uri())
         return target.stat().st_ino
 
     assert land() == land()

@@ -134,5 +134,6 @@ def test_arriving_files_load_once_each_with_their_own_schema(spark, publisher, f
     catch_up()
     forget_last_commit(Path(checkpoint))
     catch_up()
-    assert rows_of(folders.table("lake", "keyless").read(), "riders", "fee") == [(1.5, 2), (1.0, None)]
+    keyless = folders.table("lake", "keyless").read()
+    assert rows_of(keyless, "riders", "fee") == [(1.5, 2), (1.0, None)]
     assert folders.table("lake", "keyed").read().count() == 3

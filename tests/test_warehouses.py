@@ -57,7 +57,8 @@ def test_a_failed_transaction_leaves_the_old_rows(publisher, warehouse, dataset,
 @pytest.fixture
 def statements(spark, publisher, tmp_path):
     def script(category: str, mode: str, options: TableOptions | None = None) -> list[str]:
-        publisher.put(category, "2023-01", k=[1, 2], at=[datetime(2023, 1, 5), datetime(2009, 1, 1)])
+        pickups = [datetime(2023, 1, 5), datetime(2009, 1, 1)]
+        publisher.put(category, "2023-01", k=[1, 2], at=pickups)
         database = Script(spark)
         destination = ClickHouseDestination(database, str(tmp_path / "staging"), options)
         ingest(publisher.source, destination, LoadRequest("2023-01", "2023-01", mode=mode))

@@ -1,4 +1,4 @@
-"""Load monthly Parquet feeds of trip records into tables with Spark, then check and analyse them."""
+"""Load monthly Parquet feeds of trip records into tables with Spark; check and analyse them."""
 
 from tripwell.errors import LoadError
 from tripwell.feed import TAXI_FEED, Category, Feed

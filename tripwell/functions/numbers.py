@@ -55,7 +55,7 @@ def as_money(total_cents: Column) -> Column:
 
 
 def sum_cents(amounts: Column) -> Column:
-    """A sum of `cents` that may pass 64 bits. Two integer sums are much faster than a decimal one."""
+    """A sum of `cents` that may pass 64 bits. Two integer sums beat one decimal sum by far."""
     billions = F.call_function("div", amounts, F.lit(_BILLION))
     return F.sum(billions).cast("decimal(19,0)") * _BILLION + F.sum(amounts % _BILLION)
 

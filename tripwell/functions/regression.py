@@ -1,13 +1,17 @@
 """Least squares as an aggregate, so that one pass fits a model for every group."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A penalty that keeps a fit defined when all rows are alike and barely changes any other.
+SLIGHT_RIDGE = 1e-6
 # Two predictors count as collinear when less than this share of one is unexplained by the other.
 _COLLINEAR = 1e-12
 
 
-def fit_plane(y: str, x1: str, x2: str, ridge: float = 0.0) -> Column:
+def fit_plane(y: Column | str, x1: Column | str, x2: Column | str, ridge: float = 0.0) -> Column:
     """Fit y = `intercept` + `slope1` * x1 + `slope2` * x2; a struct of these and the `rmse`.
 
     The three columns must be finite. The fit is null if it is not unique, which a positive `ridge`
@@ -29,5 +33,5 @@ def fit_plane(y: str, x1: str, x2: str, ridge: float = 0.0) -> Column:
     return F.when(determinant > _COLLINEAR * var1 * var2, plane)
 
 
-def predict(plane: Column, x1: str, x2: str) -> Column:
-    return plane["intercept"] + plane["slope1"] * F.col(x1) + plane["slope2"] * F.col(x2)
+def predict(plane: Column | Mapping[str, float], x1: Column, x2: Column) -> Column:
+    return plane["intercept"] + plane["slope1"] * x1 + plane["slope2"] * x2

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripwell.feed import FILE_MONTH, METERED, YELLOW, Category
 from tripwell.functions.numbers import as_money, cents, is_finite, sum_cents, sum_money
 from tripwell.jobs.planning import served_files
-from tripwell.operators.dedup import dedup_by_key, has_key
+from tripwell.operators.dedup import has_key
 from tripwell.operators.ranking import running_total
 from tripwell.session import materialize
 from tripwell.sources.archive import ARRIVAL_ORDER, TRIP_KEY, Archive, merge_winners, raw_columns
@@ -43,7 +43,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     def if_served(count: Column) -> Column:
         return F.when(F.col("served"), count).otherwise(0)
 
-    all_rows, keyed, kept_rows = F.col("source_rows"), F.col("keyed_rows"), F.zeroifnull("kept_rows")
+    all_rows, keyed = F.col("source_rows"), F.col("keyed_rows")
+    kept_rows = F.zeroifnull("kept_rows")
     return (
         source.join(served, _FILE, "left")
         .join(kept, _FILE, "left")
@@ -61,7 +62,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys with several rows. One version means plain copies; more means the merge loses records."""
+    """Keys with several rows. One version means plain copies; more means a merge loses data."""
     archive = Archive(spark, data_dir)
     return reduce(DataFrame.union, (_collisions(archive, category) for category in METERED))
 
@@ -103,45 +104,27 @@ def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     Within a key and amount the nth reversal cancels the nth charge, so pairing is an equality
     join on that number and never compares all rows of a key with each other.
     """
-    key = list(TRIP_KEY)
-    yellow = Archive(spark, data_dir).trips(*ARRIVAL_ORDER, *key, "total_amount", categories=[YELLOW])
-    rows = yellow.where(has_key(key)).drop("category")
-    total = F.col("total_amount")
-    reversed_keys = rows.where(is_finite(total) & (total < 0)).select(key).distinct()
-    related = materialize(_with_keys(rows, reversed_keys))
-
-    signed = related.where(is_finite(total) & (total != 0)).withColumns(
-        {"amount": F.abs(total), "is_reversal": total < 0}
-    )
+    key, total = list(TRIP_KEY), F.col("total_amount")
+    archive = Archive(spark, data_dir)
+    yellow = archive.trips(*ARRIVAL_ORDER, *key, "total_amount", categories=[YELLOW])
+    reversals = yellow.where(has_key(key) & is_finite(total) & (total < 0))
+    related = materialize(_with_keys(yellow, reversals.select(key).distinct()))
+    winners = merge_winners(related).select("row_id", F.lit(True).alias("is_kept"))
+
+    signed = related.where(is_finite(total) & (total != 0))
     block = F.struct(FILE_MONTH, F.shiftright("row_id", _ROW_ID_BLOCK_BITS))
     numbered = running_total(signed, [*key, "total_amount"], ["row_id"], block, F.lit(1), "nth")
-    pairs = (
-        numbered.groupBy(*key, "amount", "nth")
+    kept_side = F.when(F.col("is_kept"), F.when(total < 0, "reversal").otherwise("charge"))
+    return (
+        numbered.join(winners, "row_id", "left")
+        .groupBy(*key, F.abs(total).alias("amount"), "nth")
         .agg(
-            F.max(F.when(F.col("is_reversal"), F.col("row_id"))).alias("reversal_row_id"),
-            F.max(F.when(~F.col("is_reversal"), F.col("row_id"))).alias("charge_row_id"),
+            F.max(F.when(total < 0, F.col("row_id"))).alias("reversal_row_id"),
+            F.max(F.when(total > 0, F.col("row_id"))).alias("charge_row_id"),
+            F.coalesce(F.max(kept_side), F.lit("other")).alias("merge_keeps"),
         )
         .where(F.isnotnull("reversal_row_id"))
-    )
-    winners = dedup_by_key(related, key, ARRIVAL_ORDER).select("row_id")
-
-    def kept_as(side: str) -> DataFrame:
-        return winners.select(F.col("row_id").alias(f"{side}_row_id"), F.lit(side).alias(side))
-
-    # An unpaired reversal looks itself up a second time, which spreads what would be one null key.
-    return (
-        pairs.join(kept_as("reversal"), "reversal_row_id", "left")
-        .join(
-            kept_as("charge").withColumnRenamed("charge_row_id", "kept_row_id"),
-            F.coalesce("charge_row_id", "reversal_row_id") == F.col("kept_row_id"),
-            "left",
-        )
-        .select(
-            "reversal_row_id",
-            "charge_row_id",
-            "amount",
-            F.coalesce("reversal", "charge", F.lit("other")).alias("merge_keeps"),
-        )
+        .select("reversal_row_id", "charge_row_id", "amount", "merge_keeps")
     )
 
 

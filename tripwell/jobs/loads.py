@@ -54,7 +54,7 @@ def load_green_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fhv_keyless_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge two overlapping periods of for-hire trips. Without a key, the overlap is there twice."""
+    """Merge two overlapping periods of for-hire trips. Without a key, the overlap doubles."""
     dataset = FreshDataset(spark, data_dir)
     dataset.load([FHV], "2023-01", "2024-06")
     dataset.load([FHV], "2024-04", "2025-06")

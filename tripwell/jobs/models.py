@@ -1,64 +1,39 @@
-"""Small models learned from all trips, used to notice faulty files and implausible records."""
+"""Learning from all trips, in order to notice faulty files and implausible records."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwell.feed import FHVHV, FILE_MONTH, METERED, YELLOW
-from tripwell.functions.numbers import finite_or_null
-from tripwell.functions.regression import fit_plane, predict
+from tripwell.feed import FHVHV, FILE_MONTH, METERED, YELLOW, Category
+from tripwell.functions.regression import fit_plane
 from tripwell.functions.times import seconds_between
-from tripwell.session import materialize, small_frame
+from tripwell.models.anomalies import score_anomalies
+from tripwell.models.clustering import with_cluster_numbers
+from tripwell.models.durations import DurationModel
+from tripwell.session import materialize
 from tripwell.sources.archive import Archive
 
+# Trips beyond these limits are taken for recording faults and teach the models nothing.
 _MAX_MILES = 100
 _MAX_FARE = 500
-_MIN_SECONDS, _MAX_SECONDS = 60.0, 10_800.0
+_MIN_SECONDS, _MAX_SECONDS = 60, 3 * 3600
 _MIN_TRIPS_PER_TARIFF = 20
-# Keeps a fit defined when all trips are alike, and is too small to change any other.
-_RIDGE = 1e-6
 
-# Zone ids share this many effects, which bounds the model whatever ids the files hold.
-_ZONE_SLOTS = 1024
-# An hour or zone with this many trips gets half of its observed effect.
-_PRIOR_TRIPS = 5
 
-_ANOMALY_THRESHOLD = 5.0
-_INLIER_THRESHOLD = 3.5
-_FITS = 3
-# Flat fares barely vary. Without a floor on the spread, a few cents would look extreme.
-_MIN_LOG_SPREAD = 0.05
-
-_KMEANS_SEEDS = range(50)
-
-
-def _measured_trips(archive: Archive, *columns: str, categories) -> DataFrame:
-    """Trips with their `seconds`, and the logarithms of distance that duration is fitted on."""
+def _timed_trips(archive: Archive, categories: Sequence[Category], *columns: str) -> DataFrame:
     trips = archive.trips("pickup_at", "dropoff_at", "miles", *columns, categories=categories)
-    return trips.withColumns(
-        {
-            "seconds": seconds_between("pickup_at", "dropoff_at"),
-            "log_miles": F.log(finite_or_null(F.col("miles"))),
-            "log1p_miles": F.log1p("miles"),
-        }
-    )
+    return trips.withColumn("seconds", seconds_between("pickup_at", "dropoff_at"))
 
 
 def _is_plausible_ride() -> Column:
-    miles = F.col("miles")
-    return (miles > 0) & (miles <= _MAX_MILES) & F.col("seconds").between(_MIN_SECONDS, _MAX_SECONDS)
+    miles, seconds = F.col("miles"), F.col("seconds")
+    return (miles > 0) & (miles <= _MAX_MILES) & seconds.between(_MIN_SECONDS, _MAX_SECONDS)
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard tariff that each yellow and green file implies: base, per mile and per minute."""
-    trips = _measured_trips(
-        Archive(spark, data_dir), FILE_MONTH, "fare", "ratecodeid", categories=METERED
-    )
+    """The standard tariff that each yellow and green file implies: base, per mile, per minute."""
+    trips = _timed_trips(Archive(spark, data_dir), METERED, FILE_MONTH, "fare", "ratecodeid")
     fare = F.col("fare")
     tariff = F.when(F.col("trips") >= _MIN_TRIPS_PER_TARIFF, F.col("plane"))
     return (
@@ -79,65 +54,12 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class DurationModel:
-    """A curve of duration over distance, times a factor for the hour and one for the pickup zone."""
-
-    seconds_per_mile: float
-    curve: Mapping[str, float]
-    hour_effects: np.ndarray
-    zone_effects: np.ndarray
-
-    @classmethod
-    def fit(cls, trips: DataFrame) -> "DurationModel | None":
-        """Two aggregating passes over the trips. None if there are no trips."""
-        trips = trips.withColumn("log_seconds", F.log("seconds"))
-        pace, curve = trips.agg(
-            F.sum("seconds") / F.sum("miles"),
-            fit_plane("log_seconds", "log_miles", "log1p_miles", _RIDGE),
-        ).first()
-        if pace is None:
-            return None
-        residual = F.col("log_seconds") - cls._on_curve(curve.asDict())
-        cells = trips.groupBy(F.hour("pickup_at"), cls._zone_slot()).agg(F.count("*"), F.sum(residual))
-        hours, zones, counts, residuals = (column.to_numpy() for column in cells.toArrow().columns)
-
-        def shrunk_means(groups: np.ndarray, sums: np.ndarray, size: int) -> np.ndarray:
-            return np.bincount(groups, sums, size) / (np.bincount(groups, counts, size) + _PRIOR_TRIPS)
-
-        by_hour = shrunk_means(hours, residuals, 24)
-        by_zone = shrunk_means(zones, residuals - counts * by_hour[hours], _ZONE_SLOTS + 1)
-        return cls(pace, curve.asDict(), by_hour, by_zone)
-
-    def predicted_seconds(self) -> Column:
-        log_seconds = (
-            self._on_curve(self.curve)
-            + _constant_array(self.hour_effects)[F.hour("pickup_at")]
-            + _constant_array(self.zone_effects)[self._zone_slot()]
-        )
-        return F.least(F.greatest(F.exp(log_seconds), F.lit(_MIN_SECONDS)), F.lit(_MAX_SECONDS))
-
-    @staticmethod
-    def _on_curve(curve: Mapping[str, float]) -> Column:
-        plane = F.struct(*(F.lit(value).alias(name) for name, value in curve.items()))
-        return predict(plane, "log_miles", "log1p_miles")
-
-    @staticmethod
-    def _zone_slot() -> Column:
-        return F.coalesce(F.pmod("pickup_zone", F.lit(_ZONE_SLOTS)), F.lit(_ZONE_SLOTS)).cast("int")
-
-
-def _constant_array(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
-
-
 def trip_duration_model(
     spark: SparkSession, data_dir: str, first_checked_month: str = "2025-01-01"
 ) -> DataFrame:
-    """Predict the durations in later yellow files from earlier ones, beside a constant-speed guess."""
-    trips = _measured_trips(
-        Archive(spark, data_dir), "row_id", FILE_MONTH, "pickup_zone", categories=[YELLOW]
-    ).where(_is_plausible_ride())
+    """Predict the durations in later yellow files from earlier ones, next to a constant speed."""
+    trips = _timed_trips(Archive(spark, data_dir), [YELLOW], "row_id", FILE_MONTH, "pickup_zone")
+    trips = trips.where(_is_plausible_ride())
     is_training = F.col(FILE_MONTH) < first_checked_month
     baseline = predicted = F.lit(None).cast("double")
     if model := DurationModel.fit(trips.where(is_training)):
@@ -151,89 +73,27 @@ def trip_duration_model(
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how badly each trip's distance, duration and fare fit together.
-
-    Per category and tariff, duration is fitted on distance, and fare on both. `duration_z` and
-    `fare_z` are a trip's deviations from these fits in standard deviations, and `anomaly_score` is
-    their joint length. The fits are repeated without the outliers, so that faulty records do not
-    define what is normal. `verdict` is `normal`, `odd_duration`, `odd_fare`, or `unmeasured` for a
-    trip without positive, finite measures, which has no score.
-    """
-    trips = _measured_trips(
-        Archive(spark, data_dir),
-        "row_id",
-        FILE_MONTH,
-        "fare",
-        "ratecodeid",
-        categories=(*METERED, FHVHV),
-    )
-    rate = F.col("ratecodeid")
-    trips = trips.withColumns(
-        {
-            "tariff": F.when(rate.isin(2, 3, 4, 5), rate).otherwise(1).cast("int"),
-            "log_seconds": F.log("seconds"),
-            "log_fare": F.log(finite_or_null(F.col("fare"))),
-        }
-    )
-    is_measured = F.isnotnull(F.col("log_miles") + F.col("log_seconds") + F.col("log_fare"))
-    measured = inliers = trips.where(is_measured)
-    for _ in range(_FITS):
-        norms = _fit_norms(inliers)
-        inliers = _with_deviations(measured, norms).where(F.col("anomaly_score") <= _INLIER_THRESHOLD)
-
-    verdict = (
-        F.when(~is_measured, "unmeasured")
-        .when(F.col("anomaly_score") <= _ANOMALY_THRESHOLD, "normal")
-        .when(F.abs("duration_z") >= F.abs("fare_z"), "odd_duration")
-        .otherwise("odd_fare")
-    )
-    return _with_deviations(trips, norms).select(
-        "category",
-        "row_id",
-        FILE_MONTH,
-        "duration_z",
-        "fare_z",
-        "anomaly_score",
-        verdict.alias("verdict"),
-    )
-
-
-def _fit_norms(trips: DataFrame) -> DataFrame:
-    """Both fits for each of three categories and at most five tariffs, computed right away."""
-    norms = trips.groupBy("category", "tariff").agg(
-        fit_plane("log_seconds", "log_miles", "log1p_miles", _RIDGE).alias("duration_norm"),
-        fit_plane("log_fare", "log1p_miles", "log_seconds", _RIDGE).alias("fare_norm"),
-    )
-    fitted = (row.asDict(recursive=True).values() for row in norms.collect())
-    return small_frame(trips.sparkSession, fitted, norms.schema.simpleString())
-
-
-def _with_deviations(trips: DataFrame, norms: DataFrame) -> DataFrame:
-    def deviation(norm: Column, y: str, x1: str, x2: str) -> Column:
-        spread = F.greatest(norm["rmse"], F.lit(_MIN_LOG_SPREAD))
-        return finite_or_null((F.col(y) - predict(norm, x1, x2)) / spread)
-
-    duration_z = deviation(F.col("duration_norm"), "log_seconds", "log_miles", "log1p_miles")
-    fare_z = deviation(F.col("fare_norm"), "log_fare", "log1p_miles", "log_seconds")
-    return (
-        trips.join(F.broadcast(norms), ["category", "tariff"], "left")
-        .withColumns({"duration_z": duration_z, "fare_z": fare_z})
-        .withColumn("anomaly_score", F.hypot("duration_z", "fare_z"))
-    )
+    """Score every priced trip by how badly its distance, duration and fare fit together."""
+    columns = ("row_id", FILE_MONTH, "fare", "ratecodeid")
+    scored = score_anomalies(_timed_trips(Archive(spark, data_dir), (*METERED, FHVHV), *columns))
+    findings = ("duration_z", "fare_z", "anomaly_score", "verdict")
+    return scored.select("category", "row_id", FILE_MONTH, "miles", "seconds", "fare", *findings)
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group zones by the daily rhythm of their pickups, with k-means on their 24 hourly shares."""
     archive = Archive(spark, data_dir)
-    hourly = F.array(*(F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in range(24)))
-    zones = materialize(
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    hours = F.sequence(F.lit(0), F.lit(23))
+    profiles = materialize(
         archive.trips("pickup_at", "pickup_zone")
         .where(F.isnotnull("pickup_at"))
         .groupBy(F.col("pickup_zone").alias("location_id"), F.hour("pickup_at").alias("hour"))
         .count()
         .join(archive.table("zones"), "location_id", "left_semi")
         .groupBy("location_id")
-        .agg(F.sum("count").alias("trips"), hourly.alias("hourly"))
+        .agg(F.sum("count").alias("trips"), by_hour.alias("by_hour"))
+        .withColumn("hourly", F.transform(hours, lambda hour: F.zeroifnull(F.col("by_hour")[hour])))
         .select(
             "location_id",
             "trips",
@@ -241,23 +101,4 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4)
             F.transform("hourly", lambda count: count / F.col("trips")).alias("profile"),
         )
     )
-    labelled = _with_cluster(zones, clusters)
-    firsts = labelled.groupBy("cluster").agg(F.min("location_id").alias("first_zone"))
-    ordered: list[Row] = sorted(firsts.collect(), key=lambda row: row.first_zone)
-    number = F.lit(None).cast("int")
-    for cluster_no, row in enumerate(ordered, start=1):
-        number = F.when(F.col("cluster") == F.lit(row.cluster), cluster_no).otherwise(number)
-    return labelled.select("location_id", "trips", "peak_hour", number.alias("cluster_no"))
-
-
-def _with_cluster(zones: DataFrame, clusters: int) -> DataFrame:
-    """Add a `cluster` label. k-means runs until no zone moves, and starts over if a cluster empties."""
-    if zones.select("profile").distinct().count() <= clusters:
-        return zones.withColumn("cluster", F.col("profile"))
-    points = zones.withColumn("features", array_to_vector("profile"))
-    for seed in _KMEANS_SEEDS:
-        kmeans = KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=1000, predictionCol="cluster")
-        model = kmeans.fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points)
-    raise RuntimeError(f"k-means found no {clusters} non-empty clusters")
+    return with_cluster_numbers(profiles, "profile", "location_id", clusters).drop("profile")

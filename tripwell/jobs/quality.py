@@ -103,11 +103,12 @@ def daily_volume_gaps(
         .withColumn("pickup_date", F.explode(F.sequence(F.lit(history_start), F.lit(last_day))))
     )
     same_weekday = Window.partitionBy("category", F.weekday("pickup_date")).orderBy("pickup_date")
+    weeks_before = same_weekday.rowsBetween(-_WEEKS_COMPARED, -1)
     return (
         counts.unionByName(every_day, allowMissingColumns=True)
         .groupBy("category", "pickup_date")
         .agg(F.zeroifnull(F.sum("count")).alias("trips"))
-        .withColumn("usual_trips", F.avg("trips").over(same_weekday.rowsBetween(-_WEEKS_COMPARED, -1)))
+        .withColumn("usual_trips", F.avg("trips").over(weeks_before))
         .withColumn("is_gap", F.col("trips") < F.col("usual_trips") / 2)
         .where(F.col("pickup_date") >= first_day)
     )
@@ -139,7 +140,7 @@ def fare_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup and dropoff zone ids that are null or not in the zone list, and how common they are."""
+    """Pickup and dropoff zone ids that are null or not in the zone list, with their frequency."""
     archive = Archive(spark, data_dir)
     ends = [F.col("pickup_zone").alias("pickup"), F.col("dropoff_zone").alias("dropoff")]
     uses = (
@@ -152,7 +153,7 @@ def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(FILE_MONTH).alias("last_file_month"),
         )
     )
-    # Counting without columns reads only the files' footers.
+    # One row per category, counted from the files' footers.
     category_rows = archive.trips().groupBy("category").count()
     return (
         uses.join(archive.table("zones"), "location_id", "left_anti")
@@ -186,24 +187,24 @@ def monthly_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("share", F.col("count") / F.col("file_rows"))
     )
     # A file is the new side of its own comparison and the old side of the next one.
-    sides = F.stack(
-        F.lit(2), FILE_MONTH, "before", "share", F.lit(None), "after", FILE_MONTH, F.lit(None), "share"
+    both_sides = shares.selectExpr(
+        "category",
+        "column_name",
+        "value",
+        "stack(2, file_month, before, share, 0D, after, file_month, 0D, share) "
+        "AS (file_month, previous_month, new, old)",
     )
     comparison = [*_FILE, "column_name", "previous_month"]
+    new, old = F.col("new"), F.col("old")
     return (
-        shares.select(
-            "category", "column_name", "value", sides.alias(FILE_MONTH, "previous_month", "new", "old")
-        )
-        .dropna(subset=comparison)
+        both_sides.dropna(subset=comparison)
         .groupBy(*comparison, "value")
-        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        .agg(F.sum(new).alias("new"), F.sum(old).alias("old"))
         .groupBy(*comparison)
         .agg(
-            F.least(F.sum(F.abs(F.zeroifnull("new") - F.zeroifnull("old"))) / 2, F.lit(1.0)).alias(
-                "mix_shift"
-            ),
-            F.count_if(F.isnull("old")).alias("new_values"),
-            F.count_if(F.isnull("new")).alias("lost_values"),
+            F.least(F.sum(F.abs(new - old)) / 2, F.lit(1.0)).alias("mix_shift"),
+            F.count_if(old == 0).alias("new_values"),
+            F.count_if(new == 0).alias("lost_values"),
         )
     )
 

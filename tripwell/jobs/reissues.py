@@ -15,7 +15,7 @@ _RAW_KEY = ("vendorid", YELLOW.pickup, YELLOW.dropoff)
 
 
 def merge_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the reissues into loaded yellow trips: update their keys, insert new ones, keep the rest."""
+    """Merge the reissues into the yellow table: update their keys, add new ones, keep the rest."""
     dataset = FreshDataset(spark, data_dir)
     dataset.load_edition(YELLOW, "yellow_trips")
     dataset.load_edition(YELLOW, "yellow_reissues")
@@ -35,7 +35,7 @@ def reload_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the reissues and show, per pickup month, what changed. Only `touched` months are rewritten."""
+    """Merge the reissues and show what changed per pickup month. Untouched files stay put."""
     dataset = FreshDataset(spark, data_dir, FolderDestination)
     dataset.load_edition(YELLOW, "yellow_trips")
     before = dataset.read(YELLOW.name).groupBy(PICKUP_MONTH).agg(F.count("*").alias("rows_before"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripwell.feed import FHV, FHVHV, PICKUP_MONTH
 from tripwell.functions.numbers import sum_money
 from tripwell.functions.times import month_index, month_start, seconds_between
+from tripwell.operators.intervals import daily_peak_overlap
 from tripwell.sources.archive import Archive
 
 
@@ -75,7 +76,7 @@ def category_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_wait_and_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high-volume services by month: waiting time, shared rides, fares and what they pay out."""
+    """The high-volume services by month: waiting time, shared rides, fares and pay."""
     rides = Archive(spark, data_dir).raw(FHVHV).where(F.isnotnull(FHVHV.pickup))
     wait = F.col("wait")
     return (
@@ -128,53 +129,7 @@ def base_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's greatest number of trips under way at once, a gauge of the working fleet.
-
-    This is a running sum of +1 per pickup and -1 per dropoff over a category's whole history. It
-    is built up from instants to minutes to days, so no task sorts more than one minute's instants.
-    """
+    """Each day's greatest number of trips under way at once, a gauge of the working fleet."""
     trips = Archive(spark, data_dir).trips("pickup_at", "dropoff_at")
-    ends = F.stack(F.lit(2), "pickup_at", F.lit(1), "dropoff_at", F.lit(-1)).alias("peak_at", "step")
-    spans = (
-        trips.where(F.col("dropoff_at") > F.col("pickup_at"))
-        .select("category", ends)
-        .groupBy("category", "peak_at")
-        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("trips"))
-        .withColumns(
-            {
-                "peak_trips": F.when(F.col("trips") > 0, F.col("net")),
-                "pickup_date": F.to_date("peak_at"),
-                "minute": F.hour("peak_at") * 60 + F.minute("peak_at"),
-            }
-        )
-    )
-    minutes = _combine_spans(spans, ["minute", "pickup_date", "category"], "peak_at")
-    days = _combine_spans(minutes, ["pickup_date", "category"], "minute")
-    return (
-        _carry_in(days, ["category"], "pickup_date")
-        .where(F.col("trips") > 0)
-        .select("category", "pickup_date", "trips", "peak_trips", "peak_at")
-    )
-
-
-def _carry_in(spans: DataFrame, parent: list[str], order: str) -> DataFrame:
-    """Raise each span's peak by the trips that earlier spans of its parent left under way."""
-    so_far = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    under_way = F.sum("net").over(so_far) - F.col("net")
-    return spans.withColumn("peak_trips", F.col("peak_trips") + under_way)
-
-
-def _combine_spans(spans: DataFrame, parent: list[str], order: str) -> DataFrame:
-    """Sum up consecutive spans of time as one: its net change, its pickups and its first peak."""
-    peak = F.col("peak_trips")
-    first_highest = F.min(F.when(peak.isNotNull(), F.struct(-peak, "peak_at")))
-    return (
-        _carry_in(spans, parent, order)
-        .groupBy(*parent)
-        .agg(
-            F.sum("net").alias("net"),
-            F.sum("trips").alias("trips"),
-            F.max(peak).alias("peak_trips"),
-            first_highest["peak_at"].alias("peak_at"),
-        )
-    )
+    peaks = daily_peak_overlap(trips, "category", "pickup_at", "dropoff_at")
+    return peaks.toDF("category", "pickup_date", "trips", "peak_trips", "peak_at")

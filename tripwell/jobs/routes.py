@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwell.feed import FHVHV, PICKUP_MONTH, YELLOW
 from tripwell.functions.times import month_start, seconds_between
+from tripwell.operators.dedup import has_key
 from tripwell.operators.graphs import shortest_paths, stationary_distribution
 from tripwell.operators.ranking import exact_quantiles
 from tripwell.session import materialize
@@ -58,12 +59,9 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, share: float = 0.
     Zone pairs are few next to trips, so a count per pair is as compact as a frequency sketch would
     be. `estimated_trips` therefore has no error.
     """
-    routed = (
-        Archive(spark, data_dir)
-        .trips(*_ROUTE)
-        .where(F.isnotnull("pickup_zone") & F.isnotnull("dropoff_zone"))
-    )
+    routed = Archive(spark, data_dir).trips(*_ROUTE).where(has_key(_ROUTE))
     counts = routed.groupBy("category", *_ROUTE).agg(F.count("*").alias("estimated_trips"))
+    # One row per category.
     per_category = counts.groupBy("category").agg(F.sum("estimated_trips").alias("routed_trips"))
     return (
         counts.join(F.broadcast(per_category), "category")
@@ -77,7 +75,6 @@ def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     durations = (
         Archive(spark, data_dir)
         .trips("pickup_at", "dropoff_at", *_ROUTE, categories=[YELLOW])
-        .where(F.isnotnull("pickup_zone") & F.isnotnull("dropoff_zone"))
         .where(F.col("dropoff_at") > F.col("pickup_at"))
         .withColumn("seconds", seconds_between("pickup_at", "dropoff_at"))
     )
@@ -96,9 +93,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     for end, name in (("source", "trips_out"), ("target", "trips_in")):
         degree = edges.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(name))
         ranked = ranked.join(degree, "node", "left").fillna({name: 0})
-    return ranked.select(
-        F.col("node").alias("location_id"), "trips_out", "trips_in", F.col("score").alias("flow_score")
-    )
+    return ranked.selectExpr("node AS location_id", "trips_out", "trips_in", "score AS flow_score")
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ def load_null_key_refusal(spark: SparkSession, data_dir: str) -> DataFrame:
             logger.warning("Load %d was refused: %s", load_no, refusal)
             outcome = ("refused", refusal.rows_read, refusal.null_key_rows)
         loads.append((load_no, *outcome, dataset.read(GREEN.name).count()))
-    columns = "load_no int, outcome string, rows_read bigint, null_key_rows bigint, table_rows bigint"
-    return small_frame(spark, loads, columns)
+    counts = "rows_read bigint, null_key_rows bigint, table_rows bigint"
+    return small_frame(spark, loads, f"load_no int, outcome string, {counts}")
 
 
 def load_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def stream_validate_green(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = dataset.read(accepted).select(
         "row_id", FILE_MONTH, F.lit("accepted").alias("outcome"), F.lit("").alias(VIOLATIONS)
     )
-    failing = dataset.read(quarantine).select("row_id", FILE_MONTH, F.lit("quarantined"), VIOLATIONS)
+    failing = dataset.read(quarantine).select(
+        "row_id", FILE_MONTH, F.lit("quarantined"), VIOLATIONS
+    )
     return valid.union(failing)
 
 

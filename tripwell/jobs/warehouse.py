@@ -73,8 +73,9 @@ def load_warehouse_replicated(spark: SparkSession, data_dir: str) -> DataFrame:
         for staged in Journal(dataset.destination, dataset.name).latest().staged():
             name = staged.report.category
             if change := staged.changes.get(name):
+                rows = dataset.table(name).scan(change.batch)
                 labels = map(F.lit, (name, engine, ",".join(change.key)))
-                staged_rows.append(dataset.table(name).scan(change.batch).select(*labels, FILE_MONTH))
+                staged_rows.append(rows.select(*labels, FILE_MONTH))
     if not url:
         script = dataset.folder / "bulk_load.sql"
         script.create(database.text)

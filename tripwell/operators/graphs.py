@@ -51,7 +51,8 @@ def stationary_distribution(
     ids, weights = matrix
     follow = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
     visits = np.linalg.solve(np.eye(len(ids)) - damping * follow.T, np.ones(len(ids)))
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": visits / visits.sum()}))
+    scores = pa.table({"node": ids, "score": visits / visits.sum()})
+    return nodes.sparkSession.createDataFrame(scores)
 
 
 def _stationary_by_joins(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -81,7 +82,9 @@ def _stationary_by_joins(nodes: DataFrame, edges: DataFrame, damping: float) ->
     return scores
 
 
-def shortest_paths(nodes: DataFrame, edges: DataFrame, matrix_limit: int = MATRIX_LIMIT) -> DataFrame:
+def shortest_paths(
+    nodes: DataFrame, edges: DataFrame, matrix_limit: int = MATRIX_LIMIT
+) -> DataFrame:
     """Each connected `source` and other `target`, their least `distance` and direct `weight`."""
     if (matrix := _as_matrix(nodes, edges, matrix_limit)) is None:
         return _shortest_paths_by_joins(materialize(edges))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,8 @@ def limit_per_partition(rows: DataFrame, month: str, position: str, limit: int)
 
     Positions are integers, unique within a month, with any gaps. A month is a file, so there are
     few of them and each may be huge. Instead of sorting a file in one task, histograms of the
-    position column close in on the last position to keep, and the rows are then only filtered.
+    position column close in on the last position to keep. What remains is a plain filter, which
+    lets a Parquet scan skip the pages beyond it.
     """
     extents = rows.groupBy(month).agg(F.count("*"), F.min(position), F.max(position)).collect()
     searches = {
@@ -33,8 +35,13 @@ def limit_per_partition(rows: DataFrame, month: str, position: str, limit: int)
         return rows
     while any(search.low < search.high for search in searches.values()):
         searches = _narrow(rows, month, position, searches)
-    last_kept = _search_of(month, searches)["high"]
-    return rows.where(F.coalesce(F.col(position) <= last_kept, F.lit(True)))
+    last_kept = {file: high for file, _, _, high in extents}
+    last_kept |= {file: search.high for file, search in searches.items()}
+    cuts = [(f"DATE '{file}'", f"{last}L") for file, last in last_kept.items()]
+    # One condition in two forms: a lookup is quick per row, and only comparisons reach the scan.
+    looked_up = f"{position} <= map({', '.join(chain(*cuts))})[{month}]"
+    compared = " OR ".join(f"{month} = {file} AND {position} <= {last}" for file, last in cuts)
+    return rows.where(f"{looked_up} AND ({compared})")
 
 
 def _narrow(

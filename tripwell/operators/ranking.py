@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tripwell.operators.dedup import has_key
+
 
 def _earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -53,11 +55,15 @@ def exact_quantiles(
     """Per group, its `count` n and for each quantile q the value at position ceil(q * n).
 
     Equal values are counted before any shuffle. The distinct ones are ranked in blocks that span
-    `block_width`, so no task holds all values of a group.
+    `block_width`, so no task holds all values of a group. Rows with a null are left out.
     """
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("_ties"))
-    blocked = histogram.withColumn("_block", F.floor(F.col(value) / block_width))
     cell = [*group, "_block"]
+    blocked = (
+        rows.withColumn("_block", F.floor(F.col(value) / block_width))
+        .where(has_key(cell))
+        .groupBy(*cell, value)
+        .agg(F.count("*").alias("_ties"))
+    )
     ordered_blocks = Window.partitionBy(*group).orderBy("_block")
     all_blocks = ordered_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (

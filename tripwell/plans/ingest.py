@@ -22,6 +22,7 @@ from tripwell.sources.manifest import (
     warn_about_skipped,
 )
 from tripwell.sources.remote import RemoteSource
+from tripwell.sources.transfer import is_http
 
 logger = logging.getLogger(__name__)
 
@@ -96,7 +97,7 @@ def resume(
 def _open_source(source: Source | str, destination: Destination) -> Source:
     if isinstance(source, Source):
         return source
-    if source.startswith(("http://", "https://")):
+    if is_http(source):
         return RemoteSource(destination.spark, source, (destination.root / "_landing").uri)
     return FolderSource(destination.spark, source)
 

@@ -89,7 +89,7 @@ class LoadRequest:
 
     def tables(self, feed: Feed) -> list[Category]:
         """The requested categories in order, each once."""
-        return [feed.category(name) for name in dict.fromkeys(self.categories or feed.category_names)]
+        return list(map(feed.category, dict.fromkeys(self.categories or feed.category_names)))
 
     def mode_for(self, category: Category) -> WriteMode:
         if self.mode == WriteMode.MERGE and not category.key:

@@ -158,7 +158,9 @@ class FolderTable(Table):
             return small_frame(self.spark, [], schema.toDDL())
         return union_partitions([self.scan(*alike) for alike in group_alike(batches)], schema)
 
-    def _surviving(self, stored: Sequence[Batch], schema: StructType, change: Change) -> list[Batch]:
+    def _surviving(
+        self, stored: Sequence[Batch], schema: StructType, change: Change
+    ) -> list[Batch]:
         """What stays of the stored rows. Only folders that may lose some rows are rewritten."""
         incoming = change.batch
         if change.mode is WriteMode.REPLACE:

@@ -1,4 +1,4 @@
-"""Writing any DataFrame to a table in one call. `month_column` is the date column that lays it out."""
+"""Writing any DataFrame to a table in one call, laid out by its date column `month_column`."""
 
 from collections.abc import Sequence
 

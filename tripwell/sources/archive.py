@@ -18,7 +18,7 @@ from tripwell.functions.times import in_months
 from tripwell.operators.dedup import dedup_by_key, has_key
 from tripwell.operators.limits import limit_per_partition
 from tripwell.operators.schemas import ddl, normalize_columns, with_column_types
-from tripwell.session import small_frame
+from tripwell.session import materialize, small_frame
 from tripwell.sources.base import Source
 from tripwell.sources.manifest import SourceFile, available_partitions
 from tripwell.storage import Location, escape_glob
@@ -34,7 +34,7 @@ _COMMON_COLUMNS = {
     "fare": ("fare_amount", "base_passenger_fare"),
     "tip": ("tip_amount", "tips"),
 }
-_LOOKUP_TABLES = {
+LOOKUP_TABLES = {
     "feed_files": "file_name string, url string, http_status int",
     "file_columns": "file_name string, column_no int, spelled_name string, stored_type string",
     "zones": "location_id bigint, borough string, zone_name string, service_zone string",
@@ -77,7 +77,7 @@ class Archive:
     def table(self, name: str) -> DataFrame:
         """A lookup table by its declared columns, or any other with all that it is stored with."""
         if name not in self._tables:
-            declared = _LOOKUP_TABLES.get(name)
+            declared = LOOKUP_TABLES.get(name)
             reader = self.spark.read.schema(declared) if declared else self.spark.read
             self._tables[name] = reader.parquet(self._path(name))
         return self._tables[name]
@@ -116,7 +116,7 @@ class Archive:
 
 
 class ArchiveSource(Source):
-    """Loads from an archive. A file is the rows with one `file_month`, if `feed_files` serves it."""
+    """A file is an archive's rows with one `file_month`; `feed_files` says if it is served."""
 
     def __init__(self, archive: Archive, feed: Feed = TAXI_FEED):
         super().__init__(archive.spark, feed)
@@ -143,7 +143,7 @@ class ArchiveSource(Source):
         category = self.feed.category(files[0].category)
         raw = self.raw(category).where(in_months(FILE_MONTH, (file.file_month for file in files)))
         if row_limit is not None:
-            raw = limit_per_partition(raw, FILE_MONTH, "row_id", row_limit)
+            raw = materialize(limit_per_partition(raw, FILE_MONTH, "row_id", row_limit))
         rows = with_table_names(raw, category).withColumn(POSITION, F.col("row_id"))
         return with_column_types(rows, column_types or {})
 

@@ -45,4 +45,5 @@ def with_source_file(rows: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
     It follows from `file_month`, so a load adds it last and shuffles a date instead of a URL.
     """
     urls = ", ".join(f"DATE '{file.file_month}', {literal(file.url)}" for file in files)
-    return rows.withColumn(FILENAME, F.expr(f"CAST(map({urls}) AS map<date, string>)[{FILE_MONTH}]"))
+    url_by_month = F.expr(f"CAST(map({urls}) AS map<date, string>)")
+    return rows.withColumn(FILENAME, url_by_month[F.col(FILE_MONTH)])

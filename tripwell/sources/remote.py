@@ -68,14 +68,15 @@ class RemoteSource(FolderSource):
     def fetch(self, files: Sequence[SourceFile]) -> dict[str, int]:
         """Land available files and return their sizes by name. Current copies stay untouched."""
         self.folder.create_folder()
-        landing = self.folder.qualified().uri
+        landing = self.folder.as_url()
         wanted = small_frame(
             self.spark, ((file.file_name, file.url) for file in files), "name string, url string"
         )
-        landed = self._per_file(
-            wanted, "size", lambda client, file: client.land(file["url"], f"{landing}/{file['name']}")
-        )
-        return {row["name"]: row["size"] for row in landed.collect()}
+
+        def land(client: transfer.Client, file: dict) -> int:
+            return client.land(file["url"], f"{landing}/{file['name']}")
+
+        return {row["name"]: row["size"] for row in self._per_file(wanted, "size", land).collect()}
 
     def scan_partitions(
         self,

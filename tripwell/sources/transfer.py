@@ -5,9 +5,8 @@ import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 from email.utils import parsedate_to_datetime
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.error import HTTPError, URLError
-from urllib.parse import urlsplit
 from urllib.request import BaseHandler, HTTPRedirectHandler, Request, build_opener
 
 from pyarrow import fs
@@ -17,12 +16,20 @@ _COPY_BUFFER_BYTES = 8 * 1024 * 1024
 
 
 class Answer(NamedTuple):
-    """What the origin says about a file. `modified` is in seconds since the epoch."""
+    """What a server or store says about a file. `modified` is in seconds since the epoch."""
 
     status: int
     size: int | None = None
     modified: float | None = None
 
+    def is_copy_of(self, origin: "Answer") -> bool:
+        dated = None not in (self.modified, origin.modified)
+        return dated and self.size == origin.size and self.modified >= origin.modified
+
+
+def is_http(url: str) -> bool:
+    return url.startswith(("http://", "https://"))
+
 
 class _KeepRedirectStatus(HTTPRedirectHandler):
     def redirect_request(self, *args, **kwargs) -> None:
@@ -30,45 +37,46 @@ class _KeepRedirectStatus(HTTPRedirectHandler):
 
 
 class Client:
-    """Speaks `http`, `https` and `file`. `handlers` add proxies, authentication and the like."""
+    """Takes HTTP URLs and those of Arrow's file systems: `file`, `hdfs`, `s3` and `gs`.
+
+    `handlers` add proxies, authentication and the like to HTTP requests.
+    """
 
     def __init__(self, handlers: Sequence[BaseHandler] = ()):
         self._opener = build_opener(_KeepRedirectStatus, *handlers)
 
     def head(self, url: str) -> Answer:
         """An error status is an answer; failing to get any answer raises."""
+        if not is_http(url):
+            store, path = _resolve(url)
+            file = store.get_file_info(path)
+            return Answer(200, file.size, file.mtime.timestamp()) if file.size else Answer(404)
         try:
             with self._opener.open(Request(url, method="HEAD"), timeout=_TIMEOUT_SECONDS) as reply:
-                answer = _describe(reply)
+                return _describe(reply)
         except HTTPError as error:
             return Answer(error.code)
         except URLError as error:
-            if isinstance(error.reason, FileNotFoundError):
-                return Answer(404)
             raise ConnectionError(f"no answer for {url}: {error.reason}") from error
-        return Answer(404) if url.startswith("file:") and not answer.size else answer
 
     def land(self, url: str, target: str) -> int:
-        """Make `target` a copy of `url`, unless it already is one, and return its size.
+        """Make the URL `target` a copy of `url`, unless it already is one, and return its size.
 
         The bytes go to a hidden name of this attempt's own and are renamed once complete, so
         failed, repeated and concurrent attempts never leave a partial file under the final name.
         """
-        store, path = _resolve(target)
-        landed = store.get_file_info(path)
-        if landed.is_file and _is_current(landed, self.head(url)):
+        landed = self.head(target)
+        if landed.size and landed.is_copy_of(self.head(url)):
             return landed.size
 
+        store, path = _resolve(target)
         folder, _, name = path.rpartition("/")
         partial = f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
         store.create_dir(folder)
+        content, expected = self._open(url)
         try:
-            with (
-                self._opener.open(url, timeout=_TIMEOUT_SECONDS) as reply,
-                store.open_output_stream(partial, compression=None) as copy,
-            ):
-                expected = _describe(reply).size
-                shutil.copyfileobj(reply, copy, _COPY_BUFFER_BYTES)
+            with content, store.open_output_stream(partial, compression=None) as copy:
+                shutil.copyfileobj(content, copy, _COPY_BUFFER_BYTES)
                 size = copy.tell()
             if expected not in (None, size):
                 raise ConnectionError(f"{url} ended after {size} of {expected} bytes")
@@ -79,27 +87,25 @@ class Client:
             raise
         return size
 
+    def _open(self, url: str) -> tuple[BinaryIO, int | None]:
+        """The file's content and the size that it should have."""
+        if is_http(url):
+            reply = self._opener.open(url, timeout=_TIMEOUT_SECONDS)
+            return reply, _describe(reply).size
+        store, path = _resolve(url)
+        file = store.open_input_file(path)
+        return file, file.size()
+
 
 def _describe(reply) -> Answer:
     size, modified = reply.headers.get("Content-Length"), reply.headers.get("Last-Modified")
     return Answer(
-        status=reply.status or 200,
+        status=reply.status,
         size=None if size is None else int(size),
         modified=None if modified is None else parsedate_to_datetime(modified).timestamp(),
     )
 
 
-def _is_current(landed: fs.FileInfo, origin: Answer) -> bool:
-    if origin.modified is None or landed.mtime is None:
-        return False
-    return landed.size == origin.size and landed.mtime.timestamp() >= origin.modified
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a URI in Hadoop's form, whose path is not percent-encoded."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    host = urlsplit(uri).netloc
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}")
-    return store, root.rstrip("/") + rest.removeprefix(f"//{host}")
+def _resolve(url: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URL. It calls `s3` what Hadoop calls `s3a`."""
+    return fs.FileSystem.from_uri("s3" + url[3:] if url.startswith("s3a:") else url)

@@ -40,6 +40,10 @@ class Location:
         """The same place as an absolute URI with a scheme."""
         return Location(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
 
+    def as_url(self) -> str:
+        """The place as a percent-encoded URL, which is how tools other than Hadoop take it."""
+        return self.qualified().hadoop_path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -66,6 +66,7 @@ def load_arriving_files(
 def _identify(feed: Feed, path: str) -> SourceFile | None:
     name = posixpath.basename(path)
     if match := re.fullmatch(feed.file_name_regex, name):
-        return SourceFile(match[1], date.fromisoformat(f"{match[2]}-01"), name, path, 200, AVAILABLE)
+        month = date.fromisoformat(f"{match[2]}-01")
+        return SourceFile(match[1], month, name, path, 200, AVAILABLE)
     logger.warning("Ignoring %s, which is not a monthly file of the feed", path)
     return None

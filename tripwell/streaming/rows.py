@@ -77,7 +77,9 @@ def route_by_validity(
     return for_each_batch(stream, checkpoint, write)
 
 
-def append_unseen(stream: DataFrame, pickup: str, table: Table, checkpoint: str) -> DataStreamWriter:
+def append_unseen(
+    stream: DataFrame, pickup: str, table: Table, checkpoint: str
+) -> DataStreamWriter:
     """Append each distinct row once, however much later its copies arrive.
 
     Streaming state would have to hold every row ever seen. The table already does, so it serves
