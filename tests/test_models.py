@@ -72,14 +72,16 @@ def test_without_training_rows_there_is_no_estimate(spark, tmp_path):
 def test_implausible_mixes_stand_out_although_every_field_is_valid(spark, tmp_path):
     rng = random.Random(1)
 
-    def ride(slowdown=1.0, markup=1.0) -> dict:
+    def ride(odometer=1.0, clock=1.0, meter=1.0) -> dict:
+        """A sound ride, as recorded by instruments that may be off by a factor."""
         miles = rng.lognormvariate(0.7, 0.7)
-        minutes = (3 + 3 * miles) * rng.lognormvariate(0, 0.2) * slowdown
-        return trip(miles, minutes, (3 + 2 * miles + 0.4 * minutes) * markup)
+        minutes = (3 + 3 * miles) * rng.lognormvariate(0, 0.2)
+        return trip(miles * odometer, minutes * clock, (3 + 2 * miles + 0.4 * minutes) * meter)
 
     planted = {
-        "odd_duration": [ride(slowdown=0.05) for _ in range(40)],
-        "odd_fare": [ride(markup=rng.choice([0.3, 3, 1000])) for _ in range(60)],
+        "odd_distance": [ride(odometer=100) for _ in range(20)],
+        "odd_duration": [ride(clock=rng.choice([0.05, 100])) for _ in range(40)],
+        "odd_fare": [ride(meter=rng.choice([0.3, 3, 1000])) for _ in range(60)],
         "unmeasured": [trip(miles=0.0), trip(fare=float("nan")), trip(minutes=-1), trip(fare=None)],
         "normal": [ride() for _ in range(2000)],
     }

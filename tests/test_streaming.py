@@ -103,8 +103,8 @@ def test_copies_are_dropped_however_late_and_first_rows_never(run, folders, chec
     assert (set(stored), len(stored)) == ({*first, *second}, 6)
 
 
-def test_late_rows_still_count_toward_their_day(spark, run, folders, checkpoint):
-    table = folders.table("lake", "totals")
+def test_late_rows_still_count_toward_their_day(spark, run, destination, dataset, checkpoint):
+    table = destination.table(dataset, "totals")
     zones = small_frame(spark, [(1, "North")], "location_id bigint, borough string")
     run(
         lambda rows: keep_zone_daily_totals(rows, zones, table, checkpoint),

@@ -47,7 +47,8 @@ CORE_YELLOW_FIELDS = (
 def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a three-table load after its first table, then finish it from what is in storage.
 
-    The result is that of an undisturbed load: no row is lost and no keyless row is doubled.
+    The result is that of an undisturbed load: no row is lost and no keyless row is doubled, not
+    even by a second restart.
     """
     categories = (FHV, YELLOW, FHVHV)
     dataset = FreshDataset(spark, data_dir)
@@ -58,7 +59,8 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with suppress(InterruptedError):
         dataset.load(categories, "2024-01", "2025-06", after_table=stop)
-    resume(CatalogDestination(spark, dataset.folder.uri), dataset.name)
+    for _ in range(2):
+        resume(CatalogDestination(spark, dataset.folder.uri), dataset.name)
     columns = ("category", "row_id", LOAD_NO, FILENAME, "pickup_at", "dropoff_at")
     return dataset.rows(categories, *columns)
 

@@ -12,14 +12,18 @@ from tripwell.functions.regression import SLIGHT_RIDGE, fit_plane, predict
 from tripwell.models.durations import distance_terms
 from tripwell.session import small_frame
 
-# Each fit, by the name of the deviation from it: what is explained, then by which two terms.
-_FITS = {
+# Fits by the name of the deviation from them: what is explained, then by which two terms.
+Fits = dict[str, tuple[str, str, str]]
+_SCORING_FITS: Fits = {
     "duration_z": ("log_seconds", "log_miles", "log1p_miles"),
     "fare_z": ("log_fare", "log1p_miles", "log_seconds"),
 }
+_BLAMING_FITS: Fits = {
+    "fare_by_distance_z": ("log_fare", "log_miles", "log1p_miles"),
+    "fare_by_duration_z": ("log_fare", "log_seconds", "log1p_quarter_hours"),
+}
 # Rate codes with fares of their own. All other trips are compared with the standard tariff.
 _SPECIAL_RATES = (2, 3, 4, 5)
-_REFITS = 2
 _INLIER_SCORE = 3.5
 # Flat fares barely vary. Without a floor on the spread, a few cents would look extreme.
 _MIN_LOG_SPREAD = 0.05
@@ -29,55 +33,62 @@ def score_anomalies(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Judge trips that have `category`, `ratecodeid`, `miles`, `seconds` and `fare`.
 
     Adds `duration_z` and `fare_z`, the deviations from the two fits in standard deviations, and
-    `anomaly_score`, their joint length. `verdict` is `normal` up to `threshold` and otherwise
-    `odd_duration` or `odd_fare`. Without positive, finite measures a trip is `unmeasured` and has
-    no score.
+    `anomaly_score`, their joint length. `verdict` is `normal` up to `threshold`. Beyond it, it is
+    `odd_fare`, `odd_duration` or `odd_distance`, after the measure without which the other two
+    agree best. A trip without positive, finite measures is `unmeasured` and has no score.
     """
     rate = F.col("ratecodeid")
+    miles, seconds, fare = map(F.col, ("miles", "seconds", "fare"))
     log_miles, log1p_miles = distance_terms()
     terms = trips.withColumns(
         {
             "tariff": F.when(rate.isin(*_SPECIAL_RATES), rate).otherwise(1).cast("int"),
             "log_miles": log_miles,
             "log1p_miles": log1p_miles,
-            "log_seconds": F.log("seconds"),
-            "log_fare": F.log("fare"),
+            "log_seconds": F.log(seconds),
+            "log1p_quarter_hours": F.log1p(seconds / 900),
+            "log_fare": F.log(fare),
         }
     )
-    miles, seconds, fare = map(F.col, ("miles", "seconds", "fare"))
     is_measured = (miles > 0) & is_finite(miles) & (seconds > 0) & (fare > 0) & is_finite(fare)
     measured, score = terms.where(is_measured), F.col("anomaly_score")
 
-    norms = _fit_norms(measured)
-    for _ in range(_REFITS):
-        norms = _fit_norms(_with_deviations(measured, norms).where(score <= _INLIER_SCORE))
+    def inliers(norms: DataFrame) -> DataFrame:
+        return _with_deviations(measured, norms, _SCORING_FITS).where(score <= _INLIER_SCORE)
+
+    rough = _fit_norms(measured, _SCORING_FITS)
+    better = _fit_norms(inliers(rough), _SCORING_FITS)
+    all_fits = _SCORING_FITS | _BLAMING_FITS
+    scored = _with_deviations(terms, _fit_norms(inliers(better), all_fits), all_fits)
+
+    without_fare, without_duration, without_distance = map(F.abs, ("duration_z", *_BLAMING_FITS))
     verdict = (
         F.when(score.isNull(), "unmeasured")
         .when(score <= threshold, "normal")
-        .when(F.abs("duration_z") >= F.abs("fare_z"), "odd_duration")
-        .otherwise("odd_fare")
+        .when(without_fare <= F.least(without_duration, without_distance), "odd_fare")
+        .when(without_duration <= without_distance, "odd_duration")
+        .otherwise("odd_distance")
     )
-    scored = _with_deviations(terms, norms)
-    return scored.select(*trips.columns, *_FITS, score, verdict.alias("verdict"))
+    return scored.select(*trips.columns, *_SCORING_FITS, score, verdict.alias("verdict"))
 
 
-def _fit_norms(trips: DataFrame) -> DataFrame:
-    """Both fits for each category and its at most five tariffs, computed right away."""
+def _fit_norms(trips: DataFrame, fits: Fits) -> DataFrame:
+    """The fits for each category and its at most five tariffs, computed right away."""
     norms = trips.groupBy("category", "tariff").agg(
-        *(fit_plane(*terms, SLIGHT_RIDGE).alias(f"{name}_norm") for name, terms in _FITS.items())
+        *(fit_plane(*terms, SLIGHT_RIDGE).alias(f"{name}_norm") for name, terms in fits.items())
     )
     fitted = (row.asDict(recursive=True).values() for row in norms.collect())
     return small_frame(trips.sparkSession, fitted, norms.schema.simpleString())
 
 
-def _with_deviations(trips: DataFrame, norms: DataFrame) -> DataFrame:
+def _with_deviations(trips: DataFrame, norms: DataFrame, fits: Fits) -> DataFrame:
     def deviation(name: str) -> Column:
-        norm, (explained, *terms) = F.col(f"{name}_norm"), map(F.col, _FITS[name])
+        norm, (explained, *terms) = F.col(f"{name}_norm"), map(F.col, fits[name])
         spread = F.greatest(norm["rmse"], F.lit(_MIN_LOG_SPREAD))
         return finite_or_null((explained - predict(norm, *terms)) / spread)
 
     return (
         trips.join(F.broadcast(norms), ["category", "tariff"], "left")
-        .withColumns({name: deviation(name) for name in _FITS})
-        .withColumn("anomaly_score", F.hypot(*_FITS))
+        .withColumns({name: deviation(name) for name in fits})
+        .withColumn("anomaly_score", F.hypot(*_SCORING_FITS))
     )

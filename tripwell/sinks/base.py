@@ -123,7 +123,7 @@ class Table(ABC):
         """Write `rows` to a new batch folder, sorted within each file. This does not shuffle."""
         batch_id = uuid.uuid4().hex[:16]
         folder = self.folder / f"{BATCH}={batch_id}"
-        ordered = rows.sortWithinPartitions(month_column, *sort_by)
+        ordered = rows.sortWithinPartitions(month_column, *sort_by) if sort_by else rows
         ordered.write.options(**_PARQUET_OPTIONS).partitionBy(month_column).parquet(folder.uri)
         months = [name.partition("=")[2] for name in folder.names()]
         return Batch(batch_id, unify_schemas([rows.schema]).toDDL(), month_column, months)

@@ -72,13 +72,15 @@ def _split(
 class FolderTable(Table):
     """Incoming rows are written once: the staged batch itself becomes part of the table."""
 
+    def __init__(self, folder: Location):
+        super().__init__(folder)
+        self._latest_seen = 0
+
     def version(self, number: int | None = None) -> Version:
-        """The current version, or an earlier one by its number."""
-        if number is None:
-            names = (self.folder / "_versions").names()
-            if not names:
-                return Version()
-            number = int(names[-1].removesuffix(".json"))
+        """The current version, or an earlier one by its number. Version 0 is no table at all."""
+        number = self._latest_number() if number is None else number
+        if number == 0:
+            return Version()
         saved = self._version_file(number).read_json()
         return Version(**(saved | {"batches": [Batch(**batch) for batch in saved["batches"]]}))
 
@@ -142,6 +144,15 @@ class FolderTable(Table):
         )
         return [f"{self.folder}/{name}" for name in stored if name not in used]
 
+    def _latest_number(self) -> int:
+        """Versions are listed only once, because a long-running stream adds very many of them."""
+        if not self._latest_seen:
+            names = (self.folder / "_versions").names()
+            self._latest_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while self._version_file(self._latest_seen + 1).exists():
+            self._latest_seen += 1
+        return self._latest_seen
+
     def _commit(self, version: Version) -> None:
         filled = replace(version, batches=[batch for batch in version.batches if batch.months])
         try:
