@@ -1,5 +1,5 @@
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pyarrow as pa
@@ -89,6 +89,21 @@ def test_the_limit_takes_each_files_first_rows_across_splits(spark, publisher, f
     assert values(folders, "keyless") == sorted([*range(8500, 10_000)] * 2)
 
 
+def test_a_file_cut_short_does_not_count_as_loaded(publisher, folders):
+    publisher.put("keyed", "2023-01", k=[1, 2], v=[1, 2])
+    ingest(publisher.source, folders, replace(BOTH, max_items=1, chunk_size=1))
+    ingest(publisher.source, folders, replace(BOTH, new_files_only=True))
+    assert values(folders, "keyed") == [1, 2]
+
+
+def test_sessions_in_different_zones_find_the_same_zoned_key(spark, publisher, folders):
+    for value, zone in enumerate(("Asia/Tokyo", "America/Denver")):
+        publisher.put("timed", "2023-01", k=[1], at=[datetime(2023, 2, 1, tzinfo=UTC)], v=[value])
+        with settings(spark, {"spark.sql.session.timeZone": zone}):
+            ingest(publisher.source, folders, LoadRequest("2023-01", "2023-01"))
+    assert values(folders, "timed") == [1]
+
+
 def test_development_mode_leaves_the_regular_dataset_alone(publisher, folders):
     publisher.put("keyless", "2023-01", v=[1])
     report = ingest(publisher.source, folders, replace(BOTH, dev_mode=True), now="2025-03-15T10:30")

@@ -41,7 +41,10 @@ def test_categories_default_to_all_and_count_once():
         names("Yellow")
 
 
-@pytest.mark.parametrize("options", [{"mode": "upsert"}, {"max_items": -1}, {"chunk_size": 0}])
+@pytest.mark.parametrize(
+    "options",
+    [{"mode": "upsert"}, {"max_items": -1}, {"chunk_size": 0}, {"mode": "reload", "max_items": 1}],
+)
 def test_senseless_options_are_refused(options):
     with pytest.raises(InvalidRequest):
         LoadRequest("2023-01", **options)

@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def month_start(instant: Column | str) -> Column:
@@ -12,6 +13,13 @@ def month_start(instant: Column | str) -> Column:
     return F.trunc(F.to_date(instant), "month")
 
 
+def storage_month(rows: DataFrame, column: str) -> Column:
+    """The month that rows are filed under. For zoned times it is UTC's, so all sessions agree."""
+    if isinstance(rows.schema[column].dataType, TimestampType):
+        return month_start(F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400)))
+    return month_start(column)
+
+
 def month_index(instant: Column | str) -> Column:
     """A number that grows by one with each calendar month."""
     return F.year(instant) * 12 + F.month(instant)

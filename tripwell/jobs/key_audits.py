@@ -4,17 +4,15 @@ One key can hold a large share of all rows, as when meters reset their clocks. N
 or collects the rows of a key in one place.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwell.feed import FILE_MONTH, METERED, YELLOW, Category
+from tripwell.feed import FILE_MONTH, METERED, YELLOW
 from tripwell.functions.numbers import as_money, cents, is_finite, sum_cents, sum_money
 from tripwell.jobs.planning import served_files
 from tripwell.operators.dedup import has_key
+from tripwell.operators.joins import rows_with_keys
 from tripwell.operators.ranking import running_total
-from tripwell.session import materialize
 from tripwell.sources.archive import ARRIVAL_ORDER, TRIP_KEY, Archive, merge_winners, raw_columns
 
 _FILE = ["category", FILE_MONTH]
@@ -63,21 +61,17 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with several rows. One version means plain copies; more means a merge loses data."""
-    archive = Archive(spark, data_dir)
-    return reduce(DataFrame.union, (_collisions(archive, category) for category in METERED))
-
-
-def _collisions(archive: Archive, category: Category) -> DataFrame:
-    identifying = {*ARRIVAL_ORDER, "vendorid", category.pickup, category.dropoff}
-    content = [name for name in raw_columns(category) if name not in identifying]
-    rows = archive.trips(*ARRIVAL_ORDER, *TRIP_KEY, *content, categories=[category])
-    key, amount = list(TRIP_KEY), F.zeroifnull(cents("total_amount"))
-    keyed = rows.where(has_key(key))
+    times = (name for category in METERED for name in (category.pickup, category.dropoff))
+    columns = {name for category in METERED for name in raw_columns(category)}
+    content = sorted(columns - {*ARRIVAL_ORDER, "vendorid", *times})
+    rows = Archive(spark, data_dir).trips(*ARRIVAL_ORDER, *TRIP_KEY, *content, categories=METERED)
+    key, amount = ["category", *TRIP_KEY], F.zeroifnull(cents("total_amount"))
+    keyed = rows.where(has_key(TRIP_KEY))
     shared_keys = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
     winner = F.max(F.struct(*ARRIVAL_ORDER, amount.alias("amount")))
     return (
-        _with_keys(keyed, shared_keys)
-        .groupBy("category", *key)
+        rows_with_keys(keyed, shared_keys)
+        .groupBy(key)
         .agg(
             F.count("*").alias("row_count"),
             # A set of calendar months, however many rows the key has.
@@ -89,26 +83,17 @@ def _collisions(archive: Archive, category: Category) -> DataFrame:
     )
 
 
-def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the keys, which is usually a small share of them.
-
-    Storing the keys first tells Spark their size. It broadcasts them if they are few; otherwise
-    both sides are plain scans, which lets adaptive execution split a hot key over many tasks.
-    """
-    return rows.join(materialize(keys), keys.columns, "left_semi")
-
-
 def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each negated yellow row with the charge that it cancels, and tell which a merge keeps.
 
-    Within a key and amount the nth reversal cancels the nth charge, so pairing is an equality
-    join on that number and never compares all rows of a key with each other.
+    Within a key and amount the nth reversal cancels the nth charge, so a pair is a group by
+    that number and the rows of a key are never all compared with each other.
     """
     key, total = list(TRIP_KEY), F.col("total_amount")
     archive = Archive(spark, data_dir)
     yellow = archive.trips(*ARRIVAL_ORDER, *key, "total_amount", categories=[YELLOW])
     reversals = yellow.where(has_key(key) & is_finite(total) & (total < 0))
-    related = materialize(_with_keys(yellow, reversals.select(key).distinct()))
+    related = rows_with_keys(yellow, reversals.select(key).distinct())
     winners = merge_winners(related).select("row_id", F.lit(True).alias("is_kept"))
 
     signed = related.where(is_finite(total) & (total != 0))

@@ -1,8 +1,10 @@
-"""Joining trips to lookup tables."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwell.session import materialize
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
@@ -14,3 +16,13 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """
     size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(side) if size <= max_bytes else side
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Store the rows that have one of the distinct `keys`, to examine them further.
+
+    Adaptive execution splits a hot key over many tasks only if no aggregate before or after the
+    join shares its partitioning. Storing the keys and the result keeps the join on its own. It
+    also tells Spark the size of the keys, so that it broadcasts them if they are few.
+    """
+    return materialize(rows.join(materialize(keys), keys.columns, "left_semi"))

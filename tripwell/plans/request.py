@@ -41,7 +41,7 @@ class LoadRequest:
             each file. None and 0 mean no limit.
         dev_mode: Load into a new dataset with a time suffix instead of the regular one.
         pipeline_name: A label for the report and the journal.
-        new_files_only: Leave out files whose rows an earlier load has published.
+        new_files_only: Leave out files that an earlier load has published in full.
         refuse_null_keys: Fail a merge that meets a null key, instead of moving such rows to the
             table `<category>_rejected`.
         validate: Record models by category. Failing rows go to `<category>_quarantine`.
@@ -71,6 +71,8 @@ class LoadRequest:
             raise InvalidRequest(f"the write mode must be one of {', '.join(WriteMode)}")
         if (self.max_items or 0) < 0:
             raise InvalidRequest("max_items must not be negative")
+        if self.max_items and self.mode == WriteMode.RELOAD:
+            raise InvalidRequest("a reload swaps whole files, so it takes no limit")
         if self.chunk_size <= 0:
             raise InvalidRequest("chunk_size must be positive")
 

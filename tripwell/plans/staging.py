@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripwell.errors import NullKeyRefusal, SchemaConflict
 from tripwell.feed import FILE_MONTH, LOAD_NO, PICKUP_MONTH, POSITION, Category
 from tripwell.functions.names import snake_case
-from tripwell.functions.times import month_start
+from tripwell.functions.times import storage_month
 from tripwell.operators.dedup import dedup_by_key, has_key
 from tripwell.operators.validation import conform_schema, split_valid
 from tripwell.plans.report import Load, TableReport
@@ -70,7 +70,8 @@ def stage_category(
     rows = source.scan_partitions(files, request.row_limit, request.column_types)
     outputs = _outputs(rows, request, category)
     write_id = WriteId(load.load_id, load.load_no)
-    file_months = [file.file_month.isoformat() for file in files]
+    # A file that a limit may have cut short does not count as loaded.
+    file_months = [] if request.row_limit else [file.file_month.isoformat() for file in files]
     written: Counter[str] = Counter()
 
     def stage(name: str) -> Change:
@@ -124,7 +125,7 @@ def _outputs(rows: DataFrame, request: LoadRequest, category: Category) -> dict[
 
     month_column = FILE_MONTH
     if category.keyed_by_pickup and category.pickup in rows.columns:
-        rows = rows.withColumn(PICKUP_MONTH, month_start(category.pickup))
+        rows = rows.withColumn(PICKUP_MONTH, storage_month(rows, category.pickup))
     if mode is WriteMode.MERGE:
         month_column = PICKUP_MONTH if category.keyed_by_pickup else FILE_MONTH
         rows = rows.hint("rebalance", month_column)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripwell.feed import FILE_MONTH, PICKUP_MONTH, TAXI_FEED, Category, Feed
 from tripwell.functions.numbers import sum_money
-from tripwell.functions.times import in_months, month_start
+from tripwell.functions.times import in_months, month_start, storage_month
 from tripwell.operators.dedup import dedup_by_key, has_key, without_keys
 from tripwell.operators.validation import RecordModel, split_valid
 from tripwell.session import run_concurrently
@@ -45,7 +45,8 @@ def merge_by_key(
     key = category.key
 
     def merge(rows: DataFrame, write_id: WriteId) -> None:
-        keyed = rows.where(has_key(key)).withColumn(PICKUP_MONTH, month_start(category.pickup))
+        month = storage_month(rows, category.pickup)
+        keyed = rows.where(has_key(key)).withColumn(PICKUP_MONTH, month)
         latest = dedup_by_key(keyed, key, order)
         if (stored := _stored_in_months_of(keyed, table)) is not None:
             known = stored.select(*key, F.struct(*order).alias("_stored_order"))
@@ -87,7 +88,7 @@ def append_unseen(
     """
 
     def write(rows: DataFrame, write_id: WriteId) -> None:
-        dated = rows.withColumn(PICKUP_MONTH, month_start(pickup))
+        dated = rows.withColumn(PICKUP_MONTH, storage_month(rows, pickup))
         unseen = dated.distinct()
         if (stored := _stored_in_months_of(dated, table)) is not None:
             unseen = without_keys(unseen, stored, rows.columns)
