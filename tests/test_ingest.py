@@ -62,6 +62,13 @@ def test_the_report_accounts_for_every_row_and_file(publisher, folders, caplog):
         assert warning in caplog.text
 
 
+def test_each_load_has_its_own_number_and_id(publisher, folders):
+    first, second = (ingest(publisher.source, folders, BOTH).load for _ in range(2))
+    assert (first.load_no, second.load_no) == (1, 2)
+    assert first.load_id != second.load_id
+    assert [entry.load for entry in Journal(folders, "tiny").entries()] == [first, second]
+
+
 def test_rows_name_their_file_and_keep_any_type(spark, tmp_path, dataset):
     publisher = Publisher(spark, tmp_path / "a [feed] {of} 100%")
     catalog = CatalogDestination(spark, str(tmp_path / "the lake's 100%"))

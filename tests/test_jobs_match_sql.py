@@ -1,3 +1,6 @@
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql
@@ -11,3 +14,25 @@ STATED_IN_SQL = sorted({file.stem for file in SQL_FOLDER.glob("*.sql")} - {"shar
 def test_job_returns_what_its_sql_states(spark, archive, job):
     result = JOBS[job](spark, str(archive))
     assert_matches_sql(result.drop("load_id"), archive, expected_sql(job))
+
+
+@pytest.mark.parametrize(
+    ("job", "emptied"),
+    [
+        ("load_yellow_merge", "feed_files"),
+        ("load_yellow_merge", "yellow_trips"),
+        ("load_null_key_refusal", "feed_files"),
+        ("load_validated_with_quarantine", "feed_files"),
+        ("request_dry_run", "feed_files"),
+        ("merge_by_pickup_month", "yellow_trips"),
+        ("reload_reissued_files", "yellow_reissues"),
+        ("declared_model_fit", "green_trips"),
+        ("stream_zone_daily_totals", "yellow_trips"),
+        ("unified_trip_table", "zones"),
+    ],
+)
+def test_job_copes_with_an_empty_table(spark, odd_archive, tmp_path, job, emptied):
+    archive = shutil.copytree(odd_archive, tmp_path / "archive")
+    table = archive / f"{emptied}.parquet"
+    pq.write_table(pq.read_schema(table).empty_table(), table)
+    assert_matches_sql(JOBS[job](spark, str(archive)), archive, expected_sql(job))

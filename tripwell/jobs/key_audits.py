@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tripwell.feed import FILE_MONTH, METERED, YELLOW
 from tripwell.functions.numbers import as_money, cents, is_finite, sum_cents, sum_money
-from tripwell.jobs.planning import served_files
 from tripwell.operators.dedup import has_key
 from tripwell.operators.joins import rows_with_keys
 from tripwell.operators.ranking import running_total
@@ -26,7 +25,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     rows = archive.trips(*ARRIVAL_ORDER, *TRIP_KEY, "total_amount", categories=METERED)
     # At most one row per category and calendar month.
-    served = F.broadcast(served_files(archive).withColumn("served", F.lit(True)))
+    served = F.broadcast(archive.served_files().withColumn("served", F.lit(True)))
     source = rows.groupBy(*_FILE).agg(
         F.count("*").alias("source_rows"),
         F.count_if(has_key(TRIP_KEY)).alias("keyed_rows"),

@@ -1,7 +1,6 @@
 """Copying a category's files into shared storage ahead of any load, and checking what arrived."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tripwell.feed import Category
 from tripwell.jobs.dataset import FIRST_MONTH, LAST_MONTH
 from tripwell.session import small_frame
-from tripwell.sources.manifest import SourceFile, partition_manifest
+from tripwell.sources.manifest import SourceFile, manifest_of_months
 from tripwell.sources.remote import RemoteSource
 from tripwell.storage import Location, escape_glob
 
@@ -18,8 +17,7 @@ def land_files(
     source: RemoteSource, category: Category, first: str = FIRST_MONTH, last: str = LAST_MONTH
 ) -> list[SourceFile]:
     """Fetch the months from `first` to `last` and return their files, available or not."""
-    period = (datetime.strptime(month, "%Y-%m") for month in (first, last))
-    manifest = partition_manifest(source.spark, [category.name], *period, feed=source.feed)
+    manifest = manifest_of_months(source.spark, [category.name], first, last, source.feed)
     return source.fetch_partitions(manifest)
 
 

@@ -1,45 +1,20 @@
 """Questions to ask before loading: which files a request means, and which of them exist."""
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripwell.feed import FILE_MONTH, TAXI_FEED, Category
+from tripwell.feed import FILE_MONTH, TAXI_FEED
 from tripwell.functions.times import month_index
 from tripwell.plans.request import review_requests
 from tripwell.session import work_folder
-from tripwell.sources.archive import Archive, ArchiveSource
-from tripwell.sources.manifest import (
-    expand_requests,
-    is_served,
-    list_files,
-    month_count,
-    partition_manifest,
-    warn_about_skipped,
-    with_file_identity,
-)
+from tripwell.sources.archive import Archive
+from tripwell.sources.manifest import expand_requests, list_files, month_count, warn_about_skipped
 
 logger = logging.getLogger(__name__)
 
 
-def checked_manifest(
-    archive: Archive, categories: Sequence[Category], first_month: str, last_month: str
-) -> DataFrame:
-    """The files of a period, each with the publisher's answer."""
-    names = [category.name for category in categories]
-    period = (datetime.strptime(month, "%Y-%m") for month in (first_month, last_month))
-    return ArchiveSource(archive).probe(partition_manifest(archive.spark, names, *period))
-
-
-def served_files(archive: Archive) -> DataFrame:
-    """The `category` and `file_month` of every file that the publisher serves."""
-    served = archive.table("feed_files").where(is_served())
-    return with_file_identity(served).select("category", FILE_MONTH)
-
-
 def _file_sizes(archive: Archive) -> DataFrame:
     files = archive.trips(FILE_MONTH).groupBy("category", FILE_MONTH)
     return files.agg(F.count("*").alias("row_count"))
@@ -62,9 +37,11 @@ def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     so they are reported, with their reasons, in a Parquet folder whose place is logged.
     """
     reviewed = review_requests(Archive(spark, data_dir).table("load_requests"))
-    refusals = work_folder(spark) / "refused_requests"
-    _refusals(reviewed, F.col("scope_problem")).write.parquet(refusals.uri)
-    logger.warning("Refused requests and their reasons, if any, are in %s", refusals)
+    folder, seen = work_folder(spark) / "refused_requests", Observation()
+    refusals = _refusals(reviewed, F.col("scope_problem"))
+    refusals.observe(seen, F.count("*").alias("rows")).write.parquet(folder.uri)
+    if refused := seen.get["rows"]:
+        logger.warning("Refused %d requests; each is listed with its reason in %s", refused, folder)
     manifest = expand_requests(reviewed.where(F.isnull("scope_problem")))
     return manifest.select("request_id", "resource_key", "category", "file_name", "at_end")
 
@@ -78,7 +55,7 @@ def request_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     file = F.struct(month_index(FILE_MONTH).alias("month"), F.zeroifnull("row_count").alias("rows"))
     served = (
-        served_files(archive)
+        archive.served_files()
         .join(_file_sizes(archive), ["category", FILE_MONTH], "left")
         .groupBy("category")
         .agg(F.collect_list(file).alias("served"))
@@ -125,7 +102,7 @@ def file_availability(
 ) -> DataFrame:
     """Which files of a period can be loaded, why the others cannot, and how many rows each has."""
     archive = Archive(spark, data_dir)
-    manifest = checked_manifest(archive, TAXI_FEED.categories, first_month, last_month)
+    manifest = archive.checked_manifest(TAXI_FEED.category_names, first_month, last_month)
     warn_about_skipped(list_files(manifest))
     return manifest.join(_file_sizes(archive), ["category", FILE_MONTH], "left").select(
         "category",

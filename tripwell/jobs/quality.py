@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tripwell.feed import FHVHV, FILE_MONTH, METERED, PICKUP_MONTH, TAXI_FEED, YELLOW
 from tripwell.functions.numbers import as_money, cents, finite_or_null, is_finite, sum_cents
 from tripwell.functions.times import month_index, month_start
-from tripwell.jobs.planning import served_files
 from tripwell.sources.archive import Archive, raw_columns
 
 # The parts of a yellow trip's total.
@@ -95,7 +94,7 @@ def daily_volume_gaps(
         .where(F.col("pickup_date").between(history_start, last_day))
         .groupBy(*_FILE, "pickup_date")
         .count()
-        .join(served_files(archive), _FILE, "left_semi")
+        .join(archive.served_files(), _FILE, "left_semi")
     )
     every_day = (
         spark.range(1, numPartitions=1)

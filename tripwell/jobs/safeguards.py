@@ -10,7 +10,6 @@ from tripwell.errors import NullKeyRefusal
 from tripwell.feed import FHV, FHVHV, FILE_MONTH, FILENAME, GREEN, LOAD_NO, YELLOW
 from tripwell.functions.times import in_months
 from tripwell.jobs.dataset import FIRST_MONTH, LAST_MONTH, FreshDataset
-from tripwell.jobs.planning import checked_manifest
 from tripwell.operators.validation import VIOLATIONS
 from tripwell.plans.ingest import resume
 from tripwell.plans.report import TableReport
@@ -105,7 +104,7 @@ def load_validated_with_quarantine(spark: SparkSession, data_dir: str) -> DataFr
         "row_id", F.lit("quarantined"), VIOLATIONS
     )
 
-    manifest = checked_manifest(dataset.archive, [YELLOW], FIRST_MONTH, LAST_MONTH)
+    manifest = dataset.archive.checked_manifest([YELLOW.name], FIRST_MONTH, LAST_MONTH)
     files = list_files(manifest.where(is_served()))
     in_served_file = in_months(FILE_MONTH, (file.file_month for file in files))
     rows_read = dataset.archive.raw(YELLOW).where(in_served_file).select("row_id", FILE_MONTH)

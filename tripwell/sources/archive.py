@@ -20,7 +20,13 @@ from tripwell.operators.limits import limit_per_partition
 from tripwell.operators.schemas import ddl, normalize_columns, with_column_types
 from tripwell.session import materialize, small_frame
 from tripwell.sources.base import Source
-from tripwell.sources.manifest import SourceFile, available_partitions
+from tripwell.sources.manifest import (
+    SourceFile,
+    available_partitions,
+    is_served,
+    manifest_of_months,
+    with_file_identity,
+)
 from tripwell.storage import Location, escape_glob
 
 # Names under which jobs that span categories see a column, with the raw columns that may hold it.
@@ -82,6 +88,16 @@ class Archive:
             self._tables[name] = reader.parquet(self._path(name))
         return self._tables[name]
 
+    def served_files(self) -> DataFrame:
+        """Each served file's `category` and `file_month`; the calendar bounds their number."""
+        served = self.table("feed_files").where(is_served())
+        return with_file_identity(served).select("category", FILE_MONTH)
+
+    def checked_manifest(self, categories: Sequence[str], first: str, last: str) -> DataFrame:
+        """The files of the months from `first` to `last`, each with the publisher's answer."""
+        manifest = manifest_of_months(self.spark, categories, first, last)
+        return available_partitions(manifest, self.table("feed_files"))
+
     def raw(self, category: Category) -> DataFrame:
         return self.table(f"{category.name}_trips")
 

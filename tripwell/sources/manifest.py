@@ -96,6 +96,14 @@ def partition_manifest(
     return (manifest if end_inclusive else manifest.where(~F.col("at_end"))).drop("at_end")
 
 
+def manifest_of_months(
+    spark: SparkSession, categories: Sequence[str], first: str, last: str, feed: Feed = TAXI_FEED
+) -> DataFrame:
+    """The manifest of the months from `first` to `last`, both given as YYYY-MM."""
+    start, end = (datetime.strptime(month, "%Y-%m") for month in (first, last))
+    return partition_manifest(spark, categories, start, end, feed=feed)
+
+
 def with_outcome(answered: DataFrame) -> DataFrame:
     """Add `outcome` to a manifest that has each file's `http_status`."""
     outcome = F.when(is_served(), AVAILABLE).when(F.isnull("http_status"), "unlisted")
