@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

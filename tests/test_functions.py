@@ -57,6 +57,7 @@ def test_sql_literals_keep_any_text(spark, text):
     ("source", "target", "cases"),
     [
         ("double", "bigint", {2.0: 2, -3.0: -3, 1.5: None, NAN: None, INF: None, 2.0**63: None}),
+        ("decimal(30,1)", "bigint", {Decimal(2**62): 2**62, 2**62 + Decimal("0.5"): None}),
         ("bigint", "int", {7: 7, 2**31: None}),
         ("string", "bigint", {" +2 ": 2, "2.00": 2, "2.5": None, "N": None, "9" * 20: None}),
         ("string", "double", {" -2.5": -2.5, "1e3": None, "NaN": None, "1\n": None, "": None}),

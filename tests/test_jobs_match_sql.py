@@ -1,4 +1,5 @@
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +11,23 @@ from tripwell.jobs.registry import JOBS
 STATED_IN_SQL = sorted({file.stem for file in SQL_FOLDER.glob("*.sql")} - {"shared_definitions"})
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs, started side by side, since a job on small data mostly waits."""
+    with ThreadPoolExecutor(4) as pool:
+        started = {}
+        for test in request.session.items:
+            if test.originalname == "test_job_returns_what_its_sql_states":
+                job = test.callspec.params["job"]
+                archive = request.getfixturevalue(test.callspec.params["archive"])
+                started[job, archive] = pool.submit(JOBS[job], spark, str(archive))
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_returns_what_its_sql_states(spark, archive, job):
-    result = JOBS[job](spark, str(archive))
+def test_job_returns_what_its_sql_states(results, archive, job):
+    result = results[job, archive].result()
     assert_matches_sql(result.drop("load_id"), archive, expected_sql(job))
 
 

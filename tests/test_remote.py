@@ -7,10 +7,12 @@ from urllib.error import URLError
 from urllib.request import HTTPHandler
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 
 from tests.support import TINY_FEED, rows_of
 from tripwell import LoadRequest, RemoteSource, ingest
+from tripwell.jobs.landing import describe_landing, land_files
 from tripwell.sources.transfer import Client
 
 BASE_URL = "http://origin.example/monthly"
@@ -86,6 +88,18 @@ def test_a_file_is_copied_again_only_once_it_has_changed(publisher, tmp_path):
     assert target.read_bytes() == file.read_bytes()
 
 
+def test_the_landing_folder_is_described_from_its_copies(spark, publisher, tmp_path):
+    filled = publisher.put("keyless", "2023-01", row_id=[7, 3])
+    empty = publisher.put("keyless", "2023-03", row_id=pa.array([], pa.int64()))
+    source = RemoteSource(spark, publisher.folder.as_uri(), str(tmp_path / "a landing"), TINY_FEED)
+    files = land_files(source, TINY_FEED.category("keyless"), "2023-01", "2023-03")
+    assert rows_of(describe_landing(source.folder, files)) == [
+        (filled.name, "landed", 2, 3, 7, filled.stat().st_size),
+        ("keyless.2023-02.parquet", "skipped", None, None, None, None),
+        (empty.name, "landed", 0, None, None, empty.stat().st_size),
+    ]
+
+
 def test_absent_and_zero_byte_local_files_are_not_found(tmp_path):
     (tmp_path / "empty").touch()
     assert Client().head((tmp_path / "empty").as_uri()).status == 404

@@ -2,7 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
 
 _NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 _WHOLE_NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.0+)? *\z"
@@ -31,8 +38,11 @@ def cast_or_null(value: Column, source: DataType, target: DataType) -> Column:
         value = F.when(value.rlike(_WHOLE_NUMBER_TEXT), F.substring_index(value, ".", 1))
     elif isinstance(source, StringType) and isinstance(target, NumericType):
         value = F.when(value.rlike(_NUMBER_TEXT), value)
+    elif isinstance(source, DecimalType) and isinstance(target, IntegralType):
+        value = F.when(value % 1 == 0, value)
     elif isinstance(source, FractionalType) and isinstance(target, IntegralType):
-        value = F.when((value % 1 == 0) & (value < 2.0**63), value)
+        # Spark would take 2^63 for the largest bigint.
+        value = F.when(is_whole(value) & (value < 2.0**63), value)
     return value.try_cast(target)
 
 

@@ -124,5 +124,5 @@ def _stored_in_months_of(rows: DataFrame, table: Table) -> DataFrame | None:
     """The table's rows in the pickup months that `rows` has; None before its first write."""
     if table.schema() is None:
         return None
-    months = (month for (month,) in rows.select(PICKUP_MONTH).distinct().collect())
-    return table.read().where(in_months(PICKUP_MONTH, months))
+    months = rows.select(F.col(PICKUP_MONTH).cast("string")).distinct().collect()
+    return table.read().where(in_months(PICKUP_MONTH, (month for (month,) in months)))
