@@ -28,6 +28,8 @@ def create_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A merge writes one file per this many shuffled bytes.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     }
     return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
 
