@@ -2,6 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tripwell import LoadRequest, ingest
 from tripwell.__main__ import main
 from tripwell.jobs.registry import JOBS
 
@@ -19,6 +20,19 @@ def test_ingest_then_history(spark, tmp_path, dataset, capsys):
         assert capsys.readouterr().out == report
 
 
+def test_a_stopped_load_can_be_abandoned_once(publisher, folders, capsys):
+    def stop(report):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        ingest(publisher.source, folders, LoadRequest("2023-01", "2023-01"), after_table=stop)
+    command = ["abandon", "--root", folders.root.uri, "--dataset", "tiny", "--reason", "obsolete"]
+    main(command)
+    with pytest.raises(SystemExit, match="1"):
+        main(command)
+    assert "no stopped load" in capsys.readouterr().err
+
+
 def test_a_bad_request_ends_with_its_reason(spark, tmp_path, capsys):
     places = ["--source", str(tmp_path), "--root", str(tmp_path)]
     with pytest.raises(SystemExit, match="1"):

@@ -1,10 +1,10 @@
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 
 from tests.support import rows_of
 from tripwell import ClickHouseDestination, Database, LoadRequest, ingest, resume
-from tripwell.errors import InvalidRequest
+from tripwell.errors import InvalidRequest, SchemaConflict
 from tripwell.sinks.clickhouse import Script, TableOptions, parquet_files
 from tripwell.sinks.jdbc import JdbcTable
 
@@ -21,6 +21,23 @@ def test_text_and_times_survive_and_non_finite_numbers_become_null(publisher, wa
     )
 
 
+def test_zoned_times_are_stored_in_utc_and_null_text_keys_append(publisher, warehouse, dataset):
+    publisher.put("keyed", "2023-01", k=["a", None], at=[datetime(2024, 11, 3, 6, tzinfo=UTC)] * 2)
+    request = LoadRequest("2023-01", "2023-01", dataset=dataset, mode="append")
+    for _ in range(2):
+        ingest(publisher.source, warehouse, request)
+    assert rows_of(warehouse.table(dataset, "keyed").read(), "k", "at") == [
+        (key, datetime(2024, 11, 3, 6)) for key in ("a", "a", None, None)
+    ]
+
+
+def test_a_type_that_the_warehouse_lacks_fails_before_staging(publisher, warehouse, dataset):
+    publisher.put("keyless", "2023-01", stops=[[1, 2]])
+    with pytest.raises(SchemaConflict, match="stops"):
+        ingest(publisher.source, warehouse, LoadRequest("2023-01", "2023-01", dataset=dataset))
+    assert resume(warehouse, dataset).tables == []
+
+
 def test_rows_that_a_retried_task_sent_twice_count_once(publisher, warehouse, dataset, monkeypatch):
     publisher.put("keyless", "2023-01", v=[1, 1])
     publisher.put("keyless", "2023-02", v=[2])

@@ -47,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--dev-mode", action="store_true", help="load into a new, suffixed dataset")
     load.add_argument("--pipeline-name")
     commands.add_parser("resume", parents=[target], help="finish a load that stopped")
+    abandon = commands.add_parser("abandon", parents=[target], help="give up a load that stopped")
+    abandon.add_argument("--reason", required=True)
     commands.add_parser("history", parents=[target], help="show a dataset's loads")
     commands.add_parser("jobs", help="list the jobs")
     job = commands.add_parser("run", help="run a job over an archive of raw tables")
@@ -71,8 +73,15 @@ def _destination(spark: SparkSession, options: argparse.Namespace) -> Destinatio
 
 def _loads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     destination = _destination(spark, options)
+    journal = Journal(destination, options.dataset)
     if options.command == "history":
-        reports = [entry.report() for entry in Journal(destination, options.dataset).entries()]
+        reports = [entry.report() for entry in journal.entries()]
+    elif options.command == "abandon":
+        stopped = journal.latest()
+        if not (stopped and stopped.unpublished()):
+            raise InvalidRequest(f"{options.dataset} has no stopped load")
+        stopped.abandon(options.reason)
+        reports = [stopped.report()]
     elif options.command == "resume":
         reports = [resume(destination, options.dataset)]
     else:

@@ -13,10 +13,16 @@ def month_start(instant: Column | str) -> Column:
     return F.trunc(F.to_date(instant), "month")
 
 
+def utc_clock_time(zoned: str) -> Column:
+    """A zoned timestamp as the zoneless time that a clock in UTC shows."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), epoch)
+
+
 def storage_month(rows: DataFrame, column: str) -> Column:
     """The month that rows are filed under. For zoned times it is UTC's, so all sessions agree."""
     if isinstance(rows.schema[column].dataType, TimestampType):
-        return month_start(F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86_400)))
+        return month_start(utc_clock_time(column))
     return month_start(column)
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructField, StructType
 
 from tripwell.errors import InvalidRequest, SchemaConflict
 from tripwell.feed import FILE_MONTH, PICKUP_MONTH
@@ -117,6 +117,9 @@ class ClickHouseTable(WarehouseTable):
             for statement in statements:
                 connection.execute(statement)
 
+    def _column_type(self, column: StructField) -> str:
+        return column_type(column.dataType)
+
     def _define(self, change: Change) -> Iterator[str]:
         """Create the table, or add and widen columns."""
         quote, on_cluster = self.database.quote, self.options.on_cluster
