@@ -14,7 +14,7 @@ from tripwell.errors import InvalidRequest, SchemaConflict
 from tripwell.operators.dedup import dedup_by_key, drop_repeats, without_keys
 from tripwell.operators.joins import broadcast_if_small
 from tripwell.operators.limits import limit_per_partition
-from tripwell.operators.ranking import exact_quantiles, running_total
+from tripwell.operators.ranking import exact_quantiles, integer_blocks, running_total
 from tripwell.operators.schemas import common_type, normalize_columns, union_partitions
 from tripwell.operators.validation import conform_schema, split_valid, validate_records
 from tripwell.session import small_frame
@@ -135,6 +135,12 @@ def test_running_total_carries_across_blocks(spark):
     assert sorted(rows_of(result, "g", "at", "sum")) == expected
 
 
+@pytest.mark.parametrize("gap", [1, 2**40])
+def test_blocks_are_neither_one_nor_one_per_row(spark, gap):
+    ids = spark.range(0, 1_000_000 * gap, gap).union(spark.range(2**62, 2**62 + 1))
+    assert 50 < ids.select(integer_blocks(ids, "id")).distinct().count() < 70_000
+
+
 def test_quantiles_are_the_values_at_their_exact_positions(spark):
     rng = random.Random(6)
     groups = {

@@ -11,13 +11,12 @@ from tripwell.feed import FILE_MONTH, METERED, YELLOW
 from tripwell.functions.numbers import as_money, cents, is_finite, sum_cents, sum_money
 from tripwell.operators.dedup import has_key
 from tripwell.operators.joins import rows_with_keys
-from tripwell.operators.ranking import running_total
+from tripwell.operators.ranking import integer_blocks, running_total
 from tripwell.sources.archive import ARRIVAL_ORDER, TRIP_KEY, Archive, merge_winners, raw_columns
 
 _FILE = ["category", FILE_MONTH]
 # 2^14 registers give a standard error of 0.8% for at most 16 KB per sketch.
 _SKETCH_BITS = 14
-_ROW_ID_BLOCK_BITS = 16
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,7 @@ def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = merge_winners(related).select("row_id", F.lit(True).alias("is_kept"))
 
     signed = related.where(is_finite(total) & (total != 0))
-    block = F.struct(FILE_MONTH, F.shiftright("row_id", _ROW_ID_BLOCK_BITS))
+    block = F.struct(FILE_MONTH, integer_blocks(signed, "row_id"))
     numbered = running_total(signed, [*key, "total_amount"], ["row_id"], block, F.lit(1), "nth")
     kept_side = F.when(F.col("is_kept"), F.when(total < 0, "reversal").otherwise("charge"))
     return (

@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 
 from tripwell.operators.dedup import has_key
 
+_BLOCK_COUNT_BITS = 16
+_MIN_BLOCK_BITS = 14
+
 
 def _earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def integer_blocks(rows: DataFrame, column: str) -> Column:
+    """Blocks of equal width for an integer column, however dense or sparse its values are.
+
+    The width follows the bulk of the values, so a few outliers do not put the rest in one block.
+    """
+    low, high = rows.approxQuantile(column, [0.01, 0.99], 0.001) or (0, 0)
+    bits = int(high - low).bit_length() - _BLOCK_COUNT_BITS
+    return F.shiftright(column, max(bits, _MIN_BLOCK_BITS))
+
+
 def running_total(
     rows: DataFrame,
     group: Sequence[str],
