@@ -104,7 +104,8 @@ def _reissues(rng: random.Random, originals: list[dict]) -> list[dict]:
         _trip(rng, raw_columns(YELLOW)) | {"file_month": rng.choice([*months, date(2024, 9, 1)])}
         for _ in range(30)
     ]
-    return _numbered(rng, [row | rng.choice(edits) for row in kept] + added)
+    unsigned = [row | {name: 0.0 for name in row if repr(row[name]) == "-0.0"} for row in kept]
+    return _numbered(rng, [row | rng.choice(edits) for row in unsigned] + added)
 
 
 def _requests(rng: random.Random) -> list[dict]:

@@ -114,7 +114,8 @@ def test_other_tools_can_read_a_table_from_its_version_file(folders):
         for batch in version["batches"]
         for month in batch["months"]
     ]
-    assert sorted(duckdb.read_parquet(files).select("k", "v").fetchall()) == [(1, 2), (2, 1)]
+    with duckdb.connect() as reader:
+        assert sorted(reader.read_parquet(files).select("k", "v").fetchall()) == [(1, 2), (2, 1)]
 
 
 def test_a_lost_catalog_entry_is_restored(spark, catalog, dataset):

@@ -76,7 +76,8 @@ def reissue_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def edition(rows: DataFrame, name: str) -> DataFrame:
         latest = dedup_by_key(rows.where(has_key(key)), key, ["row_id"])
-        return latest.select(*key, F.struct("row_id", *compared).alias(name))
+        row_id = F.col("row_id").alias(f"{name}_row_id")
+        return latest.select(*key, row_id, F.struct(*compared).alias(name))
 
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in compared)
@@ -84,15 +85,15 @@ def reissue_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         edition(originals, "old")
         .join(edition(reissues, "new"), key, "full")
+        .where(~old.eqNullSafe(new))
         .select(
             FILE_MONTH,
             *(F.col(raw).alias(name) for raw, name in zip(_RAW_KEY, TRIP_KEY)),
             kind.alias("change_kind"),
             F.when(kind == "updated", F.concat_ws(",", *differing)).alias("changed_columns"),
-            old["row_id"].alias("old_row_id"),
-            new["row_id"].alias("new_row_id"),
+            "old_row_id",
+            "new_row_id",
             old["total_amount"].alias("old_total"),
             new["total_amount"].alias("new_total"),
         )
-        .where(~F.col("changed_columns").eqNullSafe(""))
     )
