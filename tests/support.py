@@ -1,10 +1,8 @@
-"""Comparing results, and a tiny feed for tests of the load itself."""
+"""Looking at results and plans, and a tiny feed for tests of the load itself."""
 
-import math
 from contextlib import contextmanager
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -36,37 +34,15 @@ class Publisher:
         return path
 
 
-def query(archive: Path, sql: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
-    for table in archive.glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-    return connection.sql(sql)
-
-
-def _order(row: tuple) -> tuple:
+def row_order(row: tuple) -> tuple:
     """Exact values come first, so that rounding noise in floats does not change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_order)
-
-
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return type(left) is type(right) and left == right
-
-
-def assert_matches_sql(frame: DataFrame, archive: Path, sql: str) -> None:
-    expected = query(archive, sql)
-    assert frame.columns == expected.columns
-    actual_rows, expected_rows = rows_of(frame), sorted(expected.fetchall(), key=_order)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)}"
-    for actual, wanted in zip(actual_rows, expected_rows):
-        assert all(map(_same, actual, wanted)), f"{actual} != {wanted}"
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=row_order)
 
 
 @contextmanager

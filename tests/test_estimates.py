@@ -2,7 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 
-from tests.support import query, rows_of
+from tests.sql_checks import query
+from tests.support import rows_of
 from tripwell.jobs.expected import with_shared_definitions
 from tripwell.jobs.key_audits import approx_distinct_keys
 from tripwell.jobs.quality import QUANTILES, approx_amount_quantiles

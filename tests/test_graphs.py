@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import query, rows_of
+from tests.sql_checks import query
+from tests.support import rows_of
 from tripwell.jobs.expected import with_shared_definitions
 from tripwell.jobs.routes import zone_flow_rank, zone_travel_times
 from tripwell.operators.graphs import MATRIX_LIMIT, shortest_paths, stationary_distribution

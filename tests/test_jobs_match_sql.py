@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.sql_checks import assert_matches_sql
 from tripwell.jobs.expected import SQL_FOLDER, expected_sql
 from tripwell.jobs.registry import JOBS
 

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from tests.odd_archive import write_table
-from tests.support import assert_matches_sql, query, rows_of
+from tests.sql_checks import assert_matches_sql, query
+from tests.support import rows_of
 from tripwell.feed import TAXI_FEED, YELLOW
 from tripwell.jobs.expected import with_shared_definitions
 from tripwell.jobs.models import trip_anomaly_scores, trip_duration_model, zone_demand_clusters
