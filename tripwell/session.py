@@ -4,11 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_with(rows: DataFrame, *summaries: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """`materialize`, followed by the values of some aggregates over the stored rows."""
+    stored = materialize(rows)
+    return stored, *stored.agg(*summaries).first()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow keeps Python out of its plan."""
     schema = StructType.fromDDL(ddl)

@@ -77,12 +77,12 @@ class Location:
     def create_json(self, content: Any) -> None:
         self.create(json.dumps(content))
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Create the file in one step, so that nobody sees half of it. Never overwrites."""
         draft = Location(self.spark, posixpath.dirname(self.uri)) / f".{uuid.uuid4().hex}.draft"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
