@@ -8,11 +8,10 @@ from tests.sql_checks import query
 from tests.support import rows_of
 from tripwell.jobs.expected import with_shared_definitions
 from tripwell.jobs.routes import zone_flow_rank, zone_travel_times
-from tripwell.operators.graphs import MATRIX_LIMIT, shortest_paths, stationary_distribution
+from tripwell.operators.graphs import shortest_paths, stationary_distribution
 from tripwell.session import small_frame
 
 NODES_SQL = "SELECT location_id FROM zones WHERE service_zone IS NOT NULL"
-by_either_method = pytest.mark.parametrize("limit", [MATRIX_LIMIT, 0], ids=["matrix", "joins"])
 
 
 def walk(nodes: list[int], edges: dict[tuple[int, int], int], damping: float) -> dict[int, float]:
@@ -54,26 +53,25 @@ def as_frames(spark, nodes, edges):
     )
 
 
-@by_either_method
-def test_scores_with_loops_dead_ends_and_isolated_nodes(spark, limit):
+@pytest.mark.parametrize("size", [12, 3000])
+def test_scores_with_loops_dead_ends_and_isolated_nodes(spark, size):
     rng = random.Random(1)
-    nodes = list(range(12))
-    edges = {(rng.randrange(8), rng.randrange(10)): rng.randint(1, 9) for _ in range(40)}
-    scores = stationary_distribution(*as_frames(spark, nodes, edges), 0.3, limit)
-    assert dict(rows_of(scores)) == pytest.approx(walk(nodes, edges, 0.3), abs=1e-10)
+    nodes = list(range(size))
+    pairs = ((rng.randrange(size * 2 // 3), rng.randrange(size - 2)) for _ in range(size * 4))
+    edges = {pair: rng.randint(1, 9) for pair in pairs}
+    scores = stationary_distribution(*as_frames(spark, nodes, edges), 0.85)
+    assert dict(rows_of(scores)) == pytest.approx(walk(nodes, edges, 0.85), abs=1e-10)
 
 
-@by_either_method
-def test_paths_take_long_chains_and_omit_unreachable_pairs(spark, limit):
+def test_paths_take_long_chains_and_omit_unreachable_pairs(spark):
     edges = {(node, node + 1): 1 for node in range(4)}
     edges |= {(0, 4): 9, (4, 0): 2, (1, 3): 2, (6, 7): 2**63 - 1}
-    paths = shortest_paths(*as_frames(spark, range(9), edges), limit)
-    assert sorted(rows_of(paths)) == dijkstra(edges)
+    assert sorted(rows_of(shortest_paths(as_frames(spark, [], edges)[1]))) == dijkstra(edges)
 
 
 def test_an_empty_graph_has_no_scores_or_paths(spark):
     assert stationary_distribution(*as_frames(spark, [], {}), 0.85).isEmpty()
-    assert shortest_paths(*as_frames(spark, [], {})).isEmpty()
+    assert shortest_paths(as_frames(spark, [], {})[1]).isEmpty()
 
 
 def test_zone_flow_rank_equals_a_simulated_walk(spark, archive):

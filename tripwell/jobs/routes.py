@@ -104,5 +104,5 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("trip_time") > 0) & (F.col("pickup_zone") != F.col("dropoff_zone"))
     )
     medians = exact_quantiles(rides, _ROUTE, "trip_time", {"median": _MEDIAN}, block_width=65_536)
-    paths = shortest_paths(nodes, _between_nodes(medians, nodes, "median"))
+    paths = shortest_paths(_between_nodes(medians, nodes, "median"))
     return paths.toDF("from_zone", "to_zone", "best_seconds", "direct_seconds")

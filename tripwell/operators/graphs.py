@@ -1,126 +1,83 @@
 """Two computations on a weighted, directed graph, such as trips summed up between zones.
 
 `nodes` has one column, `node`. `edges` has `source`, `target` and a positive integer `weight`,
-once per pair of nodes.
-
-The work that grows with the data is aggregating it into edges, which is left to Spark. A graph of
-at most `matrix_limit` nodes is then a matrix of a few megabytes and is solved as one, in far less
-time than a single shuffle takes. Larger graphs are solved by joins, with the same result.
+once per pair of nodes. Both computations iterate by joins until nothing changes. They write their
+state to the shared folder as they go, and learn from that same write whether they are done.
 """
 
-import math
+from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripwell.session import materialize
 
-MATRIX_LIMIT = 1024
-_TOLERANCE = 1e-12
-# Above every distance, yet small enough to add one to without leaving 64 unsigned bits.
-_UNREACHABLE = np.uint64(2**63)
-
-
-def _as_matrix(
-    nodes: DataFrame, edges: DataFrame, matrix_limit: int
-) -> tuple[np.ndarray, np.ndarray] | None:
-    """The sorted node ids and their weights, 0 for no edge; None if there are too many nodes."""
-    ids = np.array(sorted(node for (node,) in nodes.take(matrix_limit + 1)), dtype=np.int64)
-    if len(ids) > matrix_limit:
-        return None
-    listed = edges.select("source", "target", "weight").toArrow()
-    source, target, weight = (column.to_numpy() for column in listed.columns)
-    weights = np.zeros((len(ids), len(ids)), dtype=np.int64)
-    weights[np.searchsorted(ids, source), np.searchsorted(ids, target)] = weight
-    return ids, weights
+_TOLERANCE = 1e-10
+_STEPS_PER_WRITE = 6
 
 
-def stationary_distribution(
-    nodes: DataFrame, edges: DataFrame, damping: float, matrix_limit: int = MATRIX_LIMIT
-) -> DataFrame:
+def stationary_distribution(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """PageRank: each `node` with the `score` of a walk that follows edges in proportion to weight.
 
     With probability 1 - `damping`, and always from a node without edges, it jumps to any node.
     All jumps land uniformly, so the scores are proportional to the solution of
-    x = 1 + damping * x P, where P holds the probabilities of following each edge.
+    x = jump + damping * x P for any constant, where P holds the probabilities of the edges.
+    Steps therefore need no total and can be chained. Resetting the constant to the mass that
+    really jumps, once per write, only makes them converge sooner.
     """
-    if (matrix := _as_matrix(nodes, edges, matrix_limit)) is None:
-        return _stationary_by_joins(nodes, edges, damping)
-    ids, weights = matrix
-    follow = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.solve(np.eye(len(ids)) - damping * follow.T, np.ones(len(ids)))
-    scores = pa.table({"node": ids, "score": visits / visits.sum()})
-    return nodes.sparkSession.createDataFrame(scores)
-
-
-def _stationary_by_joins(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Power iteration, until the scores stop moving or the damping alone bounds their error."""
-    count = nodes.count()
+    if not 0 <= damping < 1:
+        raise ValueError("the damping must be at least 0 and below 1")
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
     moves = materialize(
-        edges.join(leaving, "source").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("leaving")).alias("probability"),
-        )
+        edges.join(leaving, "source").select(F.col("source").alias("node"), "target", share)
     )
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    for _ in range(math.ceil(math.log(_TOLERANCE) / math.log(damping))):
-        inflow = (
-            moves.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("probability")).alias("inflow"))
+    jumps = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping).alias("jumps")
+    walk = nodes.join(leaving.withColumnRenamed("source", "node"), "node", "left").select(
+        "node", jumps, F.lit(1.0).alias("visits"), F.lit(0.0).alias("before")
+    )
+    shrink = damping**_STEPS_PER_WRITE
+    while True:
+        walk, seen = _write_observed(
+            walk,
+            total=F.sum("visits"),
+            jump=F.avg(F.col("visits") * F.col("jumps")),
+            change=F.sum(F.abs(F.col("visits") - F.col("before"))),
         )
-        step = materialize(scores.join(inflow, "node", "left").fillna({"inflow": 0.0}))
-        jumping = 1 - step.agg(F.sum("inflow")).first()[0]
-        score = F.col("inflow") + jumping / count
-        scores = step.select("node", score.alias("score"))
-        if step.agg(F.sum(F.abs(score - F.col("score")))).first()[0] < _TOLERANCE:
-            break
-    return scores
-
+        if not seen["total"] or seen["change"] * shrink / (1 - shrink) < _TOLERANCE * seen["total"]:
+            return walk.select("node", (F.col("visits") / seen["total"]).alias("score"))
+        visits, landings = walk, walk.select("node", F.lit(seen["jump"]).alias("visits"))
+        for _ in range(_STEPS_PER_WRITE):
+            arrivals = moves.join(visits, "node").selectExpr("target", "share * visits")
+            visits = landings.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
+        walk = walk.selectExpr("node", "jumps", "visits AS before").join(visits, "node")
 
-def shortest_paths(
-    nodes: DataFrame, edges: DataFrame, matrix_limit: int = MATRIX_LIMIT
-) -> DataFrame:
-    """Each connected `source` and other `target`, their least `distance` and direct `weight`."""
-    if (matrix := _as_matrix(nodes, edges, matrix_limit)) is None:
-        return _shortest_paths_by_joins(materialize(edges))
-    ids, weights = matrix
-    distance = np.where(weights > 0, weights.astype(np.uint64), _UNREACHABLE)
-    for via in range(len(ids)):
-        to_via = distance[:, [via]]
-        np.minimum(distance, to_via + distance[[via], :], out=distance, where=to_via < _UNREACHABLE)
-    np.fill_diagonal(distance, _UNREACHABLE)
-    pairs = np.nonzero(distance < _UNREACHABLE)
-    paths = {
-        "source": ids[pairs[0]],
-        "target": ids[pairs[1]],
-        "distance": distance[pairs].astype(np.int64),
-        "weight": pa.array(weights[pairs], mask=weights[pairs] == 0),
-    }
-    return nodes.sparkSession.createDataFrame(pa.table(paths))
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Each connected `source` and other `target`, their least `distance` and direct `weight`.
 
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend by one edge only the paths that the previous step improved, until none is left."""
-    pair = ["source", "target"]
-    onward = edges.select(F.col("source").alias("via"), "target", "weight")
-    paths = edges.select(*pair, F.col("weight").alias("distance"), F.lit(True).alias("improved"))
-    while not (frontier := paths.where("improved")).isEmpty():
-        longer = (
-            frontier.withColumnRenamed("target", "via")
-            .join(onward, "via")
-            .select(*pair, F.try_add("distance", "weight").alias("distance"), "improved")
-        )
-        paths = materialize(
-            paths.withColumn("improved", F.lit(False))
+    Each step extends by one edge only the paths that the step before it improved.
+    """
+    edges = materialize(edges)
+    pair, onward = ["source", "target"], edges.withColumnRenamed("source", "via")
+    paths = edges.selectExpr(*pair, "weight AS distance", "true AS improved")
+    while True:
+        frontier = paths.where("improved").withColumnRenamed("target", "via")
+        longer = frontier.join(onward, "via").selectExpr(*pair, "try_add(distance, weight)", "NULL")
+        improved = ~F.min("distance").eqNullSafe(F.min("known"))
+        paths, seen = _write_observed(
+            paths.selectExpr(*pair, "distance", "distance AS known")
             .union(longer)
-            .where((F.col("source") != F.col("target")) & F.isnotnull("distance"))
+            .where("source != target AND distance IS NOT NULL")
             .groupBy(*pair)
-            .agg(F.min(F.struct("distance", "improved")).alias("best"))
-            .select(*pair, "best.*")
+            .agg(F.min("distance").alias("distance"), improved.alias("improved")),
+            improved=F.count_if("improved"),
         )
-    return paths.join(edges, pair, "left").select(*pair, "distance", "weight")
+        if not seen["improved"]:
+            return paths.join(edges, pair, "left").select(*pair, "distance", "weight")
+
+
+def _write_observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    seen = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(seen, *named)), seen.get
