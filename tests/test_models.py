@@ -10,6 +10,9 @@ from tests.support import rows_of
 from tripwell.feed import TAXI_FEED, YELLOW
 from tripwell.jobs.expected import with_shared_definitions
 from tripwell.jobs.models import trip_anomaly_scores, trip_duration_model, zone_demand_clusters
+from tripwell.models import clustering
+from tripwell.models.durations import DurationModel
+from tripwell.session import small_frame
 from tripwell.sources.archive import raw_columns
 
 BASELINE_SQL = """
@@ -127,3 +130,24 @@ def test_few_profiles_each_form_a_cluster(spark, tmp_path):
     trips = [trip(zone=zone, hour=hour) for zone, hour in ((5, 8), (2, 20), (7, 20), (7, 20))]
     result = zone_demand_clusters(spark, archive_of(tmp_path, trips))
     assert rows_of(result) == [(2, 1, 20, 1), (5, 1, 8, 2), (7, 2, 20, 1)]
+
+
+def test_every_zone_has_an_effect_of_its_own(spark):
+    def trips(*rows):
+        columns = "pickup_zone bigint, seconds double, miles double, pickup_at timestamp_ntz"
+        return small_frame(spark, [(*row, datetime(2023, 1, 1, 9)) for row in rows], columns)
+
+    paces = {1: 100.0, 1025: 400.0, None: 200.0}
+    training = [(zone, pace * miles, miles) for zone, pace in paces.items() for miles in (1, 2, 4)]
+    model = DurationModel.fit(trips(*training * 200))
+    checked = model.with_predictions(trips(*((zone, None, 2.0) for zone in (*paces, 2049))))
+    predicted = dict(checked.select("pickup_zone", "predicted_seconds").collect())
+    assert predicted == pytest.approx({1: 200, 1025: 800, None: 400, 2049: 400}, rel=0.03)
+
+
+def test_clusters_that_have_not_converged_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_STEPS", 1)
+    monkeypatch.setattr(clustering, "_SEEDS", [0])
+    rows = spark.range(100).selectExpr("id", "array(sqrt(id)) AS point")
+    with pytest.raises(RuntimeError, match="never converged"):
+        clustering.with_cluster_numbers(rows, "point", "id", 4)

@@ -61,10 +61,12 @@ def trip_duration_model(
     trips = _timed_trips(Archive(spark, data_dir), [YELLOW], "row_id", FILE_MONTH, "pickup_zone")
     trips = trips.where(_is_plausible_ride())
     is_training = F.col(FILE_MONTH) < first_checked_month
+    checked = trips.where(~is_training)
     baseline = predicted = F.lit(None).cast("double")
     if model := DurationModel.fit(trips.where(is_training)):
-        baseline, predicted = F.col("miles") * model.seconds_per_mile, model.predicted_seconds()
-    return trips.where(~is_training).select(
+        checked = model.with_predictions(checked)
+        baseline, predicted = F.col("miles") * model.seconds_per_mile, F.col("predicted_seconds")
+    return checked.select(
         "row_id",
         F.col("seconds").alias("actual_seconds"),
         baseline.alias("baseline_seconds"),

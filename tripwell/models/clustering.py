@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEEDS = range(50)
+_MAX_STEPS = 1000
 
 
 def with_cluster_numbers(rows: DataFrame, point: str, identity: str, clusters: int) -> DataFrame:
@@ -23,15 +24,15 @@ def with_cluster_numbers(rows: DataFrame, point: str, identity: str, clusters: i
 
 
 def _with_labels(rows: DataFrame, point: str, clusters: int) -> DataFrame:
-    """k-means runs until no row moves, and starts over if a cluster has lost all its rows."""
+    """k-means runs until no row moves, and starts over if it does not or a cluster empties."""
     if rows.select(point).distinct().count() <= clusters:
         return rows.withColumn("_label", F.col(point))
     vectors = rows.withColumn("_vector", array_to_vector(point))
     kmeans = KMeans(
-        featuresCol="_vector", predictionCol="_label", k=clusters, tol=1e-12, maxIter=1000
+        featuresCol="_vector", predictionCol="_label", k=clusters, tol=1e-12, maxIter=_MAX_STEPS
     )
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).fit(vectors)
-        if all(model.summary.clusterSizes):
+        if model.summary.numIter < _MAX_STEPS and all(model.summary.clusterSizes):
             return model.transform(vectors)
-    raise RuntimeError(f"k-means found no {clusters} non-empty clusters")
+    raise RuntimeError(f"k-means never converged on {clusters} non-empty clusters")

@@ -4,14 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwell.functions.regression import SLIGHT_RIDGE, fit_plane, predict
+from tripwell.operators.joins import broadcast_if_small
+from tripwell.session import materialize
 
-# Zone ids share this many effects, which bounds the model whatever ids the files hold.
-_ZONE_SLOTS = 1024
 # An hour or zone with this many trips gets half of its observed effect.
 _PRIOR_TRIPS = 5
 
@@ -21,15 +20,16 @@ class DurationModel:
     """A curve of duration over distance, times one factor for the hour and one for the zone.
 
     It is fitted on logarithms, so a prediction is a typical duration and not a mean that a few
-    very slow trips inflate. `seconds_per_mile` is the training trips' overall pace.
+    very slow trips inflate. `seconds_per_mile` is the training trips' overall pace. The effects
+    are tables, with a row for every hour and for every zone id that the trips have, null included.
     """
 
     seconds_per_mile: float
     shortest: float
     longest: float
     curve: Mapping[str, float]
-    hour_effects: np.ndarray
-    zone_effects: np.ndarray
+    hour_effects: DataFrame
+    zone_effects: DataFrame
 
     @classmethod
     def fit(cls, trips: DataFrame) -> Self | None:
@@ -45,35 +45,37 @@ class DurationModel:
             return None
 
         residual = log_seconds - predict(curve, *distance_terms())
-        cells = trips.groupBy(F.hour("pickup_at"), _zone_slot()).agg(F.count("*"), F.sum(residual))
-        hours, zones, counts, residuals = (column.to_numpy() for column in cells.toArrow().columns)
-
-        def shrunk_means(groups: np.ndarray, sums: np.ndarray, size: int) -> np.ndarray:
-            evidence = np.bincount(groups, counts, size) + _PRIOR_TRIPS
-            return np.bincount(groups, sums, size) / evidence
-
-        by_hour = shrunk_means(hours, residuals, 24)
-        by_zone = shrunk_means(zones, residuals - counts * by_hour[hours], _ZONE_SLOTS + 1)
-        return cls(pace, shortest, longest, curve.asDict(), by_hour, by_zone)
-
-    def predicted_seconds(self) -> Column:
-        """The expected duration, kept within the range that the model was trained on."""
-        seconds = F.exp(
-            predict(self.curve, *distance_terms())
-            + _constant_array(self.hour_effects)[F.hour("pickup_at")]
-            + _constant_array(self.zone_effects)[_zone_slot()]
+        cells = materialize(
+            trips.groupBy(F.hour("pickup_at").alias("_hour"), F.col("pickup_zone").alias("_zone"))
+            .agg(F.count("*").alias("trips"), F.sum(residual).alias("residual"))
+        )
+        shrunk_mean = F.sum("residual") / (F.sum("trips") + _PRIOR_TRIPS)
+        by_hour = cells.groupBy("_hour").agg(shrunk_mean.alias("_hour_effect"))
+        by_zone = (
+            cells.join(F.broadcast(by_hour), "_hour")
+            .withColumn("residual", F.col("residual") - F.col("trips") * F.col("_hour_effect"))
+            .groupBy("_zone")
+            .agg(shrunk_mean.alias("_zone_effect"))
+        )
+        return cls(pace, shortest, longest, curve.asDict(), by_hour, materialize(by_zone))
+
+    def with_predictions(self, trips: DataFrame) -> DataFrame:
+        """Add `predicted_seconds`, within the range of the training trips.
+
+        An hour or a zone that the model has not seen has no effect.
+        """
+        effects = F.zeroifnull("_hour_effect") + F.zeroifnull("_zone_effect")
+        seconds = F.exp(predict(self.curve, *distance_terms()) + effects)
+        bounded = F.least(F.greatest(seconds, F.lit(self.shortest)), F.lit(self.longest))
+        same_zone = F.col("pickup_zone").eqNullSafe(F.col("_zone"))
+        same_hour = F.hour("pickup_at") == F.col("_hour")
+        return (
+            trips.join(F.broadcast(self.hour_effects), same_hour, "left")
+            .join(broadcast_if_small(self.zone_effects), same_zone, "left")
+            .select(*trips.columns, bounded.alias("predicted_seconds"))
         )
-        return F.least(F.greatest(seconds, F.lit(self.shortest)), F.lit(self.longest))
 
 
 def distance_terms() -> tuple[Column, Column]:
     """Two terms that together let short trips be slower per mile than long ones."""
     return F.log("miles"), F.log1p("miles")
-
-
-def _zone_slot() -> Column:
-    return F.coalesce(F.pmod("pickup_zone", F.lit(_ZONE_SLOTS)), F.lit(_ZONE_SLOTS)).cast("int")
-
-
-def _constant_array(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
