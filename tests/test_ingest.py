@@ -11,6 +11,7 @@ from tripwell import (
     FolderSource,
     LoadRequest,
     RecordModel,
+    RemoteSource,
     Rule,
     ingest,
     resume,
@@ -46,7 +47,6 @@ def stopped_load(publisher, folders):
 def test_the_report_accounts_for_every_row_and_file(publisher, folders, caplog):
     publisher.put("keyed", "2023-01", k=[1, 1, None, 2, 2], v=[1, 2, 3, 4, -5])
     publisher.put("keyless", "2023-01", v=[1])
-    publisher.put("keyless", "2023-02", v=[1]).write_bytes(b"")
     request = replace(BOTH, validate={"keyed": RecordModel({"v": Rule.POSITIVE_NUMBER})})
     report = ingest(publisher.source, folders, request)
 
@@ -220,3 +220,16 @@ def test_a_stop_between_publishing_and_noting_it_doubles_nothing(publisher, fold
         ingest(publisher.source, folders, BOTH)
     resume(folders, "tiny")
     assert values(folders, "keyless") == [1]
+
+
+@pytest.mark.parametrize("remote", [False, True])
+def test_a_file_cut_to_nothing_fails_the_load_by_name(spark, publisher, folders, tmp_path, remote):
+    origin = RemoteSource(spark, publisher.folder.as_uri(), str(tmp_path / "landing"), TINY_FEED)
+    source = origin if remote else publisher.source
+    publisher.put("keyless", "2023-01", v=[1])
+    victim = publisher.put("keyless", "2023-02", v=[2, 3])
+    ingest(source, folders, BOTH)
+    victim.write_bytes(b"")
+    with pytest.raises(UnreadableFile, match=victim.name):
+        ingest(source, folders, replace(BOTH, mode="replace"))
+    assert values(folders, "keyless") == [1, 2, 3]

@@ -100,7 +100,7 @@ def test_the_landing_folder_is_described_from_its_copies(spark, publisher, tmp_p
     ]
 
 
-def test_absent_and_zero_byte_local_files_are_not_found(tmp_path):
+def test_only_absent_local_files_are_not_found(tmp_path):
     (tmp_path / "empty").touch()
-    assert Client().head((tmp_path / "empty").as_uri()).status == 404
+    assert Client().head((tmp_path / "empty").as_uri()).status == 200
     assert Client().head((tmp_path / "absent").as_uri()).status == 404

@@ -4,9 +4,11 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import TINY_FEED, rows_of, settings
-from tripwell import RecordModel, Rule
+from tripwell import RecordModel, Rule, WriteMode
+from tripwell.errors import InvalidRequest
 from tripwell.feed import FHV
 from tripwell.session import small_frame
 from tripwell.streaming.batches import drain
@@ -137,3 +139,30 @@ def test_arriving_files_load_once_each_with_their_own_schema(spark, publisher, f
     keyless = folders.table("lake", "keyless").read()
     assert rows_of(keyless, "riders", "fee") == [(1.5, 2), (1.0, None)]
     assert folders.table("lake", "keyed").read().count() == 3
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 500])
+@pytest.mark.parametrize("mode", [WriteMode.APPEND, WriteMode.MERGE, WriteMode.RELOAD])
+def test_batching_does_not_change_the_table(publisher, folders, checkpoint, mode, files_per_batch):
+    for arrival, month in enumerate((2, 3, 1)):
+        file = publisher.put("keyed", f"2023-0{month}", k=[0, month], v=[month, month])
+        os.utime(file, (1e9 + arrival, 1e9 + arrival))
+    drain(load_arriving_files(publisher.source, folders, "lake", checkpoint, mode, files_per_batch))
+    superseded = [] if mode is WriteMode.MERGE else [(0, 1), (0, 2)]
+    expected = [*superseded, (0, 3), (1, 1), (2, 2), (3, 3)]
+    assert rows_of(folders.table("lake", "keyed").read(), "k", "v") == expected
+
+
+def test_a_stream_refuses_to_replace(publisher, folders, checkpoint):
+    with pytest.raises(InvalidRequest):
+        load_arriving_files(publisher.source, folders, "lake", checkpoint, WriteMode.REPLACE)
+
+
+def test_an_empty_file_stops_the_stream_until_it_is_repaired(publisher, folders, checkpoint):
+    victim = publisher.put("keyless", "2023-01", v=[1])
+    victim.write_bytes(b"")
+    with pytest.raises(StreamingQueryException, match=victim.name):
+        drain(load_arriving_files(publisher.source, folders, "lake", checkpoint))
+    publisher.put("keyless", "2023-01", v=[1])
+    drain(load_arriving_files(publisher.source, folders, "lake", checkpoint))
+    assert rows_of(folders.table("lake", "keyless").read(), "v") == [(1,)]

@@ -42,8 +42,25 @@ def drop_repeats(rows: DataFrame, origin: Sequence[str], *summaries: Column) ->
     )
 
 
+def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`. Null equals null."""
+    return rows.join(_as_other(others, key), _same_as_other(key), "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`. Null equals null."""
-    keys = others.select(*key).toDF(*(f"_other_{name}" for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
-    return rows.join(keys, same_key, "left_anti")
+    return rows.join(_as_other(others, key), _same_as_other(key), "left_anti")
+
+
+def without_outdated(rows: DataFrame, others: DataFrame, key: Sequence[str], age: str) -> DataFrame:
+    """The rows whose key does not occur in `others` with a greater value of the column `age`."""
+    outdated = [*_same_as_other(key), F.col(age) < F.col(f"_other_{age}")]
+    return rows.join(_as_other(others, [*key, age]), outdated, "left_anti")
+
+
+def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*columns).toDF(*(f"_other_{name}" for name in columns))
+
+
+def _same_as_other(columns: Sequence[str]) -> list[Column]:
+    return [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in columns]

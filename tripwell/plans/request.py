@@ -42,6 +42,8 @@ class LoadRequest:
         dev_mode: Load into a new dataset with a time suffix instead of the regular one.
         pipeline_name: A label for the report and the journal.
         new_files_only: Leave out files that an earlier load has published in full.
+        later_file_wins: In a merge, keep a stored row if it came from a later month's file, so
+            that a backfill overwrites nothing newer. By default the later load wins.
         refuse_null_keys: Fail a merge that meets a null key, instead of moving such rows to the
             table `<category>_rejected`.
         validate: Record models by category. Failing rows go to `<category>_quarantine`.
@@ -61,6 +63,7 @@ class LoadRequest:
     dev_mode: bool = False
     pipeline_name: str | None = None
     new_files_only: bool = False
+    later_file_wins: bool = False
     refuse_null_keys: bool = False
     validate: Mapping[str, RecordModel] = field(default_factory=dict)
     conform: Mapping[str, RecordModel] = field(default_factory=dict)

@@ -17,12 +17,12 @@ from tripwell.errors import NullKeyRefusal, SchemaConflict
 from tripwell.feed import FILE_MONTH, LOAD_NO, PICKUP_MONTH, POSITION, Category
 from tripwell.functions.names import snake_case
 from tripwell.functions.times import storage_month
-from tripwell.operators.dedup import dedup_by_key, has_key
+from tripwell.operators.dedup import dedup_by_key, has_key, without_outdated
 from tripwell.operators.validation import conform_schema, split_valid
 from tripwell.plans.report import Load, TableReport
 from tripwell.plans.request import LoadRequest
 from tripwell.session import run_concurrently
-from tripwell.sinks.base import Change, Destination, WriteId, WriteMode
+from tripwell.sinks.base import Change, Destination, Table, WriteId, WriteMode
 from tripwell.sources.base import Source, with_source_file
 from tripwell.sources.manifest import SourceFile
 
@@ -68,7 +68,10 @@ def stage_category(
     if not files:
         return StagedCategory(TableReport(category.name, mode.value, 0, files_skipped), {})
     rows = source.scan_partitions(files, request.row_limit, request.column_types)
-    outputs = _outputs(rows, request, category)
+    later = None
+    if request.later_file_wins and mode is WriteMode.MERGE:
+        later = _stored_after(destination.table(load.dataset, category.name), files)
+    outputs = _outputs(rows, request, category, later)
     write_id = WriteId(load.load_id, load.load_no)
     # A file that a limit may have cut short does not count as loaded.
     file_months = [] if request.row_limit else [file.file_month.isoformat() for file in files]
@@ -102,7 +105,15 @@ def stage_category(
     return StagedCategory(report, changes)
 
 
-def _outputs(rows: DataFrame, request: LoadRequest, category: Category) -> dict[str, _Output]:
+def _stored_after(table: Table, files: Sequence[SourceFile]) -> DataFrame | None:
+    """The stored rows that came from a later file than the first incoming one."""
+    first = min(file.file_month for file in files)
+    return None if table.schema() is None else table.read().where(F.col(FILE_MONTH) > first)
+
+
+def _outputs(
+    rows: DataFrame, request: LoadRequest, category: Category, later: DataFrame | None
+) -> dict[str, _Output]:
     """What goes to which table. Side tables come first, so they are published first."""
     mode = request.mode_for(category)
     outputs = {}
@@ -122,6 +133,8 @@ def _outputs(rows: DataFrame, request: LoadRequest, category: Category) -> dict[
             rejected = rows.where(~keyed).hint("rebalance", FILE_MONTH)
             outputs[reject_table(category.name)] = _Output(rejected)
         rows = dedup_by_key(rows.where(keyed), category.key, (FILE_MONTH, POSITION))
+        if later is not None:
+            rows = without_outdated(rows, later, category.key, FILE_MONTH)
 
     month_column = FILE_MONTH
     if category.keyed_by_pickup and category.pickup in rows.columns:

@@ -21,6 +21,7 @@ from tripwell.operators.schemas import ddl, normalize_columns, with_column_types
 from tripwell.session import materialize, small_frame
 from tripwell.sources.base import Source
 from tripwell.sources.manifest import (
+    LISTING_COLUMNS,
     SourceFile,
     available_partitions,
     is_served,
@@ -41,7 +42,7 @@ _COMMON_COLUMNS = {
     "tip": ("tip_amount", "tips"),
 }
 LOOKUP_TABLES = {
-    "feed_files": "file_name string, url string, http_status int",
+    "feed_files": LISTING_COLUMNS,
     "file_columns": "file_name string, column_no int, spelled_name string, stored_type string",
     "zones": "location_id bigint, borough string, zone_name string, service_zone string",
 }
@@ -180,7 +181,7 @@ class EditionSource(ArchiveSource):
     def listing(self) -> DataFrame:
         names = (self.feed.file_name(self.category.name, month) for month in self.months)
         entries = ((name, name, 200) for name in names)
-        return small_frame(self.spark, entries, "file_name string, url string, http_status int")
+        return small_frame(self.spark, entries, LISTING_COLUMNS)
 
     def raw(self, category: Category) -> DataFrame:
         return self.archive.table(self.table)

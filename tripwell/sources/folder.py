@@ -13,9 +13,9 @@ from tripwell.errors import InvalidRequest, SchemaConflict, UnreadableFile
 from tripwell.feed import FILE_MONTH, FILENAME, LOAD_NO, PICKUP_MONTH, POSITION, TAXI_FEED, Feed
 from tripwell.functions.names import quoted
 from tripwell.operators.schemas import normal_names, union_partitions, with_column_types
-from tripwell.session import run_concurrently
+from tripwell.session import run_concurrently, small_frame
 from tripwell.sources.base import Source
-from tripwell.sources.manifest import SourceFile, available_partitions
+from tripwell.sources.manifest import LISTING_COLUMNS, SourceFile, available_partitions
 from tripwell.storage import Location, escape_glob
 
 _ADDED_COLUMNS = (FILENAME, FILE_MONTH, PICKUP_MONTH, LOAD_NO, POSITION)
@@ -34,19 +34,15 @@ class FolderSource(Source):
         return self.folder.uri
 
     def probe(self, manifest: DataFrame) -> DataFrame:
-        """Absent and zero-byte files are unlisted. A missing folder is an error."""
+        """Absent files are unlisted. A missing folder is an error.
+
+        A file without a byte is there, so it fails the scan like any other corrupt file.
+        """
         if not self.folder.exists():
             raise InvalidRequest(f"the source folder {self.folder} does not exist")
-        listing = (
-            self.spark.read.format("binaryFile")
-            .load(escape_glob(self.folder.uri))
-            .select(
-                F.substring_index("path", "/", -1).alias("file_name"),
-                F.col("path").alias("url"),
-                F.lit(200).alias("http_status"),
-            )
-        )
-        return available_partitions(manifest, listing)
+        folder = self.folder.qualified()
+        listing = ((name, f"{folder}/{name}", 200) for name in folder.names())
+        return available_partitions(manifest, small_frame(self.spark, listing, LISTING_COLUMNS))
 
     def scan_partitions(
         self,

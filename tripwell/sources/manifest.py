@@ -14,6 +14,7 @@ from tripwell.functions.times import add_months, month_index, month_label, month
 logger = logging.getLogger(__name__)
 
 AVAILABLE = "available"
+LISTING_COLUMNS = "file_name string, url string, http_status int"
 
 
 class SourceFile(NamedTuple):

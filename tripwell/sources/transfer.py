@@ -50,7 +50,7 @@ class Client:
         if not is_http(url):
             store, path = _resolve(url)
             file = store.get_file_info(path)
-            return Answer(200, file.size, file.mtime.timestamp()) if file.size else Answer(404)
+            return Answer(200, file.size, file.mtime.timestamp()) if file.is_file else Answer(404)
         try:
             with self._opener.open(Request(url, method="HEAD"), timeout=_TIMEOUT_SECONDS) as reply:
                 return _describe(reply)

@@ -49,11 +49,17 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; empty if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self._entries())
+
+    def empty_files(self) -> list[str]:
+        """The names of this folder's files without a byte, which Spark's readers pass over."""
+        entries = self._entries().items()
+        return sorted(name for name, entry in entries if entry.getLen() == 0 and entry.isFile())
+
+    def _entries(self) -> dict[str, Any]:
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return {name: entry for name, entry in named if not name.startswith((".", "_"))}
 
     def parquet_layout(self) -> str:
         """The column names and types in a Parquet file's footer, as text, without a Spark job."""

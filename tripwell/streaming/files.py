@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripwell.errors import InvalidRequest, UnreadableFile
 from tripwell.feed import Feed
 from tripwell.plans.report import Load
 from tripwell.plans.request import LoadRequest
@@ -35,8 +36,13 @@ def load_arriving_files(
 
     A file stream has one schema and these files do not, so the stream carries only their paths.
     Each batch of paths is then scanned and staged like any other load. Files must appear whole,
-    by a rename or an object upload.
+    by a rename or an object upload. A corrupt or empty one stops the stream until it is repaired.
+
+    The tables do not depend on the order of arrival or on `files_per_batch`: a merge lets the
+    later file win whenever it came. A replace would keep only the last batch, so it is refused.
     """
+    if mode == WriteMode.REPLACE:
+        raise InvalidRequest("a stream cannot replace a table; append, merge or reload instead")
     spark, feed = inbox.spark, inbox.feed
     arrivals = (
         file_reader(spark)
@@ -49,10 +55,14 @@ def load_arriving_files(
 
     def load_batch(paths: DataFrame, write_id: WriteId) -> None:
         load = Load(f"{feed.name}_stream", dataset, write_id.sequence, write_id.writer)
+        for name in inbox.folder.empty_files():
+            if re.fullmatch(feed.file_name_regex, name):
+                raise UnreadableFile(f"{inbox.folder}/{name}")
         arrived = filter(None, (_identify(feed, path) for (path,) in paths.collect()))
 
         def stage(files: list[SourceFile]) -> StagedCategory:
-            request = LoadRequest(files[0].file_month, files[-1].file_month, mode=mode)
+            period = files[0].file_month, files[-1].file_month
+            request = LoadRequest(*period, mode=mode, later_file_wins=True)
             category = feed.category(files[0].category)
             return stage_category(inbox, destination, request, load, category, files)
 
