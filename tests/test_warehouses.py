@@ -79,7 +79,8 @@ def statements(spark, publisher, tmp_path):
         database = Script(spark)
         destination = ClickHouseDestination(database, str(tmp_path / "staging"), options)
         ingest(publisher.source, destination, LoadRequest("2023-01", "2023-01", mode=mode))
-        return [statement for statement in database.statements if "_rejected" not in statement]
+        others = ("_rejected", "_loaded_files")
+        return [each for each in database.statements if not any(map(each.count, others))]
 
     return script
 
@@ -111,6 +112,15 @@ def test_a_bulk_append_first_removes_an_earlier_attempt(statements):
     assert insert.startswith('INSERT INTO "tiny"."keyless"')
 
 
+def test_a_bulk_load_records_whether_its_files_are_whole(spark, publisher, tmp_path):
+    publisher.put("keyless", "2023-01", v=[1])
+    script = Script(spark)
+    for max_items, whole in ((1, 0), (None, 1)):
+        request = LoadRequest("2023-01", "2023-01", max_items=max_items)
+        ingest(publisher.source, ClickHouseDestination(script, str(tmp_path / "staging")), request)
+        assert script.statements[-1].endswith(f"VALUES ('keyless', '2023-01-01', {whole})")
+
+
 def test_staged_folders_are_addressed_in_the_servers_terms():
     assert parquet_files("s3a://lake/a=1") == "s3('s3://lake/a=1/*.parquet', 'Parquet')"
     with pytest.raises(InvalidRequest):

@@ -21,6 +21,8 @@ LOAD_NO = "load_no"
 PICKUP_MONTH = "pickup_month"
 # A row's place in its file. It decides between rows with one key and is not stored.
 POSITION = "_position"
+# A source's own number for a row, if it has one. It stays even if a record model lacks it.
+ROW_ID = "row_id"
 
 
 @dataclass(frozen=True)

@@ -99,4 +99,4 @@ def conform_schema(rows: DataFrame, model: RecordModel, keep: Sequence[str] = ()
     fields = (
         _field_as(rows.schema, name, rule.value).alias(name) for name, rule in model.rules.items()
     )
-    return rows.select(*keep, *fields)
+    return rows.select(*(name for name in keep if name not in model.rules), *fields)

@@ -111,13 +111,15 @@ def _stage(
     files: list[SourceFile],
 ) -> StagedCategory:
     wanted = route_by_category(files).get(category.name, [])
+    loaded = {}
     if request.new_files_only and request.mode != WriteMode.REPLACE:
-        loaded = destination.table(load.dataset, category.name).loaded_months()
-        wanted = [file for file in wanted if file.file_month.isoformat() not in loaded]
+        loaded = destination.table(load.dataset, category.name).loaded_files()
+        wanted = [file for file in wanted if not loaded.get(file.file_month.isoformat())]
+    partly = any(file.file_month.isoformat() in loaded for file in wanted)
     if request.mode_for(category) != request.mode:
         logger.warning("%s has no primary key, so its merge appends", category.name)
     skipped = sum(file.category == category.name for file in files) - len(wanted)
-    return stage_category(source, destination, request, load, category, wanted, skipped)
+    return stage_category(source, destination, request, load, category, wanted, skipped, partly)
 
 
 def _finish(

@@ -41,7 +41,8 @@ class LoadRequest:
             each file. None and 0 mean no limit.
         dev_mode: Load into a new dataset with a time suffix instead of the regular one.
         pipeline_name: A label for the report and the journal.
-        new_files_only: Leave out files that an earlier load has published in full.
+        new_files_only: Leave out files that an earlier load has published in full. The rows that
+            a limited load took from the other files give way to the new ones.
         later_file_wins: In a merge, keep a stored row if it came from a later month's file, so
             that a backfill overwrites nothing newer. By default the later load wins.
         refuse_null_keys: Fail a merge that meets a null key, instead of moving such rows to the

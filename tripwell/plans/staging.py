@@ -3,18 +3,23 @@
     scan -> validate -> conform -> split off null keys -> one row per key -> lineage -> Parquet
 
 Only a keyed merge shuffles: once by key, and once to give each pickup month well-sized files.
+
+Reject and quarantine tables follow their table. They grow with an append and start afresh with a
+replace; otherwise they keep what the latest reading of each file found, so a rerun doubles nothing.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripwell.errors import NullKeyRefusal, SchemaConflict
-from tripwell.feed import FILE_MONTH, LOAD_NO, PICKUP_MONTH, POSITION, Category
+from tripwell.feed import FILE_MONTH, LOAD_NO, PICKUP_MONTH, POSITION, ROW_ID, Category
 from tripwell.functions.names import snake_case
 from tripwell.functions.times import storage_month
 from tripwell.operators.dedup import dedup_by_key, has_key, without_outdated
@@ -49,7 +54,6 @@ class StagedCategory:
 
 class _Output(NamedTuple):
     rows: DataFrame
-    mode: WriteMode = WriteMode.APPEND
     month_column: str = FILE_MONTH
     key: Sequence[str] = ()
 
@@ -62,35 +66,50 @@ def stage_category(
     category: Category,
     files: Sequence[SourceFile],
     files_skipped: int = 0,
+    partly_loaded: bool = False,
 ) -> StagedCategory:
-    """Stage the given files. Without any, the table is left alone, even by a replace."""
+    """Stage the given files. Without any, the table is left alone, even by a replace.
+
+    If some are `partly_loaded`, an append swaps their stored rows instead of adding to them.
+    """
     mode = request.mode_for(category)
     if not files:
         return StagedCategory(TableReport(category.name, mode.value, 0, files_skipped), {})
+    table_of = partial(destination.table, load.dataset)
     rows = source.scan_partitions(files, request.row_limit, request.column_types)
     later = None
     if request.later_file_wins and mode is WriteMode.MERGE:
-        later = _stored_after(destination.table(load.dataset, category.name), files)
+        later = _stored_after(table_of(category.name), files)
     outputs = _outputs(rows, request, category, later)
+    if mode in (WriteMode.REPLACE, WriteMode.RELOAD):
+        sides = (quarantine_table(category.name), reject_table(category.name))
+        stale = [name for name in sides if table_of(name).schema() is not None]
+        outputs = dict.fromkeys(stale, _Output(rows.limit(0))) | outputs
+
+    main_mode = WriteMode.RELOAD if partly_loaded and mode is WriteMode.APPEND else mode
+    side_mode = WriteMode.RELOAD if mode is WriteMode.MERGE else main_mode
     write_id = WriteId(load.load_id, load.load_no)
-    # A file that a limit may have cut short does not count as loaded.
-    file_months = [] if request.row_limit else [file.file_month.isoformat() for file in files]
+    file_months = [file.file_month.isoformat() for file in files]
     written: Counter[str] = Counter()
 
     def stage(name: str) -> Change:
-        output, table = outputs[name], destination.table(load.dataset, name)
+        output, table = outputs[name], table_of(name)
+        write_mode = main_mode if name == category.name else side_mode
         # Observed after the last shuffle, where a retried task cannot count twice.
         seen = Observation()
         counted = output.rows.drop(POSITION).observe(seen, F.count("*").alias("rows"))
         final = with_source_file(counted, files).withColumn(LOAD_NO, F.lit(load.load_no))
-        table.schema_after(final.schema, output.mode)
-        sort_by = output.key if output.mode is WriteMode.MERGE else ()
+        table.schema_after(final.schema, write_mode)
+        sort_by = output.key if write_mode is WriteMode.MERGE else ()
         batch = table.stage(final, output.month_column, sort_by)
         written[name] = seen.get["rows"]
-        return Change(output.mode, batch, write_id, output.key, file_months)
+        return Change(write_mode, batch, write_id, output.key, file_months, not request.row_limit)
 
-    changes = dict(zip(outputs, run_concurrently(source.spark, stage, outputs)))
-    rows_read = rows.count() if mode is WriteMode.MERGE else written.total()
+    # Only a merge drops rows. Its count decodes no column and runs beside the writes.
+    count = rows.count if mode is WriteMode.MERGE else lambda: None
+    steps = [*(partial(stage, name) for name in outputs), count]
+    *staged, rows_read = run_concurrently(source.spark, call, steps)
+    changes, rows_read = dict(zip(outputs, staged)), rows_read or written.total()
     report = TableReport(
         category=category.name,
         write_mode=mode.value,
@@ -121,7 +140,8 @@ def _outputs(
         rows, failing = split_valid(rows, model)
         outputs[quarantine_table(category.name)] = _Output(failing.hint("rebalance", FILE_MONTH))
     if model := request.conform.get(category.name):
-        rows = conform_schema(rows, model.respelled(snake_case), keep=(FILE_MONTH, POSITION))
+        origin = [name for name in (ROW_ID, FILE_MONTH, POSITION) if name in rows.columns]
+        rows = conform_schema(rows, model.respelled(snake_case), keep=origin)
 
     if mode is WriteMode.MERGE:
         if absent := [name for name in category.key if name not in rows.columns]:
@@ -142,7 +162,7 @@ def _outputs(
     if mode is WriteMode.MERGE:
         month_column = PICKUP_MONTH if category.keyed_by_pickup else FILE_MONTH
         rows = rows.hint("rebalance", month_column)
-    return outputs | {category.name: _Output(rows, mode, month_column, category.key)}
+    return outputs | {category.name: _Output(rows, month_column, category.key)}
 
 
 def _require_keys(rows: DataFrame, category: Category) -> None:

@@ -67,13 +67,18 @@ class Batch:
 
 @dataclass(frozen=True)
 class Change:
-    """A staged batch and how to publish it. `file_months` name its source files, empty ones too."""
+    """A staged batch and how to publish it.
+
+    `file_months` name its source files, empty ones too. They were read to their ends unless
+    `whole_files` is off.
+    """
 
     mode: WriteMode
     batch: Batch
     write_id: WriteId | None = None
     key: Sequence[str] = ()
     file_months: Sequence[str] = ()
+    whole_files: bool = True
 
     @property
     def key_fixes_month(self) -> bool:
@@ -107,8 +112,8 @@ class Table(ABC):
         """The published rows."""
 
     @abstractmethod
-    def loaded_months(self) -> set[str]:
-        """The `file_month` of every source file whose rows are published, in ISO form."""
+    def loaded_files(self) -> dict[str, bool]:
+        """The published source files by their `file_month` in ISO form: True if wholly loaded."""
 
     @abstractmethod
     def publish(self, change: Change) -> None:

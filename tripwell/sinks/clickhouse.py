@@ -21,6 +21,7 @@ from tripwell.storage import Location
 
 TABLE_ENGINES = {"merge_tree": "MergeTree", "replicated_merge_tree": "ReplicatedMergeTree"}
 _WRITE_ID = "_write_id"
+_LEDGER_COLUMNS = "table_name String, file_month String, whole UInt8"
 # Spark's scalar types and their ClickHouse counterparts.
 _SCALAR_TYPES = {
     "boolean": "Bool",
@@ -95,15 +96,9 @@ class ClickHouseTable(WarehouseTable):
         super().__init__(folder, database, dataset, name)
         self.options = options
 
-    def loaded_months(self) -> set[str]:
-        with self.database.connect() as connection:
-            if not connection.has_table(self.dataset, self.name):
-                return set()
-            months = connection.query(f"SELECT DISTINCT {FILE_MONTH} FROM {self.sql_name}")
-        return {month for (month,) in months}
-
     def _publish(self, change: Change) -> None:
         side = self.database.quote(self.dataset, f"{self.name}__{change.batch.batch_id}")
+        ledger = self.database.quote(self.dataset, "_loaded_files")
         on_cluster = self.options.on_cluster
         statements = [
             *self._define(change),
@@ -112,6 +107,9 @@ class ClickHouseTable(WarehouseTable):
             *(self._bulk_insert(side, change, month) for month in change.batch.months),
             *self._apply(side, change),
             f"DROP TABLE {side}{on_cluster} SYNC",
+            f"CREATE TABLE IF NOT EXISTS {ledger}{on_cluster} ({_LEDGER_COLUMNS}) "
+            f"ENGINE = {TABLE_ENGINES[self.options.engine]} ORDER BY table_name",
+            *self._record_files(change),
         ]
         with self.database.connect() as connection:
             for statement in statements:

@@ -27,18 +27,27 @@ from tripwell.storage import Location
 
 @dataclass(frozen=True)
 class Version:
-    """One published state. `writes` has the last sequence number applied for each writer."""
+    """One published state.
+
+    `file_months` are the wholly loaded source files and `partial_months` those that a limit may
+    have cut short. `writes` has the last sequence number applied for each writer.
+    """
 
     number: int = 0
     columns: str | None = None
     batches: Sequence[Batch] = ()
     file_months: Sequence[str] = ()
+    partial_months: Sequence[str] = ()
     writes: dict[str, int] = field(default_factory=dict)
 
     @cached_property
     def schema(self) -> StructType | None:
         return self.columns and StructType.fromDDL(self.columns)
 
+    @property
+    def files(self) -> dict[str, bool]:
+        return dict.fromkeys(self.partial_months, False) | dict.fromkeys(self.file_months, True)
+
     def folders_per_month(self, month_column: str) -> Counter[str]:
         laid_out = (batch for batch in self.batches if batch.month_column == month_column)
         return Counter(month for batch in laid_out for month in batch.months)
@@ -101,8 +110,8 @@ class FolderTable(Table):
             raise TableNotFound(f"nothing has been published to {self.folder}")
         return self._rows(version.batches, version.schema)
 
-    def loaded_months(self) -> set[str]:
-        return set(self.version().file_months)
+    def loaded_files(self) -> dict[str, bool]:
+        return self.version().files
 
     def publish(self, change: Change) -> None:
         current = self.version()
@@ -110,12 +119,14 @@ class FolderTable(Table):
             return
         schema = self.schema_after(change.batch.schema, change.mode)
         batches = [*self._surviving(current.batches, schema, change), change.batch]
-        earlier_files = () if change.mode is WriteMode.REPLACE else current.file_months
+        files = {} if change.mode is WriteMode.REPLACE else current.files
+        files |= {month: change.whole_files or files.get(month) for month in change.file_months}
         following = Version(
             number=current.number + 1,
             columns=schema.toDDL(),
             batches=batches,
-            file_months=sorted({*earlier_files, *change.file_months}),
+            file_months=sorted(month for month, whole in files.items() if whole),
+            partial_months=sorted(month for month, whole in files.items() if not whole),
             writes=current.writes | dict([change.write_id] if change.write_id else []),
         )
         self._commit(following)
