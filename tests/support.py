@@ -34,6 +34,17 @@ class Publisher:
         return path
 
 
+def corrupt_chunks(file: Path, column: str, first_row_group: int = 0) -> None:
+    """Overwrite a column's pages with bytes made up for the test, so that decoding them fails."""
+    footer, content = pq.read_metadata(file), bytearray(file.read_bytes())
+    for group in map(footer.row_group, range(first_row_group, footer.num_row_groups)):
+        chunk = group.column(footer.schema.names.index(column))
+        start = chunk.dictionary_page_offset or chunk.data_page_offset
+        content[start : start + chunk.total_compressed_size] = b"\xff" * chunk.total_compressed_size
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def row_order(row: tuple) -> tuple:
     """Exact values come first, so that rounding noise in floats does not change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -9,11 +9,13 @@ import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, settings
+from tests.support import corrupt_chunks, plan_of, rows_of, settings
 from tripwell.errors import ConcurrentWrite
 from tripwell.session import small_frame
+from tripwell.sinks.base import WriteId
 from tripwell.sinks.folder import FolderTable
 from tripwell.sinks.writes import write_append, write_merge, write_replace
 
@@ -46,6 +48,52 @@ def test_a_merge_leaves_the_files_of_other_months(table):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_merge_of_only_new_keys_rewrites_no_stored_file(table):
+    merge(table, (JANUARY, 1, 1), (FEBRUARY, 1, 1))
+    before = files_of(table)
+    merge(table, (JANUARY, 2, 2), (FEBRUARY, 2, 2))
+    assert before < files_of(table) and table.unused_folders() == []
+
+
+def test_a_merge_that_replaces_a_whole_folder_reads_only_its_keys(table):
+    merge(table, (JANUARY, 1, 1), (JANUARY, 2, 1))
+    for file in files_of(table):
+        corrupt_chunks(Path(file.removeprefix("file://")), "v")
+    merge(table, (JANUARY, 1, 2), (JANUARY, 2, 2))
+    assert rows_of(table.read()) == [(JANUARY, 1, 2), (JANUARY, 2, 2)]
+
+
+def test_a_merge_with_too_many_matches_to_broadcast(table, monkeypatch):
+    monkeypatch.setattr("tripwell.sinks.folder.MAX_BROADCAST_BYTES", 0)
+    merge(table, (JANUARY, 1, 1), (JANUARY, None, 1), (JANUARY, 2, 1))
+    with settings(table.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge(table, (JANUARY, 1, 2), (JANUARY, None, 2))
+    assert rows_of(table.read(), "k", "v") == [(1, 2), (2, 1), (None, 2)]
+
+
+def test_a_repeated_write_is_not_even_staged(spark, table):
+    for _ in range(2):
+        write_append(frame(spark, (JANUARY, 1, 1)), table, "month", WriteId("stream", 1))
+    assert table.read().count() == 1 and table.unused_folders() == []
+
+
+def test_reading_a_tables_folder_directly_fails(spark, table):
+    merge(table, (JANUARY, 1, 1))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.folder.uri)
+
+
+def test_the_catalog_forgets_old_partitions_but_keeps_files(spark, catalog, dataset, monkeypatch):
+    monkeypatch.setattr("tripwell.sinks.catalog._VERSIONS_IN_CATALOG", 2)
+    table = catalog.table(dataset, "trips")
+    for value in range(4):
+        write_replace(frame(spark, (JANUARY, 1, value), (None, 1, value)), table, "month")
+    [files] = spark.sql(f"SHOW TABLES IN {dataset} LIKE '*__files_*'").collect()
+    assert spark.sql(f"SHOW PARTITIONS {dataset}.{files.tableName}").count() == 6
+    assert rows_of(table.read_version(table.version(1)), "v") == [(0,), (0,)]
+    assert rows_of(table.read(), "v") == [(3,), (3,)]
+
+
 def test_compaction_rewrites_only_scattered_months(spark, table):
     for rows in ([(JANUARY, 1, 1), (MARCH, 1, 1)], [(MARCH, 1, 1)], [(MARCH, 2, 2)]):
         write_append(frame(spark, *rows), table, "month")
@@ -110,7 +158,7 @@ def test_other_tools_can_read_a_table_from_its_version_file(folders):
     folder = Path(table.folder.uri.removeprefix("file:"))
     version = json.loads(max(folder.glob("_versions/*.json")).read_text())
     files = [
-        f"{folder}/write_batch={batch['batch_id']}/{batch['month_column']}={month}/*.parquet"
+        f"{folder}/_data/write_batch={batch['batch_id']}/{batch['month_column']}={month}/*.parquet"
         for batch in version["batches"]
         for month in batch["months"]
     ]

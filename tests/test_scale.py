@@ -45,15 +45,16 @@ def staged_plans(publisher, folders, monkeypatch):
         ingest(publisher.source, folders, LoadRequest("2023-01", "2023-01", mode=mode))
         return plans
 
-    publisher.put("timed", "2023-01", k=[1], at=[datetime(2023, 1, 5)])
+    publisher.put("timed", "2023-01", k=[1, 2], at=[datetime(2023, 1, 5)] * 2)
     monkeypatch.setattr(Table, "stage", recording_stage)
     return load
 
 
-def test_only_a_merge_shuffles_or_rewrites_stored_rows(staged_plans):
+def test_only_a_merge_shuffles_or_rewrites_stored_rows(publisher, staged_plans):
     for mode in ("append", "append", "replace", "reload"):
         [plan] = staged_plans(mode)
         assert "Exchange" not in plan
+    publisher.put("timed", "2023-01", k=[1], at=[datetime(2023, 1, 5)])
     incoming, survivors = staged_plans("merge")
     assert incoming.count("Exchange") == 2
     assert "LeftAnti" in survivors

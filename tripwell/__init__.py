@@ -5,6 +5,7 @@ from tripwell.feed import TAXI_FEED, Category, Feed
 from tripwell.operators.validation import RecordModel, Rule
 from tripwell.plans.ingest import ingest, resume
 from tripwell.plans.request import LoadRequest
+from tripwell.plans.undo import undo_last_load
 from tripwell.session import create_session
 from tripwell.sinks.base import WriteMode
 from tripwell.sinks.catalog import CatalogDestination
@@ -37,4 +38,5 @@ __all__ = [
     "create_session",
     "ingest",
     "resume",
+    "undo_last_load",
 ]

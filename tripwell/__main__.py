@@ -14,6 +14,7 @@ from tripwell.plans.ingest import ingest, resume
 from tripwell.plans.journal import Journal
 from tripwell.plans.report import report_frame
 from tripwell.plans.request import DEFAULT_CHUNK_SIZE, LoadRequest
+from tripwell.plans.undo import undo_last_load
 from tripwell.session import create_session
 from tripwell.sinks.base import Destination, WriteMode
 from tripwell.sinks.catalog import CatalogDestination
@@ -40,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source", required=True, help="folder or HTTP base URL of the files")
     load.add_argument("--start", required=True, help="YYYY-MM, or an ISO 8601 date or time")
     load.add_argument("--end", help="included; the current month by default")
+    load.add_argument("--exclude-end", dest="end_inclusive", action="store_false")
     load.add_argument("--mode", choices=[mode.value for mode in WriteMode], default="merge")
     load.add_argument("--max-items", type=int, help="batches to read from each file")
     load.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE, help="rows per batch")
@@ -50,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     abandon = commands.add_parser("abandon", parents=[target], help="give up a load that stopped")
     abandon.add_argument("--reason", required=True)
     commands.add_parser("history", parents=[target], help="show a dataset's loads")
+    commands.add_parser("undo", parents=[target], help="take back the latest load")
+    sql = commands.add_parser("sql", parents=[target], help="query a stored dataset's tables")
+    sql.add_argument("statement")
     commands.add_parser("jobs", help="list the jobs")
     job = commands.add_parser("run", help="run a job over an archive of raw tables")
     job.add_argument("job", choices=JOBS, metavar="job")
@@ -84,6 +89,8 @@ def _loads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         reports = [stopped.report()]
     elif options.command == "resume":
         reports = [resume(destination, options.dataset)]
+    elif options.command == "undo":
+        reports = [undo_last_load(destination, options.dataset)]
     else:
         accepted = inspect.signature(LoadRequest).parameters
         arguments = {name: value for name, value in vars(options).items() if name in accepted}
@@ -102,7 +109,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tripwell").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session()
     try:
-        if options.command != "run":
+        if options.command == "sql":
+            CatalogDestination(spark, options.root).attach(options.dataset)
+            spark.sql(options.statement).show(truncate=False)
+        elif options.command != "run":
             report = _loads(spark, options)
             report.show(report.count(), truncate=False)
         elif options.output:

@@ -1,11 +1,26 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tripwell.functions.names import quoted
 from tripwell.session import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 16
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in a hash table: a slot per column, and its text and nested values."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    for column in rows.schema:
+        value = F.col(quoted(column.name))
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(value))
+        elif not isinstance(column.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(value.cast("string")))
+    return size
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -14,7 +29,7 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     The side is computed once to measure it, so it should be a table or cheap to derive. A larger
     one comes back unmarked and joins by shuffle, where adaptive execution splits hot keys.
     """
-    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = side.agg(F.sum(row_bytes(side))).first()[0] or 0
     return F.broadcast(side) if size <= max_bytes else side
 
 

@@ -4,10 +4,11 @@
     _loads/<load no>/staged.json        all its rows are staged; from here on it can be finished
     _loads/<load no>/published/<name>   that category is published
     _loads/<load no>/abandoned.json     an operator gave up on the rest
+    _loads/<load no>/undone.json        its tables are back at what they held before it
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 
 from tripwell.errors import ConcurrentWrite
@@ -36,6 +37,12 @@ class JournalEntry:
         """Never publish the rest of this load, so that it no longer holds up later ones."""
         (self._folder / "abandoned.json").create_json({"reason": reason})
 
+    def record_undone(self) -> None:
+        (self._folder / "undone.json").create_json({})
+
+    def is_undone(self) -> bool:
+        return (self._folder / "undone.json").exists()
+
     def staged(self) -> list[StagedCategory]:
         """Empty for a load that failed before it had staged everything."""
         file = self._folder / "staged.json"
@@ -55,8 +62,8 @@ class JournalEntry:
         return [staged for staged in self.staged() if staged.report.category not in published]
 
     def report(self) -> LoadReport:
-        """The tables published so far."""
-        published = self._published()
+        """The tables published so far; none once the load is undone."""
+        published = [] if self.is_undone() else self._published()
         reports = (staged.report for staged in self.staged())
         return LoadReport(self.load, [table for table in reports if table.category in published])
 
@@ -72,8 +79,11 @@ class Journal:
     def entries(self) -> list[JournalEntry]:
         return [JournalEntry(folder) for folder in self._folders() if _has_begun(folder)]
 
+    def newest_first(self) -> Iterator[JournalEntry]:
+        return map(JournalEntry, filter(_has_begun, reversed(self._folders())))
+
     def latest(self) -> JournalEntry | None:
-        return next(map(JournalEntry, filter(_has_begun, reversed(self._folders()))), None)
+        return next(self.newest_first(), None)
 
     def begin(self, pipeline: str, request: dict) -> JournalEntry:
         """Claim the next load number."""

@@ -7,8 +7,8 @@ Publishing is all or nothing and happens at most once per `WriteId`.
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Sequence
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import cached_property
 from typing import NamedTuple
@@ -18,11 +18,16 @@ from pyspark.sql.types import StringType, StructType
 
 from tripwell.errors import InvalidRequest
 from tripwell.feed import FILE_MONTH, FILENAME
-from tripwell.functions.names import quoted
+from tripwell.functions.names import literal, quoted
 from tripwell.operators.schemas import unify_schemas
 from tripwell.storage import Location, escape_glob
 
+# Spark passes over folders that start with an underscore. A plain read of a table's folder
+# therefore fails, instead of silently mixing current rows with superseded ones.
+DATA_FOLDER = "_data"
 BATCH = "write_batch"
+# The month folder that a scanned row lies in.
+FOLDER = "_folder"
 # Spark's folder name for rows whose month is null.
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _PARQUET_OPTIONS = {
@@ -62,7 +67,13 @@ class Batch:
         return StructType.fromDDL(self.columns)
 
     def month_folder(self, month: str) -> str:
-        return f"{BATCH}={self.batch_id}/{self.month_column}={month}"
+        return f"{DATA_FOLDER}/{BATCH}={self.batch_id}/{self.month_column}={month}"
+
+    def within(self, folders: Container[str]) -> "Batch":
+        return replace(self, months=[m for m in self.months if self.month_folder(m) in folders])
+
+    def without(self, folders: Container[str]) -> "Batch":
+        return replace(self, months=[m for m in self.months if self.month_folder(m) not in folders])
 
 
 @dataclass(frozen=True)
@@ -116,8 +127,15 @@ class Table(ABC):
         """The published source files by their `file_month` in ISO form: True if wholly loaded."""
 
     @abstractmethod
-    def publish(self, change: Change) -> None:
-        """Apply a change, unless its write was applied before."""
+    def has_applied(self, write_id: WriteId | None) -> bool:
+        """Whether the write is known to be published, so that it need not even be staged."""
+
+    @abstractmethod
+    def publish(self, change: Change, replaced_keys: DataFrame | None = None) -> None:
+        """Apply a change, unless its write was applied before.
+
+        A caller that knows which stored keys a merge replaces can save the table from looking.
+        """
 
     def schema_after(self, incoming: StructType, mode: WriteMode) -> StructType:
         """The table's columns once such rows are written. Raises if they cannot be."""
@@ -127,15 +145,15 @@ class Table(ABC):
     def stage(self, rows: DataFrame, month_column: str, sort_by: Sequence[str] = ()) -> Batch:
         """Write `rows` to a new batch folder, sorted within each file. This does not shuffle."""
         batch_id = uuid.uuid4().hex[:16]
-        folder = self.folder / f"{BATCH}={batch_id}"
+        folder = self.folder / DATA_FOLDER / f"{BATCH}={batch_id}"
         ordered = rows.sortWithinPartitions(month_column, *sort_by) if sort_by else rows
         ordered.write.options(**_PARQUET_OPTIONS).partitionBy(month_column).parquet(folder.uri)
         months = [name.partition("=")[2] for name in folder.names()]
         return Batch(batch_id, unify_schemas([rows.schema]).toDDL(), month_column, months)
 
-    def scan(self, *batches: Batch) -> DataFrame:
+    def scan(self, *batches: Batch, with_folder: bool = False) -> DataFrame:
         """The rows of batches that share their schema and month column, in one scan."""
-        schema = batches[0].schema
+        schema, month_column = batches[0].schema, batches[0].month_column
         folders = [
             escape_glob(f"{self.folder}/{batch.month_folder(month)}")
             for batch in batches
@@ -143,8 +161,14 @@ class Table(ABC):
         ]
         reader = self.spark.read.schema(StructType(list(schema)).add(BATCH, StringType()))
         if folders:
-            reader = reader.option("basePath", self.folder.uri)
-        return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
+            reader = reader.option("basePath", (self.folder / DATA_FOLDER).uri)
+        columns = list(map(quoted, schema.names))
+        if with_folder:
+            columns.append(
+                f"concat('{DATA_FOLDER}/{BATCH}=', {BATCH}, {literal(f'/{month_column}=')}, "
+                f"coalesce(string({quoted(month_column)}), '{NO_MONTH}')) AS {FOLDER}"
+            )
+        return reader.parquet(*folders).selectExpr(*columns)
 
 
 def check_name(name: str) -> str:

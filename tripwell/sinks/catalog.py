@@ -1,17 +1,21 @@
 """Parquet tables that SQL can query as `<dataset>.<table>` through the Spark catalog."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tripwell.errors import TableNotFound
 from tripwell.functions.names import literal, quoted
-from tripwell.sinks.base import BATCH, NO_MONTH, Batch, Change
-from tripwell.sinks.folder import FolderDestination, FolderTable, group_alike
+from tripwell.session import run_concurrently
+from tripwell.sinks.base import BATCH, DATA_FOLDER, NO_MONTH, Batch, Change, WriteId
+from tripwell.sinks.folder import FolderDestination, FolderTable, Version, group_alike
 from tripwell.storage import Location
 
+# A query that was planned on the view keeps its rows for at least this many further writes.
+_VERSIONS_IN_CATALOG = 20
+
 
 def _type_sql(column: StructField) -> str:
     return StructType([StructField("c", column.dataType)]).toDDL().removeprefix("c ")
@@ -40,8 +44,18 @@ class CatalogTable(FolderTable):
             self.register()
         return self.spark.table(self.sql_name)
 
-    def publish(self, change: Change) -> None:
-        super().publish(change)
+    def has_applied(self, write_id: WriteId | None) -> bool:
+        """A run may have stopped between the write and the catalog's update, so this catches up."""
+        if applied := super().has_applied(write_id):
+            self.register()
+        return applied
+
+    def publish(self, change: Change, replaced_keys: DataFrame | None = None) -> None:
+        super().publish(change, replaced_keys)
+        self.register()
+
+    def restore(self, earlier: Version) -> None:
+        super().restore(earlier)
         self.register()
 
     def compact(self, month_column: str, sort_by: Sequence[str] = ()) -> None:
@@ -54,34 +68,67 @@ class CatalogTable(FolderTable):
         schema = version.schema
         if schema is None:
             raise TableNotFound(f"nothing has been published to {self.dataset}.{self.name}")
+        # Dropping a database removes its folder, so that must not be the one with the data.
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.dataset)} "
-            f"LOCATION {literal(self.dataset_folder.uri)}"
+            f"LOCATION {literal(f'{self.dataset_folder}/_catalog')}"
         )
-        selects = [self._select(alike, schema) for alike in group_alike(version.batches)]
+        selects = [self._select(alike, version) for alike in group_alike(version.batches)]
         query = " UNION ALL ".join(selects) or f"SELECT {_columns(StructType(), schema)} LIMIT 0"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
 
-    def _select(self, batches: Sequence[Batch], schema: StructType) -> str:
-        """Register the batches' folders as partitions and return the query that reads them."""
+    def unregister(self) -> None:
+        """Drop the view and the external tables behind it. No file is touched."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name}")
+        listed = f"SHOW TABLES IN {quoted(self.dataset)} LIKE '{self.name}__files_*'"
+        for table in self.spark.sql(listed).collect():
+            self.spark.sql(f"DROP TABLE {quoted(self.dataset)}.{quoted(table.tableName)}")
+
+    def _select(self, batches: Sequence[Batch], version: Version) -> str:
+        """Register the batches' new folders as partitions and return the query that reads them."""
         stored, month_column = batches[0].schema, quoted(batches[0].month_column)
         layout = f"{self.folder} {batches[0].columns} {month_column}"
         digest = hashlib.sha256(layout.encode()).hexdigest()[:12]
         files = f"{quoted(self.dataset)}.{quoted(f'{self.name}__files_{digest}')}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({stored.toDDL()}, {BATCH} string) USING parquet "
-            f"PARTITIONED BY ({BATCH}, {month_column}) LOCATION {literal(self.folder.uri)}"
-        )
-        parts = [(batch.batch_id, month) for batch in batches for month in batch.months]
-        specs = (
-            f"PARTITION ({BATCH} = '{batch_id}', {month_column} = "
-            f"{'NULL' if month == NO_MONTH else literal(month)})"
-            for batch_id, month in parts
+            f"PARTITIONED BY ({BATCH}, {month_column}) "
+            f"LOCATION {literal(f'{self.folder}/{DATA_FOLDER}')}"
         )
-        self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(specs)}")
-        part = f"concat({BATCH}, '/', coalesce(string({month_column}), '{NO_MONTH}'))"
-        current = ", ".join(literal(f"{batch_id}/{month}") for batch_id, month in parts)
-        return f"SELECT {_columns(stored, schema)} FROM {files} WHERE {part} IN ({current})"
+        known = {
+            tuple(level.partition("=")[2] for level in name.split("/"))
+            for (name,) in self.spark.sql(f"SHOW PARTITIONS {files}").collect()
+        }
+        if new := _partitions(batches) - known:
+            specs = " ".join(_partition_specs(new, month_column))
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {specs}")
+        if version.number % _VERSIONS_IN_CATALOG == 0:
+            recent = map(self.version, range(version.number - _VERSIONS_IN_CATALOG, version.number))
+            if old := known.difference(*(_partitions(each.batches) for each in (*recent, version))):
+                specs = ", ".join(_partition_specs(old, month_column))
+                self.spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {specs}")
+        current = " OR ".join(_is_in(batch, month_column) for batch in batches)
+        return f"SELECT {_columns(stored, version.schema)} FROM {files} WHERE {current}"
+
+
+def _partitions(batches: Sequence[Batch]) -> set[tuple[str, str]]:
+    return {(batch.batch_id, month) for batch in batches for month in batch.months}
+
+
+def _partition_specs(partitions: Collection[tuple[str, str]], month_column: str) -> list[str]:
+    return [
+        f"PARTITION ({BATCH} = '{batch_id}', {month_column} = "
+        f"{'NULL' if month == NO_MONTH else literal(month)})"
+        for batch_id, month in sorted(partitions)
+    ]
+
+
+def _is_in(batch: Batch, month_column: str) -> str:
+    """A condition on the bare partition columns, which a metastore can evaluate itself."""
+    dates = ", ".join(f"DATE '{month}'" for month in batch.months if month != NO_MONTH)
+    months = [f"{month_column} IN ({dates})"] if dates else []
+    months += [f"{month_column} IS NULL"] if NO_MONTH in batch.months else []
+    return f"{BATCH} = '{batch.batch_id}' AND ({' OR '.join(months)})"
 
 
 def _columns(stored: StructType, wanted: StructType) -> str:
@@ -104,3 +151,18 @@ class CatalogDestination(FolderDestination):
     def table(self, dataset: str, name: str) -> CatalogTable:
         folder = self.table_folder(dataset, name)
         return CatalogTable(folder, self.dataset_folder(dataset), dataset, name)
+
+    def attach(self, dataset: str) -> list[str]:
+        """Make all of a stored dataset's tables queryable in this catalog, and return their names.
+
+        Only version files are read; no row is copied.
+        """
+        names = self.table_names(dataset)
+        run_concurrently(self.spark, lambda name: self.table(dataset, name).register(), names)
+        return names
+
+    def detach(self, dataset: str) -> None:
+        """Take the dataset's tables out of the catalog. Their files stay, ready to be attached."""
+        if self.spark.catalog.databaseExists(quoted(dataset)):
+            for name in self.table_names(dataset):
+                self.table(dataset, name).unregister()

@@ -1,7 +1,7 @@
 """Tables as plain Parquet under `root/<dataset>/<table>`, readable without a catalog.
 
-    write_batch=<id>/<month column>=<month>/*.parquet    staged once, never changed
-    _versions/<n>.json                                   the month folders that make up the table
+    _data/write_batch=<id>/<month column>=<month>/*.parquet    staged once, never changed
+    _versions/<n>.json                                         the folders that make up the table
 
 Parquet has no transactions, so a write becomes visible by adding the next version file. The
 highest one is the table. No data is ever deleted here, which keeps running readers safe.
@@ -13,15 +13,26 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripwell.errors import ConcurrentWrite, TableNotFound
 from tripwell.feed import FILE_MONTH
 from tripwell.functions.times import in_months
-from tripwell.operators.dedup import without_keys
+from tripwell.operators.dedup import with_keys, without_keys
+from tripwell.operators.joins import MAX_BROADCAST_BYTES, row_bytes
 from tripwell.operators.schemas import union_partitions, unify_schemas
-from tripwell.session import small_frame
-from tripwell.sinks.base import Batch, Change, Destination, Table, WriteId, WriteMode
+from tripwell.session import materialize, small_frame
+from tripwell.sinks.base import (
+    DATA_FOLDER,
+    FOLDER,
+    Batch,
+    Change,
+    Destination,
+    Table,
+    WriteId,
+    WriteMode,
+)
 from tripwell.storage import Location
 
 
@@ -30,7 +41,8 @@ class Version:
     """One published state.
 
     `file_months` are the wholly loaded source files and `partial_months` those that a limit may
-    have cut short. `writes` has the last sequence number applied for each writer.
+    have cut short. `writes` has the last sequence number applied for each writer. A compaction or
+    an undo has the `same_rows_as` an earlier version.
     """
 
     number: int = 0
@@ -39,6 +51,7 @@ class Version:
     file_months: Sequence[str] = ()
     partial_months: Sequence[str] = ()
     writes: dict[str, int] = field(default_factory=dict)
+    same_rows_as: int | None = None
 
     @cached_property
     def schema(self) -> StructType | None:
@@ -48,6 +61,11 @@ class Version:
     def files(self) -> dict[str, bool]:
         return dict.fromkeys(self.partial_months, False) | dict.fromkeys(self.file_months, True)
 
+    @property
+    def origin(self) -> int:
+        """The number of the version whose write left these rows."""
+        return self.number if self.same_rows_as is None else self.same_rows_as
+
     def folders_per_month(self, month_column: str) -> Counter[str]:
         laid_out = (batch for batch in self.batches if batch.month_column == month_column)
         return Counter(month for batch in laid_out for month in batch.months)
@@ -113,12 +131,15 @@ class FolderTable(Table):
     def loaded_files(self) -> dict[str, bool]:
         return self.version().files
 
-    def publish(self, change: Change) -> None:
+    def has_applied(self, write_id: WriteId | None) -> bool:
+        return self.version().includes(write_id)
+
+    def publish(self, change: Change, replaced_keys: DataFrame | None = None) -> None:
         current = self.version()
         if current.includes(change.write_id):
             return
         schema = self.schema_after(change.batch.schema, change.mode)
-        batches = [*self._surviving(current.batches, schema, change), change.batch]
+        batches = [*self._surviving(current.batches, schema, change, replaced_keys), change.batch]
         files = {} if change.mode is WriteMode.REPLACE else current.files
         files |= {month: change.whole_files or files.get(month) for month in change.file_months}
         following = Version(
@@ -139,19 +160,47 @@ class FolderTable(Table):
         if affected:
             rows = self._rows(affected, current.schema).hint("rebalance", month_column)
             batches = [*intact, self.stage(rows, month_column, sort_by)]
-            self._commit(replace(current, number=current.number + 1, batches=batches))
+            tidied = replace(current, batches=batches, same_rows_as=current.origin)
+            self._commit(replace(tidied, number=current.number + 1))
+
+    def version_before(self, write_id: WriteId) -> Version | None:
+        """The version that undoing a write leads back to; None if there is nothing to undo.
+
+        Raises if the rows have changed since that write, because going back would lose the change.
+        """
+        current = before = self.version()
+        while before.includes(write_id):
+            before = self.version(before.number - 1)
+        if current.origin == before.origin:
+            return None
+        if current.origin != before.number + 1:
+            raise ConcurrentWrite(f"{self.folder} has been written to since")
+        return before
+
+    def restore(self, earlier: Version) -> None:
+        """Publish an earlier version's rows again, without copying any. Version 0 has none."""
+        current = self.version()
+        restored = replace(
+            earlier,
+            number=current.number + 1,
+            columns=earlier.columns or current.columns,
+            writes=current.writes,
+            same_rows_as=earlier.origin,
+        )
+        self._commit(restored)
 
     def unused_folders(self) -> list[str]:
         """Month folders outside the current version, for a retention job to remove.
 
         They are safe to remove once no load is running or stopped and older readers are done.
+        Without them, earlier loads can no longer be undone.
         """
         batches = self.version().batches
         used = {batch.month_folder(month) for batch in batches for month in batch.months}
         stored = (
-            f"{batch}/{month}"
-            for batch in self.folder.names()
-            for month in (self.folder / batch).names()
+            f"{DATA_FOLDER}/{batch}/{month}"
+            for batch in (self.folder / DATA_FOLDER).names()
+            for month in (self.folder / DATA_FOLDER / batch).names()
         )
         return [f"{self.folder}/{name}" for name in stored if name not in used]
 
@@ -178,12 +227,18 @@ class FolderTable(Table):
         """Batches keep the types they were written with and are widened as they are read."""
         if not batches:
             return small_frame(self.spark, [], schema.toDDL())
-        return union_partitions([self.scan(*alike) for alike in group_alike(batches)], schema)
+        located = FOLDER in schema.names
+        scans = [self.scan(*alike, with_folder=located) for alike in group_alike(batches)]
+        return union_partitions(scans, schema)
 
     def _surviving(
-        self, stored: Sequence[Batch], schema: StructType, change: Change
+        self, stored: Sequence[Batch], schema: StructType, change: Change, keys: DataFrame | None
     ) -> list[Batch]:
-        """What stays of the stored rows. Only folders that may lose some rows are rewritten."""
+        """What stays of the stored rows.
+
+        The months rule most folders out. Of the others, only the columns that decide are read at
+        first: a folder that loses no row stays as it is, and one that loses all is just left out.
+        """
         incoming = change.batch
         if change.mode is WriteMode.REPLACE:
             return []
@@ -199,17 +254,53 @@ class FolderTable(Table):
         if not affected:
             return intact
 
-        rows = self._rows(affected, schema)
+        located = self._rows(affected, StructType([*schema, StructField(FOLDER, StringType())]))
+        reloaded = in_months(FILE_MONTH, change.file_months).eqNullSafe(True)
         if change.mode is WriteMode.RELOAD:
-            rows = rows.where(~in_months(FILE_MONTH, change.file_months))
+            outgoing = located.where(reloaded).select(FOLDER)
         else:
-            rows = without_keys(rows, self.scan(incoming), change.key)
-        by_month = rows.hint("rebalance", incoming.month_column)
+            keys = self.scan(incoming) if keys is None else keys
+            outgoing = materialize(with_keys(located.select(FOLDER, *change.key), keys, change.key))
+        touched, thinned = _losses(located, outgoing)
+        intact += [batch.without(touched) for batch in affected]
+        if not thinned:
+            return intact
+
+        parts = [part for batch in affected if (part := batch.within(thinned)).months]
+        rows = self._rows(parts, schema)
+        in_month_order = all(part.month_column == incoming.month_column for part in parts)
+        if change.mode is WriteMode.RELOAD:
+            rows = rows.where(~reloaded)
+        else:
+            matched = outgoing.where(F.col(FOLDER).isin(*thinned))
+            few = sum(thinned.values()) <= MAX_BROADCAST_BYTES
+            rows = without_keys(rows, F.broadcast(matched) if few else matched, change.key)
+            in_month_order &= few
+        by_month = rows if in_month_order else rows.hint("rebalance", incoming.month_column)
         return [*intact, self.stage(by_month, incoming.month_column, change.key)]
 
 
+def _losses(stored: DataFrame, outgoing: DataFrame) -> tuple[set[str], dict[str, int]]:
+    """The folders that lose rows, and those that also keep some, with the bytes of their losses."""
+    size = row_bytes(outgoing.drop(FOLDER))
+    balances = (
+        outgoing.select(FOLDER, F.lit(-1).alias("kept"), size.alias("size"))
+        .union(stored.select(FOLDER, F.lit(1), F.lit(None)))
+        .groupBy(FOLDER)
+        .agg(F.sum("kept"), F.sum("size").alias("size"))
+        .where("size IS NOT NULL")
+        .collect()
+    )
+    return {row[FOLDER] for row in balances}, {name: size for name, kept, size in balances if kept}
+
+
 class FolderDestination(Destination):
     """Parquet on a file or object store."""
 
     def table(self, dataset: str, name: str) -> FolderTable:
         return FolderTable(self.table_folder(dataset, name))
+
+    def table_names(self, dataset: str) -> list[str]:
+        """The dataset's published tables, side tables included, found from storage alone."""
+        folder = self.dataset_folder(dataset)
+        return [name for name in folder.names() if (folder / name / "_versions").names()]

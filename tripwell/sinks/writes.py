@@ -12,7 +12,8 @@ def write_append(
     rows: DataFrame, table: Table, month_column: str = FILE_MONTH, write_id: WriteId | None = None
 ) -> None:
     """Add all rows. New columns extend the table and numeric types widen."""
-    table.publish(Change(WriteMode.APPEND, table.stage(rows, month_column), write_id))
+    if not table.has_applied(write_id):
+        table.publish(Change(WriteMode.APPEND, table.stage(rows, month_column), write_id))
 
 
 def write_replace(rows: DataFrame, table: Table, month_column: str = FILE_MONTH) -> None:
@@ -26,11 +27,13 @@ def write_merge(
     key: Sequence[str],
     month_column: str = FILE_MONTH,
     write_id: WriteId | None = None,
+    replaced_keys: DataFrame | None = None,
 ) -> None:
     """Insert new keys and replace the stored rows of known ones. `rows` has each key once.
 
-    A `month_column` other than the file month must follow from the key. The merge then rewrites
-    only the months that `rows` has; otherwise it rewrites the whole table.
+    A `month_column` other than the file month must follow from the key. The merge then looks at
+    only the months that `rows` has; otherwise it looks at the keys of the whole table.
     """
-    batch = table.stage(rows.hint("rebalance", month_column), month_column, key)
-    table.publish(Change(WriteMode.MERGE, batch, write_id, key))
+    if not table.has_applied(write_id):
+        batch = table.stage(rows.hint("rebalance", month_column), month_column, key)
+        table.publish(Change(WriteMode.MERGE, batch, write_id, key), replaced_keys)

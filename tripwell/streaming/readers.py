@@ -13,6 +13,14 @@ def file_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def read_raw_stream(spark: SparkSession, category: Category, pattern: str) -> DataFrame:
-    """A category's raw rows, with their declared schema, from the Parquet paths that match."""
-    return file_reader(spark).schema(ddl(raw_columns(category))).parquet(pattern)
+def read_raw_stream(
+    spark: SparkSession, category: Category, pattern: str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A category's raw rows, with their declared schema, from the Parquet paths that match.
+
+    `bytes_per_batch` works a backlog off in several batches instead of one. It leaves nothing out.
+    """
+    reader = file_reader(spark).schema(ddl(raw_columns(category)))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(pattern)

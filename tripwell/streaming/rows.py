@@ -11,7 +11,7 @@ from tripwell.functions.numbers import sum_money
 from tripwell.functions.times import in_months, month_start, storage_month
 from tripwell.operators.dedup import dedup_by_key, has_key, without_keys
 from tripwell.operators.validation import RecordModel, split_valid
-from tripwell.session import run_concurrently
+from tripwell.session import materialize, run_concurrently
 from tripwell.sinks.base import Table, WriteId
 from tripwell.sinks.writes import write_append, write_merge
 from tripwell.sources.manifest import file_name_of
@@ -45,14 +45,18 @@ def merge_by_key(
     key = category.key
 
     def merge(rows: DataFrame, write_id: WriteId) -> None:
+        if table.has_applied(write_id):
+            return
         month = storage_month(rows, category.pickup)
-        keyed = rows.where(has_key(key)).withColumn(PICKUP_MONTH, month)
-        latest = dedup_by_key(keyed, key, order)
+        keyed, replaced = rows.where(has_key(key)).withColumn(PICKUP_MONTH, month), None
         if (stored := _stored_in_months_of(keyed, table)) is not None:
-            known = stored.select(*key, F.struct(*order).alias("_stored_order"))
-            is_newer = F.isnull("_stored_order") | (F.struct(*order) > F.col("_stored_order"))
-            latest = latest.join(known, list(key), "left").where(is_newer).select(*latest.columns)
-        write_merge(latest, table, key, PICKUP_MONTH, write_id)
+            # One join of the keys decides which incoming rows lose and which stored ones go.
+            arriving = keyed.groupBy(*key).agg(F.max(F.struct(*order)).alias("_order"))
+            is_newer = F.every(F.col("_order") > F.struct(*order)).alias("_is_newer")
+            contested = materialize(arriving.join(stored, list(key)).groupBy(*key).agg(is_newer))
+            keyed = without_keys(keyed, contested.where("NOT _is_newer"), key)
+            replaced = contested.where("_is_newer")
+        write_merge(dedup_by_key(keyed, key, order), table, key, PICKUP_MONTH, write_id, replaced)
 
     def reject(rows: DataFrame, write_id: WriteId) -> None:
         keyless = rows.where(~has_key(key)).hint("rebalance", FILE_MONTH)
@@ -113,6 +117,10 @@ def keep_zone_daily_totals(
     boroughs = zones.select(F.col("location_id").alias("pickup_zone"), "borough")
 
     def write(changed: DataFrame, write_id: WriteId) -> None:
+        if table.has_applied(write_id):
+            # The table needs nothing, but Spark saves a batch's state only if the batch is read.
+            changed.write.format("noop").mode("append").save()
+            return
         located = changed.join(boroughs, "pickup_zone", "left")
         rows = located.withColumn(PICKUP_MONTH, month_start("pickup_date"))
         write_merge(rows, table, key, PICKUP_MONTH, write_id)
