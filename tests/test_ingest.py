@@ -1,11 +1,11 @@
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 
-from tests.support import TINY_FEED, Publisher, rows_of, settings
+from tests.support import TINY_FEED, Publisher, corrupt_chunks, rows_of, settings
 from tripwell import (
     CatalogDestination,
     FolderSource,
@@ -19,6 +19,7 @@ from tripwell import (
 from tripwell.errors import InvalidRequest, NullKeyRefusal, SchemaConflict, UnreadableFile
 from tripwell.plans.journal import Journal, JournalEntry
 from tripwell.plans.report import TableReport
+from tripwell.sources.manifest import list_files, manifest_of_months
 
 BOTH = LoadRequest("2023-01", "2023-02", ["keyless", "keyed"])
 
@@ -233,3 +234,39 @@ def test_a_file_cut_to_nothing_fails_the_load_by_name(spark, publisher, folders,
     with pytest.raises(UnreadableFile, match=victim.name):
         ingest(source, folders, replace(BOTH, mode="replace"))
     assert values(folders, "keyless") == [1, 2, 3]
+
+
+@pytest.mark.parametrize("split_size", ["8k", "128m"])
+def test_a_limited_load_decodes_no_later_row_group(spark, publisher, folders, split_size):
+    file = publisher.put("keyless", "2023-01", v=range(1000, 9000))
+    corrupt_chunks(file, "v", first_row_group=2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        ingest(publisher.source, folders, replace(BOTH, max_items=3, chunk_size=500))
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            ingest(publisher.source, folders, BOTH)
+    assert values(folders, "keyless") == list(range(1000, 2500))
+
+
+def test_limited_files_are_read_side_by_side(spark, publisher):
+    for month in (1, 2, 3):
+        publisher.put("keyless", f"2023-0{month}", v=[1, 2])
+    manifest = manifest_of_months(spark, ["keyless"], "2023-01", "2023-03", TINY_FEED)
+    rows = publisher.source.scan_partitions(list_files(publisher.source.probe(manifest)), 1)
+    assert sorted(rows.rdd.glom().map(len).collect()) == [1, 1, 1]
+
+
+@pytest.mark.parametrize(("zone", "kind"), [(None, "timestamp_ntz"), ("UTC", "timestamp")])
+def test_nanoseconds_are_cut_and_merge_with_microseconds(publisher, folders, zone, kind):
+    # No clock in the session's zone ever showed this time.
+    skipped_hour = (datetime(2023, 3, 12, 2, 30) - datetime(1970, 1, 1)) // timedelta.resolution
+    finer = pa.array([skipped_hour * 1000 + 999, 1999, -1, None], pa.timestamp("ns", zone))
+    publisher.put("timed", "2023-02", k=[1, 2, 3, 4], at=finer, v=["nano"] * 4)
+    coarser = pa.array([skipped_hour, 2], pa.timestamp("us", zone))
+    publisher.put("timed", "2023-01", k=[1, 2], at=coarser, v=["micro"] * 2)
+    ingest(publisher.source, folders, LoadRequest("2023-01", "2023-02"))
+
+    table = folders.table("tiny", "timed").read().orderBy("k", "at")
+    assert dict(table.dtypes)["at"] == kind
+    stored = table.toArrow()
+    assert stored["at"].cast(pa.int64()).to_pylist() == [skipped_hour, 1, 2, -1]
+    assert stored["v"].to_pylist() == ["nano", "nano", "micro", "nano"]

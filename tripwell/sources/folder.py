@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructField
 
 from tripwell.errors import InvalidRequest, SchemaConflict, UnreadableFile
 from tripwell.feed import FILE_MONTH, FILENAME, LOAD_NO, PICKUP_MONTH, POSITION, TAXI_FEED, Feed
@@ -21,6 +22,7 @@ from tripwell.storage import Location, escape_glob
 _ADDED_COLUMNS = (FILENAME, FILE_MONTH, PICKUP_MONTH, LOAD_NO, POSITION)
 # How a footer shows a column that holds only nulls and was written without a type.
 _UNTYPED_COLUMN = re.compile(r"^  optional int32 (.+) \(UNKNOWN\)", re.MULTILINE)
+_NANOSECOND_COLUMN = re.compile(r"^  \w+ int64 (.+) \(TIMESTAMP\(NANOS,(\w+)\)\)", re.MULTILINE)
 
 
 class FolderSource(Source):
@@ -54,9 +56,11 @@ class FolderSource(Source):
         groups: dict[str, list[SourceFile]] = {}
         for file, layout in zip(files, run_concurrently(self.spark, self._layout, files)):
             groups.setdefault(layout, []).append(file)
-        scans = run_concurrently(self.spark, lambda group: self._scan_alike(*group), groups.items())
-        rows = union_partitions([with_column_types(scan, column_types or {}) for scan in scans])
-        return rows if row_limit is None else rows.where(F.col(POSITION) < row_limit)
+        scans = run_concurrently(
+            self.spark, lambda group: self._scan_alike(*group, row_limit), groups.items()
+        )
+        typed = (with_column_types(scan, column_types or {}) for scan in chain(*scans))
+        return union_partitions(list(typed))
 
     def _layout(self, file: SourceFile) -> str:
         try:
@@ -64,29 +68,69 @@ class FolderSource(Source):
         except (Py4JJavaError, PySparkException) as error:
             raise UnreadableFile(file.url) from error
 
-    def _scan_alike(self, layout: str, files: Sequence[SourceFile]) -> DataFrame:
-        """Integers become bigint, so that most changes of type never reach the table.
+    def _scan_alike(
+        self, layout: str, files: Sequence[SourceFile], row_limit: int | None
+    ) -> list[DataFrame]:
+        """One scan of the files that are read whole, and one for each that the limit cuts short.
 
         An untyped column counts as absent, which leaves its type to the files that have values.
         """
-        paths = (escape_glob(f"{self.folder}/{file.file_name}") for file in files)
-        reader = self.spark.read.options(
-            mergeSchema=False, ignoreCorruptFiles=False, ignoreMissingFiles=False
-        )
+        places = [self.folder / file.file_name for file in files]
+        nanoseconds = {name: zoned == "true" for name, zoned in _NANOSECOND_COLUMN.findall(layout)}
+        session = _with_nanoseconds_as_numbers(self.spark) if nanoseconds else self.spark
         try:
-            rows = reader.parquet(*paths).drop(*_UNTYPED_COLUMN.findall(layout))
-            names = normal_names(rows.columns, reserved=_ADDED_COLUMNS)
+            sample = session.read.parquet(escape_glob(places[0].uri))
+            schema = sample.drop(*_UNTYPED_COLUMN.findall(layout)).schema
+            names = normal_names(schema.names, reserved=_ADDED_COLUMNS)
         except (AnalysisException, SchemaConflict) as conflict:
             raise SchemaConflict(f"{files[0].file_name}: {conflict}") from None
-        values = (
-            f"bigint({quoted(column.name)})"
-            if isinstance(column.dataType, IntegralType)
-            else quoted(column.name)
-            for column in rows.schema
-        )
+        values = (_loaded_value(column, nanoseconds) for column in schema)
         month_from_end = len("YYYY-MM" + self.feed.file_pattern.rpartition("%s")[2])
-        return rows.selectExpr(
+        columns = [
             *(f"{value} AS {quoted(name)}" for value, name in zip(values, names)),
             f"date(substring(_metadata.file_name, -{month_from_end}, 7)) AS {FILE_MONTH}",
             f"_metadata.row_index AS {POSITION}",
-        )
+        ]
+
+        def scan(*some: Location) -> DataFrame:
+            reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+            paths = (escape_glob(place.uri) for place in some)
+            return reader.schema(schema).parquet(*paths).selectExpr(*columns)
+
+        cut = [each for each in places if row_limit and each.has_more_parquet_rows_than(row_limit)]
+        # It stays even if it has no file: Spark runs a union of only one-task parts as one task.
+        whole = scan(*(place for place in places if place not in cut))
+        return [whole, *(_first_rows(scan(place), row_limit) for place in cut)]
+
+
+def _first_rows(file: DataFrame, count: int) -> DataFrame:
+    """One task reads the file's splits in turn and stops, so later row groups are never opened.
+
+    Spark takes splits in the file's order but does not promise to, hence the check.
+    """
+    in_order = F.assert_true(F.col(POSITION) < count, "a file's splits were read out of order")
+    return file.coalesce(1).limit(count).where(in_order.isNull())
+
+
+def _loaded_value(column: StructField, nanoseconds: Mapping[str, bool]) -> str:
+    """Integers become bigint, so that most changes of type never reach the table.
+
+    Times in `nanoseconds`, which says whether each is zoned, lose their digits below a microsecond.
+    Those are cut off the clock reading and never round it up, before 1970 as after.
+    """
+    value = quoted(column.name)
+    if column.name not in nanoseconds:
+        return f"bigint({value})" if isinstance(column.dataType, IntegralType) else value
+    microseconds = f"({value} DIV 1000 - int({value} % 1000 < 0))"
+    if nanoseconds[column.name]:
+        return f"timestamp_micros({microseconds})"
+    return f"timestampadd(MICROSECOND, {microseconds}, TIMESTAMP_NTZ '1970-01-01')"
+
+
+def _with_nanoseconds_as_numbers(spark: SparkSession) -> SparkSession:
+    """A session like `spark` that can tell the schema of a file with nanosecond times."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return session

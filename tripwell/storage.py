@@ -5,6 +5,7 @@ import posixpath
 import re
 import uuid
 from functools import cached_property
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -63,12 +64,19 @@ class Location:
 
     def parquet_layout(self) -> str:
         """The column names and types in a Parquet file's footer, as text, without a Spark job."""
+        return self._parquet_footer("SKIP_ROW_GROUPS").getFileMetaData().getSchema().toString()
+
+    def has_more_parquet_rows_than(self, limit: int) -> bool:
+        """Whether a Parquet file exceeds `limit` rows, by its footer."""
+        groups = self._parquet_footer("NO_FILTER").getBlocks()
+        return any(rows > limit for rows in accumulate(group.getRowCount() for group in groups))
+
+    def _parquet_footer(self, extent: str):
         jvm = self.spark._jvm
-        parts = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
-        footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
-            self.spark._jsc.hadoopConfiguration(), self.hadoop_path, parts.SKIP_ROW_GROUPS
+        extents = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+        return getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+            self.spark._jsc.hadoopConfiguration(), self.hadoop_path, getattr(extents, extent)
         )
-        return footer.getFileMetaData().getSchema().toString()
 
     def read_json(self) -> Any:
         stream = self.file_system.open(self.hadoop_path)
