@@ -51,6 +51,11 @@ ODD_VALUES = {
     ],
 }
 HOT_PICKUP = datetime(2024, 3, 10, 1, 55)
+REQUEST_COLUMNS = (
+    dict.fromkeys(("request_id", "max_items", "chunk_size"), "bigint")
+    | dict.fromkeys(("requested_at", "start_at", "end_at"), "timestamp_ntz")
+    | {"categories": "array<string>", "write_mode": "string"}
+)
 
 
 def write_table(folder: Path, name: str, columns: dict[str, str], rows: list[dict]) -> None:
@@ -155,8 +160,5 @@ def write_odd_archive(folder: Path, seed: int = 7) -> Path:
         columns = dict(column.split() for column in LOOKUP_TABLES[name].split(", "))
         write_table(folder, name, columns, [dict(zip(columns, row)) for row in rows])
 
-    times = dict.fromkeys(("requested_at", "start_at", "end_at"), "timestamp_ntz")
-    numbers = dict.fromkeys(("request_id", "max_items", "chunk_size"), "bigint")
-    texts = {"categories": "array<string>", "write_mode": "string"}
-    write_table(folder, "load_requests", numbers | times | texts, _requests(rng))
+    write_table(folder, "load_requests", REQUEST_COLUMNS, _requests(rng))
     return folder

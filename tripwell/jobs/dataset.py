@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tripwell.sinks.catalog import CatalogDestination
 from tripwell.sources.archive import Archive, ArchiveSource, EditionSource
 from tripwell.sources.base import Source
 
-# The first and last month that the archive covers.
+# The period of the standard backfill.
 FIRST_MONTH = "2023-01"
 LAST_MONTH = "2025-06"
 
@@ -30,6 +31,8 @@ _COLUMN_TYPES = {
     FILENAME: "string",
     LOAD_NO: "int",
     VIOLATIONS: "string",
+    "request_id": "bigint",
+    "requested_at": "timestamp_ntz",
 } | {name: kind for each in TAXI_FEED.categories for name, kind in each.table_columns.items()}
 
 
@@ -66,6 +69,15 @@ class FreshDataset:
         source = source or ArchiveSource(self.archive)
         return ingest(source, self.destination, request, now=now, after_table=after_table)
 
+    def load_served(self, categories: Sequence[Category], **options) -> LoadReport:
+        """Load every file of the categories that the publisher serves, whatever its month."""
+        return self.load(categories, *self.served_period(), **options)
+
+    def served_period(self) -> tuple[date, date]:
+        """The first and the last month with a served file; any one month if there is none."""
+        months = [month for _, month in self.archive.served_files().collect()] or [date.today()]
+        return min(months), max(months)
+
     def load_edition(self, category: Category, table: str, **options) -> LoadReport:
         """Load all files that one of the archive's raw tables holds, served or not."""
         source = EditionSource(self.archive, category, table)

@@ -1,6 +1,7 @@
 """The everyday loads: backfills, top-ups, refreshes and trial runs."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from tripwell.feed import (
     TAXI_FEED,
     YELLOW,
 )
+from tripwell.functions.names import snake_case
 from tripwell.functions.numbers import sum_money
 from tripwell.jobs.dataset import FreshDataset
+from tripwell.operators.validation import conform_schema
 from tripwell.plans.report import report_frame
 from tripwell.session import small_frame
 from tripwell.sinks.folder import FolderDestination
@@ -107,6 +110,28 @@ def load_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.rows([FHVHV], "row_id", LOAD_NO, FILENAME, *trip)
 
 
+def load_exclusive_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the high-volume feed in back-to-back periods. Ends are excluded, so none doubles."""
+    dataset = FreshDataset(spark, data_dir)
+    for period in pairwise(("2023-01-01", "2024-01-01", "2025-01-01", "2025-06-15")):
+        dataset.load([FHVHV], *period, end_inclusive=False)
+    trip = ("hvfhs_license_num", FHVHV.pickup, FHVHV.dropoff, "pu_location_id", "do_location_id")
+    return dataset.rows([FHVHV], "row_id", LOAD_NO, FILENAME, *trip, "base_passenger_fare")
+
+
+def load_conformed_green(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all of green cast to its record model, so that the table has the declared types.
+
+    A value that does not fit its field becomes null, and undeclared columns are left out.
+    """
+    dataset = FreshDataset(spark, data_dir)
+    [table] = dataset.load_served([GREEN], conform={GREEN.name: GREEN.model}).tables
+    rows, model = dataset.read(GREEN.name), GREEN.model.respelled(snake_case)
+    if not table.files_loaded:
+        return conform_schema(rows, model, keep=("row_id", FILENAME))
+    return rows.select("row_id", FILENAME, *model.rules)
+
+
 def load_trial_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial run: two batches of five rows from every file, into a new development dataset."""
     dataset = FreshDataset(spark, data_dir)
@@ -149,8 +174,9 @@ def compact_after_top_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each month's folders before and after, with its trips and revenue, which do not change.
     """
     dataset = FreshDataset(spark, data_dir, FolderDestination)
-    for year in (2023, 2024, 2025):
-        dataset.load([GREEN], f"{year}-01", f"{year}-12")
+    first, last = dataset.served_period()
+    for year in range(first.year, last.year + 1):
+        dataset.load([GREEN], date(year, 1, 1), date(year, 12, 1))
     table = dataset.table(GREEN.name)
     before = table.version().folders_per_month(PICKUP_MONTH)
     table.compact(PICKUP_MONTH, GREEN.key)

@@ -12,6 +12,7 @@ from tripwell.jobs import (
     planning,
     quality,
     record_models,
+    recovery,
     reissues,
     reports,
     routes,
@@ -28,6 +29,7 @@ _MODULES = (
     loads,
     safeguards,
     reissues,
+    recovery,
     warehouse,
     streams,
     tables,

@@ -83,7 +83,7 @@ def load_null_key_refusal(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge green, then list its reject table with the parts of the key that each row lacks."""
     dataset = FreshDataset(spark, data_dir)
-    dataset.load([GREEN])
+    dataset.load_served([GREEN])
     lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in GREEN.key))
     return dataset.read(reject_table(GREEN.name)).select(
         "row_id", FILENAME, lacking.alias("null_key_columns"), "total_amount"

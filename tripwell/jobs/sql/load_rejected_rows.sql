@@ -5,4 +5,4 @@ SELECT row_id, filename,
            if(lpep_dropoff_datetime IS NULL, 'lpep_dropoff_datetime', NULL)) AS null_key_columns,
        total_amount
 FROM served_green
-WHERE null_key_columns <> '' AND file_month BETWEEN '2023-01-01' AND '2025-06-01'
+WHERE null_key_columns <> ''

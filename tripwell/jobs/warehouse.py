@@ -69,7 +69,7 @@ def load_warehouse_replicated(spark: SparkSession, data_dir: str) -> DataFrame:
     for categories, engine in ((METERED, "replicated_merge_tree"), ((FHV, FHVHV), "merge_tree")):
         options = TableOptions(engine)
         dataset.destination = ClickHouseDestination(database, dataset.folder.uri, options)
-        dataset.load(categories)
+        dataset.load_served(categories)
         for staged in Journal(dataset.destination, dataset.name).latest().staged():
             name = staged.report.category
             if change := staged.changes.get(name):
