@@ -19,8 +19,9 @@ from tripwell.llm.columns import constant
 from tripwell.llm.documents import whole_text
 from tripwell.llm.license_templates import STANDARD_TEMPLATES, LicenseTemplate
 
-# Once A to Z are lower-cased: digits, a to z, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Once A to Z are lower-cased: a to z, digits, and everything beyond ASCII. Java matches this many
+# times faster than the same class written as a negation.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 _LOWER_CASE = (string.ascii_uppercase, string.ascii_lowercase)
 _CATALOG = """array<struct<
     label: string, length: int, slack: int, phrases: array<string>,
