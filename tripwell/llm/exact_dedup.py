@@ -34,7 +34,7 @@ def exact_copy_groups(
         rows_per_salt: A digest with more rows than this is spread over several salts.
         digest: The routing hash. A weak one costs balance but never changes the groups.
     """
-    content = F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
+    content = F.regexp_replace("text", r"\s+", " ")
     rows = identified_texts(docs).select("doc_id", content.alias("content"))
     rows = rows.withColumn("digest", digest(F.col("content")))
     salted = materialize(_merge_within_salts(rows, _salts_per_digest(rows, rows_per_salt)))
