@@ -18,7 +18,7 @@ from tripwell.llm.words import split_words
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 500
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -81,6 +81,7 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         ids, bounds = self._by_word(texts) if self._word_by_word else self._by_text(texts)
+        pa.default_memory_pool().release_unused()
         ended = np.insert(ids.astype(ID_TYPE), bounds[1:], self._end_id)
         return to_binary(ended, bounds + np.arange(len(bounds)))
 
@@ -91,7 +92,10 @@ class _Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts.cast(pa.string()))
-        places = pc.index_in(words.vocabulary, self._known_words).fill_null(-1).to_numpy().copy()
+        # Hashing the batch's words and not the remembered ones takes a fraction of the memory.
+        in_batch = pc.index_in(self._known_words, words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new_words = words.vocabulary.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
         calls = range(0, len(new_words), _WORDS_PER_CALL)
