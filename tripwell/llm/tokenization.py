@@ -18,6 +18,8 @@ from tripwell.llm.words import split_words
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 500
+# A rare character that is one token. Words near one that holds it are encoded one by one.
+_WORD_MARK = "\x7f"
 _BYTES_AT_ONCE = 2 << 20
 
 
@@ -74,6 +76,8 @@ class _Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the tokenizer's own threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -109,7 +113,14 @@ class _Encoder:
         return words.expand(per_word.flatten().to_numpy(), per_word.offsets.to_numpy())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32))
+        """One text with a mark after each word is far cheaper to encode than a text per word."""
+        marked = f" {_WORD_MARK} ".join([*words.to_numpy(zero_copy_only=False), ""])
+        encode = self._tokenizer.encode_batch_fast
+        mark, text = encode([_WORD_MARK, marked], add_special_tokens=False)
+        ids = np.array(text.ids, np.uint32)
+        ends = np.flatnonzero(ids == mark.ids[0]) if len(mark) == 1 else ()
+        if len(ends) == len(words):
+            ids, bounds = np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        else:
+            ids, bounds = self._by_text(words)
+        return pa.ListArray.from_arrays(bounds, ids)
