@@ -73,3 +73,13 @@ def test_predicting_takes_one_pass_and_no_shuffle(spark, model, sample_archive):
     docs = spark.read.parquet(f"{sample_archive}/documents.parquet")
     for plan in map(plan_of, (identify_languages(docs, model), drop_unidentified(docs, model))):
         assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_a_quotation_does_not_outvote_the_commonest_language(spark):
+    rng = random.Random(3)
+    common, rare = SCRIPTS[:2]
+    scripts = enumerate([common] * 500 + [rare] * 20)
+    rows = [(id, " ".join(prose(rng, 100, syllables)), name) for id, (name, syllables) in scripts]
+    model = fit_language_model(documents(spark, rows, "lang"))
+    mixed = " ".join(prose(rng, 120, common[1]) + prose(rng, 40, rare[1]))
+    assert identify_languages(documents(spark, [(1, mixed)]), model).first().lang_pred == "aa"

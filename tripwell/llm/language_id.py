@@ -25,6 +25,7 @@ MAX_LANGUAGES = 500
 _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_LANGUAGE_WEIGHT = 1 << 40
 _AT_ONCE = {"max_bytes": 1 << 17, "max_rows": 64}
 # Texts are compared with others whose number of letters has the same bit length.
 _BANDS = 33
@@ -81,7 +82,7 @@ def fit_language_model(
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(examples))) + 1
+    idf = _inverse_frequencies(examples, sizes)
 
     def cluster(group: pa.Table) -> pa.Table:
         texts = group.sort_by("place")["text"].combine_chunks()
@@ -164,23 +165,33 @@ def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _document_frequencies(examples: DataFrame) -> np.ndarray:
+def _inverse_frequencies(examples: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """The IDF as if all languages had equally many texts, so that the commonest is not muted."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(_FEATURES, np.int64)
-        for batch in batches:
-            for part in text_slices(batch["text"], **_AT_ONCE):
-                seen += (ngram_counts(batch["text"][part])[0] != 0).sum(axis=0, dtype=np.uint16)
-        yield pa.record_batch({"feature": np.flatnonzero(seen), "texts": seen[seen > 0]})
+        seen = np.zeros(_FEATURES)
+        for texts, weights in (batch.columns for batch in batches):
+            for part in text_slices(texts, **_AT_ONCE):
+                seen += weights[part].to_numpy() @ (ngram_counts(texts[part])[0] != 0)
+        yield pa.record_batch({"feature": np.flatnonzero(seen), "weight": seen[seen > 0]})
+
+    # Whole numbers add up to the same total in any order.
+    weight = F.ceil(_LANGUAGE_WEIGHT / _language_size(sizes)).cast("double").alias("weight")
+    per_task = examples.select("text", weight).mapInArrow(count, "feature long, weight double")
+    features, weights = per_task.groupBy("feature").agg(F.sum("weight")).toArrow().columns
+    share = np.bincount(features.to_numpy(), weights.to_numpy(), _FEATURES) / _LANGUAGE_WEIGHT
+    texts = sum(sizes.values())
+    return 1 + np.log((1 + texts) / (1 + texts * share / max(len(sizes), 1)))
+
 
-    per_task = examples.select("text").mapInArrow(count, "feature long, texts long")
-    totals = per_task.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
-    return np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), _FEATURES)
+def _language_size(sizes: dict[str, int]) -> Column:
+    return constant(sizes, "map<string, long>")[F.col("lang")]
 
 
 def _sample(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """Up to `limit` different texts per language, by hash. Few more than that are shuffled."""
     draw = uniform_hash("text")
-    drawn = examples.where(draw * constant(sizes, "map<string, long>")[F.col("lang")] < 2 * limit)
+    drawn = examples.where(draw * _language_size(sizes) < 2 * limit)
     lettered = drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
     return lettered.withColumn("place", place).where(F.col("place") <= limit)
