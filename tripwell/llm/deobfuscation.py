@@ -7,7 +7,6 @@ cost plus the character model's cost is least. A plain word has one path and nee
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +42,8 @@ LEETSPEAK = {
 
 # These often part two words without a space, and are seldom used to break one up.
 _CLAUSE_MARKS = ",;:?"
+# Punctuation around a word that never stands for a letter.
+_OPENING, _CLOSING = "\"'[", "\"']).,;:?"
 
 # What the channel charges, in nats.
 _SUBSTITUTION = 2.5
@@ -54,30 +55,26 @@ _DOUBLED_LETTER = 5.0
 _STRETCHED_LETTER = 1.0
 
 _LETTER = regex.compile(r"[\p{L}\p{M}]")
-_PLAIN = regex.compile(r"[\"'\[]*([\p{L}\p{M}]+)[\"'\]).,;:?]*")
-_DOUBLED = regex.compile(r"(.)\1")
 _NUMBER = regex.compile(r"\p{N}+")
-# A step of the lattice is a run of one letter, three or more of one sign, or any other character.
-_STEP = regex.compile(r"(([\p{L}\p{M}])\2*+|(\D)\3{2,}+|.)", regex.DOTALL)
+# A step of the lattice is a stretch of undoubled letters, which reads only one way, or else a run
+# of one letter, three or more of one sign, or any other character.
+_STEP = regex.compile(
+    r"((?:([\p{L}\p{M}])(?!\2))++)|(([\p{L}\p{M}])\4++|(\D)\5{2,}+|.)", regex.DOTALL
+)
 _LONE_CHARACTER = r"^[\"'(]*[\pL\pN!$@][\"').,;:?!]*$"
 _SHORTEST_SPACED_WORD = 3
 _REMEMBERED_TOKENS = 1 << 18
 
-
-class Reading(NamedTuple):
-    """One way to read a step: what is written down, what the model sees, and the channel's cost."""
-
-    written: str
-    spelled: str
-    cost: float
+# One way to read a step: what is written down, what the model sees, and the channel's cost.
+Reading = tuple[str, str, float]
 
 
 def lattice(token: str) -> Iterator[Sequence[Reading]]:
     """The readings of each step of a lower-case token, and of its end."""
-    steps = [step for step, _, _ in _STEP.findall(token)]
-    for index, step in enumerate(steps):
-        yield _readings(step, 0 < index < len(steps) - 1)
-    yield (Reading("", BREAK, 0.0),)
+    steps = _STEP.findall(token)
+    for index, (plain, _, step, _, _) in enumerate(steps):
+        yield ((plain, plain, 0.0),) if plain else _readings(step, 0 < index < len(steps) - 1)
+    yield (("", BREAK, 0.0),)
 
 
 @lru_cache(maxsize=4096)
@@ -85,19 +82,18 @@ def _readings(step: str, inside: bool) -> Sequence[Reading]:
     character = step[0]
     if _LETTER.match(character):
         if len(step) > 2:
-            return [Reading(character * n, character * n, _STRETCHED_LETTER) for n in (1, 2)]
-        single = [Reading(character, character, _DOUBLED_LETTER)] if len(step) == 2 else []
-        return [Reading(step, step, 0.0), *single]
+            return [(character * n, character * n, _STRETCHED_LETTER) for n in (1, 2)]
+        return [(step, step, 0.0), (character, character, _DOUBLED_LETTER)]
     letters = [letter * n for letter in LEETSPEAK.get(character, "") for n in (1, 2)[: len(step)]]
-    substituted = [Reading(each, each, _SUBSTITUTION * min(len(step), 2)) for each in letters]
+    substituted = [(each, each, _SUBSTITUTION * min(len(step), 2)) for each in letters]
     if character.isalnum():
-        return [Reading(step, BREAK, _DIGIT_BESIDE_LETTER), *substituted]
+        return [(step, BREAK, _DIGIT_BESIDE_LETTER), *substituted]
     if not inside:
-        return [Reading(BREAK, BREAK, 0.0), *substituted]
+        return [(BREAK, BREAK, 0.0), *substituted]
     if character in _CLAUSE_MARKS:
-        return [Reading(BREAK, BREAK, 0.0), Reading("", "", _INSERTED_CLAUSE_MARK)]
-    inserted = Reading("", "", _INSERTED_SEPARATOR)
-    return [Reading(BREAK, BREAK, _SIGN_BETWEEN_WORDS), inserted, *substituted]
+        return [(BREAK, BREAK, 0.0), ("", "", _INSERTED_CLAUSE_MARK)]
+    inserted = ("", "", _INSERTED_SEPARATOR)
+    return [(BREAK, BREAK, _SIGN_BETWEEN_WORDS), inserted, *substituted]
 
 
 def viterbi(steps: Iterator[Sequence[Reading]], model: CharacterModel) -> str:
@@ -130,17 +126,17 @@ class Deobfuscator:
 
     def words(self, texts: pa.Array) -> Words:
         tokens = _join_spaced_words(split_words(pc.utf8_lower(texts)))
-        restored = map(self._remembered, tokens.vocabulary.to_numpy(zero_copy_only=False))
-        parts = split_words(pa.array(list(restored), pa.string()))
+        bare = pc.utf8_rtrim(pc.utf8_ltrim(tokens.vocabulary, _OPENING), _CLOSING)
+        suspicious = _is_suspicious(bare)
+        decoded = map(self._remembered, bare.filter(suspicious).to_numpy(zero_copy_only=False))
+        parts = split_words(pc.replace_with_mask(bare, suspicious, pa.array(decoded, bare.type)))
         return Words(parts.vocabulary, *tokens.expand(parts.codes, parts.bounds))
 
     def restore(self, token: str) -> str:
         """The words that one lower-case token stands for."""
-        if (plain := _PLAIN.fullmatch(token)) and not _DOUBLED.search(plain[1]):
-            return plain[1]
         if not _LETTER.search(token):
             return " ".join(_NUMBER.findall(token))
-        return viterbi(lattice(plain[1] if plain else token), self.model)
+        return viterbi(lattice(token), self.model)
 
     @cached_property
     def _remembered(self):
@@ -155,6 +151,16 @@ def restored_text(spark: SparkSession, model: CharacterModel) -> Column:
     return text_function(spark, Deobfuscator(model).texts, "string")(whole_text())
 
 
+def _is_suspicious(tokens: pa.Array) -> np.ndarray:
+    """Whether each token holds anything but letters, or one letter twice in a row."""
+    suspicious = ~pc.utf8_is_alpha(tokens).to_numpy(zero_copy_only=False)
+    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), "\n")[0].as_py()
+    characters = np.frombuffer(lines.encode("utf-32-le"), np.uint32)
+    doubled = np.flatnonzero(characters[1:] == characters[:-1])
+    suspicious[np.searchsorted(np.flatnonzero(characters == ord("\n")), doubled)] = True
+    return suspicious
+
+
 def _join_spaced_words(tokens: Words) -> Words:
     """Make each run of lone characters one token, so that the lattice can drop its spaces."""
     matches = pc.match_substring_regex(tokens.vocabulary, _LONE_CHARACTER)
