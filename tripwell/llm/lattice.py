@@ -71,6 +71,11 @@ class LatticeHash:
         # Keys are linear in the coordinates, so a step to a neighbour adds a fixed amount.
         home = ((2 * centres).astype(np.int64) * weights).sum(axis=(1, 2)) + table
         steps = (weights @ (2 * NEIGHBOURS).astype(np.int64).T).ravel()
-        closeness = ((points - centres).reshape(-1, 8) @ NEIGHBOURS.T).reshape(len(points), -1)
-        closest = np.argpartition(-closeness, self.probes, axis=1)[:, : self.probes]
-        return np.column_stack([home, home[:, None] + steps[closest]])
+        offsets = (points - centres).reshape(-1, 8)
+        closeness = np.matmul(offsets, NEIGHBOURS.T, dtype=np.float32).reshape(len(points), -1)
+        cells = [home]
+        for _ in range(self.probes):
+            closest = closeness.argmax(axis=1)
+            closeness[np.arange(len(points)), closest] = -np.inf
+            cells.append(home + steps[closest])
+        return np.column_stack(cells)
