@@ -20,11 +20,12 @@ from tripwell.llm.columns import lane
 from tripwell.llm.components import connected_components, spanning_stars
 from tripwell.llm.lattice import LatticeHash
 from tripwell.llm.tasks import list_array, ship_library, spread_groups, task_count
+from tripwell.operators.joins import broadcast_if_small
 from tripwell.session import materialize, materialize_with
 
 _HASHED_AT_ONCE = 1024
 _TILES_PER_TASK = 32
-_ORIGINALS = "vec_id long, digest binary, copies long, embedding array<double>, cells array<long>"
+_CARRIED = ["vec_id", "digest", "copies", "embedding"]
 
 
 def similar_vector_components(
@@ -80,7 +81,7 @@ def _with_digest(vectors: DataFrame) -> DataFrame:
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), "label", values)), 16, "0") for half in (0, 1))
     return vectors.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        values.alias("embedding"),
+        "embedding",
         F.xxhash64("label").alias("scope"),
         F.when(usable, F.unhex(F.concat(*halves))).alias("digest"),
     )
@@ -95,8 +96,7 @@ def _hashed_originals(rows: DataFrame, hasher: LatticeHash, threshold: float) ->
                 for some in alike.to_batches(_HASHED_AT_ONCE):
                     cells = hasher.cells(_units(some["embedding"]), threshold)
                     scoped = cells.reshape(len(some), -1) + some["scope"].to_numpy()[:, None]
-                    carried = some.select(["vec_id", "digest", "copies", "embedding"])
-                    yield carried.append_column("cells", list_array(scoped))
+                    yield some.select(_CARRIED).append_column("cells", list_array(scoped))
 
     ship_library(rows.sparkSession)
     distinct = (
@@ -108,7 +108,8 @@ def _hashed_originals(rows: DataFrame, hasher: LatticeHash, threshold: float) ->
             F.first("embedding").alias("embedding"),
         )
     )
-    return distinct.mapInArrow(add_cells, _ORIGINALS)
+    carried = distinct.select(*_CARRIED).schema.toDDL()
+    return distinct.mapInArrow(add_cells, f"{carried}, cells array<long>")
 
 
 def _compare_in_cells(
@@ -133,7 +134,7 @@ def _compare_in_cells(
     # task, which then fetches each vector once.
     task = F.when(columns == 1, lane(tasks, "first_id")).otherwise(lane(tasks, "seat.tile"))
     seated = (
-        postings.join(meetings, "cell")
+        postings.join(broadcast_if_small(meetings), "cell")
         .withColumn("seat", F.explode(_seats(rows, columns, hasher)))
         .groupBy("vec_id", task.alias("task"))
         .agg(F.collect_list("seat").alias("seats"))
@@ -196,6 +197,6 @@ def _tiles(seats: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def _units(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length as unit rows. Scaling first keeps their squares from overflowing."""
-    matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    matrix = embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
