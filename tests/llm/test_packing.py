@@ -42,7 +42,7 @@ def odd_texts():
     rng = random.Random(0)
     texts = [" ".join(prose(rng, rng.randint(1, 200))) for _ in range(40)]
     texts += [None, "", " \n", "It's  ΟΔΟΣ e\u0301 \u0301x\u00a0y\x1cz 😀 <|endoftext|>!", "a " * 63]
-    texts += ["x" * 5000, " ".join(prose(rng, 30_000))]
+    texts += ["a\x7f \x7f b", "x" * 5000, " ".join(prose(rng, 30_000))]
     return [*enumerate(texts), (None, "a"), (0, texts[0])]
 
 

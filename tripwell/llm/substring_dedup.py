@@ -64,7 +64,8 @@ def remove_repeated_passages(
     def by_shard(rows: DataFrame):
         return spread_groups(rows, parts, "shard")
 
-    # All three passes over the blocks read one and the same shuffle.
+    # All three passes over the blocks read one and the same shuffle. Steps are wrapped because
+    # PySpark would take a bound method's `self` for a request to be given the group's key.
     blocks = by_block(texts.withColumn("block", lane(parts, "doc_id")))
     sketches = blocks.applyInArrow(lambda block: steps.sketch(block), _SKETCH)
     estimates = by_shard(sketches).applyInArrow(lambda shard: steps.merge(shard), _ESTIMATES)
