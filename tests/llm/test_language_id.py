@@ -83,3 +83,12 @@ def test_a_quotation_does_not_outvote_the_commonest_language(spark):
     model = fit_language_model(documents(spark, rows, "lang"))
     mixed = " ".join(prose(rng, 120, common[1]) + prose(rng, 40, rare[1]))
     assert identify_languages(documents(spark, [(1, mixed)]), model).first().lang_pred == "aa"
+
+
+def test_a_flood_of_near_copies_does_not_get_their_peers_rejected(spark):
+    rng = random.Random(4)
+    template = " ".join(prose(rng, 8))[:40]
+    clean = [(id, " ".join(prose(rng, rng.randint(4, 30))), "aa") for id in range(300)]
+    flood = [(id, f"{template} {id}", "aa") for id in range(300, 3000)]
+    model = fit_language_model(documents(spark, clean + flood, "lang"))
+    assert drop_unidentified(documents(spark, clean, "lang"), model).count() == len(clean)

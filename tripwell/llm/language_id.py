@@ -30,6 +30,7 @@ _AT_ONCE = {"max_bytes": 1 << 17, "max_rows": 64}
 # Texts are compared with others whose number of letters has the same bit length.
 _BANDS = 33
 _TEXTS_TO_CALIBRATE = 20
+_DECILE_NOISE = 0.1
 _PREDICTION = "lang_pred string, score double, rejected boolean, band int"
 
 
@@ -136,8 +137,11 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spherical_kmeans(vectors: np.ndarray, clusters: int) -> np.ndarray:
-    """Unit centroids of unit rows, moved from the first rows until the fit stops improving."""
-    centroids, fit = vectors[:clusters], -np.inf
+    """Unit centroids of unit rows, moved from k-means++ seeds until the fit stops improving."""
+    centroids, fit, random = vectors[:1], -np.inf, np.random.default_rng(0)
+    for _ in range(clusters - 1):
+        odds = (1 - (vectors @ centroids.T).max(axis=1).astype(float)).clip(1e-9)
+        centroids = np.vstack([centroids, random.choice(vectors, p=odds / odds.sum())])
     while True:
         cosines = vectors @ centroids.T
         previous, fit = fit, cosines.max(axis=1).sum()
@@ -200,24 +204,26 @@ def _sample(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame
 def _usual_cosines(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     """By centroid and band, the first decile of the cosines of its language's own texts.
 
-    A band with few texts takes the value of the band below it. Short texts have fewer n-grams to
-    agree on, so below the first known band the cosine shrinks with the root of the length.
+    A band with few texts takes the value of the band below it. Longer texts lie closer to their
+    centroid, so a band that beats the next one is flooded by near copies of one text. Its value,
+    like that of the bands below the first known one, follows from twice the next band's noise.
     """
     predicted = examples.select("lang", model.prediction(examples.sparkSession).alias("found"))
     percent = F.floor(F.col("found.score") * 100).alias("percent")
     histogram = predicted.groupBy("lang", "found.band", percent).count()
-    band = Window.partitionBy("lang", "band")
+    per_band = Window.partitionBy("lang", "band")
     deciles = (
-        histogram.withColumn("texts", F.sum("count").over(band))
-        .withColumn("up_to", F.sum("count").over(band.orderBy("percent")))
+        histogram.withColumn("texts", F.sum("count").over(per_band))
+        .withColumn("up_to", F.sum("count").over(per_band.orderBy("percent")))
         .where((F.col("texts") >= _TEXTS_TO_CALIBRATE) & (F.col("up_to") * 10 >= F.col("texts")))
         .groupBy("lang", "band")
         .agg(F.min("percent") / 100)
     )
-    usual, languages, seen = np.zeros_like(model.floors), np.array(model.languages), set()
+    usual = np.zeros_like(model.floors)
     for language, band, cosine in sorted(row for row in deciles.collect() if row.band):
-        if language not in seen:
-            usual[languages == language, :band] = cosine * np.sqrt(0.5) ** np.arange(band, 0, -1)
-        usual[languages == language, band:] = cosine
-        seen.add(language)
+        usual[np.array(model.languages) == language, band:] = cosine
+    for band in reversed(range(_BANDS - 1)):
+        longer = usual[:, band + 1]
+        unreliable = (usual[:, band] == 0) | (usual[:, band] > longer + _DECILE_NOISE)
+        usual[unreliable, band] = (longer / np.sqrt(2 - longer**2))[unreliable]
     return usual
