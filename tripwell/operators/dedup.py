@@ -21,7 +21,7 @@ def dedup_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
     Spark plans a filter on the first row number as a partial limit on both sides of the shuffle.
     """
-    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    latest_first = Window.partitionBy(*_times_first(rows, key)).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_place", F.row_number().over(latest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
 
@@ -42,19 +42,26 @@ def drop_repeats(rows: DataFrame, origin: Sequence[str], *summaries: Column) ->
     )
 
 
+def flag_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add `name`: whether the row's key occurs in `others`, which has each key once."""
+    flags = _as_other(others, key).withColumn(name, F.lit(True))
+    joined = rows.join(flags, _same_as_other(rows, key), "left")
+    return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
+
+
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Null equals null."""
-    return rows.join(_as_other(others, key), _same_as_other(key), "left_semi")
+    return rows.join(_as_other(others, key), _same_as_other(rows, key), "left_semi")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`. Null equals null."""
-    return rows.join(_as_other(others, key), _same_as_other(key), "left_anti")
+    return rows.join(_as_other(others, key), _same_as_other(rows, key), "left_anti")
 
 
 def without_outdated(rows: DataFrame, others: DataFrame, key: Sequence[str], age: str) -> DataFrame:
     """The rows whose key does not occur in `others` with a greater value of the column `age`."""
-    outdated = [*_same_as_other(key), F.col(age) < F.col(f"_other_{age}")]
+    outdated = [*_same_as_other(rows, key), F.col(age) < F.col(f"_other_{age}")]
     return rows.join(_as_other(others, [*key, age]), outdated, "left_anti")
 
 
@@ -62,5 +69,11 @@ def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).toDF(*(f"_other_{name}" for name in columns))
 
 
-def _same_as_other(columns: Sequence[str]) -> list[Column]:
-    return [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in columns]
+def _same_as_other(rows: DataFrame, key: Sequence[str]) -> list[Column]:
+    return [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in _times_first(rows, key)]
+
+
+def _times_first(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """Spark sorts fastest when the first column decides most comparisons, as a time tends to."""
+    types = dict(rows.dtypes)
+    return sorted(key, key=lambda name: not types[name].startswith("timestamp"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tripwell.errors import InvalidRequest
 from tripwell.feed import FILE_MONTH, FILENAME
-from tripwell.functions.names import literal, quoted
+from tripwell.functions.names import quoted
 from tripwell.operators.schemas import unify_schemas
 from tripwell.storage import Location, escape_glob
 
@@ -26,8 +26,8 @@ from tripwell.storage import Location, escape_glob
 # therefore fails, instead of silently mixing current rows with superseded ones.
 DATA_FOLDER = "_data"
 BATCH = "write_batch"
-# The month folder that a scanned row lies in.
-FOLDER = "_folder"
+# The month of the folder that a scanned row lies in, whichever column its batch is laid out by.
+FOLDER_MONTH = "_folder_month"
 # Spark's folder name for rows whose month is null.
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _PARQUET_OPTIONS = {
@@ -69,11 +69,12 @@ class Batch:
     def month_folder(self, month: str) -> str:
         return f"{DATA_FOLDER}/{BATCH}={self.batch_id}/{self.month_column}={month}"
 
-    def within(self, folders: Container[str]) -> "Batch":
-        return replace(self, months=[m for m in self.months if self.month_folder(m) in folders])
+    def within(self, folders: Container[tuple[str, str]]) -> "Batch":
+        """The part that lies in some folders, each given by batch id and month."""
+        return replace(self, months=[m for m in self.months if (self.batch_id, m) in folders])
 
-    def without(self, folders: Container[str]) -> "Batch":
-        return replace(self, months=[m for m in self.months if self.month_folder(m) not in folders])
+    def without(self, folders: Container[tuple[str, str]]) -> "Batch":
+        return replace(self, months=[m for m in self.months if (self.batch_id, m) not in folders])
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,8 @@ class Table(ABC):
     def publish(self, change: Change, replaced_keys: DataFrame | None = None) -> None:
         """Apply a change, unless its write was applied before.
 
-        A caller that knows which stored keys a merge replaces can save the table from looking.
+        A caller that knows exactly which stored keys a merge replaces can pass them, each once.
+        That saves the table from joining all incoming keys.
         """
 
     def schema_after(self, incoming: StructType, mode: WriteMode) -> StructType:
@@ -162,13 +164,8 @@ class Table(ABC):
         reader = self.spark.read.schema(StructType(list(schema)).add(BATCH, StringType()))
         if folders:
             reader = reader.option("basePath", (self.folder / DATA_FOLDER).uri)
-        columns = list(map(quoted, schema.names))
-        if with_folder:
-            columns.append(
-                f"concat('{DATA_FOLDER}/{BATCH}=', {BATCH}, {literal(f'/{month_column}=')}, "
-                f"coalesce(string({quoted(month_column)}), '{NO_MONTH}')) AS {FOLDER}"
-            )
-        return reader.parquet(*folders).selectExpr(*columns)
+        place = [BATCH, f"{quoted(month_column)} AS {FOLDER_MONTH}"] if with_folder else []
+        return reader.parquet(*folders).selectExpr(*map(quoted, schema.names), *place)
 
 
 def check_name(name: str) -> str:

@@ -14,18 +14,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tripwell.errors import ConcurrentWrite, TableNotFound
 from tripwell.feed import FILE_MONTH
 from tripwell.functions.times import in_months
-from tripwell.operators.dedup import with_keys, without_keys
+from tripwell.operators.dedup import flag_keys, with_keys, without_keys
 from tripwell.operators.joins import MAX_BROADCAST_BYTES, row_bytes
 from tripwell.operators.schemas import union_partitions, unify_schemas
-from tripwell.session import materialize, small_frame
+from tripwell.session import small_frame
 from tripwell.sinks.base import (
+    BATCH,
     DATA_FOLDER,
-    FOLDER,
+    FOLDER_MONTH,
+    NO_MONTH,
     Batch,
     Change,
     Destination,
@@ -35,6 +37,10 @@ from tripwell.sinks.base import (
 )
 from tripwell.storage import Location
 
+_OUTGOING = "_outgoing"
+# A month folder, by batch id and month.
+_Folder = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -227,12 +233,16 @@ class FolderTable(Table):
         """Batches keep the types they were written with and are widened as they are read."""
         if not batches:
             return small_frame(self.spark, [], schema.toDDL())
-        located = FOLDER in schema.names
+        located = FOLDER_MONTH in schema.names
         scans = [self.scan(*alike, with_folder=located) for alike in group_alike(batches)]
         return union_partitions(scans, schema)
 
     def _surviving(
-        self, stored: Sequence[Batch], schema: StructType, change: Change, keys: DataFrame | None
+        self,
+        stored: Sequence[Batch],
+        schema: StructType,
+        change: Change,
+        replaced_keys: DataFrame | None,
     ) -> list[Batch]:
         """What stays of the stored rows.
 
@@ -254,15 +264,17 @@ class FolderTable(Table):
         if not affected:
             return intact
 
-        located = self._rows(affected, StructType([*schema, StructField(FOLDER, StringType())]))
+        placed = StructType(list(schema)).add(BATCH, "string").add(FOLDER_MONTH, "date")
+        located = self._rows(affected, placed)
         reloaded = in_months(FILE_MONTH, change.file_months).eqNullSafe(True)
         if change.mode is WriteMode.RELOAD:
-            outgoing = located.where(reloaded).select(FOLDER)
+            flagged = located.select(BATCH, FOLDER_MONTH, reloaded.alias(_OUTGOING))
         else:
-            keys = self.scan(incoming) if keys is None else keys
-            outgoing = materialize(with_keys(located.select(FOLDER, *change.key), keys, change.key))
-        touched, thinned = _losses(located, outgoing)
-        intact += [batch.without(touched) for batch in affected]
+            keys = self.scan(incoming) if replaced_keys is None else replaced_keys
+            stored_keys = located.select(BATCH, FOLDER_MONTH, *change.key)
+            flagged = flag_keys(stored_keys, keys, change.key, _OUTGOING)
+        losses, thinned = _losses(flagged, change.key)
+        intact += [batch.without(losses) for batch in affected]
         if not thinned:
             return intact
 
@@ -272,26 +284,31 @@ class FolderTable(Table):
         if change.mode is WriteMode.RELOAD:
             rows = rows.where(~reloaded)
         else:
-            matched = outgoing.where(F.col(FOLDER).isin(*thinned))
-            few = sum(thinned.values()) <= MAX_BROADCAST_BYTES
-            rows = without_keys(rows, F.broadcast(matched) if few else matched, change.key)
+            if replaced_keys is None:
+                keys = with_keys(rows, keys, change.key)
+                losses = {folder: losses[folder] for folder in thinned}
+            few = sum(losses.values()) <= MAX_BROADCAST_BYTES
+            rows = without_keys(rows, F.broadcast(keys) if few else keys, change.key)
             in_month_order &= few
         by_month = rows if in_month_order else rows.hint("rebalance", incoming.month_column)
         return [*intact, self.stage(by_month, incoming.month_column, change.key)]
 
 
-def _losses(stored: DataFrame, outgoing: DataFrame) -> tuple[set[str], dict[str, int]]:
-    """The folders that lose rows, and those that also keep some, with the bytes of their losses."""
-    size = row_bytes(outgoing.drop(FOLDER))
-    balances = (
-        outgoing.select(FOLDER, F.lit(-1).alias("kept"), size.alias("size"))
-        .union(stored.select(FOLDER, F.lit(1), F.lit(None)))
-        .groupBy(FOLDER)
-        .agg(F.sum("kept"), F.sum("size").alias("size"))
-        .where("size IS NOT NULL")
+def _losses(flagged: DataFrame, key: Sequence[str]) -> tuple[dict[_Folder, int], set[_Folder]]:
+    """The folders that lose rows, with the bytes of those rows' keys, and those that keep some."""
+    summary = (
+        flagged.groupBy(BATCH, FOLDER_MONTH)
+        .agg(F.sum(F.when(F.col(_OUTGOING), row_bytes(flagged.select(*key)))), F.every(_OUTGOING))
         .collect()
     )
-    return {row[FOLDER] for row in balances}, {name: size for name, kept, size in balances if kept}
+    losses, emptied = {}, set()
+    for batch_id, month, size, loses_all in summary:
+        folder = (batch_id, str(month or NO_MONTH))
+        if size:
+            losses[folder] = size
+        if loses_all:
+            emptied.add(folder)
+    return losses, losses.keys() - emptied
 
 
 class FolderDestination(Destination):

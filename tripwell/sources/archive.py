@@ -65,9 +65,7 @@ def with_table_names(raw: DataFrame, category: Category) -> DataFrame:
 
 def merge_winners(trips: DataFrame) -> DataFrame:
     """The rows that a merge keeps, of trips under their common column names."""
-    # Spark sorts fastest when the first column decides most comparisons.
-    key = ("pickup_at", "dropoff_at", "vendor_id", "category")
-    return dedup_by_key(trips.where(has_key(TRIP_KEY)), key, ARRIVAL_ORDER)
+    return dedup_by_key(trips.where(has_key(TRIP_KEY)), (*TRIP_KEY, "category"), ARRIVAL_ORDER)
 
 
 class Archive:
