@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edit_distance, edited, prose, smallest_reachable
 from tests.support import rows_of
+from tripwell.llm import near_dedup
 from tripwell.llm.alignment import banded_edit_distance
 from tripwell.llm.components import connected_components
 from tripwell.llm.near_dedup import near_duplicate_classes
 from tripwell.llm.order_minhash import OrderMinHash
-from tripwell.llm.prefix_filter import pairs_across_classes
+from tripwell.llm.prefix_filter import pairs_across_classes, token_prefixes
 from tripwell.session import small_frame
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
@@ -65,6 +66,22 @@ def test_no_pair_of_a_crowded_bucket_is_lost(spark):
     assert all(classes[one] == classes[other] for one, other in together)
 
 
+def test_a_family_without_its_original_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared, verified = random.Random(6), [], near_dedup._verified
+    original = prose(rng, 80)
+    changed = [rng.randrange(4, 76) for _ in range(1500)]
+    texts = [[*original[:at], f"new{n}", *original[at + 1 :]] for n, at in enumerate(changed)]
+
+    def counting(pairs, **options):
+        compared.append(pairs.select("doc_id", "other_id").distinct().count())
+        return verified(pairs, **options)
+
+    # Only copies that were changed at nearby words are similar, but those links form one chain.
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    assert set(classes_of(spark, texts).values()) == {0}
+    assert len(compared) > 2 and sum(compared) < 50 * len(texts)
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     long = prose(rng, 100_000)
@@ -104,7 +121,8 @@ def test_the_prefix_filter_pairs_neither_boilerplate_nor_one_class(spark):
     pair = [(400, 400, range(-50, -10)), (401, 401, range(-51, -10))]
     rows = [(*ids, len(tokens), t) for *ids, tokens in one_class + framed + pair for t in tokens]
     sets = small_frame(spark, rows, "doc_id long, class_id long, size long, token long")
-    assert set(rows_of(pairs_across_classes(sets, Fraction(4, 5)))) == {(401, 400)}
+    prefixes = token_prefixes(sets, Fraction(4, 5))
+    assert set(rows_of(pairs_across_classes(prefixes, prefixes))) == {(401, 400)}
 
 
 @pytest.mark.parametrize("links_per_task", [150, 100_000])

@@ -5,24 +5,27 @@
    comparison per member however large the bucket is.
 3. A bucket whose other members then lie in one class is settled. The members of the remaining
    buckets go through an exact prefix filter, and the pairs that it leaves are verified too.
+   If these are many they come in waves, because each link spares all pairs between two classes.
 
 So no bucket is capped and none is expanded into all its pairs, yet any two similar documents that
 share a bucket end up in one class.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwell.llm.columns import uniform_hash
 from tripwell.llm.components import connected_components
 from tripwell.llm.documents import filter_by_id, identified_texts, kept_documents
 from tripwell.llm.order_minhash import SKETCH_TYPE, OrderMinHash
-from tripwell.llm.prefix_filter import pairs_across_classes
+from tripwell.llm.prefix_filter import estimate_pairs, pairs_across_classes, token_prefixes
 from tripwell.llm.tasks import text_function, text_slices
-from tripwell.session import materialize
+from tripwell.session import materialize, materialize_with
 
 
 def near_duplicate_classes(
@@ -46,20 +49,18 @@ def near_duplicate_classes(
     )
     postings = _shared_buckets(originals)
     candidates = materialize(filter_by_id(texts, postings.select("doc_id").distinct(), "left_semi"))
+    verify = partial(_verified, texts=candidates, hasher=hasher, threshold=similarity)
 
     spokes = _spokes(postings)
     shorter, longer = F.least("size", "other_size"), F.greatest("size", "other_size")
     alike = spokes.where(shorter * similarity.denominator >= longer * similarity.numerator)
-    components = connected_components(_verified(alike, candidates, hasher, similarity))
+    components = connected_components(verify(alike))
 
     kmers = text_function(spark, hasher.kmers, "array<long>")("text").alias("kmers")
     undecided = _undecided(_with_class(spokes, components)).join(candidates, "doc_id")
     sets = materialize(undecided.select("doc_id", "class_id", "size", kmers))
     elements = sets.withColumn("token", F.explode("kmers")).drop("kmers")
-    remaining = pairs_across_classes(elements, similarity)
-    late_links = _verified(remaining, candidates, hasher, similarity)
-    if not late_links.isEmpty():
-        components = connected_components(components.union(late_links))
+    components = _link_the_rest(token_prefixes(elements, similarity), components, verify)
 
     classes = _with_class(originals, components).select("digest", "class_id")
     kept = (F.col("doc_id") == F.col("class_id")).alias("kept")
@@ -101,6 +102,28 @@ def _undecided(spokes: DataFrame) -> DataFrame:
     return spokes.join(buckets, "bucket").select("doc_id", "class_id", "size").distinct()
 
 
+def _link_the_rest(
+    prefixes: DataFrame, components: DataFrame, verify: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Verify every possible pair that is not yet in one class when its turn comes.
+
+    A wave compares all documents with the next share of them, by hash. The first makes about as
+    many pairs as there are prefixes and each further one twice as many, until no share is left.
+    """
+    prefixes, budget = materialize_with(prefixes, F.count("*"))
+    done, draw = 0.0, uniform_hash("doc_id")
+    while budget and done < 1:
+        until = done + budget / max(estimate_pairs(prefixes), 1)
+        share = prefixes.where((draw >= done) & (draw < until))
+        links = verify(pairs_across_classes(prefixes, share))
+        if not links.isEmpty():
+            components = connected_components(components.union(links))
+            if until < 1:
+                prefixes = materialize(_with_class(prefixes.drop("class_id"), components))
+        done, budget = until, 2 * budget
+    return components
+
+
 def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.toDF("doc_id", "class_id"), "doc_id", "left")
     return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))

@@ -1,4 +1,9 @@
-"""An exact filter for similar sets in different classes, which never walks through a class."""
+"""An exact filter for similar sets in different classes, which never walks through a class.
+
+With all tokens in one order, rarest first, a pair can share no more than either side has left from
+its first common token on. Boilerplate comes last in that order and so pairs up nothing.
+See Xiao et al., "Efficient similarity joins for near duplicate detection", 2008.
+"""
 
 from fractions import Fraction
 
@@ -7,35 +12,16 @@ from pyspark.sql import functions as F
 
 from tripwell.session import materialize
 
-
-def pairs_across_classes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """`doc_id` and `other_id` of all pairs in different classes that may reach a Jaccard threshold.
-
-    `sets` has `doc_id`, `class_id`, `size` and `token`, one row per element. With all tokens in
-    one order, rarest first, a pair can share no more than either side has left from its first
-    common token on (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
-    Boilerplate comes last in that order and so pairs up nothing. A set first meets one summary per
-    token and class, and the members of a class only if that summary leaves a chance.
-    """
-    prefixes = materialize(_prefixes(sets, threshold))
-    # Each pair is found from its larger side, so only tokens that admit a larger set are indexed.
-    indexed = prefixes.where("reach >= size").toDF(
-        "token", "other_id", "other_class", "other_size", "other_reach"
-    )
-    summaries = indexed.groupBy("token", "other_class").agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
-    sizes_fit = "other_size <= least(size, reach) AND size <= other_reach"
-    feasible = f"class_id != other_class AND {sizes_fit}"
-    visits = prefixes.join(summaries, "token").where(feasible).drop("other_size", "other_reach")
-    pairs = visits.join(indexed, ["token", "other_class"]).where(feasible)
-    return pairs.where("other_size < size OR other_id < doc_id").select("doc_id", "other_id")
+# Each pair is found from its larger side, so only tokens that admit a larger set are indexed.
+_IS_INDEXED = "reach >= size"
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The tokens that can be a pair's first; `reach` is the largest set that they could match.
+def token_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The tokens that can be the first common one of a pair that reaches a Jaccard threshold.
 
-    Tokens that only one class has are taken as the rarest, so they need no rank.
+    `sets` has `doc_id`, `class_id`, `size` and `token`, one row per element. The added `reach` is
+    the largest set that the token could match. Tokens that only one class has are taken as the
+    rarest, so they need no rank. The result stays valid when classes merge.
     """
     frequencies = sets.groupBy("token").agg(
         F.count("*").alias("frequency"), (F.min("class_id") < F.max("class_id")).alias("crosses")
@@ -50,3 +36,29 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(F.col("tokens_left") * below >= F.col("size") * above)
         .select("token", "doc_id", "class_id", "size", reach)
     )
+
+
+def pairs_across_classes(prefixes: DataFrame, others: DataFrame) -> DataFrame:
+    """`doc_id` and `other_id` of all possible pairs whose smaller side is among `others`.
+
+    `others` are some documents' rows of `prefixes`. A set first meets one summary per token and
+    class, and the members of a class only if that summary leaves a chance.
+    """
+    indexed = others.where(_IS_INDEXED).select("token", "doc_id", "class_id", "size", "reach")
+    indexed = indexed.toDF("token", "other_id", "other_class", "other_size", "other_reach")
+    summaries = indexed.groupBy("token", "other_class").agg(
+        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+    )
+    sizes_fit = "other_size <= least(size, reach) AND size <= other_reach"
+    feasible = f"class_id != other_class AND {sizes_fit}"
+    visits = prefixes.join(summaries, "token").where(feasible).drop("other_size", "other_reach")
+    pairs = visits.join(indexed, ["token", "other_class"]).where(feasible)
+    return pairs.where("other_size < size OR other_id < doc_id").select("doc_id", "other_id")
+
+
+def estimate_pairs(prefixes: DataFrame) -> float:
+    """About how many rows `pairs_across_classes` would make of all prefixes, from counts alone."""
+    members = F.col("count").cast("double")
+    per_class = prefixes.where(_IS_INDEXED).groupBy("token", "class_id").count()
+    across = ((F.sum(members) ** 2 - F.sum(members**2)) / 2).alias("pairs")
+    return per_class.groupBy("token").agg(across).agg(F.sum("pairs")).first()[0] or 0.0
