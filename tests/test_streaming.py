@@ -13,7 +13,7 @@ from tripwell.feed import FHV
 from tripwell.session import small_frame
 from tripwell.streaming.batches import drain
 from tripwell.streaming.files import load_arriving_files
-from tripwell.streaming.readers import file_reader
+from tripwell.streaming.readers import file_reader, read_raw_stream
 from tripwell.streaming.rows import (
     append_to_folder,
     append_unseen,
@@ -139,6 +139,7 @@ def test_arriving_files_load_once_each_with_their_own_schema(spark, publisher, f
     keyless = folders.table("lake", "keyless").read()
     assert rows_of(keyless, "riders", "fee") == [(1.5, 2), (1.0, None)]
     assert folders.table("lake", "keyed").read().count() == 3
+    assert folders.table("lake", "keyed").unused_folders() == []
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 500])
@@ -166,3 +167,12 @@ def test_an_empty_file_stops_the_stream_until_it_is_repaired(publisher, folders,
     publisher.put("keyless", "2023-01", v=[1])
     drain(load_arriving_files(publisher.source, folders, "lake", checkpoint))
     assert rows_of(folders.table("lake", "keyless").read(), "v") == [(1,)]
+
+
+def test_a_paced_stream_works_off_a_backlog_in_several_batches(spark, tmp_path, checkpoint):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "table")
+    spark.range(30, numPartitions=3).toDF("row_id").write.parquet(inbox)
+    stream = read_raw_stream(spark, FHV, inbox, bytes_per_batch=1)
+    drain(append_to_folder(stream, FHV, folder, checkpoint))
+    assert len(list(Path(checkpoint).glob("commits/[0-9]*"))) == 3
+    assert spark.read.parquet(folder).count() == 30

@@ -66,7 +66,12 @@ def load_arriving_files(
             category = feed.category(files[0].category)
             return stage_category(inbox, destination, request, load, category, files)
 
-        for staged in run_concurrently(spark, stage, route_by_category(sorted(arrived)).values()):
+        unpublished = (
+            files
+            for name, files in route_by_category(sorted(arrived)).items()
+            if not destination.table(dataset, name).has_applied(write_id)
+        )
+        for staged in run_concurrently(spark, stage, unpublished):
             staged.publish(destination, dataset)
             logger.info("Batch %d of %s: %s", load.load_no, dataset, staged.report)
 
