@@ -273,7 +273,7 @@ class FolderTable(Table):
             keys = self.scan(incoming) if replaced_keys is None else replaced_keys
             stored_keys = located.select(BATCH, FOLDER_MONTH, *change.key)
             flagged = flag_keys(stored_keys, keys, change.key, _OUTGOING)
-        losses, thinned = _losses(flagged, change.key)
+        losses, thinned = _losses(flagged)
         intact += [batch.without(losses) for batch in affected]
         if not thinned:
             return intact
@@ -294,11 +294,12 @@ class FolderTable(Table):
         return [*intact, self.stage(by_month, incoming.month_column, change.key)]
 
 
-def _losses(flagged: DataFrame, key: Sequence[str]) -> tuple[dict[_Folder, int], set[_Folder]]:
+def _losses(flagged: DataFrame) -> tuple[dict[_Folder, int], set[_Folder]]:
     """The folders that lose rows, with the bytes of those rows' keys, and those that keep some."""
+    key_bytes = row_bytes(flagged.drop(BATCH, FOLDER_MONTH, _OUTGOING))
     summary = (
         flagged.groupBy(BATCH, FOLDER_MONTH)
-        .agg(F.sum(F.when(F.col(_OUTGOING), row_bytes(flagged.select(*key)))), F.every(_OUTGOING))
+        .agg(F.sum(F.when(F.col(_OUTGOING), key_bytes)), F.every(_OUTGOING))
         .collect()
     )
     losses, emptied = {}, set()
