@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import product
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 from tripwell.llm.character_model import CharacterModel, fit_character_model
-from tripwell.llm.deobfuscation import Deobfuscator, lattice, viterbi
+from tripwell.llm.deobfuscation import LEETSPEAK, Deobfuscator, lattice, viterbi
 from tripwell.llm.toxicity import fit_toxicity_model, score_toxicity
 from tripwell.session import small_frame
 
@@ -28,6 +29,10 @@ DISGUISES = {
     "iddiot": "idiot",
     "id*ot": "idiot",
     "l 0 s 3 r": "loser",
+    "lo0o0o$5ser": "loser",
+    "s.t.u.u.u.p.1.i.!.d": "stupid",
+    "(id iot!)": "idiot",
+    "s t u p i d  l o s e r": "stupid loser",
 }
 
 
@@ -77,9 +82,10 @@ def test_plain_words_and_numbers_are_left_alone(spelling):
 def test_viterbi_finds_the_cheapest_of_all_paths(spelling, token):
     costs = {}
     for path in product(*lattice(token)):
-        written, spelled, channel = zip(*path)
-        cost = sum(channel) + spelling.extend(spelling.start, "".join(spelled))[1]
-        costs.setdefault("".join(written).strip(), []).append(cost)
+        written, spelled, channel, after = zip(*path)
+        if all("".join(spelled[:step]).endswith(letter) for step, letter in enumerate(after)):
+            cost = sum(channel) + spelling.extend(spelling.start, "".join(spelled))[1]
+            costs.setdefault(" ".join("".join(written).split()), []).append(cost)
     cheapest = min(map(min, costs.values()))
     assert min(costs[viterbi(lattice(token), spelling)]) == pytest.approx(cheapest)
 
@@ -91,6 +97,49 @@ def test_character_probabilities_sum_to_one():
         assert sum(model.probability(context + each) for each in alphabet) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams", [40, 100_000])
+def test_a_pruned_model_has_exact_counts_and_loses_no_probability(spark, max_grams):
+    words = prose(random.Random(4), 300)
+    model = fit_character_model(documents(spark, enumerate(words)), max_grams=max_grams)
+    grams = Counter(
+        f" {word} "[start:end]
+        for word in words
+        for end in range(2, len(word) + 3)
+        for start in range(max(end - 6, 0), end)
+    )
+    commonest = sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:max_grams]
+    expected = CharacterModel(6, {gram: grams[gram] for gram in commonest})
+    assert list(map(model.probability, grams)) == list(map(expected.probability, grams))
+    for context in (" ", "e", "ste", " dor"):
+        assert sum(model.probability(context + chr(n)) for n in range(1000)) == pytest.approx(1)
+
+
+def test_a_true_double_letter_survives_a_commoner_single_one(spark):
+    text = "tables cables fables " * 1000 + "worthless " * 3
+    decoder = Deobfuscator(fit_character_model(documents(spark, [(1, text)])))
+    restored = decoder.texts(pa.array(["worthless", "w0rthl3$$", "worthlessssss", "tablessss"]))
+    assert restored.to_pylist() == ["worthless", "worthless", "worthless", "tables"]
+
+
+def test_unseen_prose_is_restored_from_mixed_disguises(spelling):
+    rng = random.Random(5)
+
+    def disguise(letter):
+        signs = [sign for sign, letters in LEETSPEAK.items() if letter in letters and sign != "*"]
+        times = 4 if rng.random() < 0.1 else 1
+        return "".join(rng.choices([*signs, *letter * 3], k=times))
+
+    words = [word for word in prose(rng, 1500) if len(word) > 3]
+    disguised = pa.array("".join(map(disguise, word)) for word in words)
+    restored = Deobfuscator(spelling).texts(disguised).to_pylist()
+    assert sum(map(str.__eq__, restored, words)) > 0.97 * len(words)
+
+
+def test_words_are_never_joined_across_texts(spelling):
+    texts = ["id", "iot", "f", "o", "o", "l"]
+    assert Deobfuscator(spelling).texts(pa.array(texts)).to_pylist() == texts
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     _, texts, toxic = zip(*labelled(2, 200))
     assert tuple(int(score >= 0.3) for score in scores(spark, model, texts)) == toxic

@@ -4,6 +4,9 @@ import math
 from collections import Counter
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,57 +17,99 @@ BREAK = " "
 _PLAIN_WORD = r"(?<!\S)[\p{L}\p{M}]++(?=[.,;:?]?(?!\S))"
 # A character that the corpus never shows is taken to be one of this many.
 _ALPHABET_SIZE = 1000
-_REMEMBERED_COSTS = 300_000
+_REMEMBERED_STEPS = 300_000
 
 
 class CharacterModel:
-    """Witten-Bell interpolation over n-gram counts. Words start from a context of breaks."""
+    """Witten-Bell interpolation over the `counts` of n-grams up to `order` characters long.
 
-    def __init__(self, order: int, counts: Mapping[str, int]):
-        self.start = BREAK * (order - 1)
-        self._counts, self._uses, self._followers = Counter(), Counter(), Counter()
-        self._costs: dict[str, float] = {}
+    Words begin and end with a break. Rare n-grams may be missing from `counts`: what their context
+    has been seen beyond its listed followers is shared out by the next shorter context. The
+    counts of some whole `words` tell which spaces are worth doubting.
+    """
+
+    start = BREAK
+
+    def __init__(
+        self, order: int, counts: Mapping[str, int], words: Mapping[str, int] | None = None
+    ):
+        self._order, self._counts = order, dict(counts)
+        self._words = pa.array(list(words or {}), pa.string())
+        times = list((words or {}).values())
+        self._word_counts = np.array([*times, min(times, default=1)])
+        self._steps: dict[str, tuple[str, float]] = {}
+        listed, followers = Counter(), Counter()
         for gram, count in counts.items():
-            for skipped in range(order):
-                self._counts[gram[skipped:]] += count
-        for gram, count in self._counts.items():
-            self._uses[gram[:-1]] += count
-            self._followers[gram[:-1]] += 1
+            listed[gram[:-1]] += count
+            followers[gram[:-1]] += 1
+        # By context: the weight that it hands to the shorter context, and its whole weight.
+        self._contexts: dict[str, tuple[int, int]] = {}
+        for context, count in listed.items():
+            total = max(count, self._counts.get(context, 0)) + followers[context]
+            self._contexts[context] = (total - count, total)
 
     def probability(self, gram: str) -> float:
         """Of the last character after the ones before it."""
         shorter = self.probability(gram[1:]) if len(gram) > 1 else 1 / _ALPHABET_SIZE
-        if not (followers := self._followers[gram[:-1]]):
-            return shorter
-        return (self._counts[gram] + followers * shorter) / (self._uses[gram[:-1]] + followers)
+        handed_down, total = self._contexts.get(gram[:-1], (1, 1))
+        return (self._counts.get(gram, 0) + handed_down * shorter) / total
 
     def extend(self, context: str, characters: str) -> tuple[str, float]:
-        """The context after some characters, and their cost in nats. A second break is free."""
+        """The context after some characters, and their cost in nats. A second break is free.
+
+        A context is cut to what the model knows of it, but always ends in the last character.
+        """
         total = 0.0
         for character in characters:
-            if character != BREAK or context != self.start:
-                gram = context + character
-                total += self._costs.get(gram) or self._new_cost(gram)
-                context = self.start if character == BREAK else gram[1:]
+            gram = context + character
+            context, cost = self._steps.get(gram) or self._new_step(gram)
+            total += cost
         return context, total
 
-    def _new_cost(self, gram: str) -> float:
-        if len(self._costs) >= _REMEMBERED_COSTS:
-            self._costs.clear()
-        return self._costs.setdefault(gram, -math.log(self.probability(gram)))
+    def word_counts(self, words: pa.Array) -> np.ndarray:
+        """How often the corpus has each word. An unlisted one counts as the rarest listed one."""
+        return self._word_counts[pc.index_in(words, self._words).fill_null(-1).to_numpy()]
+
+    def _new_step(self, gram: str) -> tuple[str, float]:
+        if len(self._steps) >= _REMEMBERED_STEPS:
+            self._steps.clear()
+        context = self.start if gram[-1] == BREAK else gram[1 - self._order :]
+        while len(context) > 1 and context not in self._contexts:
+            context = context[1:]
+        cost = 0.0 if gram == 2 * BREAK else -math.log(self.probability(gram))
+        return self._steps.setdefault(gram, (context, cost))
 
 
 def fit_character_model(
-    docs: DataFrame, *, order: int = 4, max_grams: int = 100_000
+    docs: DataFrame, *, order: int = 6, max_grams: int = 100_000, max_words: int = 20_000
 ) -> CharacterModel:
-    """Count n-grams over the plainly written words of all texts. No labels are needed.
+    """Count n-grams of every length over the plainly written words of all texts, without labels.
 
-    The model keeps the `max_grams` most frequent n-grams, which bounds what is collected and
-    broadcast. It prices the others by backing off.
+    The model lists the `max_grams` most frequent n-grams and the `max_words` most frequent words,
+    which bounds what is collected and broadcast. No occurrence is lost by that: a rarer n-gram
+    still counts in its shorter ones, which price it.
     """
+    if order < 2:
+        raise ValueError("the order must be 2 or more")
     found = F.regexp_extract_all(F.lower(whole_text()), F.lit(_PLAIN_WORD), 0)
-    words = docs.select(F.explode(found).alias("word")).groupBy("word").count()
-    padded = F.concat(F.lit(BREAK * (order - 1)), "word", F.lit(BREAK))
-    gram = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order}}})).")))
-    grams = words.select(gram.alias("gram"), "count").groupBy("gram").agg(F.sum("count").alias("n"))
-    return CharacterModel(order, dict(grams.orderBy(F.desc("n"), "gram").take(max_grams)))
+    words = docs.select(F.explode(found).alias("text")).groupBy("text").count()
+
+    def counted(rows: DataFrame, pattern: str) -> DataFrame:
+        parts = rows.withColumn("text", F.explode(F.regexp_extract_all("text", F.lit(pattern))))
+        return parts.groupBy("text").agg(F.sum("count").alias("count"))
+
+    def commonest(rows: DataFrame, limit: int, is_word: bool) -> DataFrame:
+        ranked = rows.orderBy(F.desc("count"), F.length("text"), "text")
+        return ranked.limit(limit).withColumn("is_word", F.lit(is_word))
+
+    padded = words.withColumn("text", F.concat(F.lit(BREAK * (order - 1)), "text", F.lit(BREAK)))
+    longest = counted(padded, f"(?=(.{{{order}}})).")
+    # Every ending of those, but for the ones that begin with more than one break.
+    grams = counted(longest, "(?!  )(?=(.+)).")
+    # Asking for both at once lets them share the shuffle of the words.
+    listed = commonest(grams, max_grams, False).union(commonest(words, max_words, True)).collect()
+    return CharacterModel(
+        order,
+        {text: count for text, count, is_word in listed if not is_word},
+        {text: count for text, count, is_word in listed if is_word},
+    )

@@ -7,6 +7,7 @@ cost plus the character model's cost is least. A plain word has one path and nee
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,56 +45,91 @@ LEETSPEAK = {
 _CLAUSE_MARKS = ",;:?"
 # Punctuation around a word that never stands for a letter.
 _OPENING, _CLOSING = "\"'[", "\"']).,;:?"
+# Unless they stand for letters, these signs are rare beside a word, and these inside one.
+_RARE_BESIDE, _RARE_INSIDE = "$+@|", "!("
 
 # What the channel charges, in nats.
 _SUBSTITUTION = 2.5
 _INSERTED_SEPARATOR = 1.0
 _INSERTED_CLAUSE_MARK = 5.0
 _SIGN_BETWEEN_WORDS = 2.0
-_DIGIT_BESIDE_LETTER = 6.0
+_LOST_WORD_GAP = 2.0
+_RARE_SIGN = 5.0
+_DIGIT_BESIDE_LETTER = 7.0
 _DOUBLED_LETTER = 5.0
-_STRETCHED_LETTER = 1.0
+_STRETCHED_LETTER = 0.5
 
 _LETTER = regex.compile(r"[\p{L}\p{M}]")
 _NUMBER = regex.compile(r"\p{N}+")
-# A step of the lattice is a stretch of undoubled letters, which reads only one way, or else a run
-# of one letter, three or more of one sign, or any other character.
-_STEP = regex.compile(
-    r"((?:([\p{L}\p{M}])(?!\2))++)|(([\p{L}\p{M}])\4++|(\D)\5{2,}+|.)", regex.DOTALL
-)
+# From a token's first letter or digit to its last.
+_BODY = regex.compile(r"[\p{L}\p{M}\p{N}](?:.*[\p{L}\p{M}\p{N}])?|$", regex.DOTALL)
 _LONE_CHARACTER = r"^[\"'(]*[\pL\pN!$@][\"').,;:?!]*$"
-_SHORTEST_SPACED_WORD = 3
+# A space is doubted if the word without it is this many times commoner than one of its halves.
+_SPLIT_WORD_ODDS = 8
 _REMEMBERED_TOKENS = 1 << 18
 
-# One way to read a step: what is written down, what the model sees, and the channel's cost.
-Reading = tuple[str, str, float]
+
+class Reading(NamedTuple):
+    """One way to read a step, which is open only to paths that end in `after`."""
+
+    written: str
+    seen_by_model: str
+    channel_cost: float
+    after: str = ""
 
 
 def lattice(token: str) -> Iterator[Sequence[Reading]]:
-    """The readings of each step of a lower-case token, and of its end."""
-    steps = _STEP.findall(token)
-    for index, (plain, _, step, _, _) in enumerate(steps):
-        yield ((plain, plain, 0.0),) if plain else _readings(step, 0 < index < len(steps) - 1)
-    yield (("", BREAK, 0.0),)
-
-
-@lru_cache(maxsize=4096)
-def _readings(step: str, inside: bool) -> Sequence[Reading]:
-    character = step[0]
-    if _LETTER.match(character):
-        if len(step) > 2:
-            return [(character * n, character * n, _STRETCHED_LETTER) for n in (1, 2)]
-        return [(step, step, 0.0), (character, character, _DOUBLED_LETTER)]
-    letters = [letter * n for letter in LEETSPEAK.get(character, "") for n in (1, 2)[: len(step)]]
-    substituted = [(each, each, _SUBSTITUTION * min(len(step), 2)) for each in letters]
+    """The readings of each step of a lower-case token, and of its end.
+
+    A step is one character, or a stretch of letters that reads only one way. A character may
+    repeat the letter before it in any disguise and across separators, as in `s.t.u.u.p.1.i.d`.
+    """
+    first, end = _BODY.search(token).span()
+    meanings = list(map(_letters, token))
+    sounds, place, plain_from = ["", "", *filter(None, meanings), ""], 1, 0
+    for index, (character, letters) in enumerate(zip(token, meanings)):
+        place += bool(letters)
+        if letters == character and character not in sounds[place - 1]:
+            continue
+        if plain := token[plain_from:index]:
+            yield (Reading(plain, plain, 0.0),)
+        plain_from = index + 1
+        repeats = _repeats(character, sounds[place - 1], sounds[place - 2] + sounds[place + 1])
+        alternating = character in (token[index - 2 : index - 1], token[index + 2 : index + 3])
+        yield _readings(character, first <= index < end, alternating) + repeats
+    yield (Reading(token[plain_from:], token[plain_from:] + BREAK, 0.0),)
+
+
+@lru_cache(maxsize=1 << 14)
+def _letters(character: str) -> str:
+    """The letters that a character may stand for."""
+    return character if _LETTER.match(character) else LEETSPEAK.get(character, "")
+
+
+@lru_cache(maxsize=1 << 14)
+def _readings(character: str, inside: bool, alternating: bool) -> tuple[Reading, ...]:
+    """A sign that is `alternating` with single characters most likely spaces a word out."""
+    if _letters(character) == character:
+        return (Reading(character, character, 0.0),)
+    substituted = [Reading(letter, letter, _SUBSTITUTION) for letter in _letters(character)]
     if character.isalnum():
-        return [(step, BREAK, _DIGIT_BESIDE_LETTER), *substituted]
-    if not inside:
-        return [(BREAK, BREAK, 0.0), *substituted]
+        return Reading(character, BREAK, _DIGIT_BESIDE_LETTER), *substituted
     if character in _CLAUSE_MARKS:
-        return [(BREAK, BREAK, 0.0), ("", "", _INSERTED_CLAUSE_MARK)]
-    inserted = ("", "", _INSERTED_SEPARATOR)
-    return [(BREAK, BREAK, _SIGN_BETWEEN_WORDS), inserted, *substituted]
+        return Reading(BREAK, BREAK, 0.0), Reading("", "", _INSERTED_CLAUSE_MARK)
+    rarity = _RARE_SIGN * (character in _RARE_BESIDE or inside and character in _RARE_INSIDE)
+    if not inside:
+        return Reading(BREAK, BREAK, rarity), *substituted
+    parting = Reading(BREAK, BREAK, _SIGN_BETWEEN_WORDS + rarity + _LOST_WORD_GAP * alternating)
+    return parting, Reading("", "", _INSERTED_SEPARATOR + rarity), *substituted
+
+
+@lru_cache(maxsize=1 << 14)
+def _repeats(character: str, before: str, further: str) -> tuple[Reading, ...]:
+    """Readings as a repeat of one of the letters `before`: cheap if a `further` one is alike."""
+    disguise = 0.0 if _letters(character) == character else _SUBSTITUTION
+    costs = {True: disguise + _STRETCHED_LETTER, False: disguise + _DOUBLED_LETTER}
+    repeated = (letter for letter in _letters(character) if letter in before)
+    return tuple(Reading("", "", costs[letter in further], letter) for letter in repeated)
 
 
 def viterbi(steps: Iterator[Sequence[Reading]], model: CharacterModel) -> str:
@@ -102,17 +138,18 @@ def viterbi(steps: Iterator[Sequence[Reading]], model: CharacterModel) -> str:
     for readings in steps:
         extended = {}
         for context, (so_far, trail) in paths.items():
-            for written, spelled, channel_cost in readings:
-                following, model_cost = model.extend(context, spelled)
-                cost = so_far + channel_cost + model_cost
-                if following not in extended or cost < extended[following][0]:
-                    extended[following] = (cost, (trail, written))
+            for written, seen_by_model, channel_cost, after in readings:
+                if context.endswith(after):
+                    following, model_cost = model.extend(context, seen_by_model)
+                    cost = so_far + channel_cost + model_cost
+                    if following not in extended or cost < extended[following][0]:
+                        extended[following] = (cost, (trail, written))
         paths = extended
     pieces, (_, trail) = [], paths[model.start]
     while trail:
         trail, written = trail
         pieces.append(written)
-    return "".join(reversed(pieces)).strip()
+    return BREAK.join("".join(reversed(pieces)).split())
 
 
 class Deobfuscator:
@@ -125,7 +162,8 @@ class Deobfuscator:
         return self.words(texts).joined()
 
     def words(self, texts: pa.Array) -> Words:
-        tokens = _join_spaced_words(split_words(pc.utf8_lower(texts)))
+        tokens = split_words(pc.utf8_lower(texts))
+        tokens = _joined_at(tokens, _between_lone_characters(tokens) | self._inside_words(tokens))
         bare = pc.utf8_rtrim(pc.utf8_ltrim(tokens.vocabulary, _OPENING), _CLOSING)
         suspicious = _is_suspicious(bare)
         decoded = map(self._remembered, bare.filter(suspicious).to_numpy(zero_copy_only=False))
@@ -138,6 +176,17 @@ class Deobfuscator:
             return " ".join(_NUMBER.findall(token))
         return viterbi(lattice(token), self.model)
 
+    def _inside_words(self, tokens: Words) -> np.ndarray:
+        """For each two neighbours, whether they are much commoner as one word, like `id iot`."""
+        heads = pc.utf8_ltrim(tokens.vocabulary, _OPENING + "(")
+        tails = pc.utf8_rtrim(tokens.vocabulary, _CLOSING + "!")
+        left, right, count = tokens.codes[:-1], tokens.codes[1:], self.model.word_counts
+        together = count(pc.binary_join_element_wise(heads.take(left), tails.take(right), ""))
+        apart = np.minimum(count(heads)[left], count(tails)[right])
+        lettered = pc.match_substring_regex(heads, r"\pL").to_numpy(zero_copy_only=False)
+        doubted = lettered[left] & lettered[right] & (together > _SPLIT_WORD_ODDS * apart)
+        return doubted & (np.diff(tokens.owners) == 0)
+
     @cached_property
     def _remembered(self):
         return lru_cache(_REMEMBERED_TOKENS)(self.restore)
@@ -161,14 +210,19 @@ def _is_suspicious(tokens: pa.Array) -> np.ndarray:
     return suspicious
 
 
-def _join_spaced_words(tokens: Words) -> Words:
-    """Make each run of lone characters one token, so that the lattice can drop its spaces."""
+def _between_lone_characters(tokens: Words) -> np.ndarray:
+    """For each two neighbours, whether they belong to a run of three or more lone characters."""
     matches = pc.match_substring_regex(tokens.vocabulary, _LONE_CHARACTER)
     lone = matches.to_numpy(zero_copy_only=False)[tokens.codes]
-    goes_on = lone[:-1] & lone[1:] & (np.diff(tokens.owners) == 0)
-    runs = np.flatnonzero(np.diff(goes_on, prepend=False, append=False)).reshape(-1, 2) + (0, 1)
-    codes, kept, joined = tokens.codes.copy(), np.ones(len(lone), bool), []
-    for start, stop in runs[runs[:, 1] - runs[:, 0] >= _SHORTEST_SPACED_WORD]:
+    both = np.pad(lone[:-1] & lone[1:] & (np.diff(tokens.owners) == 0), 1)
+    return both[1:-1] & (both[:-2] | both[2:])
+
+
+def _joined_at(tokens: Words, doubted: np.ndarray) -> Words:
+    """Take the `doubted` spaces into the tokens around them, so that the lattice can drop them."""
+    runs = np.flatnonzero(np.diff(doubted, prepend=False, append=False)).reshape(-1, 2) + (0, 1)
+    codes, kept, joined = tokens.codes.copy(), np.ones(len(tokens.codes), bool), []
+    for start, stop in runs:
         codes[start], kept[start + 1 : stop] = len(tokens.vocabulary) + len(joined), False
         joined.append(" ".join(tokens.vocabulary.take(tokens.codes[start:stop]).to_pylist()))
     vocabulary = pa.concat_arrays([tokens.vocabulary, pa.array(joined, tokens.vocabulary.type)])
