@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
@@ -77,6 +78,22 @@ def test_huge_conversations_come_in_bounded_parts_that_lose_no_turn(spark):
     assert said(1) == sorted(said(2)) == list(range(0, 300, 2))
 
 
+@pytest.mark.parametrize(
+    "first, step, repeats", [(-2, 1, 1), (1022, 1, 1), (-(2**63), 2**61, 1), (0, 1, 1000)]
+)
+def test_a_short_conversation_stays_whole_however_numbered_or_repeated(spark, first, step, repeats):
+    rows = [(id, first + step * turn, *said) for id, turn, *said in GROUP_CHAT] * repeats
+    assert rows_of(rotated(spark, rows)) == rows_of(rotated(spark, GROUP_CHAT))
+
+
+@pytest.mark.parametrize("first, step", [(1_700_000_000_000, 60_000), (-(2**63), 2**56)])
+def test_gaps_in_the_numbering_do_not_shorten_the_parts(spark, first, step):
+    rows = [(1, first + step * turn if turn else None, "bo", f"{turn}") for turn in range(160)]
+    examples = sorted(rotated(spark, rows, turns_per_part=16).collect())
+    assert [(each.part, each.n_turns) for each in examples] == [(part, 16) for part in range(10)]
+    assert sum(map(trained_on, examples), []) == [f"{turn}<|im_end|>" for turn in range(160)]
+
+
 def test_an_empty_table_and_the_plan(spark):
     assert rows_of(rotated(spark, [])) == []
     assert "Python" not in plan_of(rotated(spark, GROUP_CHAT))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tripwell.llm.columns import lane
 from tripwell.operators.joins import broadcast_if_small
+from tripwell.operators.ranking import running_total
+from tripwell.session import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 # The ChatML markers around a message.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
+_BEFORE_ALL_TURNS = -(1 << 63)
 
 
 def rotate_perspectives(
@@ -28,8 +31,9 @@ def rotate_perspectives(
     `end` in characters from 0 of what the speaker says, end marker included; `turn_mask`, which
     says for every message whether it is the speaker's; `n_turns` and `n_loss_chars`.
 
-    No task gathers much more than `turns_per_part` turns. A longer conversation comes in parts,
-    each rendered for those who speak in it; ordered by `part_start` and `slice` they hold every
+    No task gathers much more than twice `turns_per_part` turns. Only a conversation with more
+    than `turns_per_part` different turns comes in parts, however they are numbered. Each part is
+    rendered for those who speak in it; ordered by `part` and `slice`, both from 0, they hold every
     turn. Only a turn number that is crowded with different rows has more than one slice.
     """
     name = F.trim(F.regexp_replace(F.col(speaker_column).cast("string"), r"\s+", " "))
@@ -39,7 +43,7 @@ def rotate_perspectives(
         F.nullif(name, F.lit("")).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    key = ["conv_id", "part_start", "slice"]
+    key = ["conv_id", "part", "slice"]
     ordered = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
     parts = _with_parts(rows, turns_per_part).groupBy(*key).agg(ordered)
     participants = F.filter(F.array_distinct("turns.speaker"), lambda speaker: speaker != SYSTEM)
@@ -59,19 +63,41 @@ def rotate_perspectives(
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Cut conversations by turn number, and more finely where rows share their numbers."""
-    turn = F.zeroifnull("turn")
-    blocked = rows.withColumn("block", turn - F.pmod(turn, F.lit(turns_per_part)))
-    slices = F.ceil(F.count("*") / turns_per_part).alias("slices")
-    crowded = blocked.groupBy("conv_id", "block").agg(slices).where("slices > 2")
-    return blocked.join(broadcast_if_small(crowded), ["conv_id", "block"], "left").withColumns(
-        {
-            "part_start": F.when(F.isnull("slices"), F.col("block")).otherwise(turn),
-            "slice": F.zeroifnull(lane(F.col("slices"), "speaker", "text")),
-        }
+    """Add each turn's `part`, by the count of turns before its number, and its `slice`."""
+    numbers, count = _numbers_of_long_conversations(rows, turns_per_part), F.col("count")
+    ranked = running_total(numbers, ["conv_id"], ["number"], F.col("stretch"), count, "rank")
+    places = ranked.select(
+        "conv_id",
+        "number",
+        F.floor((F.col("rank") - count) / turns_per_part).alias("part"),
+        F.ceil(count / turns_per_part).alias("slices"),
+    )
+    places = broadcast_if_small(materialize(places))
+    placed = rows.withColumn("number", _number()).join(places, ["conv_id", "number"], "left")
+    spread = lane(F.col("slices"), "speaker", "text")
+    return placed.withColumns({"part": F.zeroifnull("part"), "slice": F.zeroifnull(spread)})
+
+
+def _numbers_of_long_conversations(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn `number` with its `count` of different turns and the `stretch` that it lies in.
+
+    Conversations with too few rows for a second part need no ranks, and no text is shuffled.
+    """
+    extent = (F.min("turn").alias("first"), F.max("turn").alias("last"))
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("size"), *extent)
+    long = broadcast_if_small(materialize(sizes.where(F.col("size") > turns_per_part)))
+    stretch = F.zeroifnull(F.width_bucket("turn", "first", "last", F.ceil(F.sqrt("size"))))
+    return materialize(
+        rows.join(long, "conv_id")
+        .groupBy("conv_id", _number().alias("number"), stretch.alias("stretch"))
+        .agg(F.count_distinct(F.xxhash64("speaker", "text")).alias("count"))
     )
 
 
+def _number() -> Column:
+    return F.coalesce("turn", F.lit(_BEFORE_ALL_TURNS))
+
+
 def _message(turn: Column, perspective: Column) -> Column:
     def defused(text: Column) -> Column:
         return F.replace(text, F.lit("<|"), F.lit("< |"))
