@@ -2,9 +2,10 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose
@@ -32,6 +33,7 @@ DISGUISES = {
     "lo0o0o$5ser": "loser",
     "s.t.u.u.u.p.1.i.!.d": "stupid",
     "(id iot!)": "idiot",
+    "**#l0ser**": "loser",
     "s t u p i d  l o s e r": "stupid loser",
 }
 
@@ -90,6 +92,16 @@ def test_viterbi_finds_the_cheapest_of_all_paths(spelling, token):
     assert min(costs[viterbi(lattice(token), spelling)]) == pytest.approx(cheapest)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("idotfl😀", min_size=2, max_size=7), max_size=5))
+def test_pricing_in_bulk_changes_no_reading(spelling, words):
+    decoder, words = Deobfuscator(spelling), [*words, "fool", "iddiot"]
+    assert decoder.texts(pa.array(words)).to_pylist() == list(map(decoder.restore, words))
+    characters = np.array(list(map(ord, " ".join([*words, ""]))), np.uint32)
+    one_by_one = [spelling.extend(spelling.start, f"{word} ")[1] for word in words]
+    assert spelling.word_costs(characters) == pytest.approx(one_by_one)
+
+
 def test_character_probabilities_sum_to_one():
     model = CharacterModel(2, {" a": 3, "ab": 2, "a ": 1, "b ": 2})
     alphabet = list(map(chr, range(1000)))

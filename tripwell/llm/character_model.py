@@ -3,8 +3,10 @@
 import math
 from collections import Counter
 from collections.abc import Mapping
+from functools import cached_property, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ _PLAIN_WORD = r"(?<!\S)[\p{L}\p{M}]++(?=[.,;:?]?(?!\S))"
 # A character that the corpus never shows is taken to be one of this many.
 _ALPHABET_SIZE = 1000
 _REMEMBERED_STEPS = 300_000
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 class CharacterModel:
@@ -66,10 +69,30 @@ class CharacterModel:
             total += cost
         return context, total
 
+    def word_costs(self, characters: np.ndarray) -> np.ndarray:
+        """What `extend` charges for many words, given as code points with a break after each."""
+        index, counts, handed_down, totals = self._tables
+        hashes, probability = np.zeros(len(characters), np.uint64), 1 / _ALPHABET_SIZE
+        contexts = index.get_indexer(hashes[:1])
+        for _ in range(self._order):
+            hashes = np.roll(hashes, 1) * np.uint64(_HASH_BASE) + characters
+            grams = index.get_indexer(hashes)
+            probability = (counts[grams] + handed_down[contexts] * probability) / totals[contexts]
+            contexts = np.roll(grams, 1)
+        return np.diff(np.cumsum(-np.log(probability))[characters == ord(BREAK)], prepend=0)
+
     def word_counts(self, words: pa.Array) -> np.ndarray:
         """How often the corpus has each word. An unlisted one counts as the rarest listed one."""
         return self._word_counts[pc.index_in(words, self._words).fill_null(-1).to_numpy()]
 
+    @cached_property
+    def _tables(self) -> tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]:
+        """By hash, each n-gram's count and weights as a context. The last row is for the rest."""
+        grams = list(self._counts.keys() | self._contexts.keys())
+        hashes = [reduce(lambda h, c: (h * _HASH_BASE + ord(c)) % 2**64, gram, 0) for gram in grams]
+        rows = [(self._counts.get(gram, 0), *self._contexts.get(gram, (1, 1))) for gram in grams]
+        return pd.Index(hashes, np.uint64), *np.array([*rows, (0, 1, 1)], float).T.copy()
+
     def _new_step(self, gram: str) -> tuple[str, float]:
         if len(self._steps) >= _REMEMBERED_STEPS:
             self._steps.clear()

@@ -5,6 +5,7 @@ channel having produced it. Viterbi search finds the path through that lattice f
 cost plus the character model's cost is least. A plain word has one path and needs no search.
 """
 
+import string
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from typing import NamedTuple
@@ -43,8 +44,8 @@ LEETSPEAK = {
 
 # These often part two words without a space, and are seldom used to break one up.
 _CLAUSE_MARKS = ",;:?"
-# Punctuation around a word that never stands for a letter.
-_OPENING, _CLOSING = "\"'[", "\"']).,;:?"
+# Signs that stand for no letter at either end of a word. An asterisk there marks emphasis.
+_FRAMING = "".join(sign for sign in string.punctuation if sign not in LEETSPEAK) + "*"
 # Unless they stand for letters, these signs are rare beside a word, and these inside one.
 _RARE_BESIDE, _RARE_INSIDE = "$+@|", "!("
 
@@ -67,6 +68,7 @@ _LONE_CHARACTER = r"^[\"'(]*[\pL\pN!$@][\"').,;:?!]*$"
 # A space is doubted if the word without it is this many times commoner than one of its halves.
 _SPLIT_WORD_ODDS = 8
 _REMEMBERED_TOKENS = 1 << 18
+_ROUNDING = 1e-3
 
 
 class Reading(NamedTuple):
@@ -164,8 +166,8 @@ class Deobfuscator:
     def words(self, texts: pa.Array) -> Words:
         tokens = split_words(pc.utf8_lower(texts))
         tokens = _joined_at(tokens, _between_lone_characters(tokens) | self._inside_words(tokens))
-        bare = pc.utf8_rtrim(pc.utf8_ltrim(tokens.vocabulary, _OPENING), _CLOSING)
-        suspicious = _is_suspicious(bare)
+        bare = pc.utf8_trim(tokens.vocabulary, _FRAMING)
+        suspicious = _needs_search(bare, self.model)
         decoded = map(self._remembered, bare.filter(suspicious).to_numpy(zero_copy_only=False))
         parts = split_words(pc.replace_with_mask(bare, suspicious, pa.array(decoded, bare.type)))
         return Words(parts.vocabulary, *tokens.expand(parts.codes, parts.bounds))
@@ -178,8 +180,8 @@ class Deobfuscator:
 
     def _inside_words(self, tokens: Words) -> np.ndarray:
         """For each two neighbours, whether they are much commoner as one word, like `id iot`."""
-        heads = pc.utf8_ltrim(tokens.vocabulary, _OPENING + "(")
-        tails = pc.utf8_rtrim(tokens.vocabulary, _CLOSING + "!")
+        heads = pc.utf8_ltrim(tokens.vocabulary, _FRAMING + "(")
+        tails = pc.utf8_rtrim(tokens.vocabulary, _FRAMING + "!")
         left, right, count = tokens.codes[:-1], tokens.codes[1:], self.model.word_counts
         together = count(pc.binary_join_element_wise(heads.take(left), tails.take(right), ""))
         apart = np.minimum(count(heads)[left], count(tails)[right])
@@ -200,14 +202,22 @@ def restored_text(spark: SparkSession, model: CharacterModel) -> Column:
     return text_function(spark, Deobfuscator(model).texts, "string")(whole_text())
 
 
-def _is_suspicious(tokens: pa.Array) -> np.ndarray:
-    """Whether each token holds anything but letters, or one letter twice in a row."""
-    suspicious = ~pc.utf8_is_alpha(tokens).to_numpy(zero_copy_only=False)
-    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), "\n")[0].as_py()
-    characters = np.frombuffer(lines.encode("utf-32-le"), np.uint32)
-    doubled = np.flatnonzero(characters[1:] == characters[:-1])
-    suspicious[np.searchsorted(np.flatnonzero(characters == ord("\n")), doubled)] = True
-    return suspicious
+def _needs_search(tokens: pa.Array, model: CharacterModel) -> np.ndarray:
+    """Whether each token's cheapest reading may be other than the token itself.
+
+    A word of letters with one of them doubled has just two paths, which are priced in bulk.
+    """
+    lettered = pc.utf8_is_alpha(tokens).to_numpy(zero_copy_only=False)
+    line = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), BREAK)[0].as_py()
+    owners = np.repeat(np.arange(len(tokens)), pc.utf8_length(tokens).to_numpy() + 1)
+    characters = np.frombuffer((line + BREAK).encode("utf-32-le"), np.uint32, len(owners))
+    repeats = characters == np.roll(characters, 1)
+    doubled = np.bincount(owners[repeats], minlength=len(tokens))
+    doubtful, two_paths = ~lettered | (doubled > 1), lettered & (doubled == 1)
+    as_written = model.word_costs(characters[two_paths[owners]])
+    undoubled = model.word_costs(characters[two_paths[owners] & ~repeats])
+    doubtful[two_paths] = undoubled + _DOUBLED_LETTER < as_written + _ROUNDING
+    return doubtful
 
 
 def _between_lone_characters(tokens: Words) -> np.ndarray:
