@@ -41,6 +41,13 @@ def test_results_match_brute_force_whatever_the_sketch_width(spark, window, row_
     assert rows_of(result) == sorted(brute_force(rows, window), key=row_order)
 
 
+def test_many_small_blocks_share_the_configured_tasks(spark):
+    rows = corpus()
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=10_000, row_bits=16)
+    assert result.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(result) == sorted(brute_force(rows, 20), key=row_order)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_tables_without_any_window(spark, rows):
     assert rows_of(remove_repeated_passages(documents(spark, rows))) == list(brute_force(rows, 20))

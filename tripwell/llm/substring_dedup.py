@@ -25,6 +25,8 @@ from tripwell.llm.documents import identified_texts
 from tripwell.llm.tasks import bounds_of, from_binary, spread_groups, task_count, to_binary
 from tripwell.llm.words import Words, split_words
 
+# A task works through its blocks one by one, so their size bounds memory but not the task count.
+_BYTES_PER_TASK = 256 << 20
 _ADDRESS_BITS = np.uint64(32)
 _SKETCH = "shard int, block int, addresses binary, counts binary"
 _ESTIMATES = "shard int, block int, addresses binary"
@@ -56,13 +58,14 @@ def remove_repeated_passages(
     texts = identified_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0]
     parts = task_count(docs.sparkSession, size, block_bytes)
+    tasks = task_count(docs.sparkSession, size, max(block_bytes, _BYTES_PER_TASK))
     steps = _Steps(window, parts, row_bits)
 
     def by_block(rows: DataFrame):
-        return spread_groups(rows, parts, "block")
+        return spread_groups(rows, tasks, "block")
 
     def by_shard(rows: DataFrame):
-        return spread_groups(rows, parts, "shard")
+        return spread_groups(rows, tasks, "shard")
 
     # All three passes over the blocks read one and the same shuffle. Steps are wrapped because
     # PySpark would take a bound method's `self` for a request to be given the group's key.
