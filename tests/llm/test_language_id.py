@@ -92,3 +92,10 @@ def test_a_flood_of_near_copies_does_not_get_their_peers_rejected(spark):
     flood = [(id, f"{template} {id}", "aa") for id in range(300, 3000)]
     model = fit_language_model(documents(spark, clean + flood, "lang"))
     assert drop_unidentified(documents(spark, clean, "lang"), model).count() == len(clean)
+
+
+def test_a_flood_of_exact_copies_does_not_crowd_its_language_out_of_the_sample(spark):
+    rows = labelled(5, 200)
+    flooded = next(row for row in rows if row[2] == "bb")
+    docs = documents(spark, rows + [flooded] * 5000, "lang")
+    assert fit_language_model(docs, sample_per_language=20).languages.count("bb") == 4

@@ -80,10 +80,12 @@ def fit_language_model(
     """
     ship_library(labelled.sparkSession)
     examples = labelled.select(whole_text(), F.col("lang").cast("string")).where("lang IS NOT NULL")
-    sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    different = F.approx_count_distinct(F.when(_has_letter(), F.col("text"))).alias("different")
+    per_language = examples.groupBy("lang").agg(F.count("*").alias("rows"), different)
+    sizes = per_language.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    idf = _inverse_frequencies(examples, sizes)
+    idf = _inverse_frequencies(examples, {each.lang: each.rows for each in sizes})
 
     def cluster(group: pa.Table) -> pa.Table:
         texts = group.sort_by("place")["text"].combine_chunks()
@@ -93,7 +95,7 @@ def fit_language_model(
         found = spherical_kmeans(vectors, centroids_per_language)
         return pa.table({"lang": group["lang"][: len(found)], "centroid": list_array(found)})
 
-    sample = _sample(examples, sizes, sample_per_language)
+    sample = _sample(examples, {each.lang: each.different for each in sizes}, sample_per_language)
     rows = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>")
     learned = rows.toArrow().sort_by("lang")
     centroids = learned["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
@@ -188,15 +190,22 @@ def _inverse_frequencies(examples: DataFrame, sizes: dict[str, int]) -> np.ndarr
     return 1 + np.log((1 + texts) / (1 + texts * share / max(len(sizes), 1)))
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _language_size(sizes: dict[str, int]) -> Column:
     return constant(sizes, "map<string, long>")[F.col("lang")]
 
 
 def _sample(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """Up to `limit` different texts per language, by hash. Few more than that are shuffled."""
+    """Up to `limit` different texts per language, by hash. Few more than that are shuffled.
+
+    `sizes` counts different texts, so that copies do not thin the draw out.
+    """
     draw = uniform_hash("text")
     drawn = examples.where(draw * _language_size(sizes) < 2 * limit)
-    lettered = drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
+    lettered = drawn.where(_has_letter()).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
     return lettered.withColumn("place", place).where(F.col("place") <= limit)
 
