@@ -95,6 +95,12 @@ def test_a_conformed_load_casts_first_and_merges_then(run):
     assert table.dtypes[2:4] == [("vendor_id", "double"), ("ratecode_id", "bigint")]
 
 
+def test_a_backfill_adds_old_trips_but_undoes_no_correction(run):
+    correction = metered(1, "lpep", file_month=date(2025, 3, 1))
+    green = [correction, metered(1, "lpep"), metered(2, "lpep")]
+    assert rows_of(run("backfill_keeps_newer_rows", green=green), "row_id") == [(1,), (3,)]
+
+
 def test_a_boundary_month_belongs_to_the_load_that_starts_there(run):
     months = [(2022, 12), (2023, 12), (2024, 1), (2025, 1), (2025, 6), (2025, 7)]
     table = run("load_exclusive_end", fhvhv=[{"file_month": date(*month, 1)} for month in months])

@@ -56,6 +56,19 @@ def load_green_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.rows([GREEN], "row_id", LOAD_NO, FILENAME, *GREEN.table_columns)
 
 
+def backfill_keeps_newer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge green's latest year, then backfill all older files without undoing later corrections.
+
+    Of two rows with one key the later file's stays, so the order of the loads does not matter.
+    """
+    dataset = FreshDataset(spark, data_dir)
+    first, last = dataset.served_period()
+    recent = max(first, last.replace(year=last.year - 1))
+    dataset.load([GREEN], recent, last)
+    dataset.load([GREEN], first, recent, later_file_wins=True)
+    return dataset.rows([GREEN], "row_id", FILENAME, *GREEN.table_columns)
+
+
 def load_fhv_keyless_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two overlapping periods of for-hire trips. Without a key, the overlap doubles."""
     dataset = FreshDataset(spark, data_dir)
