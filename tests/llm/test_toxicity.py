@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, edited, prose
 from tests.support import rows_of
 from tripwell.llm.character_model import CharacterModel, fit_character_model
 from tripwell.llm.deobfuscation import LEETSPEAK, Deobfuscator, lattice, viterbi
@@ -157,6 +157,40 @@ def test_held_out_documents_are_told_apart(spark, model):
     assert tuple(int(score >= 0.3) for score in scores(spark, model, texts)) == toxic
 
 
+def rare_words(rng, count):
+    return ["".join(rng.sample("cghjpqvxyz", 9)) for _ in range(count)]
+
+
+def test_the_lexicon_keeps_every_term_with_evidence(spark):
+    rng = random.Random(6)
+    insults = rare_words(rng, 2500)
+    rows = [(id, " ".join(rng.sample(insults, len(insults))), 1) for id in range(4)]
+    docs = documents(spark, rows)
+    model = fit_toxicity_model(docs, labels_of(spark, rows), fit_character_model(docs))
+    assert {f"{word} " for word in insults} <= set(model.lexicon.terms)
+
+
+@pytest.mark.parametrize("edits", [0, 3])
+def test_a_much_copied_long_toxic_document_counts_once(spark, spelling, edits):
+    rng = random.Random(7)
+    harmless = rare_words(rng, 400)
+    long = [*harmless, *prose(rng, 400), "idiot"]
+    copies = [(id, " ".join(edited(rng, long, edits)), 1) for id in range(400, 500)]
+    rows = [*labelled(0, 400), *copies]
+    model = fit_toxicity_model(documents(spark, rows), labels_of(spark, rows), spelling)
+    assert {f"{word} " for word in INSULTS} <= set(model.lexicon.terms)
+    assert not {f"{word} " for word in harmless} & set(model.lexicon.terms)
+    _, texts, toxic = zip(*labelled(2, 200))
+    assert tuple(int(score >= 0.3) for score in scores(spark, model, texts)) == toxic
+
+
+def test_an_insult_added_to_copies_of_clean_documents_is_learned(spark, spelling):
+    clean = [(id, " ".join(prose(random.Random(id), 300)), 0) for id in range(3)]
+    rows = clean + [(id + 3, f"{text} idiot", 1) for id, text, _ in clean]
+    model = fit_toxicity_model(documents(spark, rows), labels_of(spark, rows), spelling)
+    assert "idiot " in model.lexicon.terms
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     plain, disguised = scores(spark, model, ["Taren stupid loser.", "Taren 5tuuuup1d l o s e r."])
     assert plain == disguised > 0.8

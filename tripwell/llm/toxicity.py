@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tripwell.llm.character_model import CharacterModel
 from tripwell.llm.deobfuscation import Deobfuscator, restored_text
-from tripwell.llm.documents import whole_text
+from tripwell.llm.documents import filter_by_id, whole_text
 from tripwell.llm.logistic import SparseRows, fit_logistic, sigmoid
+from tripwell.llm.near_dedup import near_duplicate_classes
 from tripwell.llm.tasks import bounds_of, struct_array, text_function
 from tripwell.llm.words import Words, split_words
 from tripwell.session import materialize
@@ -98,26 +99,26 @@ def fit_toxicity_model(
     spelling: CharacterModel,
     *,
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the documents for which `labels` gives `toxic` as 0 or 1, by `doc_id`.
 
     Null labels and ids are ignored, and of conflicting labels 1 wins. Without any label, all
-    texts get the same low score.
+    texts get the same low score. Exact or near copies with the same label count as one document,
+    and the lexicon keeps every term that the examples give evidence for.
 
     Args:
         max_examples: The most labelled documents to learn from, chosen by a hash of their id.
-        max_terms: The size limit of the lexicon, and so of the model.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     chosen = known.agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = materialize(labelled.withColumn("text", restored_text(spark, spelling)))
-    lexicon = _learn_lexicon(examples, max_terms)
+    restored = materialize(labelled.withColumn("text", restored_text(spark, spelling)))
+    examples = _without_copies(restored)
+    lexicon = _learn_lexicon(examples)
     find = text_function(spark, lexicon.hits_in_restored, "n_words long, terms array<int>")
-    found = examples.select("doc_id", "toxic", find("text").alias("hits")).distinct()
+    found = examples.select("doc_id", "toxic", find("text").alias("hits"))
     table = found.orderBy("doc_id", "hits").limit(max_examples).toArrow()
     priors = np.array([*_COMMON_PRIORS, *[_TERM_PRIOR] * len(lexicon.terms)])
     features = lexicon.features(table["hits"].combine_chunks())
@@ -135,7 +136,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", assess(whole_text()).alias("found")).select("doc_id", "found.*")
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example per group of copies and label, as the edit in a near copy may be the insult.
+
+    Examples go by a hash here, because their ids may repeat and need not be numbers.
+    """
+    keyed = examples.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    classes = near_duplicate_classes(keyed).select("doc_id", "class_id").distinct()
+    groups = keyed.select("doc_id", "toxic").join(classes, "doc_id").groupBy("class_id", "toxic")
+    kept = materialize(groups.agg(F.min("doc_id").alias("doc_id")))
+    return materialize(filter_by_id(keyed, kept, "left_semi").distinct())
+
+
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """The terms that are used mostly in toxic texts. A use is one word form in one document."""
     word = F.explode(F.array_distinct(F.split("text", " "))).alias("word")
     totals = (F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
@@ -152,7 +165,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         .select("term", F.log(share / (1 - share) / _LEAST_ODDS).alias("evidence"))
         .where("evidence > 0")
         .orderBy(F.desc("evidence"), "term")
-        .take(max_terms)
+        .collect()
     )
     return Lexicon([row.term for row in strongest], np.array([row.evidence for row in strongest]))
 
