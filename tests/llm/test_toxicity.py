@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import SYLLABLES, documents, edited, prose
 from tests.support import rows_of
 from tripwell.llm.character_model import CharacterModel, fit_character_model
 from tripwell.llm.deobfuscation import LEETSPEAK, Deobfuscator, lattice, viterbi
@@ -147,6 +147,33 @@ def test_unseen_prose_is_restored_from_mixed_disguises(spelling):
     assert sum(map(str.__eq__, restored, words)) > 0.97 * len(words)
 
 
+def test_split_insults_that_are_rare_in_the_corpus_are_rejoined(spark):
+    # The insults are made up for the test, and rarer than over 20,000 other words.
+    common = ["".join(syllables) for syllables in product(SYLLABLES, repeat=4)]
+    text = " ".join(common * 3 + ["achkeiter", "fripouxy"] * 2)
+    decoder = Deobfuscator(fit_character_model(documents(spark, [(1, text)])))
+    plain = " ".join(common[::50])
+    restored = decoder.texts(pa.array([f"{plain} ac hkeiter {plain}", "(fripo uxy!)"]))
+    assert restored.to_pylist() == [f"{plain} achkeiter {plain}", "fripouxy"]
+
+
+@pytest.mark.parametrize("odds", [0.01, 8])
+def test_pricing_only_the_seam_changes_no_join(spelling, odds):
+    whole = [*INSULTS, *prose(random.Random(8), 8)]
+    words = [bit for word in whole for at in range(1, len(word)) for bit in (word[:at], word[at:])]
+
+    def cost(word):
+        return spelling.extend(spelling.start, f"{word} ")[1]
+
+    characters = np.array(list(map(ord, " ".join([*words, ""]))), np.uint32)
+    left, right = np.array(list(product(range(len(words)), repeat=2))).T
+    expected = [
+        cost(a + b) + np.log(odds) < (min if len(a + b) == 2 else max)(cost(a), cost(b))
+        for a, b in product(words, repeat=2)
+    ]
+    assert spelling.likelier_joined(characters, left, right, odds).tolist() == expected
+
+
 def test_words_are_never_joined_across_texts(spelling):
     texts = ["id", "iot", "f", "o", "o", "l"]
     assert Deobfuscator(spelling).texts(pa.array(texts)).to_pylist() == texts

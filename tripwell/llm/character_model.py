@@ -7,8 +7,6 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +25,13 @@ class CharacterModel:
     """Witten-Bell interpolation over the `counts` of n-grams up to `order` characters long.
 
     Words begin and end with a break. Rare n-grams may be missing from `counts`: what their context
-    has been seen beyond its listed followers is shared out by the next shorter context. The
-    counts of some whole `words` tell which spaces are worth doubting.
+    has been seen beyond its listed followers is shared out by the next shorter context.
     """
 
     start = BREAK
 
-    def __init__(
-        self, order: int, counts: Mapping[str, int], words: Mapping[str, int] | None = None
-    ):
+    def __init__(self, order: int, counts: Mapping[str, int]):
         self._order, self._counts = order, dict(counts)
-        self._words = pa.array(list(words or {}), pa.string())
-        times = list((words or {}).values())
-        self._word_counts = np.array([*times, min(times, default=1)])
         self._steps: dict[str, tuple[str, float]] = {}
         listed, followers = Counter(), Counter()
         for gram, count in counts.items():
@@ -71,19 +63,59 @@ class CharacterModel:
 
     def word_costs(self, characters: np.ndarray) -> np.ndarray:
         """What `extend` charges for many words, given as code points with a break after each."""
+        return np.diff(np.cumsum(self._costs(characters))[characters == ord(BREAK)], prepend=0)
+
+    def likelier_joined(
+        self, characters: np.ndarray, left: np.ndarray, right: np.ndarray, odds: float
+    ) -> np.ndarray:
+        """Whether each pair, as one word, is over `odds` times as likely as one of its halves.
+
+        `left` and `right` index words that are given as for `word_costs`. Joining changes only the
+        cost of the characters just after the seam, which are priced until a pair is too dear.
+        Most single letters are unlikely as words, so two of them joined must beat both halves.
+        """
+        bounds = np.flatnonzero(np.append(True, characters == ord(BREAK)))
+        starts, stops, sizes = bounds[:-1], bounds[1:], np.diff(bounds)
+        spent = np.append(0, np.cumsum(self._costs(characters)))
+        seams = np.minimum(sizes, self._order - 1)
+        alone, unended = spent[stops] - spent[starts], spent[stops - 1] - spent[starts]
+        past_seam = spent[stops] - spent[starts + seams]
+        halves, single = (alone[left], alone[right]), sizes == 1 + len(BREAK)
+        rival = np.where(single[left] & single[right], np.minimum(*halves), np.maximum(*halves))
+        slack = rival - math.log(odds) - unended[left] - past_seam[right]
+        # Row n has the hash of each word's last n letters.
+        contexts = np.zeros((self._order, len(starts)), np.uint64)
+        for back in range(self._order, 1, -1):
+            contexts[1:] = _extended(contexts[:-1], characters.take(stops - back, mode="wrap"))
+        pairs = np.flatnonzero(slack > 0)
+        contexts = contexts[:, left[pairs]]
+        for offset in range(self._order - 1):
+            grams = _extended(contexts, characters[starts[right[pairs]] + offset])
+            slack[pairs] -= self._costs_after(contexts, grams)
+            contexts[1:] = grams[:-1]
+            undecided = (slack[pairs] > 0) & (seams[right[pairs]] > offset + 1)
+            pairs, contexts = pairs[undecided], contexts[:, undecided]
+        return slack > 0
+
+    def _costs(self, characters: np.ndarray) -> np.ndarray:
+        """Of each character after the ones before it."""
         index, counts, handed_down, totals = self._tables
         hashes, probability = np.zeros(len(characters), np.uint64), 1 / _ALPHABET_SIZE
         contexts = index.get_indexer(hashes[:1])
         for _ in range(self._order):
-            hashes = np.roll(hashes, 1) * np.uint64(_HASH_BASE) + characters
+            hashes = _extended(np.roll(hashes, 1), characters)
             grams = index.get_indexer(hashes)
             probability = (counts[grams] + handed_down[contexts] * probability) / totals[contexts]
             contexts = np.roll(grams, 1)
-        return np.diff(np.cumsum(-np.log(probability))[characters == ord(BREAK)], prepend=0)
+        return -np.log(probability)
 
-    def word_counts(self, words: pa.Array) -> np.ndarray:
-        """How often the corpus has each word. An unlisted one counts as the rarest listed one."""
-        return self._word_counts[pc.index_in(words, self._words).fill_null(-1).to_numpy()]
+    def _costs_after(self, contexts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Of one character per column, given the hashes of its contexts and n-grams by length."""
+        index, counts, handed_down, totals = self._tables
+        probability = 1 / _ALPHABET_SIZE
+        for context, gram in zip(map(index.get_indexer, contexts), map(index.get_indexer, grams)):
+            probability = (counts[gram] + handed_down[context] * probability) / totals[context]
+        return -np.log(probability)
 
     @cached_property
     def _tables(self) -> tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]:
@@ -103,14 +135,18 @@ class CharacterModel:
         return self._steps.setdefault(gram, (context, cost))
 
 
+def _extended(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    return hashes * np.uint64(_HASH_BASE) + characters
+
+
 def fit_character_model(
-    docs: DataFrame, *, order: int = 6, max_grams: int = 100_000, max_words: int = 20_000
+    docs: DataFrame, *, order: int = 6, max_grams: int = 100_000
 ) -> CharacterModel:
     """Count n-grams of every length over the plainly written words of all texts, without labels.
 
-    The model lists the `max_grams` most frequent n-grams and the `max_words` most frequent words,
-    which bounds what is collected and broadcast. No occurrence is lost by that: a rarer n-gram
-    still counts in its shorter ones, which price it.
+    The model lists the `max_grams` most frequent n-grams, which bounds what is collected and
+    broadcast. No occurrence is lost by that: a rarer n-gram still counts in its shorter ones,
+    which price it.
     """
     if order < 2:
         raise ValueError("the order must be 2 or more")
@@ -121,18 +157,9 @@ def fit_character_model(
         parts = rows.withColumn("text", F.explode(F.regexp_extract_all("text", F.lit(pattern))))
         return parts.groupBy("text").agg(F.sum("count").alias("count"))
 
-    def commonest(rows: DataFrame, limit: int, is_word: bool) -> DataFrame:
-        ranked = rows.orderBy(F.desc("count"), F.length("text"), "text")
-        return ranked.limit(limit).withColumn("is_word", F.lit(is_word))
-
     padded = words.withColumn("text", F.concat(F.lit(BREAK * (order - 1)), "text", F.lit(BREAK)))
     longest = counted(padded, f"(?=(.{{{order}}})).")
     # Every ending of those, but for the ones that begin with more than one break.
     grams = counted(longest, "(?!  )(?=(.+)).")
-    # Asking for both at once lets them share the shuffle of the words.
-    listed = commonest(grams, max_grams, False).union(commonest(words, max_words, True)).collect()
-    return CharacterModel(
-        order,
-        {text: count for text, count, is_word in listed if not is_word},
-        {text: count for text, count, is_word in listed if is_word},
-    )
+    listed = grams.orderBy(F.desc("count"), F.length("text"), "text").take(max_grams)
+    return CharacterModel(order, dict(listed))

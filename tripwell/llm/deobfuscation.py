@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 
 from tripwell.llm.character_model import BREAK, CharacterModel
 from tripwell.llm.documents import whole_text
-from tripwell.llm.tasks import text_function
+from tripwell.llm.tasks import bounds_of, text_function
 from tripwell.llm.words import Words, split_words
 
 # Digits and signs, and the letters that they stand in for.
@@ -65,7 +65,7 @@ _NUMBER = regex.compile(r"\p{N}+")
 # From a token's first letter or digit to its last.
 _BODY = regex.compile(r"[\p{L}\p{M}\p{N}](?:.*[\p{L}\p{M}\p{N}])?|$", regex.DOTALL)
 _LONE_CHARACTER = r"^[\"'(]*[\pL\pN!$@][\"').,;:?!]*$"
-# A space is doubted if the word without it is this many times commoner than one of its halves.
+# A space is doubted if the word without it is this many times likelier than one of its halves.
 _SPLIT_WORD_ODDS = 8
 _REMEMBERED_TOKENS = 1 << 18
 _ROUNDING = 1e-3
@@ -179,15 +179,21 @@ class Deobfuscator:
         return viterbi(lattice(token), self.model)
 
     def _inside_words(self, tokens: Words) -> np.ndarray:
-        """For each two neighbours, whether they are much commoner as one word, like `id iot`."""
+        """For each two neighbours, whether they are much likelier as one word, like `id iot`."""
         heads = pc.utf8_ltrim(tokens.vocabulary, _FRAMING + "(")
         tails = pc.utf8_rtrim(tokens.vocabulary, _FRAMING + "!")
-        left, right, count = tokens.codes[:-1], tokens.codes[1:], self.model.word_counts
-        together = count(pc.binary_join_element_wise(heads.take(left), tails.take(right), ""))
-        apart = np.minimum(count(heads)[left], count(tails)[right])
-        lettered = pc.match_substring_regex(heads, r"\pL").to_numpy(zero_copy_only=False)
-        doubted = lettered[left] & lettered[right] & (together > _SPLIT_WORD_ODDS * apart)
-        return doubted & (np.diff(tokens.owners) == 0)
+        halves = pa.concat_arrays([heads, tails]).dictionary_encode()
+        as_head, as_tail = np.split(halves.indices.to_numpy(), 2)
+        left, right = as_head[tokens.codes[:-1]], as_tail[tokens.codes[1:]]
+        matches = pc.match_substring_regex(halves.dictionary, r"^[\pL\pM]+$")
+        lettered = matches.to_numpy(zero_copy_only=False)
+        plain = lettered[left] & lettered[right] & (np.diff(tokens.owners) == 0)
+        characters, place = _code_points(halves.dictionary.filter(matches)), bounds_of(lettered)
+        doubted = np.zeros(len(plain), bool)
+        doubted[plain] = self.model.likelier_joined(
+            characters, place[left[plain]], place[right[plain]], _SPLIT_WORD_ODDS
+        )
+        return doubted
 
     @cached_property
     def _remembered(self):
@@ -208,9 +214,8 @@ def _needs_search(tokens: pa.Array, model: CharacterModel) -> np.ndarray:
     A word of letters with one of them doubled has just two paths, which are priced in bulk.
     """
     lettered = pc.utf8_is_alpha(tokens).to_numpy(zero_copy_only=False)
-    line = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), BREAK)[0].as_py()
     owners = np.repeat(np.arange(len(tokens)), pc.utf8_length(tokens).to_numpy() + 1)
-    characters = np.frombuffer((line + BREAK).encode("utf-32-le"), np.uint32, len(owners))
+    characters = _code_points(tokens)
     repeats = characters == np.roll(characters, 1)
     doubled = np.bincount(owners[repeats], minlength=len(tokens))
     doubtful, two_paths = ~lettered | (doubled > 1), lettered & (doubled == 1)
@@ -220,6 +225,12 @@ def _needs_search(tokens: pa.Array, model: CharacterModel) -> np.ndarray:
     return doubtful
 
 
+def _code_points(words: pa.Array) -> np.ndarray:
+    """The characters of all words, with a break after each."""
+    line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), BREAK)[0].as_py()
+    return np.frombuffer((line + BREAK if len(words) else "").encode("utf-32-le"), np.uint32)
+
+
 def _between_lone_characters(tokens: Words) -> np.ndarray:
     """For each two neighbours, whether they belong to a run of three or more lone characters."""
     matches = pc.match_substring_regex(tokens.vocabulary, _LONE_CHARACTER)
