@@ -34,6 +34,12 @@ DISGUISES = {
     "s.t.u.u.u.p.1.i.!.d": "stupid",
     "(id iot!)": "idiot",
     "**#l0ser**": "loser",
+    "*diot": "idiot",
+    '"*diot",': "idiot",
+    "***diot**": "idiot",
+    "tarenk*": "tarenka",
+    "*taren*,": "taren",
+    "*stupid loser*": "stupid loser",
     "s t u p i d  l o s e r": "stupid loser",
 }
 

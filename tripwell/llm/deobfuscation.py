@@ -44,8 +44,8 @@ LEETSPEAK = {
 
 # These often part two words without a space, and are seldom used to break one up.
 _CLAUSE_MARKS = ",;:?"
-# Signs that stand for no letter at either end of a word. An asterisk there marks emphasis.
-_FRAMING = "".join(sign for sign in string.punctuation if sign not in LEETSPEAK) + "*"
+# Signs that stand for no letter at either end of a word.
+_FRAMING = "".join(sign for sign in string.punctuation if sign not in LEETSPEAK)
 # Unless they stand for letters, these signs are rare beside a word, and these inside one.
 _RARE_BESIDE, _RARE_INSIDE = "$+@|", "!("
 
@@ -135,13 +135,17 @@ def _repeats(character: str, before: str, further: str) -> tuple[Reading, ...]:
 
 
 def viterbi(steps: Iterator[Sequence[Reading]], model: CharacterModel) -> str:
-    """The cheapest reading of a lattice. Paths that end in the same context compete."""
-    paths = {model.start: (0.0, None)}
+    """The cheapest reading of a lattice. Paths that end in the same context compete.
+
+    Costs only add up, so a path is dropped once it is dearer than a complete one.
+    """
+    steps = list(steps)
+    paths, bound = {model.start: (0.0, None)}, _greedy_cost(steps, model) + _ROUNDING
     for readings in steps:
         extended = {}
         for context, (so_far, trail) in paths.items():
             for written, seen_by_model, channel_cost, after in readings:
-                if context.endswith(after):
+                if so_far + channel_cost <= bound and context.endswith(after):
                     following, model_cost = model.extend(context, seen_by_model)
                     cost = so_far + channel_cost + model_cost
                     if following not in extended or cost < extended[following][0]:
@@ -154,6 +158,19 @@ def viterbi(steps: Iterator[Sequence[Reading]], model: CharacterModel) -> str:
     return BREAK.join("".join(reversed(pieces)).split())
 
 
+def _greedy_cost(steps: Sequence[Sequence[Reading]], model: CharacterModel) -> float:
+    """Of the path that takes the cheapest reading at each step."""
+    so_far, context = 0.0, model.start
+    for readings in steps:
+        best = (np.inf, context)
+        for _, seen_by_model, channel_cost, after in readings:
+            if so_far + channel_cost < best[0] and context.endswith(after):
+                following, model_cost = model.extend(context, seen_by_model)
+                best = min(best, (so_far + channel_cost + model_cost, following))
+        so_far, context = best
+    return so_far
+
+
 class Deobfuscator:
     """Restores batches of texts to lower-case words, decoding each distinct token once."""
 
@@ -166,7 +183,7 @@ class Deobfuscator:
     def words(self, texts: pa.Array) -> Words:
         tokens = split_words(pc.utf8_lower(texts))
         tokens = _joined_at(tokens, _between_lone_characters(tokens) | self._inside_words(tokens))
-        bare = pc.utf8_trim(tokens.vocabulary, _FRAMING)
+        bare = _unframed(tokens.vocabulary)
         suspicious = _needs_search(bare, self.model)
         decoded = map(self._remembered, bare.filter(suspicious).to_numpy(zero_copy_only=False))
         parts = split_words(pc.replace_with_mask(bare, suspicious, pa.array(decoded, bare.type)))
@@ -180,8 +197,8 @@ class Deobfuscator:
 
     def _inside_words(self, tokens: Words) -> np.ndarray:
         """For each two neighbours, whether they are much likelier as one word, like `id iot`."""
-        heads = pc.utf8_ltrim(tokens.vocabulary, _FRAMING + "(")
-        tails = pc.utf8_rtrim(tokens.vocabulary, _FRAMING + "!")
+        heads = pc.utf8_ltrim(tokens.vocabulary, _FRAMING + "*(")
+        tails = pc.utf8_rtrim(tokens.vocabulary, _FRAMING + "*!")
         halves = pa.concat_arrays([heads, tails]).dictionary_encode()
         as_head, as_tail = np.split(halves.indices.to_numpy(), 2)
         left, right = as_head[tokens.codes[:-1]], as_tail[tokens.codes[1:]]
@@ -208,6 +225,15 @@ def restored_text(spark: SparkSession, model: CharacterModel) -> Column:
     return text_function(spark, Deobfuscator(model).texts, "string")(whole_text())
 
 
+def _unframed(tokens: pa.Array) -> pa.Array:
+    """Trim the signs around tokens. Paired asterisks mark emphasis; others may mask a vowel."""
+    signs = _FRAMING + "*"
+    but_opening = pc.count_substring(pc.utf8_ltrim(tokens, signs), "*")
+    but_closing = pc.count_substring(pc.utf8_rtrim(tokens, signs), "*")
+    paired = pc.equal(but_opening, but_closing)
+    return pc.if_else(paired, pc.utf8_trim(tokens, signs), pc.utf8_trim(tokens, _FRAMING))
+
+
 def _needs_search(tokens: pa.Array, model: CharacterModel) -> np.ndarray:
     """Whether each token's cheapest reading may be other than the token itself.
 
