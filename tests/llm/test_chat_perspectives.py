@@ -94,6 +94,24 @@ def test_gaps_in_the_numbering_do_not_shorten_the_parts(spark, first, step):
     assert sum(map(trained_on, examples), []) == [f"{turn}<|im_end|>" for turn in range(160)]
 
 
+def test_later_parts_open_with_masked_system_messages_and_the_preceding_turn(spark):
+    speakers = ["system", "system", "ada", "bo", "system", "ada", "bo", "ada"]
+    rows = [(1, turn, speaker, f"{turn}") for turn, speaker in enumerate(speakers)]
+    found = rotated(spark, rows, turns_per_part=3).collect()
+    examples = {(each.part, each.speaker): each for each in found}
+    assert examples[2, "ada"].text == (
+        "<|im_start|>system\n0<|im_end|>\n"
+        "<|im_start|>system\n1<|im_end|>\n"
+        "<|im_start|>system\n4<|im_end|>\n"
+        "<|im_start|>assistant\n5<|im_end|>\n"
+        "<|im_start|>user name=bo\n6<|im_end|>\n"
+        "<|im_start|>assistant\n7<|im_end|>\n"
+    )
+    assert examples[2, "ada"].turn_mask == [False] * 5 + [True]
+    assert examples[1, "bo"].turn_mask == [False, False, False, True, False, False]
+    assert sorted(sum(map(trained_on, found), [])) == [f"{n}<|im_end|>" for n in (2, 3, 5, 6, 7)]
+
+
 def test_an_empty_table_and_the_plan(spark):
     assert rows_of(rotated(spark, [])) == []
     assert "Python" not in plan_of(rotated(spark, GROUP_CHAT))

@@ -1,6 +1,6 @@
 """Training examples from group conversations, one from each participant's point of view."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwell.llm.columns import lane
@@ -13,6 +13,7 @@ UNKNOWN_SPEAKER = "unknown"
 # The ChatML markers around a message.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 _BEFORE_ALL_TURNS = -(1 << 63)
+_PART_KEY = ["conv_id", "part", "slice"]
 
 
 def rotate_perspectives(
@@ -35,6 +36,10 @@ def rotate_perspectives(
     than `turns_per_part` different turns comes in parts, however they are numbered. Each part is
     rendered for those who speak in it; ordered by `part` and `slice`, both from 0, they hold every
     turn. Only a turn number that is crowded with different rows has more than one slice.
+
+    A later part begins with context from the earlier ones: the system messages that open the
+    conversation, the latest system message and the preceding turn. These are false in `turn_mask`,
+    whoever said them, and do not count in `n_turns`, so every turn is trained and counted once.
     """
     name = F.trim(F.regexp_replace(F.col(speaker_column).cast("string"), r"\s+", " "))
     rows = turns.where(F.col("conv_id").isNotNull()).select(
@@ -43,27 +48,30 @@ def rotate_perspectives(
         F.nullif(name, F.lit("")).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    key = ["conv_id", "part", "slice"]
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
-    parts = _with_parts(rows, turns_per_part).groupBy(*key).agg(ordered)
+    places = _places(rows, turns_per_part)
+    ordered = F.sort_array(F.collect_set(_turn())).alias("turns")
+    parts = _with_parts(rows, places, "left").groupBy(*_PART_KEY).agg(ordered)
+    parts = parts.join(_contexts(_with_parts(rows, places, "inner")), _PART_KEY, "left")
     participants = F.filter(F.array_distinct("turns.speaker"), lambda speaker: speaker != SYSTEM)
-    messages = F.transform("turns", lambda turn: _message(turn, F.col("speaker"))).alias("messages")
+    context = F.transform("context", lambda turn: _message(turn, F.col("speaker"), masked=True))
+    fresh = F.transform("turns", lambda turn: _message(turn, F.col("speaker")))
+    messages = F.concat(F.coalesce(context, F.array()), fresh).alias("messages")
     perspectives = parts.withColumn("speaker", F.explode(participants))
     lines = F.transform("messages", lambda one: F.concat(one["header"], one["body"], F.lit("\n")))
     trained = F.aggregate("loss_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
-    examples = perspectives.select(*key, "speaker", messages).select(
-        *key,
+    examples = perspectives.select(*_PART_KEY, "speaker", "turns", messages).select(
+        *_PART_KEY,
         "speaker",
         F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("messages")).alias("loss_spans"),
-        F.col("messages.own").alias("turn_mask"),
-        F.size("messages").alias("n_turns"),
+        F.col("messages.trained").alias("turn_mask"),
+        F.size("turns").alias("n_turns"),
     )
     return examples.withColumn("n_loss_chars", trained)
 
 
-def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's `part`, by the count of turns before its number, and its `slice`."""
+def _places(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """In long conversations, each number's `part`, by the count of earlier turns, and `slices`."""
     numbers, count = _numbers_of_long_conversations(rows, turns_per_part), F.col("count")
     ranked = running_total(numbers, ["conv_id"], ["number"], F.col("stretch"), count, "rank")
     places = ranked.select(
@@ -72,12 +80,34 @@ def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
         F.floor((F.col("rank") - count) / turns_per_part).alias("part"),
         F.ceil(count / turns_per_part).alias("slices"),
     )
-    places = broadcast_if_small(materialize(places))
-    placed = rows.withColumn("number", _number()).join(places, ["conv_id", "number"], "left")
+    return broadcast_if_small(materialize(places))
+
+
+def _with_parts(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Add each turn's `part` and `slice`. An inner join keeps only the long conversations."""
+    placed = rows.withColumn("number", _number()).join(places, ["conv_id", "number"], how)
     spread = lane(F.col("slices"), "speaker", "text")
     return placed.withColumns({"part": F.zeroifnull("part"), "slice": F.zeroifnull(spread)})
 
 
+def _contexts(placed: DataFrame) -> DataFrame:
+    """The earlier turns that each later part needs as `context`, from one summary row per part."""
+    from_system = F.col("speaker").eqNullSafe(SYSTEM)
+    summaries = placed.groupBy(*_PART_KEY).agg(
+        F.collect_set(F.when(from_system, _turn())).alias("system"),
+        F.min(F.when(~from_system, _turn())).alias("first_said"),
+        F.max(_turn()).alias("last"),
+    )
+    in_order = Window.partitionBy("conv_id").orderBy("part", "slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    summaries = summaries.withColumn("first_said", F.min("first_said").over(in_order))
+    opening = F.filter("system", lambda turn: F.isnull("first_said") | (turn < F.col("first_said")))
+    latest = F.array(F.max(F.array_max("system")).over(earlier), F.max("last").over(earlier))
+    carried = F.array_union(F.first(opening).over(earlier), F.array_compact(latest))
+    contexts = summaries.select(*_PART_KEY, F.sort_array(carried).alias("context"))
+    return broadcast_if_small(materialize(contexts.where("context IS NOT NULL")))
+
+
 def _numbers_of_long_conversations(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Each turn `number` with its `count` of different turns and the `stretch` that it lies in.
 
@@ -98,7 +128,11 @@ def _number() -> Column:
     return F.coalesce("turn", F.lit(_BEFORE_ALL_TURNS))
 
 
-def _message(turn: Column, perspective: Column) -> Column:
+def _turn() -> Column:
+    return F.struct("turn", "speaker", "text")
+
+
+def _message(turn: Column, perspective: Column, *, masked: bool = False) -> Column:
     def defused(text: Column) -> Column:
         return F.replace(text, F.lit("<|"), F.lit("< |"))
 
@@ -108,7 +142,7 @@ def _message(turn: Column, perspective: Column) -> Column:
     return F.struct(
         F.concat(F.lit(MESSAGE_START), role, F.lit("\n")).alias("header"),
         F.concat(defused(turn["text"]), F.lit(MESSAGE_END)).alias("body"),
-        own.alias("own"),
+        (own & F.lit(not masked)).alias("trained"),
     )
 
 
@@ -117,7 +151,7 @@ def _loss_spans(messages: Column) -> Column:
         start = state["position"] + F.length(message["header"])
         end = start + F.length(message["body"])
         longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message["own"], longer).otherwise(state["spans"])
+        spans = F.when(message["trained"], longer).otherwise(state["spans"])
         return F.struct((end + 1).alias("position"), spans.alias("spans"))
 
     none_yet = F.array().cast("array<struct<start: int, end: int>>").alias("spans")
