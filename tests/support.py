@@ -1,5 +1,6 @@
 """Looking at results and plans, and a tiny feed for tests of the load itself."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -73,3 +74,8 @@ def settings(spark, values: dict[str, str]):
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_in(plan: str) -> int:
+    """The shuffles that a plan's main rows go through; broadcast sides are listed after them."""
+    return len(re.findall(r"\bExchange\b", plan.partition("BroadcastExchange")[0]))

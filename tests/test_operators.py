@@ -14,7 +14,12 @@ from tripwell.errors import InvalidRequest, SchemaConflict
 from tripwell.operators.dedup import dedup_by_key, drop_repeats, without_keys
 from tripwell.operators.joins import broadcast_if_small
 from tripwell.operators.limits import limit_per_partition
-from tripwell.operators.ranking import exact_quantiles, integer_blocks, running_total
+from tripwell.operators.ranking import (
+    exact_quantiles,
+    integer_blocks,
+    running_total,
+    values_at_ranks,
+)
 from tripwell.operators.schemas import common_type, normalize_columns, union_partitions
 from tripwell.operators.validation import conform_schema, split_valid, validate_records
 from tripwell.session import small_frame
@@ -121,6 +126,14 @@ def test_limit_keeps_the_lowest_positions_whatever_their_gaps(spark, limit):
     assert sorted(rows_of(limited)) == heads
 
 
+def test_values_at_ranks_with_gaps_and_at_the_edges_of_blocks(spark):
+    values, ranks = range(-16_384, 100_000, 4), [1, 4096, 4097, 4097, 29_096, 29_097]
+    rows = spark.range(values.start, values.stop, values.step).withColumn("g", F.lit(1))
+    wanted = small_frame(spark, [(2, 1), *((1, rank) for rank in ranks)], "g int, n bigint")
+    found = values_at_ranks(rows, ["g"], "id", wanted, "n")
+    assert sorted(rows_of(found)) == [(1, n, values[n - 1]) for n in (1, 4096, 4097, 29_096)]
+
+
 def test_running_total_carries_across_blocks(spark):
     rng = random.Random(5)
     groups = {"hot": rng.sample(range(-500, 500), 300), "small": [3]}

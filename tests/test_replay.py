@@ -2,13 +2,21 @@
 
 import shutil
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from tests.sql_checks import query
+from tests.support import TINY_FEED, plan_of, rows_of, settings, shuffles_in
 from tripwell.jobs.expected import with_shared_definitions
 from tripwell.jobs.recovery import rebuild_from_request_log
+from tripwell.plans.replay import replay_requests
+from tripwell.session import small_frame
+from tripwell.sinks.base import Table
+from tripwell.sources.manifest import list_files, manifest_of_months
 
 TRIPS_SQL = """
 SELECT category, file_month, row_id,
@@ -58,3 +66,58 @@ def test_a_log_in_which_every_request_counts(spark, odd_archive, tmp_path):
     log = archive / "load_requests.parquet"
     pq.write_table(pq.read_table(log).filter(pc.field("write_mode") != "replace"), log)
     assert rebuilt(spark, archive) == one_by_one(archive) != []
+
+
+@pytest.fixture
+def replay(spark, publisher, folders, monkeypatch):
+    """Replay (mode, row limit) requests for January; return the rows and their staging plan."""
+    plans, stage = [], Table.stage
+
+    def recording_stage(table, rows, *arguments):
+        plans.append(plan_of(rows))
+        return stage(table, rows, *arguments)
+
+    def run(category: str, *loads: tuple[str, int]):
+        times = [datetime(2023, 1, 1)] * 3
+        requests = small_frame(
+            spark,
+            ((number, [category], *times, *load, 1) for number, load in enumerate(loads, 1)),
+            "request_id bigint, categories array<string>, requested_at timestamp_ntz, "
+            "start_at timestamp_ntz, end_at timestamp_ntz, write_mode string, max_items bigint, "
+            "chunk_size bigint",
+        )
+        manifest = manifest_of_months(spark, [category], "2023-01", "2023-01", TINY_FEED)
+        files, table = list_files(publisher.source.probe(manifest)), folders.table("tiny", category)
+        replay_requests(requests, publisher.source, files, table)
+        return table.read(), plans[-1]
+
+    monkeypatch.setattr(Table, "stage", recording_stage)
+    return run
+
+
+def test_rows_without_a_key_are_copied_without_a_shuffle(publisher, replay):
+    publisher.put("keyless", "2023-01", v=[1, 2, 3])
+    rows, plan = replay("keyless", ("append", 2), ("merge", 9))
+    assert rows_of(rows, "v", "request_id") == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 2)]
+    assert shuffles_in(plan) == 0
+
+
+@pytest.mark.parametrize("category", ["keyed", "timed"])
+def test_rows_with_a_key_are_shuffled_once(publisher, replay, category):
+    publisher.put(category, "2023-01", k=[1, None, 1, 2], at=[datetime(2023, 1, 5)] * 4, v=range(4))
+    rows, plan = replay(category, ("append", 0), ("merge", 3), ("merge", 2), ("append", 1))
+    assert rows_of(rows, "v", "request_id") == [(0, 3), (0, 4), (1, 1), (3, 1)]
+    assert shuffles_in(plan) == 1 and "Window" in plan
+
+
+def test_frequent_and_null_keys_are_spread_over_tasks(spark, publisher, replay):
+    keys, times = [1, None] * 40_000, [datetime(2023, 1, 5)] * 80_000
+    publisher.put("timed", "2023-01", k=keys, at=times, v=range(80_000))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows, _ = replay("timed", ("append", 10), ("merge", 0), ("merge", 50_000), ("append", 0))
+    assert rows_of(rows.groupBy("request_id").agg(F.count("*"), F.sum("v"))) == [
+        (1, 5, 1 + 3 + 5 + 7 + 9),
+        (3, 1, 49_998),
+        (4, 80_000, sum(range(80_000))),
+    ]
+    assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 20_000

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 from tripwell.functions.names import quoted
 
+_SAMPLED_SHARE = 0.001
+# A key that is sampled this often has some 10,000 rows.
+_FREQUENT_IN_SAMPLE = 10
+# A key that is not among this many most frequent ones has too small a share to hold a task up.
+_MOST_FREQUENT = 10_000
+
 
 def has_key(key: Sequence[str]) -> Column:
     """Whether no part of the key is null."""
@@ -26,6 +32,32 @@ def dedup_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return ranked.where(F.col("_place") == 1).drop("_place")
 
 
+def frequent_keys(rows: DataFrame, key: Sequence[str], *summaries: Column) -> DataFrame:
+    """The keys that a sample shows to have very many rows, few enough to broadcast.
+
+    `summaries` aggregate over a key's sampled rows. Use the keys to balance work only: which ones
+    are found varies with the partitioning.
+    """
+    return (
+        rows.sample(_SAMPLED_SHARE, seed=0)
+        .groupBy(*key)
+        .agg(F.count("*").alias("_sampled"), *summaries)
+        .where(F.col("_sampled") >= _FREQUENT_IN_SAMPLE)
+        .orderBy(F.desc("_sampled"))
+        .limit(_MOST_FREQUENT)
+        .drop("_sampled")
+    )
+
+
+def in_key_ranges(rows: DataFrame, month: str | None, key: Sequence[str]) -> DataFrame:
+    """Shuffle into ranges of the key, within the `month` that follows from it if there is one.
+
+    A task then has all rows of its keys and only neighbouring months, so the one shuffle serves
+    both a window over the key and writing month folders.
+    """
+    return rows.repartitionByRange(*filter(None, [month]), *_times_first(rows, key))
+
+
 def drop_repeats(rows: DataFrame, origin: Sequence[str], *summaries: Column) -> DataFrame:
     """Keep one row per record, where a record is every column but those of `origin`.
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripwell.operators.dedup import has_key
+from tripwell.operators.joins import broadcast_if_small
+from tripwell.session import materialize
 
 _BLOCK_COUNT_BITS = 16
 _MIN_BLOCK_BITS = 14
@@ -58,6 +60,33 @@ def running_total(
     )
 
 
+def values_at_ranks(
+    rows: DataFrame, group: Sequence[str], value: str, wanted: DataFrame, rank: str
+) -> DataFrame:
+    """For each distinct group and `rank` in `wanted`, the integer `value` with that rank, from 1.
+
+    Block sizes show which block a rank falls in, and only the values of such blocks are shuffled
+    and sorted. A rank beyond the end of its group gives no row.
+    """
+    cell = [*group, "_block"]
+    blocked = rows.select(*group, value, integer_blocks(rows, value).alias("_block"))
+    before = F.zeroifnull(F.sum("_size").over(_earlier_rows(group, ["_block"])))
+    places = materialize(
+        blocked.groupBy(*cell)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_before", before)
+        .join(wanted.select(*group, rank).distinct(), list(group))
+        .withColumn("_place", F.col(rank) - F.col("_before"))
+        .where(F.col("_place").between(1, F.col("_size")))
+    )
+    return (
+        blocked.join(broadcast_if_small(places.select(cell)), cell, "left_semi")
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*cell).orderBy(value)))
+        .join(places, [*cell, "_place"])
+        .select(*group, rank, value)
+    )
+
+
 def exact_quantiles(
     rows: DataFrame,
     group: Sequence[str],

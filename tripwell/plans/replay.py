@@ -3,6 +3,9 @@
 Nothing before the last replace matters. After it, a key's last merge wipes out all that the key had
 and stores one winner, and every later append adds a copy of each row that it reads. So the work
 depends on the rows that remain, not on the length of the log.
+
+Limits become positions in the files, so they only filter. Rows with a key are shuffled once, before
+they are copied, and rows without one not at all.
 """
 
 from collections.abc import Sequence
@@ -10,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwell.feed import FILE_MONTH, PICKUP_MONTH, POSITION, Category
+from tripwell.feed import FILE_MONTH, FILENAME, PICKUP_MONTH, POSITION, Category
 from tripwell.functions.times import month_index, storage_month
-from tripwell.operators.dedup import dedup_by_key, has_key
+from tripwell.operators.dedup import frequent_keys, has_key, in_key_ranges, with_keys
 from tripwell.operators.joins import broadcast_if_small
-from tripwell.operators.ranking import integer_blocks, running_total
+from tripwell.operators.ranking import values_at_ranks
 from tripwell.session import materialize, materialize_with, small_frame
 from tripwell.sinks.base import Change, Table, WriteMode
 from tripwell.sources.base import Source, with_source_file
@@ -43,16 +46,19 @@ def replay_requests(
         return
     files = [file for file in files if file.file_month in months]
     scanned = source.scan_partitions(files)
-    blocks = integer_blocks(scanned, POSITION)
-    rows = running_total(scanned, [FILE_MONTH], [POSITION], blocks, F.lit(1), "_rank")
-    stored = _with_merges(rows, reads, category.key) if category.key else _copies(rows, reads)
-
-    stored = with_source_file(stored.select(*scanned.columns, "_request.*").drop(POSITION), files)
-    month_column = FILE_MONTH
+    reads = _with_last_positions(reads, scanned)
+    rows, key_month = scanned, None
     if category.keyed_by_pickup:
-        month_column = PICKUP_MONTH
-        stored = stored.withColumn(PICKUP_MONTH, storage_month(stored, category.pickup))
-    batch = table.stage(stored.hint("rebalance", month_column), month_column, category.key)
+        key_month = PICKUP_MONTH
+        rows = rows.withColumn(key_month, storage_month(rows, category.pickup))
+    if category.key:
+        rows = _with_merges(rows, reads, category.key, key_month)
+    else:
+        rows = _copies(rows, reads)
+
+    columns = filter(None, [*scanned.columns, "_request.*", FILENAME, key_month])
+    stored = with_source_file(rows, files).select(*columns).drop(POSITION)
+    batch = table.stage(stored, key_month or FILE_MONTH, category.key)
     loaded = [file.file_month.isoformat() for file in files]
     whole = len(whole_months) == len(months)
     table.publish(Change(WriteMode.REPLACE, batch, None, category.key, loaded, whole))
@@ -77,29 +83,70 @@ def _reads_that_count(
     return reads.where(_is_unknown_or(F.col("_request") >= last_replace))
 
 
+def _with_last_positions(reads: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replace `_limit` by `_last`, the position in its file up to which a read gets."""
+    limited = reads.where(F.col("_limit") < _NO_LIMIT)
+    if limited.isEmpty():
+        return reads.withColumnRenamed("_limit", "_last")
+    ends = values_at_ranks(rows, [FILE_MONTH], POSITION, limited, "_limit")
+    last = F.coalesce(POSITION, F.lit(_NO_LIMIT)).alias("_last")
+    ended = reads.join(ends, [FILE_MONTH, "_limit"], "left")
+    return materialize(ended.select(FILE_MONTH, "write_mode", "_request", last))
+
+
 def _copies(rows: DataFrame, reads: DataFrame) -> DataFrame:
-    """Each row once for every read that gets as far as its `_rank` in the file."""
-    return rows.join(broadcast_if_small(reads), FILE_MONTH).where("_rank <= _limit")
+    """Each row once for every read that gets as far as its position in the file."""
+    reached = F.col(POSITION) <= F.col("_last")
+    return rows.join(broadcast_if_small(reads), FILE_MONTH).where(reached).drop("_last")
 
 
-def _with_merges(rows: DataFrame, reads: DataFrame, key: Sequence[str]) -> DataFrame:
-    rows = materialize(rows)
+def _with_merges(
+    rows: DataFrame, reads: DataFrame, key: Sequence[str], key_month: str | None
+) -> DataFrame:
+    """Each key's winner with its last merge, and the copies that no later merge wipes out."""
     # The limits cut a file into stretches, and all rows of a stretch have the same last merge.
-    longest_first = Window.partitionBy(FILE_MONTH).orderBy(F.desc("_limit"))
-    stretches = (
-        reads.where("write_mode = 'merge'")
-        .groupBy(FILE_MONTH, "_limit")
-        .agg(F.max("_request").alias("_request"))
-        .withColumn("_request", F.max("_request").over(longest_first))
-        .withColumn("_after", F.lead("_limit", 1, 0).over(longest_first))
+    is_merge = F.col("write_mode") == "merge"
+    longest_first = Window.partitionBy(FILE_MONTH).orderBy(F.desc("_last"))
+    stretches = materialize(
+        reads.groupBy(FILE_MONTH, "_last")
+        .agg(F.max(F.when(is_merge, F.col("_request"))).alias("_request"))
+        .withColumn("_merge", F.max("_request").over(longest_first))
+        .withColumn("_after", F.lead("_last").over(longest_first))
+    )
+    in_stretch = _is_unknown_or(F.col(POSITION) > F.col("_after"))
+    read = _copies(rows, stretches.drop("_request")).where(in_stretch).drop("_after")
+
+    merges = stretches.where("_request = _merge").withColumn("write_mode", F.lit("merge"))
+    writes = reads.where(~is_merge).unionByName(merges.select(reads.columns))
+    request, last_merge = F.col("_request"), F.col("_last_merge")
+    stays = F.when(is_merge, F.col("_wins") & (request == last_merge))
+    stays = stays.otherwise(_is_unknown_or(request > last_merge))
+    return _copies(_with_last_merge(read, key, key_month), writes).where(stays)
+
+
+def _with_last_merge(rows: DataFrame, key: Sequence[str], key_month: str | None) -> DataFrame:
+    """Add `_last_merge`, the latest `_merge` of the row's key, and whether the row `_wins` it.
+
+    Frequent keys are settled beforehand from the key columns. Their rows, like those with a null
+    in the key, then need not meet in one task and are spread by position.
+    """
+    arrival = F.when(has_key(key), F.struct("_merge", FILE_MONTH, POSITION))
+    frequent = with_keys(rows, F.broadcast(frequent_keys(rows, key)), key)
+    settled = materialize(frequent.groupBy(*key).agg(F.max(arrival).alias("_settled")))
+    lane = F.when(F.col("_settled").isNotNull() | ~has_key(key), F.col(POSITION))
+    rows = rows.join(F.broadcast(settled), list(key), "left").withColumn("_lane", lane)
+
+    latest_first = (
+        Window.partitionBy(*filter(None, [key_month]), *key, "_lane")
+        .orderBy(*map(F.desc, ("_merge", FILE_MONTH, POSITION)))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    latest = F.coalesce("_settled", F.first(arrival).over(latest_first))
+    ranked = in_key_ranges(rows, key_month, [*key, "_lane"]).withColumns(
+        {"_latest": latest, "_place": F.row_number().over(latest_first)}
     )
-    merged = _copies(rows.where(has_key(key)), stretches).where("_rank > _after")
-    winners = materialize(dedup_by_key(merged, key, ("_request", FILE_MONTH, POSITION)))
-    last_merges = winners.select(*key, F.col("_request").alias("_last_merge"))
-    appends = reads.where("write_mode != 'merge'")
-    appended = _copies(rows.join(last_merges, list(key), "left"), appends)
-    surviving = appended.where(_is_unknown_or(F.col("_request") > F.col("_last_merge")))
-    return winners.unionByName(surviving, allowMissingColumns=True)
+    wins = (F.col("_place") == 1) & (arrival == F.col("_latest"))
+    return ranked.withColumns({"_last_merge": F.col("_latest._merge"), "_wins": wins})
 
 
 def _is_unknown_or(condition: Column) -> Column:
