@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import corrupt_chunks, plan_of, rows_of, settings
+from tests.support import corrupt_chunks, plan_of, rows_of, settings, shuffles_in
 from tripwell.errors import ConcurrentWrite
 from tripwell.session import small_frame
 from tripwell.sinks.base import WriteId
@@ -71,6 +71,27 @@ def test_a_merge_with_too_many_matches_to_broadcast(table, monkeypatch):
     assert rows_of(table.read(), "k", "v") == [(1, 2), (2, 1), (None, 2)]
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "rewrites"), [(4000, 1), (1000, 2)])
+def test_rows_that_stay_are_not_shuffled_when_the_replaced_keys_exceed_a_broadcast(
+    spark, folders, monkeypatch, broadcast_bytes, rewrites
+):
+    table, plans, stage = folders.table("lake", "trips"), [], FolderTable.stage
+    keys = [(month, k) for month in (JANUARY, None) for k in range(1000)]
+    merge(table, *((month, k, 1) for month, k in keys))
+
+    def recording_stage(table, rows, *arguments):
+        plans.append(plan_of(rows))
+        return stage(table, rows, *arguments)
+
+    monkeypatch.setattr(FolderTable, "stage", recording_stage)
+    monkeypatch.setattr("tripwell.sinks.folder.MAX_BROADCAST_BYTES", broadcast_bytes)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge(table, *((month, k, 2) for month, k in keys if k % 3))
+    expected = frame(spark, *((month, k, 2 if k % 3 else 1) for month, k in keys))
+    assert rows_of(table.read()) == rows_of(expected)
+    assert [shuffles_in(plan) for plan in plans[1:]] == [0] * rewrites
+
+
 def test_a_repeated_write_is_not_even_staged(spark, table):
     for _ in range(2):
         write_append(frame(spark, (JANUARY, 1, 1)), table, "month", WriteId("stream", 1))

@@ -28,6 +28,9 @@ DATA_FOLDER = "_data"
 BATCH = "write_batch"
 # The month of the folder that a scanned row lies in, whichever column its batch is laid out by.
 FOLDER_MONTH = "_folder_month"
+# The file that a scanned row lies in, and the number of the row within it.
+FILE_ID = "_file_id"
+FILE_ROW = "_file_row"
 # Spark's folder name for rows whose month is null.
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _PARQUET_OPTIONS = {
@@ -164,8 +167,15 @@ class Table(ABC):
         reader = self.spark.read.schema(StructType(list(schema)).add(BATCH, StringType()))
         if folders:
             reader = reader.option("basePath", (self.folder / DATA_FOLDER).uri)
-        place = [BATCH, f"{quoted(month_column)} AS {FOLDER_MONTH}"] if with_folder else []
-        return reader.parquet(*folders).selectExpr(*map(quoted, schema.names), *place)
+        columns = list(map(quoted, schema.names))
+        if with_folder:
+            columns += [
+                BATCH,
+                f"{quoted(month_column)} AS {FOLDER_MONTH}",
+                f"xxhash64(_metadata.file_path) AS {FILE_ID}",
+                f"_metadata.row_index AS {FILE_ROW}",
+            ]
+        return reader.parquet(*folders).selectExpr(*columns)
 
 
 def check_name(name: str) -> str:
