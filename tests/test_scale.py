@@ -1,7 +1,8 @@
 """Properties that small results do not show but that decide whether a large run finishes."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
@@ -56,7 +57,7 @@ def test_only_a_merge_shuffles_or_rewrites_stored_rows(publisher, staged_plans):
         assert "Exchange" not in plan
     publisher.put("timed", "2023-01", k=[1], at=[datetime(2023, 1, 5)])
     incoming, survivors = staged_plans("merge")
-    assert incoming.count("Exchange") == 2
+    assert incoming.count("Exchange") == 1
     assert "LeftAnti" in survivors
 
 
@@ -76,6 +77,26 @@ def test_a_hot_key_is_thinned_out_before_the_shuffle(spark, operator):
     assert shuffled_rows(operator(rows)) <= 8
 
 
+def test_a_hot_key_is_thinned_out_before_the_shuffle_into_months(spark):
+    key = F.when(F.col("id") < 10, F.col("id")).otherwise(-1)
+    rows = spark.range(HOT_ROWS, numPartitions=4).withColumns({"k": key, "month": F.abs(key) % 2})
+    winners = dedup_by_key(rows, ["k"], ["id"], "month")
+    assert shuffled_rows(winners) < HOT_ROWS / 10
+    assert sorted(row.id for row in winners.collect()) == [*range(10), HOT_ROWS - 1]
+
+
+def test_a_load_splits_a_large_month_into_files_of_separate_times(spark, publisher, folders):
+    times = [datetime(2023, 1, 1) + timedelta(seconds=n * 7919 % 20_000) for n in range(30_000)]
+    publisher.put("timed", "2023-01", k=[1] * 30_000, at=times, v=range(30_000))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ingest(publisher.source, folders, LoadRequest("2023-01", "2023-01"))
+    stored = folders.table("tiny", "timed").read()
+    assert stored.agg(F.count("*"), F.min("v")).first() == (20_000, 10_000)
+    files = stored.groupBy(F.input_file_name()).agg(F.min("at"), F.max("at")).collect()
+    spans = sorted(file[1:] for file in files)
+    assert len(spans) >= 4 and all(one[1] < other[0] for one, other in pairwise(spans))
+
+
 @pytest.mark.parametrize("job", [name for name, job in JOBS.items() if job.__module__ in ANALYSES])
 def test_analyses_stay_in_the_jvm_and_join_on_keys(spark, odd_archive, job):
     plan = plan_of(JOBS[job](spark, str(odd_archive)))

@@ -22,12 +22,21 @@ def has_key(key: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in key))
 
 
-def dedup_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedup_by_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], month: str | None = None
+) -> DataFrame:
     """Keep, whole, the row of each key that comes last by `order`.
 
     Spark plans a filter on the first row number as a partial limit on both sides of the shuffle.
+
+    Given a `month` column that follows from the key, the rows come out sorted by month and key,
+    ready to be written to month folders without a second shuffle. A sample then takes the place
+    of the first partial limit.
     """
-    latest_first = Window.partitionBy(*_times_first(rows, key)).orderBy(*map(F.desc, order))
+    group = _times_first(rows, key)
+    if month:
+        rows, group = in_key_ranges(_thinned(rows, key, order), month, key), [month, *key]
+    latest_first = Window.partitionBy(*group).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_place", F.row_number().over(latest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
 
@@ -97,6 +106,18 @@ def without_outdated(rows: DataFrame, others: DataFrame, key: Sequence[str], age
     return rows.join(_as_other(others, [*key, age]), outdated, "left_anti")
 
 
+def _thinned(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Drop a frequent key's rows that come before a sampled one, which leaves about a thousand."""
+    arrival = F.struct(*order)
+    frequent = frequent_keys(rows, key, F.max(arrival).alias("_arrival"))
+    found = frequent.toArrow()
+    if not found.num_rows:
+        return rows
+    sampled = F.broadcast(rows.sparkSession.createDataFrame(found, frequent.schema))
+    dated = rows.withColumn("_arrival", arrival)
+    return without_outdated(dated, sampled, key, "_arrival").drop("_arrival")
+
+
 def _as_other(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).toDF(*(f"_other_{name}" for name in columns))
 

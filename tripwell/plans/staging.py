@@ -2,7 +2,8 @@
 
     scan -> validate -> conform -> split off null keys -> one row per key -> lineage -> Parquet
 
-Only a keyed merge shuffles: once by key, and once to give each pickup month well-sized files.
+Only a keyed merge shuffles. If the key has the pickup time, one shuffle into ranges of it both
+brings each key's rows together and gives each pickup month well-sized files.
 
 Reject and quarantine tables follow their table. They grow with an append and start afresh with a
 replace; otherwise they keep what the latest reading of each file found, so a rerun doubles nothing.
@@ -152,19 +153,30 @@ def _outputs(
         else:
             rejected = rows.where(~keyed).hint("rebalance", FILE_MONTH)
             outputs[reject_table(category.name)] = _Output(rejected)
-        rows = dedup_by_key(rows.where(keyed), category.key, (FILE_MONTH, POSITION))
-        if later is not None:
-            rows = without_outdated(rows, later, category.key, FILE_MONTH)
+        rows = rows.where(keyed)
 
     month_column = FILE_MONTH
     if category.keyed_by_pickup and category.pickup in rows.columns:
         rows = rows.withColumn(PICKUP_MONTH, storage_month(rows, category.pickup))
     if mode is WriteMode.MERGE:
         month_column = PICKUP_MONTH if category.keyed_by_pickup else FILE_MONTH
-        rows = rows.hint("rebalance", month_column)
+        rows = _winners(rows, category.key, month_column, later)
     return outputs | {category.name: _Output(rows, month_column, category.key)}
 
 
+def _winners(
+    rows: DataFrame, key: Sequence[str], month_column: str, later: DataFrame | None
+) -> DataFrame:
+    """The rows that a merge stores, partitioned so that each task writes to few months."""
+    order = (FILE_MONTH, POSITION)
+    if month_column == PICKUP_MONTH and later is None:
+        return dedup_by_key(rows, key, order, PICKUP_MONTH)
+    rows = dedup_by_key(rows, key, order)
+    if later is not None:
+        rows = without_outdated(rows, later, key, FILE_MONTH)
+    return rows.hint("rebalance", month_column)
+
+
 def _require_keys(rows: DataFrame, category: Category) -> None:
     """Refuse rows with a null key, reading nothing but the key columns."""
     nulls = (F.count_if(F.isnull(name)) for name in category.key)
