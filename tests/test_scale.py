@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import TINY_FEED, plan_of, rows_of, settings
+from tests.support import TINY_FEED, plan_of, rows_of, settings, shuffles_in
 from tripwell import FolderSource, LoadRequest, ingest
 from tripwell.jobs import key_audits, models, quality, record_models, reports, routes
 from tripwell.jobs.registry import JOBS
@@ -61,6 +61,22 @@ def test_only_a_merge_shuffles_or_rewrites_stored_rows(publisher, staged_plans):
     assert "LeftAnti" in survivors
 
 
+def test_merging_reissues_shuffles_each_load_once_and_no_stored_row(
+    spark, odd_archive, monkeypatch
+):
+    shuffles, stage = [], Table.stage
+
+    def recording_stage(table, rows, *arguments):
+        if table.folder.uri.endswith("yellow"):
+            shuffles.append(shuffles_in(plan_of(rows)))
+        return stage(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "stage", recording_stage)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        JOBS["merge_by_pickup_month"](spark, str(odd_archive))
+    assert shuffles == [1, 1, 0]
+
+
 @pytest.mark.parametrize(
     "operator",
     [
