@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import corrupt_chunks, plan_of, rows_of, settings, shuffles_in
 from tripwell.errors import ConcurrentWrite
+from tripwell.operators.dedup import flag_keys
 from tripwell.session import small_frame
 from tripwell.sinks.base import WriteId
 from tripwell.sinks.folder import FolderTable
@@ -92,6 +93,53 @@ def test_rows_that_stay_are_not_shuffled_when_the_replaced_keys_exceed_a_broadca
     assert [shuffles_in(plan) for plan in plans[1:]] == [0] * rewrites
 
 
+def test_a_large_month_is_copied_without_a_sort(spark, table, monkeypatch):
+    large = spark.range(300_000).select(F.lit(JANUARY), "id", F.lit(1).cast("long"))
+    small = frame(spark, (MARCH, 1, 1), (MARCH, 2, 1))
+    write_merge(small.union(large), table, ["month", "k"], "month")
+    sorted_rows, stage = [], FolderTable.stage
+
+    def recording_stage(table, rows, *arguments):
+        sorted_rows.append(rows.count())
+        return stage(table, rows, *arguments)
+
+    monkeypatch.setattr(FolderTable, "stage", recording_stage)
+    merge(table, (JANUARY, 70, 5), (MARCH, 1, 5))
+    assert sorted_rows == [2, 1]
+    totals = table.read().groupBy("month").agg(F.count("*"), F.count_distinct("k"), F.sum("v"))
+    assert rows_of(totals) == [(JANUARY, 300_000, 300_000, 300_004), (MARCH, 2, 2, 6)]
+
+
+def test_months_copied_on_their_own_may_be_null_or_scattered(spark, table, monkeypatch):
+    monkeypatch.setattr("tripwell.sinks.folder._LARGE_MONTH_ROWS", 0)
+    months = (JANUARY, None)
+    for keys, v in (((1, 2), 1), ((3, 4), 2), ((2, 3), 3)):
+        merge(table, *((month, k, v) for month in months for k in keys))
+    expected = ((month, k, v) for month in months for k, v in enumerate((1, 3, 3, 2), 1))
+    assert rows_of(table.read()) == rows_of(frame(spark, *expected))
+
+
+def test_a_few_late_rows_do_not_shuffle_the_stored_keys_of_their_months(spark, table, monkeypatch):
+    stored = {(month, k): 1 for month in (None, JANUARY, MARCH) for k in range(100)}
+    incoming = dict.fromkeys([(None, 7), (JANUARY, 7), *((MARCH, k) for k in range(50, 150))], 2)
+    merge(table, *((*key, v) for key, v in stored.items()))
+    shuffled_keys = []
+
+    def recording_flag_keys(rows, *arguments):
+        flagged = flag_keys(rows, *arguments)
+        if shuffles_in(plan_of(flagged)):
+            shuffled_keys.append(rows.count())
+        return flagged
+
+    monkeypatch.setattr("tripwell.sinks.folder.flag_keys", recording_flag_keys)
+    monkeypatch.setattr("tripwell.sinks.folder.MAX_BROADCAST_BYTES", 1000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge(table, *((*key, v) for key, v in incoming.items()))
+    assert shuffled_keys == [100]
+    expected = frame(spark, *((*key, v) for key, v in (stored | incoming).items()))
+    assert rows_of(table.read()) == rows_of(expected)
+
+
 def test_a_repeated_write_is_not_even_staged(spark, table):
     for _ in range(2):
         write_append(frame(spark, (JANUARY, 1, 1)), table, "month", WriteId("stream", 1))

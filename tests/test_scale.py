@@ -113,6 +113,18 @@ def test_a_load_splits_a_large_month_into_files_of_separate_times(spark, publish
     assert len(spans) >= 4 and all(one[1] < other[0] for one, other in pairwise(spans))
 
 
+def test_a_merge_sorts_more_rows_in_more_tasks(spark, publisher, folders, monkeypatch):
+    monkeypatch.setattr("tripwell.operators.dedup._VALUES_PER_TASK", 2000, raising=False)
+    for dataset, size in (("smaller", 1000), ("larger", 4000)):
+        times = [datetime(2023, 1, 1) + timedelta(seconds=n) for n in range(size)]
+        publisher.put("timed", "2023-01", k=[1] * size, at=times)
+        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            ingest(publisher.source, folders, LoadRequest("2023-01", "2023-01", dataset=dataset))
+        files = folders.table(dataset, "timed").read().groupBy(F.input_file_name()).count()
+        total, largest = files.agg(F.sum("count"), F.max("count")).first()
+        assert total == size and largest < 600
+
+
 @pytest.mark.parametrize("job", [name for name, job in JOBS.items() if job.__module__ in ANALYSES])
 def test_analyses_stay_in_the_jvm_and_join_on_keys(spark, odd_archive, job):
     plan = plan_of(JOBS[job](spark, str(odd_archive)))

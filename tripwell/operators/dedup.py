@@ -3,6 +3,7 @@ that holds a large share of all rows reaches its reducer as one row per input sp
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ _SAMPLED_SHARE = 0.001
 _FREQUENT_IN_SAMPLE = 10
 # A key that is not among this many most frequent ones has too small a share to hold a task up.
 _MOST_FREQUENT = 10_000
+# At eight bytes each, this many values are some 256 MB, which a task can sort in memory.
+_VALUES_PER_TASK = 32_000_000
 
 
 def has_key(key: Sequence[str]) -> Column:
@@ -23,7 +26,11 @@ def has_key(key: Sequence[str]) -> Column:
 
 
 def dedup_by_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], month: str | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    month: str | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Keep, whole, the row of each key that comes last by `order`.
 
@@ -31,11 +38,12 @@ def dedup_by_key(
 
     Given a `month` column that follows from the key, the rows come out sorted by month and key,
     ready to be written to month folders without a second shuffle. A sample then takes the place
-    of the first partial limit.
+    of the first partial limit, and a known `row_count` sizes the shuffle.
     """
     group = _times_first(rows, key)
     if month:
-        rows, group = in_key_ranges(_thinned(rows, key, order), month, key), [month, *key]
+        rows = in_key_ranges(_thinned(rows, key, order), month, key, row_count)
+        group = [month, *key]
     latest_first = Window.partitionBy(*group).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_place", F.row_number().over(latest_first))
     return ranked.where(F.col("_place") == 1).drop("_place")
@@ -58,13 +66,22 @@ def frequent_keys(rows: DataFrame, key: Sequence[str], *summaries: Column) -> Da
     )
 
 
-def in_key_ranges(rows: DataFrame, month: str | None, key: Sequence[str]) -> DataFrame:
+def in_key_ranges(
+    rows: DataFrame, month: str | None, key: Sequence[str], row_count: int = 0
+) -> DataFrame:
     """Shuffle into ranges of the key, within the `month` that follows from it if there is one.
 
     A task then has all rows of its keys and only neighbouring months, so the one shuffle serves
     both a window over the key and writing month folders.
+
+    Adaptive execution joins small ranges but never splits large ones. If about `row_count` rows
+    are too many to sort in the session's shuffle partitions, they get more.
     """
-    return rows.repartitionByRange(*filter(None, [month]), *_times_first(rows, key))
+    ranges = [*filter(None, [month]), *_times_first(rows, key)]
+    tasks = ceil(row_count * len(rows.columns) / _VALUES_PER_TASK)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(tasks, *ranges)
+    return rows.repartitionByRange(*ranges)
 
 
 def drop_repeats(rows: DataFrame, origin: Sequence[str], *summaries: Column) -> DataFrame:

@@ -52,7 +52,7 @@ def replay_requests(
         key_month = PICKUP_MONTH
         rows = rows.withColumn(key_month, storage_month(rows, category.pickup))
     if category.key:
-        rows = _with_merges(rows, reads, category.key, key_month)
+        rows = _with_merges(rows, scanned.count(), reads, category.key, key_month)
     else:
         rows = _copies(rows, reads)
 
@@ -101,7 +101,7 @@ def _copies(rows: DataFrame, reads: DataFrame) -> DataFrame:
 
 
 def _with_merges(
-    rows: DataFrame, reads: DataFrame, key: Sequence[str], key_month: str | None
+    rows: DataFrame, count: int, reads: DataFrame, key: Sequence[str], key_month: str | None
 ) -> DataFrame:
     """Each key's winner with its last merge, and the copies that no later merge wipes out."""
     # The limits cut a file into stretches, and all rows of a stretch have the same last merge.
@@ -121,10 +121,12 @@ def _with_merges(
     request, last_merge = F.col("_request"), F.col("_last_merge")
     stays = F.when(is_merge, F.col("_wins") & (request == last_merge))
     stays = stays.otherwise(_is_unknown_or(request > last_merge))
-    return _copies(_with_last_merge(read, key, key_month), writes).where(stays)
+    return _copies(_with_last_merge(read, count, key, key_month), writes).where(stays)
 
 
-def _with_last_merge(rows: DataFrame, key: Sequence[str], key_month: str | None) -> DataFrame:
+def _with_last_merge(
+    rows: DataFrame, count: int, key: Sequence[str], key_month: str | None
+) -> DataFrame:
     """Add `_last_merge`, the latest `_merge` of the row's key, and whether the row `_wins` it.
 
     Frequent keys are settled beforehand from the key columns. Their rows, like those with a null
@@ -142,7 +144,7 @@ def _with_last_merge(rows: DataFrame, key: Sequence[str], key_month: str | None)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     latest = F.coalesce("_settled", F.first(arrival).over(latest_first))
-    ranked = in_key_ranges(rows, key_month, [*key, "_lane"]).withColumns(
+    ranked = in_key_ranges(rows, key_month, [*key, "_lane"], count).withColumns(
         {"_latest": latest, "_place": F.row_number().over(latest_first)}
     )
     wins = (F.col("_place") == 1) & (arrival == F.col("_latest"))

@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -81,7 +80,9 @@ def stage_category(
     later = None
     if request.later_file_wins and mode is WriteMode.MERGE:
         later = _stored_after(table_of(category.name), files)
-    outputs = _outputs(rows, request, category, later)
+    # Only a merge drops or shuffles rows. Its count decodes no column.
+    rows_read = rows.count() if mode is WriteMode.MERGE else 0
+    outputs = _outputs(rows, rows_read, request, category, later)
     if mode in (WriteMode.REPLACE, WriteMode.RELOAD):
         sides = (quarantine_table(category.name), reject_table(category.name))
         stale = [name for name in sides if table_of(name).schema() is not None]
@@ -106,10 +107,7 @@ def stage_category(
         written[name] = seen.get["rows"]
         return Change(write_mode, batch, write_id, output.key, file_months, not request.row_limit)
 
-    # Only a merge drops rows. Its count decodes no column and runs beside the writes.
-    count = rows.count if mode is WriteMode.MERGE else lambda: None
-    steps = [*(partial(stage, name) for name in outputs), count]
-    *staged, rows_read = run_concurrently(source.spark, call, steps)
+    staged = run_concurrently(source.spark, stage, outputs)
     changes, rows_read = dict(zip(outputs, staged)), rows_read or written.total()
     report = TableReport(
         category=category.name,
@@ -132,7 +130,7 @@ def _stored_after(table: Table, files: Sequence[SourceFile]) -> DataFrame | None
 
 
 def _outputs(
-    rows: DataFrame, request: LoadRequest, category: Category, later: DataFrame | None
+    rows: DataFrame, count: int, request: LoadRequest, category: Category, later: DataFrame | None
 ) -> dict[str, _Output]:
     """What goes to which table. Side tables come first, so they are published first."""
     mode = request.mode_for(category)
@@ -160,17 +158,17 @@ def _outputs(
         rows = rows.withColumn(PICKUP_MONTH, storage_month(rows, category.pickup))
     if mode is WriteMode.MERGE:
         month_column = PICKUP_MONTH if category.keyed_by_pickup else FILE_MONTH
-        rows = _winners(rows, category.key, month_column, later)
+        rows = _winners(rows, count, category.key, month_column, later)
     return outputs | {category.name: _Output(rows, month_column, category.key)}
 
 
 def _winners(
-    rows: DataFrame, key: Sequence[str], month_column: str, later: DataFrame | None
+    rows: DataFrame, count: int, key: Sequence[str], month_column: str, later: DataFrame | None
 ) -> DataFrame:
     """The rows that a merge stores, partitioned so that each task writes to few months."""
     order = (FILE_MONTH, POSITION)
     if month_column == PICKUP_MONTH and later is None:
-        return dedup_by_key(rows, key, order, PICKUP_MONTH)
+        return dedup_by_key(rows, key, order, PICKUP_MONTH, count)
     rows = dedup_by_key(rows, key, order)
     if later is not None:
         rows = without_outdated(rows, later, key, FILE_MONTH)

@@ -156,6 +156,14 @@ class Table(ABC):
         months = [name.partition("=")[2] for name in folder.names()]
         return Batch(batch_id, unify_schemas([rows.schema]).toDDL(), month_column, months)
 
+    def stage_month(self, rows: DataFrame, month_column: str, month: str) -> Batch:
+        """Write the rows of one `month` as they come. Spark sorts whatever it splits by month."""
+        columns = unify_schemas([rows.schema]).toDDL()
+        batch = Batch(uuid.uuid4().hex[:16], columns, month_column, [month])
+        folder = self.folder / batch.month_folder(month)
+        rows.drop(month_column).write.options(**_PARQUET_OPTIONS).parquet(folder.uri)
+        return batch
+
     def scan(self, *batches: Batch, with_folder: bool = False) -> DataFrame:
         """The rows of batches that share their schema and month column, in one scan."""
         schema, month_column = batches[0].schema, batches[0].month_column

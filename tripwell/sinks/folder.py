@@ -10,7 +10,9 @@ highest one is the table. No data is ever deleted here, which keeps running read
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from tripwell.errors import ConcurrentWrite, TableNotFound
 from tripwell.feed import FILE_MONTH
+from tripwell.functions.names import quoted
 from tripwell.functions.times import in_months
 from tripwell.operators.dedup import flag_keys
 from tripwell.operators.joins import MAX_BROADCAST_BYTES, row_bytes
 from tripwell.operators.schemas import union_partitions, unify_schemas
-from tripwell.session import small_frame
+from tripwell.session import run_concurrently, small_frame
 from tripwell.sinks.base import (
     BATCH,
     DATA_FOLDER,
@@ -45,6 +48,23 @@ _PLACE = {BATCH: "string", FOLDER_MONTH: "date", FILE_ID: "long", FILE_ROW: "lon
 _MASK = ("_mask_file", "_mask_no", "_mask_bits")
 # A month folder, by batch id and month.
 _Folder = tuple[str, str]
+# A month that keeps more rows than this is worth a job of its own, which spares them a sort.
+_LARGE_MONTH_ROWS = 250_000
+
+
+class _Loss(NamedTuple):
+    """What a merge or reload does to a folder that loses rows."""
+
+    mask_bytes: int
+    rows_kept: int
+
+
+class _Copy(NamedTuple):
+    """Folders that one job rewrites. They all belong to `month` if there is one."""
+
+    folders: set[_Folder]
+    mask_bytes: int
+    month: str | None
 
 
 @dataclass(frozen=True)
@@ -270,27 +290,60 @@ class FolderTable(Table):
         if not affected:
             return intact
 
-        located = self._located(affected, schema)
         if change.mode is WriteMode.RELOAD:
+            located = self._located(affected, schema)
             flagged = located.withColumn(_OUTGOING, in_months(FILE_MONTH, change.file_months))
         else:
-            keys = self.scan(incoming) if replaced_keys is None else replaced_keys
-            flagged = flag_keys(located.select(*_PLACE, *change.key), keys, change.key, _OUTGOING)
+            flagged = self._flag_replaced(affected, schema, change, replaced_keys)
         masks = _masks(flagged).persist()
+
+        def rewrite(copy: _Copy) -> Batch:
+            parts = [part for batch in affected if (part := batch.within(copy.folders)).months]
+            own = _masks_of(masks, parts)
+            own = F.broadcast(own) if copy.mask_bytes <= MAX_BROADCAST_BYTES else own
+            rows = _unmasked(self._located(parts, schema), own)
+            if copy.month and copy.mask_bytes <= MAX_BROADCAST_BYTES:
+                return self.stage_month(rows, incoming.month_column, copy.month)
+            if any(part.month_column != incoming.month_column for part in parts):
+                rows = rows.hint("rebalance", incoming.month_column)
+            return self.stage(rows, incoming.month_column, change.key)
+
         try:
-            losing, thinned = _losses(masks)
-            intact += [batch.without(losing) for batch in affected]
-            for folders, size in _broadcast_groups(thinned):
-                parts = [part for batch in affected if (part := batch.within(folders)).months]
-                own = _masks_of(masks, parts)
-                own = F.broadcast(own) if size <= MAX_BROADCAST_BYTES else own
-                rows = _unmasked(self._located(parts, schema), own)
-                if any(part.month_column != incoming.month_column for part in parts):
-                    rows = rows.hint("rebalance", incoming.month_column)
-                intact.append(self.stage(rows, incoming.month_column, change.key))
+            losses = _losses(masks)
+            laid_out = {b.batch_id for b in affected if b.month_column == incoming.month_column}
+            rewritten = run_concurrently(self.spark, rewrite, _copies(losses, laid_out))
         finally:
             masks.unpersist()
-        return intact
+        return [*intact, *(batch.without(losses) for batch in affected), *rewritten]
+
+    def _flag_replaced(
+        self,
+        affected: Sequence[Batch],
+        schema: StructType,
+        change: Change,
+        replaced_keys: DataFrame | None,
+    ) -> DataFrame:
+        """The place of each stored row, and whether a merge replaces it.
+
+        A few late rows touch a whole month. The keys of such months are broadcast, so that only
+        the stored keys of the busy months may need a shuffle.
+        """
+        incoming, key = change.batch, change.key
+
+        def flag(batches: Sequence[Batch], keys: DataFrame) -> DataFrame:
+            located = self._located(batches, schema).select(*_PLACE, *key)
+            return flag_keys(located, keys, key, _OUTGOING)
+
+        keys = self.scan(incoming) if replaced_keys is None else replaced_keys
+        if replaced_keys is not None or not change.key_fixes_month:
+            return flag(affected, keys)
+        few = _months_with_fewest(keys, incoming.month_column, key) & set(incoming.months)
+        busy, quiet = _split(affected, incoming.month_column, set(incoming.months) - few)
+        flagged = [flag(busy, keys)] if busy else []
+        if quiet := [batch for batch in quiet if batch.months]:
+            few_keys = self.scan(replace(incoming, months=sorted(few)))
+            flagged.append(flag(quiet, F.broadcast(few_keys)))
+        return reduce(DataFrame.union, flagged)
 
     def _located(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
         placed = StructType(list(schema))
@@ -305,14 +358,28 @@ def _own_mask() -> tuple[Column, Column, Column]:
 
 
 def _masks(flagged: DataFrame) -> DataFrame:
-    """Each folder's masks of outgoing rows, and one row without a mask if any of its rows stay."""
+    """Each folder's masks of outgoing rows, and a row without a mask that counts the others."""
     file, number, bit = (F.when(F.col(_OUTGOING), part) for part in _own_mask())
-    grouped = flagged.groupBy(BATCH, FOLDER_MONTH, file, number).agg(F.bit_or(bit))
-    return grouped.toDF(BATCH, FOLDER_MONTH, *_MASK)
+    grouped = flagged.groupBy(BATCH, FOLDER_MONTH, file, number).agg(F.bit_or(bit), F.count("*"))
+    return grouped.toDF(BATCH, FOLDER_MONTH, *_MASK, "_rows")
+
+
+def _month_name(column: str) -> Column:
+    """A month as its folder is named."""
+    return F.coalesce(F.col(quoted(column)).cast("string"), F.lit(NO_MONTH))
+
+
+def _months_with_fewest(rows: DataFrame, month_column: str, key: Sequence[str]) -> set[str]:
+    """The months with the fewest keys, as many as fit into one broadcast together."""
+    size = F.sum(row_bytes(rows.select(*key)))
+    sizes = dict(rows.groupBy(_month_name(month_column)).agg(size).collect())
+    months = sorted(sizes, key=sizes.get)
+    totals = accumulate(map(sizes.get, months))
+    return {month for month, total in zip(months, totals) if total <= MAX_BROADCAST_BYTES}
 
 
 def _masks_of(masks: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-    month = F.coalesce(F.col(FOLDER_MONTH).cast("string"), F.lit(NO_MONTH))
+    month = _month_name(FOLDER_MONTH)
     folders = [f"{batch.batch_id}/{each}" for batch in batches for each in batch.months]
     return masks.where(F.concat_ws("/", BATCH, month).isin(folders)).select(*_MASK)
 
@@ -323,22 +390,31 @@ def _unmasked(located: DataFrame, masks: DataFrame) -> DataFrame:
     return located.join(masks, masked, "left_anti").drop(*_PLACE)
 
 
-def _losses(masks: DataFrame) -> tuple[set[_Folder], dict[_Folder, int]]:
-    """The folders that lose rows, and those of them that keep some, with their masks' bytes."""
+def _losses(masks: DataFrame) -> dict[_Folder, _Loss]:
+    """The folders that lose rows."""
     is_mask = F.col("_mask_bits").isNotNull()
-    summary = (
-        masks.groupBy(BATCH, FOLDER_MONTH)
-        .agg(F.sum(F.when(is_mask, row_bytes(masks.select(*_MASK)))), F.some(~is_mask))
-        .collect()
-    )
-    losing, thinned = set(), {}
-    for batch_id, month, size, keeps_some in summary:
-        folder = (batch_id, str(month or NO_MONTH))
-        if size:
-            losing.add(folder)
-            if keeps_some:
-                thinned[folder] = size
-    return losing, thinned
+    mask_bytes = F.sum(F.when(is_mask, row_bytes(masks.select(*_MASK))))
+    rows_kept = F.sum(F.when(is_mask, 0).otherwise(F.col("_rows")))
+    summary = masks.groupBy(BATCH, _month_name(FOLDER_MONTH)).agg(mask_bytes, rows_kept).collect()
+    return {(batch, month): _Loss(size, kept) for batch, month, size, kept in summary if size}
+
+
+def _copies(losses: Mapping[_Folder, _Loss], laid_out: Collection[str]) -> Iterator[_Copy]:
+    """The jobs that rewrite the folders which keep some of their rows.
+
+    Small months share jobs. So do batches that are not among those `laid_out` by the right month.
+    """
+    thinned = {folder: loss for folder, loss in losses.items() if loss.rows_kept}
+    kept: Counter[str] = Counter()
+    for (batch_id, month), loss in thinned.items():
+        if batch_id in laid_out:
+            kept[month] += loss.rows_kept
+    sizes: dict[str | None, dict[_Folder, int]] = {}
+    for (batch_id, month), loss in thinned.items():
+        alone = batch_id in laid_out and kept[month] > _LARGE_MONTH_ROWS
+        sizes.setdefault(month if alone else None, {})[batch_id, month] = loss.mask_bytes
+    for month, own in sizes.items():
+        yield from (_Copy(folders, size, month) for folders, size in _broadcast_groups(own))
 
 
 def _broadcast_groups(sizes: Mapping[_Folder, int]) -> Iterator[tuple[set[_Folder], int]]:
